@@ -1,0 +1,129 @@
+"""Live hourly counts, sessions and milestones.
+
+Streaming state lets each event through once, however late its retries come. A batch's new events
+are then aggregated and folded into just those stored rows that they touch.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from funnelwright.behaviour.sessions import SESSION_GAP, stretches
+from funnelwright.definitions import RUN_TIME
+from funnelwright.functions.columns import as_rows
+from funnelwright.functions.times import HOUR, slot_start
+from funnelwright.operators.runs import number_runs
+from funnelwright.plans.gold import milestones
+from funnelwright.plans.silver import EVENT_KEY, first_signups, valid_events
+from funnelwright.sources.exports import FILES_PER_BATCH, read_export, stream_export
+from funnelwright.sources.scratch import staged
+from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Progress, Table, Warehouse
+from funnelwright.streaming.runner import first_arrivals, fold_into, run_once_per_batch
+
+_COMBINE_MILESTONES = {
+    "activated_at": F.min,
+    "trial_started_at": F.min,
+    "retained_7d": F.max,
+    "event_depth_48h": F.sum,
+    "last_event_at": F.max,
+}
+
+
+def stream_hourly_activity(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep exact counts of events and distinct users per hour and event type.
+
+    Each event also stands for its user's presence in the hour. Both pass the state only once, so
+    distinct users add up over batches just as events do.
+    """
+    table = Warehouse(spark, output)["hourly_activity"]
+    event_and_presence = as_rows(
+        [
+            {"is_event": F.lit(True), "moment": F.col("event_ts")},
+            {"is_event": F.lit(False), "moment": slot_start("event_ts", HOUR)},
+        ]
+    )
+    events = _events(spark, source, run_time, files_per_batch)
+    news = first_arrivals(events.select("user_id", "event_type", event_and_presence))
+
+    def count(rows: DataFrame, progress: Progress) -> None:
+        counts = rows.groupBy(slot_start("moment", HOUR).alias("hour_start"), "event_type").agg(
+            F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("users")
+        )
+        combine = {"events": F.sum, "users": F.sum}
+        fold_into(table, counts, ["hour_start", "event_type"], combine, progress)
+
+    return run_once_per_batch(news, table, count)
+
+
+def stream_sessions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep users' sessions current; a late event may extend a session or join two into one."""
+    table = Warehouse(spark, output)["live_sessions"]
+    news = first_arrivals(_events(spark, source, run_time, files_per_batch))
+    return run_once_per_batch(
+        news, table, lambda events, progress: extend_sessions(table, events, progress)
+    )
+
+
+def stream_user_milestones(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each user's activation, trial start, retention and early depth current."""
+    table = Warehouse(spark, output)["user_milestones"]
+    news = first_arrivals(_events(spark, source, run_time, files_per_batch))
+    with staged(spark, first_signups(read_export(spark, source, "raw_users"))) as signups:
+
+        def advance(events: DataFrame, progress: Progress) -> None:
+            reached = milestones(events, signups)
+            fold_into(table, reached, ["user_id"], _COMBINE_MILESTONES, progress)
+
+        return run_once_per_batch(news, table, advance)
+
+
+def extend_sessions(table: Table, events: DataFrame, progress: Progress) -> None:
+    """Merge events that the table has not seen into its sessions, replacing those they touch."""
+    arrived = stretches(events).drop("slot").withColumn("is_new", F.lit(True))
+    pieces = arrived
+    if table.exists():
+        reach = events.agg(F.min("event_ts") - F.lit(SESSION_GAP)).scalar()
+        recent = table.read().where(F.col("session_end") >= reach)
+        stored = recent.join(events.select("user_id").distinct(), "user_id", "left_semi")
+        pieces = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
+
+    touched = (
+        number_runs(pieces, "session_start", "session_end", SESSION_GAP)
+        .withColumn("is_touched", F.max("is_new").over(Window.partitionBy("user_id", "run")))
+        .where("is_touched")
+    )
+    merged = touched.groupBy("user_id", "run").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.lit(INSERT).alias(CHANGE),
+    )
+    superseded = touched.where(~F.col("is_new")).withColumn(CHANGE, F.lit(DELETE))
+    changes = merged.union(superseded.select(*merged.columns)).drop("run")
+    table.apply(changes, ["user_id", "session_start"], progress=progress)
+
+
+def _events(
+    spark: SparkSession, source: str, run_time: datetime, files_per_batch: int
+) -> DataFrame:
+    raw_events = stream_export(spark, source, "raw_events", files_per_batch)
+    return valid_events(raw_events, run_time).select(*EVENT_KEY)
