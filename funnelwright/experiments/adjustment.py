@@ -13,10 +13,13 @@ from funnelwright.definitions import OUTCOMES, RUN_TIME
 from funnelwright.functions.columns import total
 from funnelwright.operators.outcomes import outcome_counts
 from funnelwright.plans.layers import Layers
+from funnelwright.sources.scratch import materialise
 
 STRATA = ("acquisition_channel", "country", "trial_campaign_exposed")
 MARGINS = ("acquisition_channel", "country", "signup_week")
 SWEEPS = 10
+# Up to this many cells are sorted in place at each step instead of being shuffled.
+MAX_UNSHUFFLED_CELLS = 100_000
 
 
 def stratified_quickstart_lift(
@@ -62,7 +65,10 @@ def raked_outcomes(
     gold: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = SWEEPS
 ) -> DataFrame:
     """Weighted rates per group after `sweeps` of iterative proportional fitting to `margins`."""
-    cells = outcome_counts(gold, "exposure_group", *margins).withColumns(
+    cells = materialise(outcome_counts(gold, "exposure_group", *margins), "raking")
+    if cells.count() <= MAX_UNSHUFFLED_CELLS:
+        cells = cells.coalesce(1)
+    cells = cells.withColumns(
         {f"all_{margin}": F.sum("users").over(Window.partitionBy(margin)) for margin in margins}
     )
     mass = F.col("mass")

@@ -6,6 +6,8 @@ channel's row. A Newton step on the five then needs only sums per pattern of exp
 128 rows for the four outcomes together, and a handful of steps reach the exact optimum.
 """
 
+import json
+from collections.abc import Callable
 from datetime import datetime
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import OUTCOMES, RUN_TIME, TRACKED_CAMPAIGNS
+from funnelwright.functions.columns import evaluated_once
 from funnelwright.operators.outcomes import outcome_counts
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.scratch import materialise
@@ -72,6 +75,7 @@ def _pattern_sums(channels: DataFrame, log_odds: np.ndarray) -> np.ndarray:
 
     `log_odds` is the part of each pattern's log-odds that the exposure terms contribute.
     """
+    offsets = F.from_json(F.lit(json.dumps(log_odds.tolist())), "array<array<double>>")
     fitted = F.col("fitted")
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(len(TERMS) - 1)),
@@ -79,9 +83,9 @@ def _pattern_sums(channels: DataFrame, log_odds: np.ndarray) -> np.ndarray:
         / (1 + _sum(fitted, lambda cell: cell.variance)),
     )
     rows = (
-        channels.withColumn("log_odds", F.lit(log_odds.ravel()))
-        .withColumn("intercept", _best_intercept())
-        .withColumn("fitted", _fit(F.col("intercept")))
+        channels.withColumn("log_odds", offsets[F.col("outcome")])
+        .withColumn("intercept", evaluated_once(_best_intercept()))
+        .withColumn("fitted", evaluated_once(_fit(F.col("intercept"))))
         .select("outcome", shares.alias("shares"), "fitted")
         .select("outcome", "shares", F.inline("fitted"))
         .groupBy("outcome", "pattern")
@@ -101,8 +105,7 @@ def _fit(intercept: Column) -> Column:
     """The channel's cells with their residual and variance under an intercept."""
 
     def fit_cell(cell: Column) -> Column:
-        offset = F.col("log_odds")[F.col("outcome") * len(_DESIGN) + cell.pattern]
-        chance = 1 / (1 + F.exp(-intercept - offset))
+        chance = 1 / (1 + F.exp(-intercept - F.col("log_odds")[cell.pattern]))
         return F.struct(
             cell.pattern.alias("pattern"),
             cell.users.alias("users"),
@@ -123,7 +126,7 @@ def _best_intercept() -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(INTERCEPT_STEPS)), F.lit(0.0), improve)
 
 
-def _sum(cells: Column, value) -> Column:
+def _sum(cells: Column, value: Callable[[Column], Column]) -> Column:
     return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + value(cell))
 
 

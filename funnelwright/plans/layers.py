@@ -5,7 +5,6 @@ from datetime import datetime
 from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.operators.skew import hot_keys, lookup
@@ -13,21 +12,19 @@ from funnelwright.plans import bronze, gold, silver
 from funnelwright.sources.exports import CATALOG_PREFIX, read_export
 from funnelwright.sources.warehouse import Warehouse
 
-# Each table comes after those it is built from.
-BUILD_ORDER = (
-    "bronze_users",
-    "bronze_events",
-    "bronze_marketing_clicks",
-    "bronze_subscriptions",
-    "bronze_feature_flags",
-    "silver_marketing_clicks",
-    "silver_events",
-    "silver_feature_flags",
-    "silver_users",
-    "silver_campaign_touches",
-    "silver_quickstart_exposure",
-    "silver_subscriptions",
-    "gold_user_metrics",
+# The tables of one stage are built only from those of earlier stages.
+BUILD_STAGES = (
+    (
+        "bronze_users",
+        "bronze_events",
+        "bronze_marketing_clicks",
+        "bronze_subscriptions",
+        "bronze_feature_flags",
+    ),
+    ("silver_marketing_clicks", "silver_feature_flags"),
+    ("silver_events", "silver_users", "silver_campaign_touches", "silver_quickstart_exposure"),
+    ("silver_subscriptions",),
+    ("gold_user_metrics",),
 )
 
 PARTITION_BY = {"silver_events": ("event_date",)}

@@ -1,14 +1,17 @@
 """The nightly run: rebuild every table, then audit and validate the result."""
 
 import logging
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
-from funnelwright.plans.layers import BUILD_ORDER, Layers
+from funnelwright.plans.layers import BUILD_STAGES, Layers
 from funnelwright.plans.tables import report_load_errors
 from funnelwright.quality.audit import audit_layers
 from funnelwright.quality.validation import PASS, anomaly_distribution, validate_gold
@@ -27,21 +30,35 @@ def full_refresh(
     beside the tables; failed checks are logged and never stop the run. Returns each table's size.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
-    for name in BUILD_ORDER:
-        layers.rebuild(name, warehouse)
-        log.info("replaced %s", name)
+    for stage in BUILD_STAGES:
+        _side_by_side(spark, [partial(layers.rebuild, name, warehouse) for name in stage])
+        log.info("replaced %s", ", ".join(stage))
 
-    gold = layers.gold_user_metrics
-    report_load_errors(layers, warehouse)
+    reports = (_report_audit, _report_validation, report_load_errors)
+    _side_by_side(spark, [partial(report, layers, warehouse) for report in reports])
+    sizes = [_size(name, getattr(layers, name)) for stage in BUILD_STAGES for name in stage]
+    return reduce(DataFrame.union, sizes)
+
+
+def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+    """Submit independent steps together, so that small tables do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            outcome.result()
+
+
+def _report_audit(layers: Layers, warehouse: Warehouse) -> None:
     warehouse["data_quality_audit"].replace(audit_layers(layers))
+
+
+def _report_validation(layers: Layers, warehouse: Warehouse) -> None:
+    gold = layers.gold_user_metrics
     warehouse["funnel_anomaly_distribution"].replace(anomaly_distribution(gold))
     checks = warehouse["gold_validation_suite"].replace(validate_gold(gold, layers.silver_users))
     failed = checks.where(F.col("status") != PASS).select("test_name", "status").collect()
     for test_name, status in sorted(set(failed)):
         log.warning("%s: %s", test_name, status)
 
-    return reduce(DataFrame.union, (_size(name, getattr(layers, name)) for name in BUILD_ORDER))
-
 
 def _size(name: str, table: DataFrame) -> DataFrame:
     return table.agg(

@@ -18,7 +18,7 @@ def sql_table(source: Path | str, name: str) -> pa.Table:
             path = Path(source) / f"{export}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {export} AS SELECT * FROM '{files}'")
-        return database.execute(statement(name)).to_arrow_table()
+        return database.sql(statement(name)).to_arrow_table()
 
 
 def sql_frame(source: Path | str, name: str):
