@@ -26,9 +26,12 @@ def folded(text: ColumnOrName) -> Column:
 
 
 def has_text(text: ColumnOrName) -> Column:
-    """True when there is anything but white space; never null."""
+    """True when there is anything but white space; never null.
+
+    Text that starts with a visible ASCII character, as nearly all does, is spared the pattern.
+    """
     text = as_column(text)
-    return text.isNotNull() & text.rlike(r"(?U)\S")
+    return text.isNotNull() & (text.between("!", "~") | text.rlike(r"(?U)\S"))
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -19,7 +19,9 @@ EPOCH = datetime(1970, 1, 1)
 
 _DAY = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _CLOCK = r"[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?:\.[0-9]{1,6})?"
-_UTC_TEXT = rf"(?U)^\s*{_DAY}(?:{_CLOCK}(?:Z| UTC)?)?\s*\z"
+_UTC = rf"{_DAY}(?:{_CLOCK}(?:Z| UTC)?)?"
+_UTC_TEXT = rf"^{_UTC}\z"
+_PADDED_UTC_TEXT = rf"(?U)^\s*{_UTC}\s*\z"
 _OFFSET_TEXT = rf"(?U)^\s*{_DAY}{_CLOCK}[+-][0-9]{{2}}(?::[0-9]{{2}})?\s*\z"
 _EPOCH_MILLIS = r"^[0-9]{13}\z"
 _US_DATE = r"(?U)^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*\z"
@@ -60,14 +62,16 @@ def utc_clock(instant: Column) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """ISO text or 13-digit epoch milliseconds as a UTC timestamp; null for anything else.
 
-    The patterns guard Spark's cast, which alone would also accept `12:30` or `2024`.
+    The patterns guard Spark's cast, which alone would also accept `12:30` or `2024`. The
+    commonest forms come first and need no trimming.
     """
     text = as_column(text)
     bare = trimmed(text)
     return (
-        F.when(text.rlike(_UTC_TEXT), bare.try_cast("timestamp_ntz"))
+        F.when(text.rlike(_UTC_TEXT), text.try_cast("timestamp_ntz"))
         .when(text.rlike(_EPOCH_MILLIS), utc_clock(F.timestamp_millis(text.try_cast("long"))))
         .when(text.rlike(_OFFSET_TEXT), utc_clock(bare.try_cast("timestamp_ltz")))
+        .when(text.rlike(_PADDED_UTC_TEXT), bare.try_cast("timestamp_ntz"))
     )
 
 

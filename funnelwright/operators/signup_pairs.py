@@ -10,6 +10,7 @@ from funnelwright.functions.columns import as_rows, flag
 from funnelwright.functions.times import TICK, Span, at
 from funnelwright.operators.ordered import running
 from funnelwright.operators.skew import hot_keys, lookup
+from funnelwright.sources.scratch import materialise
 
 MAX_JOINED_SIGNUPS = 8
 
@@ -44,9 +45,9 @@ def count_signup_pairs(
     repeated = hot_keys(signups, "user_id")
     few = lookup(signups, crowded, "user_id", "left_anti", repeated)
     many = lookup(signups, crowded, "user_id", "left_semi", repeated)
-    their_activity = lookup(activity, crowded, "user_id", "left_semi", busy_users)
+    theirs = materialise(lookup(activity, crowded, "user_id", "left_semi", busy_users), "crowded")
     return _by_join(activity, few, moment, spans, busy_users).unionByName(
-        _by_timeline(their_activity, many, moment, spans)
+        _by_timeline(theirs, many, moment, spans)
     )
 
 

@@ -6,21 +6,24 @@ aggregate on the join key, which is what almost every per-user table here is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
-SLICES = 1000
+# A key is hot from this share of all rows, or from this many rows, whichever is reached first.
+HOT_SHARE = 0.001
+HOT_ROWS = 1_000_000
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
+MIN_SLICES = 256
 
 _SALT = "salt"
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that hold at least 1/MAX_HOT_KEYS of the rows, judged from a sample.
+    """The values of `key` with too many rows for one task, judged from a sample.
 
-    The answer only decides how a join is spread, never what it returns.
+    The answer only decides how work is spread, never what it returns.
     """
     if _reads_only_small_tables(rows):
         return []
@@ -34,8 +37,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     )
     if not largest:
         return []
-    least = max(MIN_SAMPLED_ROWS, largest[0]["rows"] / MAX_HOT_KEYS)
-    return [group[key] for group in largest[1:] if group["rows"] >= least]
+    everything, *groups = largest
+    least = min(everything["rows"] * HOT_SHARE, HOT_ROWS * SAMPLE_FRACTION)
+    return [group[key] for group in groups if group["rows"] >= max(least, MIN_SAMPLED_ROWS)]
+
+
+def is_among(key: str, hot: Sequence) -> Column:
+    """Whether `key` is one of the non-null hot keys; never null."""
+    return F.col(key).isNotNull() & F.col(key).isin([value for value in hot if value is not None])
 
 
 def lookup(
@@ -47,9 +56,12 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to one or more tables that have few rows per `key`, salting the hot keys.
 
-    The rows of a hot key keep the spread they had before the join, and its dimension rows are
-    copied to each of the SLICES. `how` is inner, left, left_semi or left_anti. Pass `hot` when the
-    hot keys are known or cheaper to find in another table; otherwise `facts` is sampled.
+    A hot key's rows keep the spread they had before the join, and its dimension rows are copied
+    to every slice. The salt is the number of a row's partition: unlike a hash it separates exact
+    copies, and unlike a random number it is the same when a lost task runs again.
+
+    `how` is inner, left, left_semi or left_anti. Pass `hot` when the hot keys are known or cheaper
+    to find in another table; otherwise `facts` is sampled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of a dimension row")
@@ -60,7 +72,8 @@ def lookup(
             facts = facts.join(dimension, key, how)
         return facts
 
-    slices = F.when(F.col(key).isin(*hot) | F.col(key).isNull(), SLICES).otherwise(1)
+    tasks = max(MIN_SLICES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = F.when(is_among(key, hot) | F.col(key).isNull(), tasks).otherwise(1)
     facts = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), slices))
     for dimension in dimensions:
         copies = dimension.where(F.col(key).isNotNull()).withColumn(
@@ -70,6 +83,20 @@ def lookup(
     return facts.drop(_SALT)
 
 
+def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    A key that is hot on the right is sure to match, so for it the two sides swap roles.
+    """
+    hot = hot_keys(right, key)
+    if not hot:
+        return lookup(left, right, key, "left")
+    swapped = is_among(key, hot)
+    return lookup(left.where(~swapped), right.where(~swapped), key, "left").unionByName(
+        lookup(right.where(swapped), left.where(swapped), key, hot=hot)
+    )
+
+
 def _reads_only_small_tables(rows: DataFrame) -> bool:
     """Input that Spark would broadcast whole cannot overload a task, so it needs no sample."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

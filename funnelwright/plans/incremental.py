@@ -1,8 +1,14 @@
-"""Bringing late event deliveries into the stored silver and gold tables without a rebuild."""
+"""Bringing late event deliveries into the stored silver and gold tables without a rebuild.
 
+Each table records the deliveries it holds in the same commit as their rows, so a job that stops at
+any point takes up exactly what is still missing when it runs again.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
@@ -13,8 +19,10 @@ from funnelwright.plans.gold import MILESTONE_COLUMNS, milestones, with_funnel
 from funnelwright.plans.layers import PARTITION_BY, Layers
 from funnelwright.plans.silver import EVENT_KEY, deduplicate_events, survivor_rank, valid_events
 from funnelwright.sources.exports import read_export
-from funnelwright.sources.scratch import cached, materialise
-from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Table, Warehouse
+from funnelwright.sources.scratch import materialise, staged
+from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Progress, Table, Warehouse
+
+_DELIVERY = "delivered_at"
 
 
 def silver_events_merge(
@@ -23,22 +31,16 @@ def silver_events_merge(
     """Merge event deliveries into the stored silver events, oldest first.
 
     The table is built from the export if it does not exist yet. Returns the whole table, with
-    `change` saying what the deliveries did to each row since the table was last built in full.
+    `change` saying whether this run inserted a row, updated it or left it unchanged.
     """
     warehouse = Warehouse(spark, output)
     _build_missing(Layers(spark, source, run_time), warehouse, "silver_events")
     table = warehouse["silver_events"]
-    deliveries = read_export(spark, source, "raw_event_deliveries")
-    apply_deliveries(table, deliveries, run_time)
+    changes = apply_deliveries(table, read_export(spark, source, "raw_event_deliveries"), run_time)
 
-    changes = pending_changes(table.snapshot(), _clean(deliveries, run_time))
-    kind = F.col(CHANGE)
-    label = F.when(kind == INSERT, "inserted").when(kind == UPDATE, "updated")
-    return (
-        null_safe_join(table.read(), changes.select(*EVENT_KEY, CHANGE), EVENT_KEY, "left")
-        .withColumn("change", label.otherwise("unchanged"))
-        .drop(CHANGE)
-    )
+    label = F.when(F.bool_or(F.col(CHANGE) == INSERT), "inserted").otherwise("updated")
+    labels = changes.groupBy(*EVENT_KEY).agg(label.alias("change"))
+    return null_safe_join(table.read(), labels, EVENT_KEY, "left").fillna({"change": "unchanged"})
 
 
 def gold_incremental_refresh(
@@ -46,73 +48,78 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Update the stored gold table after late events, recomputing only the users they concern.
 
-    Missing tables are built from the exports first. The users are taken from the deliveries, not
-    from what changed in silver, so a run that stopped between the two tables is made good by the
-    next. Returns the whole table, with `changed` marking the rows that this run altered.
+    Missing tables are built from the exports first. Returns the whole table, with `changed`
+    marking the rows that this run altered.
     """
     warehouse = Warehouse(spark, output)
     _build_missing(Layers(spark, source, run_time), warehouse, "silver_events", "gold_user_metrics")
     events, gold = warehouse["silver_events"], warehouse["gold_user_metrics"]
     deliveries = read_export(spark, source, "raw_event_deliveries")
-    merge_events(events, deliveries, run_time)
+    apply_deliveries(events, deliveries, run_time)
 
-    concerned = valid_events(deliveries, run_time).select("user_id").distinct()
+    sizes = _unapplied(gold, deliveries)
+    concerned = valid_events(_among(deliveries, sizes), run_time).select("user_id").distinct()
     altered = materialise(altered_gold_rows(gold.read(), events.read(), concerned), "gold")
-    gold.upsert(altered, ["user_id"])
+    if sizes:
+        gold.upsert(altered, ["user_id"], _record(sizes))
 
     marks = altered.select("user_id", F.lit(1).alias("changed")).distinct()
     return lookup(gold.read(), marks, "user_id", "left").fillna({"changed": 0})
 
 
-def apply_deliveries(table: Table, deliveries: DataFrame, run_time: datetime) -> None:
-    """Merge each delivery that the table has not recorded, in a commit of its own.
+def apply_deliveries(table: Table, deliveries: DataFrame, run_time: datetime) -> DataFrame:
+    """Commit each delivery that the table does not hold yet, and return the changes made.
 
-    A delivery is recorded with its size, so one that has grown since is merged again.
+    However many deliveries are waiting, the stored rows are read only once.
     """
-    sizes = deliveries.groupBy("delivered_at").count().collect()
-    applied = table.progress()
-    for delivered_at, size in sorted(sizes):
-        name = f"delivery {delivered_at.isoformat()}"
-        if applied.get(name) != size:
-            delivery = deliveries.where(F.col("delivered_at") == at(delivered_at))
-            merge_events(table, delivery, run_time, {name: size})
+    sizes = _unapplied(table, deliveries)
+    with _changes_from(table, _among(deliveries, sizes), run_time) as pending:
+        changes = materialise(pending.sortWithinPartitions(_DELIVERY), "changes")
+    for delivered_at, size in sorted(sizes.items()):
+        own = changes.where(F.col(_DELIVERY) == at(delivered_at))
+        table.apply(own, EVENT_KEY, progress=_record({delivered_at: size}))
+    return changes
 
 
-def merge_events(
-    table: Table, raw_events: DataFrame, run_time: datetime, progress: dict[str, int] | None = None
-) -> None:
+def merge_events(table: Table, raw_events: DataFrame, run_time: datetime) -> None:
     """Clean raw events and upsert them. Repeating or reordering merges gives the same table."""
-    events = _clean(raw_events, run_time)
     if not table.exists():
-        table.replace(events, PARTITION_BY["silver_events"], progress)
+        events = deduplicate_events(valid_events(raw_events, run_time))
+        table.replace(events, PARTITION_BY["silver_events"])
         return
-    with cached(events):
-        days = [day for (day,) in events.select("event_date").distinct().collect()]
-        stored = table.read().where(on_days("event_date", days))
-        table.apply(pending_changes(stored, events), EVENT_KEY, progress=progress)
+    with _changes_from(table, raw_events.withColumn(_DELIVERY, at(run_time)), run_time) as changes:
+        table.apply(changes, EVENT_KEY)
 
 
-def pending_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived silver rows that are new or outrank the stored row, marked insert or update.
+def event_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that are new, or outrank the stored row and those of earlier deliveries.
 
-    The semi join lets Spark broadcast a small arrival rather than shuffle the stored rows.
+    `arrived` holds at most one row per event and delivery. The semi join lets Spark broadcast a
+    small arrival rather than shuffle the stored rows.
     """
-    rivals = null_safe_join(stored, arrived.select(*EVENT_KEY), EVENT_KEY, "left_semi").select(
-        *EVENT_KEY, survivor_rank().alias("rival")
+    rivals = null_safe_join(stored, arrived.select(*EVENT_KEY), EVENT_KEY, "left_semi")
+    earlier = (
+        Window.partitionBy(*EVENT_KEY)
+        .orderBy(F.asc_nulls_first(_DELIVERY))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rival = F.col("rival")
-    change = F.when(rival.isNull(), INSERT).when(survivor_rank() < rival, UPDATE)
+    best = F.col("best_so_far")
     return (
-        null_safe_join(arrived, rivals, EVENT_KEY, "left")
-        .select(*arrived.columns, change.alias(CHANGE))
-        .where(F.col(CHANGE).isNotNull())
+        arrived.unionByName(rivals, allowMissingColumns=True)
+        .withColumn("best_so_far", F.min(survivor_rank()).over(earlier))
+        .withColumn(CHANGE, F.when(best.isNull(), INSERT).when(survivor_rank() < best, UPDATE))
+        .where(F.col(_DELIVERY).isNotNull() & F.col(CHANGE).isNotNull())
+        .drop("best_so_far")
     )
 
 
 def altered_gold_rows(gold: DataFrame, events: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """The new form of those gold rows of `user_ids` that `events` no longer bear out."""
+    """The new form of those gold rows of `user_ids` that `events` no longer bear out.
+
+    The rows are written out first: if they prove few, Spark joins them without shuffling events.
+    """
     repeated = hot_keys(gold, "user_id")
-    rows = lookup(gold, user_ids, "user_id", "left_semi", repeated)
+    rows = materialise(lookup(gold, user_ids, "user_id", "left_semi", repeated), "gold")
     stale = rows.withColumn("before", F.struct(*MILESTONE_COLUMNS)).drop(*MILESTONE_COLUMNS)
     return with_funnel(
         lookup(stale, milestones(events, rows), "user_id", hot=repeated).where(
@@ -121,8 +128,32 @@ def altered_gold_rows(gold: DataFrame, events: DataFrame, user_ids: DataFrame) -
     )
 
 
-def _clean(raw_events: DataFrame, run_time: datetime) -> DataFrame:
-    return deduplicate_events(valid_events(raw_events, run_time))
+@contextmanager
+def _changes_from(table: Table, deliveries: DataFrame, run_time: datetime) -> Iterator[DataFrame]:
+    """What raw deliveries would change; only the stored days that they touch are read."""
+    cleaned = deduplicate_events(valid_events(deliveries, run_time, keep=[_DELIVERY]), _DELIVERY)
+    with staged(table.spark, cleaned) as arrived:
+        days = [day for (day,) in arrived.select("event_date").distinct().collect()]
+        yield event_changes(table.read().where(on_days("event_date", days)), arrived)
+
+
+def _unapplied(table: Table, deliveries: DataFrame) -> dict[datetime, int]:
+    """The size of each delivery that the table has not recorded, or that has grown since."""
+    applied = table.progress()
+    sizes = deliveries.groupBy(_DELIVERY).count().collect()
+    return {moment: size for moment, size in sizes if applied.get(_entry(moment)) != size}
+
+
+def _among(deliveries: DataFrame, sizes: dict[datetime, int]) -> DataFrame:
+    return deliveries.where(F.col(_DELIVERY).isin([at(moment) for moment in sizes]))
+
+
+def _record(sizes: dict[datetime, int]) -> Progress:
+    return {_entry(moment): size for moment, size in sizes.items()}
+
+
+def _entry(delivered_at: datetime) -> str:
+    return f"delivery {delivered_at.isoformat()}"
 
 
 def _build_missing(layers: Layers, warehouse: Warehouse, *names: str) -> None:

@@ -3,6 +3,7 @@
 Ids are tested for blankness but never trimmed or recased, so they join exactly as they came.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from funnelwright.definitions import (
 from funnelwright.functions.columns import evaluated_once, flag
 from funnelwright.functions.text import blank_to_null, folded, has_text, parse_amount, trimmed
 from funnelwright.functions.times import at, parse_time, parse_us_date, week_start
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import left_join, lookup
 
 # What makes two rows the same event. Retries get new event and session ids, so those play no part.
 EVENT_KEY = ("user_id", "event_type", "event_ts")
@@ -42,12 +43,16 @@ def is_plausible(instant: str, run_time: datetime) -> Column:
 
 
 def valid_events(
-    events: DataFrame, run_time: datetime, us_dates: bool = False, normalise_types: bool = False
+    events: DataFrame,
+    run_time: datetime,
+    us_dates: bool = False,
+    normalise_types: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The raw events that have both ids and a plausible time, now parsed. Retries are still in.
 
     `us_dates` also reads month/day/year as midnight; `normalise_types` trims and lower-cases the
-    event names. `events` may be a stream.
+    event names; `keep` names further columns to carry along. `events` may be a stream.
     """
     identified = events.where(has_text("user_id") & has_text("event_id"))
     return (
@@ -59,6 +64,7 @@ def valid_events(
             folded("event_type").alias("event_type") if normalise_types else "event_type",
             F.col("instant").alias("event_ts"),
             "session_id",
+            *keep,
         )
     )
 
@@ -68,20 +74,22 @@ def survivor_rank() -> Column:
     return F.struct("event_id", "session_id")
 
 
-def deduplicate_events(events: DataFrame) -> DataFrame:
-    """One row per event among valid events, the same row in any input order.
+def deduplicate_events(events: DataFrame, *within: str) -> DataFrame:
+    """One row per valid event and value of `within`, the same row in any input order.
 
     As an aggregate this merges copies before the shuffle, and for a reader that needs neither
     `event_id` nor `session_id` Catalyst reduces it to a DISTINCT over three columns.
     """
+    # Spark sorts by the keys in this order. Time is nearly unique, so it settles most comparisons.
     return (
-        events.groupBy(*EVENT_KEY)
+        events.groupBy("event_ts", "user_id", "event_type", *within)
         .agg(F.min(survivor_rank()).alias("survivor"))
         .select(
             "survivor.event_id",
             *EVENT_KEY,
             "survivor.session_id",
             F.col("event_ts").cast("date").alias("event_date"),
+            *within,
         )
     )
 
@@ -241,7 +249,7 @@ def unreadable_amounts(subscriptions: DataFrame) -> DataFrame:
 def flag_early_subscriptions(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """Clean subscriptions, once per registration of their user, flagged if they start before it."""
     signups = users.select("user_id", "signup_date")
-    return lookup(subscriptions, signups, "user_id", "left").select(
+    return left_join(subscriptions, signups, "user_id").select(
         *subscriptions.columns,
         flag(F.col("start_date") < F.col("signup_date")).alias("is_anomalous"),
     )

@@ -1,5 +1,6 @@
 """Accounting for every raw event that cleaning drops, so that bronze and silver reconcile."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from funnelwright.definitions import OLDEST_EVENT, RUN_TIME
 from funnelwright.functions.text import is_blank
 from funnelwright.functions.times import at
 from funnelwright.operators.outcomes import row_count
+from funnelwright.operators.skew import hot_keys, is_among
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import deduplicate_events, with_instant
 from funnelwright.sources.exports import EVENT_COLUMNS
@@ -52,22 +54,30 @@ def fault(run_time: datetime) -> Column:
     )
 
 
-def rejected_events(events: DataFrame, run_time: datetime) -> DataFrame:
+def rejected_events(
+    events: DataFrame, run_time: datetime, busy_users: Sequence[str] | None = None
+) -> DataFrame:
     """The raw events that are faulty or lose to another copy, each with its `reason`.
 
-    Copies compete first within their input split and then among the winners of the splits. Losers
-    and faulty rows keep their split as a salt, so no task ever receives all copies of an event.
+    A storm of copies makes its user a busy one. The rows of such users compete first within their
+    input split and then among the winners of the splits, so no task receives all copies of an
+    event. Faulty rows and losers keep their split as a salt.
     """
-    rows = with_instant(events.select(*EVENT_COLUMNS), us_dates=False).withColumns(
-        {"reason": fault(run_time), "heat": F.spark_partition_id()}
+    busy_users = hot_keys(events, "user_id") if busy_users is None else busy_users
+    is_busy, is_rejected = is_among("user_id", busy_users), F.col("reason").isNotNull()
+    rows = _mark_losers(
+        with_instant(events.select(*EVENT_COLUMNS))
+        .withColumn("reason", fault(run_time))
+        .withColumn("heat", F.when(is_rejected | is_busy, F.spark_partition_id()))
     )
-    after_heats = _mark_losers(rows)
-    final = after_heats.withColumn("heat", F.when(F.col("reason").isNotNull(), F.col("heat")))
-    return _mark_losers(final).where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
+    if busy_users:
+        finalists = rows.where(is_rejected | is_busy)
+        rows = _mark_losers(finalists.withColumn("heat", F.when(is_rejected, F.col("heat"))))
+    return rows.where(is_rejected).select(*EVENT_COLUMNS, "reason")
 
 
 def _mark_losers(rows: DataFrame) -> DataFrame:
-    copies = Window.partitionBy("user_id", "event_type", "instant", "heat").orderBy(
+    copies = Window.partitionBy("instant", "user_id", "event_type", "heat").orderBy(
         F.asc_nulls_first("reason"), "event_id", "session_id", "event_ts"
     )
     lost = F.when(F.row_number().over(copies) > 1, "duplicate")

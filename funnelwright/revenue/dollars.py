@@ -9,11 +9,16 @@ from funnelwright.plans.silver import first_registrations
 from funnelwright.sources.exports import read_export
 
 
-def channel_revenue_usd(spark: SparkSession, source: str) -> DataFrame:
-    """Compare what the acquisition channels book, with all currencies brought into US dollars."""
+def channel_revenue_usd(
+    spark: SparkSession, source: str, rates_source: str | None = None
+) -> DataFrame:
+    """Compare what the acquisition channels book, with all currencies brought into US dollars.
+
+    The `currency_rates` export is looked for in `rates_source`, or else in `source`.
+    """
     layers = Layers(spark, source)
-    terms = in_dollars(layers.subscription_terms, read_export(spark, source, "currency_rates"))
-    return bookings_by_channel(terms, layers.silver_users)
+    rates = read_export(spark, rates_source or source, "currency_rates")
+    return bookings_by_channel(in_dollars(layers.subscription_terms, rates), layers.silver_users)
 
 
 def in_dollars(terms: DataFrame, rates: DataFrame) -> DataFrame:

@@ -58,15 +58,16 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], one_in: int = HEAVY_ON
         F.call_function("approx_top_k_accumulate", blank_to_null(name), tracked).alias(name)
         for name in columns
     ]
-    merged = [F.call_function("approx_top_k_combine", name, tracked).alias(name) for name in columns]
-    frequent = {name: F.call_function("approx_top_k_estimate", name, reported) for name in columns}
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", "sketch", reported)
     return (
         rows.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), *sketches)
-        .agg(F.sum("rows").alias("total_rows"), *merged)
-        .withColumns(frequent)
-        .unpivot("total_rows", list(columns), "id_column", "frequent")
-        .select("id_column", F.inline("frequent").alias("id_value", "approx_rows"), "total_rows")
-        .where(F.col("id_value").isNotNull() & (F.col("approx_rows") * one_in >= F.col("total_rows")))
+        .unpivot("rows", list(columns), "id_column", "sketch")
+        .groupBy("id_column")
+        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
+        .select("id_column", F.inline(frequent).alias("id_value", "approx_rows"), "total_rows")
+        .where(F.col("id_value").isNotNull())
+        .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
     )

@@ -49,12 +49,3 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     with Folder(spark, shared_folder(spark)).temporary_child("staged") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a block. Their lineage stays, so lost parts are rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
