@@ -1,11 +1,8 @@
 """Data-driven attribution: a campaign is worth the conversions that would be lost without it."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME
 from funnelwright.operators.markov_chain import MAX_DENSE_STATES, flow_through_states
 from funnelwright.operators.ordered import running
 from funnelwright.operators.skew import lookup
@@ -20,12 +17,10 @@ SMALLEST_EFFECT = 1e-9
 _CLICK_ORDER = ("clicked_at", "click_id", "campaign")
 
 
-def markov_campaign_attribution(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def markov_campaign_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Value each campaign by its removal effect in a Markov chain of all click journeys."""
-    layers = Layers(spark, source, run_time)
-    return removal_effects(layers.gold_user_metrics, layers.silver_marketing_clicks)
+    layers = Layers(spark, source)
+    return removal_effects(layers.profiles, layers.silver_marketing_clicks)
 
 
 def removal_effects(

@@ -1,36 +1,44 @@
 """Rule-based attribution: first touch, any touch, last touch, even shares and time decay."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME, TRACKED_CAMPAIGNS, UNKNOWN_CAMPAIGN
+from funnelwright.definitions import TRACKED_CAMPAIGNS, UNKNOWN_CAMPAIGN
 from funnelwright.functions.columns import as_rows
 from funnelwright.operators.outcomes import row_count
 from funnelwright.operators.skew import lookup
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
+from funnelwright.plans.silver import presignup_clicks
 
 LOOKBACK_DAYS = 30
 HALF_LIFE_DAYS = 7
 NO_CAMPAIGN = "(none)"
 
 
-def campaign_touch_distribution(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def earliest_presignup_click(spark: SparkSession, source: str) -> DataFrame:
+    """List the click that stands in for a user's channel whenever they state none at signup."""
+    layers = Layers(spark, source)
+    return presignup_clicks(layers.bronze_users, layers.silver_marketing_clicks)
+
+
+def campaign_touch_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Compare how users spread over campaigns under first-touch and any-touch attribution."""
-    return touch_distribution(Layers(spark, source, run_time).gold_user_metrics)
+    return touch_distribution(Layers(spark, source).profiles)
 
 
 def multi_touch_attribution(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: str,
+    lookback_days: int = LOOKBACK_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Credit paid conversions to campaigns under first, last, even and time-decay rules."""
-    layers = Layers(spark, source, run_time)
-    return credit_campaigns(layers.gold_user_metrics, layers.silver_marketing_clicks)
+    layers = Layers(spark, source)
+    clicks = layers.silver_marketing_clicks
+    return credit_campaigns(layers.profiles, clicks, lookback_days, half_life_days)
 
 
 def touch_distribution(gold: DataFrame, campaigns: Sequence[str] = TRACKED_CAMPAIGNS) -> DataFrame:

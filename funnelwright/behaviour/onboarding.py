@@ -1,5 +1,6 @@
 """What users do right after signup, and what it says about how they turn out."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 
 from funnelwright.definitions import ACTIVATION_EVENT, RUN_TIME
 from funnelwright.functions.columns import flag
-from funnelwright.functions.times import DAY, Span, slot
+from funnelwright.functions.times import DAY, Span
+from funnelwright.operators.skew import lookup
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
+from funnelwright.sources.scratch import materialise
 
 PATH_LENGTH = 5
 TOP_PATHS = 50
+FIRST_DAY = Span(timedelta(0), DAY)
 
 
 def onboarding_paths(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -25,7 +29,7 @@ def activation_proxy_comparison(
 ) -> DataFrame:
     """Test whether another first-day event marks activation better than the quiz does."""
     layers = Layers(spark, source, run_time)
-    return compare_early_events(layers.gold_user_metrics, layers.activity)
+    return compare_early_events(layers.gold_user_metrics, layers.activity, layers.busy_users)
 
 
 def common_paths(
@@ -58,25 +62,20 @@ def common_paths(
     )
 
 
-def compare_early_events(gold: DataFrame, events: DataFrame, early: timedelta = DAY) -> DataFrame:
-    """Per event type, retention and payment among users who did it early and among the rest.
-
-    The early span covers the end of one time slot of its own width and the start of the next, so
-    the first and last time of a type in each slot tell whether the user did it early.
-    """
-    users = one_row_per_user(gold, "retained_7d", "paid").where(F.col("signup_at").isNotNull())
-    span = Span(timedelta(0), early)
+def compare_early_events(
+    gold: DataFrame, events: DataFrame, busy_users: Sequence[str] | None = None
+) -> DataFrame:
+    """Per event type, retention and payment of users who did it on day one, and of the rest."""
+    dated = one_row_per_user(gold, "retained_7d", "paid").where(F.col("signup_at").isNotNull())
+    users = materialise(dated, "outcomes")
     tally = F.struct(
         F.count("*").alias("users"),
         F.sum("retained_7d").alias("retention"),
         F.sum("paid").alias("paid"),
     )
     tallies = (
-        events.where(F.col("event_type").isNotNull())
-        .groupBy("user_id", "event_type", slot("event_ts", early))
-        .agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
-        .join(users, "user_id")
-        .where(span.holds("first", "signup_at") | span.holds("last", "signup_at"))
+        lookup(events.where(F.col("event_type").isNotNull()), users, "user_id", hot=busy_users)
+        .where(FIRST_DAY.holds("event_ts", "signup_at"))
         .select("user_id", "event_type", "retained_7d", "paid")
         .distinct()
         .groupBy("event_type")

@@ -1,44 +1,31 @@
 """Checks of what the comparison with control takes for granted."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import CONTROL, QUICKSTART, RUN_TIME
-from funnelwright.functions.times import DAY, TICK, WEEK, Span, elapsed
-from funnelwright.operators.outcomes import row_count
-from funnelwright.operators.skew import lookup
+from funnelwright.behaviour.identity import cluster_accounts
+from funnelwright.definitions import CONTROL, QUICKSTART
+from funnelwright.functions.columns import total
+from funnelwright.functions.times import WEEK, Span
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
 
-DAYS_AROUND_EXPOSURE = 7
-
 
-def exposure_covariate_balance(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def exposure_covariate_balance(spark: SparkSession, source: str) -> DataFrame:
     """Check whether control resembles each exposed group in channel, country and signup month."""
-    return covariate_balance(Layers(spark, source, run_time).gold_user_metrics)
+    return covariate_balance(Layers(spark, source).profiles)
 
 
-def flag_overlap_audit(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def flag_overlap_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show which other feature flags reached each exposure group, and which in its first week."""
-    layers = Layers(spark, source, run_time)
-    return flag_overlap(layers.gold_user_metrics, layers.silver_feature_flags)
+    layers = Layers(spark, source)
+    return flag_overlap(layers.profiles, layers.silver_feature_flags)
 
 
-def exposure_before_after_activity(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
-) -> DataFrame:
-    """Trace activity over the week before and the week after the first QuickStart exposure."""
-    layers = Layers(spark, source, run_time)
-    return activity_around_exposure(
-        layers.silver_events, layers.silver_quickstart_exposure, busy_users=layers.busy_users
-    )
+def exposure_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Count the accounts of each group whose owner met an exposure only on another account."""
+    layers = Layers(spark, source)
+    return contamination(layers.profiles, cluster_accounts(layers.silver_users))
 
 
 def covariate_balance(gold: DataFrame) -> DataFrame:
@@ -80,7 +67,8 @@ def covariate_balance(gold: DataFrame) -> DataFrame:
 def flag_overlap(gold: DataFrame, flags: DataFrame) -> DataFrame:
     """Per group and other flag, the users shown it ever and by the end of their first week."""
     users = one_row_per_user(gold, "exposure_group")
-    sizes = users.groupBy("exposure_group").agg(F.count("*").alias("group_users"))
+    # One row for each of the four exposure groups.
+    sizes = F.broadcast(users.groupBy("exposure_group").agg(F.count("*").alias("group_users")))
     in_first_week = Span(end=WEEK).holds("first_shown_at", "signup_at")
     return (
         flags.where(~F.col("flag_name").isin("", QUICKSTART))
@@ -91,36 +79,34 @@ def flag_overlap(gold: DataFrame, flags: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("flagged_users"), F.count_if(in_first_week).alias("first_week_users")
         )
-        .join(F.broadcast(sizes), "exposure_group")
+        .join(sizes, "exposure_group")
         .select("exposure_group", "flag_name", "group_users", "flagged_users", "first_week_users")
         .withColumn("first_week_share", F.col("first_week_users") / F.col("group_users"))
     )
 
 
-def activity_around_exposure(
-    events: DataFrame,
-    exposures: DataFrame,
-    days: int = DAYS_AROUND_EXPOSURE,
-    busy_users: Sequence[str] | None = None,
-) -> DataFrame:
-    """One row for each 24 hours from `days` before exposure to `days` after; 0 starts at it."""
-    exposed = exposures.where(F.col("first_exposed_at").isNotNull())
-    starts = exposed.select(
-        "user_id", (F.col("first_exposed_at") - F.lit(days * DAY)).alias("watched_from")
-    )
-    watched = Span(timedelta(0), 2 * days * DAY - TICK)
-    offset = (elapsed("watched_from", "event_ts", DAY) - days).cast("int")
-    activity = (
-        lookup(events.select("user_id", "event_ts"), starts, "user_id", hot=busy_users)
-        .where(watched.holds("event_ts", "watched_from"))
-        .groupBy(offset.alias("day_offset"))
-        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("active_users"))
-    )
+def contamination(gold: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per group, its accounts, those linked to others, and those exposed only through the link.
+
+    Accounts are counted per person and group first, so a person's window has at most four rows.
+    """
+    exposures = {"quickstart": "quickstart_exposed", "campaign": "trial_campaign_exposed"}
+    elsewhere = {
+        f"{name}_elsewhere": F.max(column).over(Window.partitionBy("person_id")) > F.col(column)
+        for name, column in exposures.items()
+    }
+    contaminated = total("count", where=F.greatest(*elsewhere))
     return (
-        events.sparkSession.range(-days, days)
-        .select(F.col("id").cast("int").alias("day_offset"))
-        .withColumn("exposed_users", row_count(exposed))
-        .join(activity, "day_offset", "left")
-        .fillna(0)
-        .withColumn("events_per_user", F.try_divide("events", "exposed_users"))
+        one_row_per_user(gold, "exposure_group", *exposures.values())
+        .join(clusters, "user_id")
+        .groupBy("person_id", "cluster_size", "exposure_group", *exposures.values())
+        .count()
+        .withColumns(elsewhere)
+        .groupBy("exposure_group")
+        .agg(
+            total("count").alias("accounts"),
+            total("count", where=F.col("cluster_size") > 1).alias("linked_accounts"),
+            *(total("count", where=F.col(name)).alias(name) for name in elsewhere),
+            (contaminated / total("count")).alias("contaminated_share"),
+        )
     )

@@ -4,14 +4,16 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.operators.outcomes import against_control
 from funnelwright.plans.layers import Layers
 
+# Normal quantiles for a two-sided test at the 5% level, and for 80% power.
 Z_95 = 1.96
+Z_POWER = 0.84
 RESAMPLES = 10_000
 
 _INTERVAL_SCHEMA = pa.schema(
@@ -39,16 +41,22 @@ def bootstrap_lift_intervals(
     return bootstrap_ratios(Layers(spark, source, run_time).gold_user_metrics, seed=seed)
 
 
+def minimum_detectable_lift(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Show per exposed group and channel the smallest lift that its sample size could reveal."""
+    return detectable_lifts(Layers(spark, source, run_time).gold_user_metrics)
+
+
 def two_proportion_tests(gold: DataFrame) -> DataFrame:
     """A pooled z-test and a Wald interval per group and outcome, not corrected for their number."""
     users, control_users = F.col("users"), F.col("control_users")
     rate, control_rate = F.col("successes") / users, F.col("control_successes") / control_users
-    pooled = (F.col("successes") + F.col("control_successes")) / (users + control_users)
     lift = rate - control_rate
     margin = Z_95 * F.sqrt(
         rate * (1 - rate) / users + control_rate * (1 - control_rate) / control_users
     )
-    z_score = F.try_divide(lift, F.sqrt(pooled * (1 - pooled) * (1 / users + 1 / control_users)))
+    z_score = F.try_divide(lift, _pooled_error())
     return against_control(gold).select(
         "exposure_group",
         "metric",
@@ -64,6 +72,23 @@ def two_proportion_tests(gold: DataFrame) -> DataFrame:
     )
 
 
+def detectable_lifts(gold: DataFrame, within: str = "acquisition_channel") -> DataFrame:
+    """The observed lift in each cell, beside the lift that the z-test finds four times in five.
+
+    The latter is null where nobody or everybody reached the outcome.
+    """
+    control_rate = F.col("control_successes") / F.col("control_users")
+    return against_control(gold, within).select(
+        "exposure_group",
+        within,
+        "metric",
+        "users",
+        "control_users",
+        (F.col("successes") / F.col("users") - control_rate).alias("lift"),
+        F.nullifzero((Z_95 + Z_POWER) * _pooled_error()).alias("detectable_lift"),
+    )
+
+
 def bootstrap_ratios(gold: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
     """Percentile intervals from resampling the rows of each group with replacement.
 
@@ -76,6 +101,13 @@ def bootstrap_ratios(gold: DataFrame, resamples: int = RESAMPLES, seed: int = 0)
     return gold.sparkSession.createDataFrame(pa.Table.from_pylist(intervals, _INTERVAL_SCHEMA))
 
 
+def _pooled_error() -> Column:
+    """The standard error of the lift if exposure makes no difference."""
+    users, control_users = F.col("users"), F.col("control_users")
+    pooled = (F.col("successes") + F.col("control_successes")) / (users + control_users)
+    return F.sqrt(pooled * (1 - pooled) * (1 / users + 1 / control_users))
+
+
 def _ratio_interval(counts: Row, resamples: int, generator: np.random.Generator) -> dict:
     result = {"exposure_group": counts.exposure_group, "metric": counts.metric}
     if not counts.control_successes:

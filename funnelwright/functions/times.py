@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import ColumnOrName, as_column
-from funnelwright.functions.text import trimmed
+from funnelwright.functions.text import is_blank, trimmed
 
 TICK = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -24,6 +24,7 @@ _UTC_TEXT = rf"^{_UTC}\z"
 _PADDED_UTC_TEXT = rf"(?U)^\s*{_UTC}\s*\z"
 _OFFSET_TEXT = rf"(?U)^\s*{_DAY}{_CLOCK}[+-][0-9]{{2}}(?::[0-9]{{2}})?\s*\z"
 _EPOCH_MILLIS = r"^[0-9]{13}\z"
+_EPOCH_SECONDS = r"^[0-9]{10}\z"
 _US_DATE = r"(?U)^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*\z"
 
 
@@ -82,6 +83,20 @@ def parse_us_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_US_DATE), iso.try_cast("date"))
 
 
+def time_format(text: ColumnOrName) -> Column:
+    """The name of the format that a time is written in, whether or not it is a possible time."""
+    text = as_column(text)
+    return (
+        F.when(text.rlike(_PADDED_UTC_TEXT), "iso_utc")
+        .when(text.rlike(_EPOCH_MILLIS), "epoch_millis")
+        .when(text.rlike(_OFFSET_TEXT), "iso_with_offset")
+        .when(text.rlike(_US_DATE), "us_date")
+        .when(text.rlike(_EPOCH_SECONDS), "epoch_seconds")
+        .when(is_blank(text), "blank")
+        .otherwise("other")
+    )
+
+
 def week_start(moment: ColumnOrName) -> Column:
     """The Sunday on or before a date or timestamp, as a date."""
     day = as_column(moment).cast("date")
@@ -93,6 +108,11 @@ def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
     return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))
 
 
+def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """How many calendar months the date `end` lies after `start`, whatever their days."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
 def slot(moment: ColumnOrName, width: timedelta) -> Column:
     """The number of the fixed-width stretch of time that holds a moment."""
     return elapsed(at(EPOCH), moment, width)

@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
-from funnelwright.models.training import TRAIN, logistic, split_by_signup
+from funnelwright.models.training import TRAIN, split_by_signup
 from funnelwright.models.traits import observed, trait, trait_vectors, with_traits
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import FROM_CLICK, FROM_USER, first_registrations
@@ -17,7 +18,6 @@ from funnelwright.sources.warehouse import Warehouse
 TEST_FROM = datetime(2024, 11, 1)
 # A channel is a possible answer if it has at least one training user in this many.
 PREDICTABLE_ONE_IN = 200
-PENALTY = 10.0
 
 
 def unknown_channel_imputation(
@@ -52,7 +52,7 @@ def channel_examples(
     )
     observations = [
         _by_frequency(events, "event", "event_type"),
-        _by_frequency(clicks.withColumn("utm_source", F.lower("utm_source")), "click", "utm_source"),
+        _by_frequency(clicks.withColumn("channel", F.lower("utm_source")), "click", "channel"),
     ]
     return with_traits(people, [trait("country", "country")], observations).select(
         "user_id",
@@ -63,7 +63,7 @@ def channel_examples(
 
 
 def predict_channels(examples: DataFrame) -> DataFrame:
-    """Replace `traits` by `predicted_channel`, from a multinomial model of the training users."""
+    """Replace `traits` by `predicted_channel`, from naive Bayes, which trains in one pass."""
     train = examples.where(F.col("split") == TRAIN)
     sizes = train.groupBy("known_channel").count()
     largest = sizes.orderBy(F.desc("count"), "known_channel").take(PREDICTABLE_ONE_IN)
@@ -73,7 +73,7 @@ def predict_channels(examples: DataFrame) -> DataFrame:
 
     if len(channels) > 1:
         label = F.array_position(answers, F.col("known_channel")) - 1
-        pipeline = Pipeline(stages=[trait_vectors(), logistic(PENALTY, users)])
+        pipeline = Pipeline(stages=[trait_vectors(), NaiveBayes()])
         model = pipeline.fit(train.withColumn("label", label).where(F.col("label") >= 0))
         scored = model.transform(examples)
     else:

@@ -24,7 +24,7 @@ from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "paid_conversion_model"
 TEST_FROM = datetime(2024, 10, 1)
-PENALTY = 10.0
+PENALTY = 100.0
 
 
 def paid_conversion_model(
@@ -41,7 +41,8 @@ def paid_conversion_model(
     `retrain` off, the stored model scores the users instead.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
-    users = users_with_history(layers, Span(end=FIRST_48_HOURS.end), ["paid"]).select(
+    known = Span(end=FIRST_48_HOURS.end)
+    users = users_with_history(layers, layers.profiles, ["paid"], known).select(
         "user_id", split_by_signup(test_from).alias("split"), F.col("paid").alias("label"), "traits"
     )
     examples = materialise(users, "conversion")

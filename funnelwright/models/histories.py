@@ -14,26 +14,24 @@ from funnelwright.plans.silver import first_registrations
 
 
 def users_with_history(
-    layers: Layers, known: Span, gold_columns: Sequence[str], with_flags: bool = True
+    layers: Layers, gold: DataFrame, facts: Sequence[str], known: Span, with_flags: bool = True
 ) -> DataFrame:
-    """Each user with a signup time, the named gold columns, and `traits`.
+    """Each user of `gold` with a signup time, the columns named in `facts`, and `traits`.
 
     The traits are channel and country, and the event types, campaigns and flags that occurred
-    within `known` of the user's first signup. The gold columns are not among them.
+    within `known` of the user's first signup. The facts are not among them.
     """
-    users = first_registrations(
-        layers.gold_user_metrics, "acquisition_channel", "country", *gold_columns
-    ).where(F.col("signup_at").isNotNull())
+    users = first_registrations(gold, "acquisition_channel", "country", *facts).where(
+        F.col("signup_at").isNotNull()
+    )
+    events = layers.activity.select("user_id", "event_ts", F.lit("event"), "event_type")
     clicks = layers.silver_marketing_clicks
-    happenings = [
-        layers.activity.select("user_id", "event_ts", F.lit("event"), "event_type"),
-        clicks.select("user_id", "clicked_at", F.lit("campaign"), "utm_campaign"),
-    ]
+    others = [clicks.select("user_id", "clicked_at", F.lit("campaign"), "utm_campaign")]
     if with_flags:
         flags = layers.silver_feature_flags
-        happenings.append(flags.select("user_id", "exposed_at", F.lit("flag"), "flag_name"))
-    timeline = reduce(DataFrame.union, happenings).toDF("user_id", "moment", "kind", "name")
-    early = lookup(timeline, layers.signups, "user_id", hot=layers.busy_users).where(
+        others.append(flags.select("user_id", "exposed_at", F.lit("flag"), "flag_name"))
+    timeline = reduce(DataFrame.union, others, events).toDF("user_id", "moment", "kind", "name")
+    early = lookup(timeline, layers.signups, "user_id", hot=layers.busy_users_in(*others)).where(
         known.holds("moment", "signup_at")
     )
     own = [trait("channel", F.lower("acquisition_channel")), trait("country", "country")]

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME
-from funnelwright.functions.columns import total
+from funnelwright.definitions import OUTCOMES, RUN_TIME
+from funnelwright.functions.columns import as_rows, total
 from funnelwright.models.training import fit_binary, with_score
-from funnelwright.models.traits import trait, trait_vectors
+from funnelwright.models.traits import trait, trait_vectors, with_traits
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import first_registrations
 from funnelwright.sources.scratch import materialise
@@ -20,39 +20,68 @@ PENALTY = 1.0
 
 
 def quickstart_propensity_scores(
-    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Learn how likely each user was to get QuickStart, and weight them by the inverse.
 
     The channel mix of both sides before and after weighting goes to `propensity_balance`.
     """
-    weighted = propensity_weights(Layers(spark, source, run_time).gold_user_metrics)
+    weighted = propensity_weights(Layers(spark, source).profiles)
     Warehouse(spark, output)["propensity_balance"].replace(channel_balance(weighted))
     return weighted.select("user_id", "quickstart_exposed", "propensity", "weight")
 
 
-def propensity_weights(gold: DataFrame) -> DataFrame:
+def propensity_weighted_lift(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Estimate what each outcome's rate would be if all users, or none, had got QuickStart."""
+    gold = Layers(spark, source, run_time).gold_user_metrics
+    return weighted_lifts(propensity_weights(gold, *OUTCOMES))
+
+
+def propensity_weights(gold: DataFrame, *keep: str) -> DataFrame:
     """Per user, the chance of exposure given channel, country and signup month, and the weight.
 
-    Users who agree on all three are one weighted example, so training is independent of their number.
+    `keep` names further gold columns to carry along; the model does not see them.
     """
-    traits = F.array(
+    own = [
         trait("channel", "acquisition_channel"),
         trait("country", "country"),
         trait("month", F.trunc("signup_at", "month")),
-    )
-    users = first_registrations(gold, "acquisition_channel", "country", "quickstart_exposed")
-    users = materialise(users.withColumn("traits", traits), "propensity")
-    cells = users.groupBy("traits", F.col("quickstart_exposed").alias("label")).count()
-    model = fit_binary(materialise(cells, "propensity"), trait_vectors(), PENALTY, weight="count")
+    ]
+    users = first_registrations(gold, "acquisition_channel", "country", "quickstart_exposed", *keep)
+    users = materialise(with_traits(users, own), "propensity")
+    examples = users.select("traits", F.col("quickstart_exposed").alias("label"))
+    model = fit_binary(examples, trait_vectors(), PENALTY)
 
-    propensity = F.col("propensity")
+    propensity, exposed = F.col("propensity"), F.col("quickstart_exposed") == 1
     return (
         with_score(model, users, "propensity")
         .withColumn("propensity", F.least(F.greatest(propensity, F.lit(LOWEST)), F.lit(HIGHEST)))
-        .withColumn(
-            "weight", 1 / F.when(F.col("quickstart_exposed") == 1, propensity).otherwise(1 - propensity)
-        )
+        .withColumn("weight", 1 / F.when(exposed, propensity).otherwise(1 - propensity))
+    )
+
+
+def weighted_lifts(weighted: DataFrame) -> DataFrame:
+    """Per outcome, the weighted rate of both sides, their difference and its standard error.
+
+    The error treats the weights as given, which overstates it slightly.
+    """
+    exposed = F.col("quickstart_exposed") == 1
+    estimates = weighted.agg(
+        *(_weighted_mean(outcome, exposed).alias(f"{outcome}_with") for outcome in OUTCOMES),
+        *(_weighted_mean(outcome, ~exposed).alias(f"{outcome}_without") for outcome in OUTCOMES),
+    )
+    sides = as_rows(
+        {"metric": F.lit(name), "on": F.col(f"{name}_with"), "off": F.col(f"{name}_without")}
+        for name in OUTCOMES
+    )
+    return estimates.select(sides).select(
+        "metric",
+        F.col("on.mean").alias("rate_with"),
+        F.col("off.mean").alias("rate_without"),
+        (F.col("on.mean") - F.col("off.mean")).alias("lift"),
+        F.sqrt(F.col("on.variance") + F.col("off.variance")).alias("standard_error"),
     )
 
 
@@ -72,3 +101,11 @@ def channel_balance(weighted: DataFrame) -> DataFrame:
         .withColumns({name: F.try_divide(name, f"overall.{name}") for name in masses})
         .drop("overall")
     )
+
+
+def _weighted_mean(outcome: str, member: Column) -> Column:
+    weight, success = F.when(member, F.col("weight")), F.col(outcome)
+    mean = F.sum(weight * success) / F.sum(weight)
+    ones, zeros = F.sum(weight**2 * success), F.sum(weight**2 * (1 - success))
+    spread = ones * (1 - mean) ** 2 + zeros * mean**2
+    return F.struct(mean.alias("mean"), (spread / F.sum(weight) ** 2).alias("variance"))

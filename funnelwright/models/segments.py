@@ -29,7 +29,10 @@ def behaviour_segments(
     Each segment's size and mean profile go to `segment_profiles`.
     """
     profiles, types = user_profiles(Layers(spark, source, run_time).silver_events)
-    assigned = assign_segments(profiles, segments) if types else profiles.withColumn("segment", F.lit(0))
+    if types:
+        assigned = assign_segments(profiles, segments)
+    else:
+        assigned = profiles.withColumn("segment", F.lit(0))
     Warehouse(spark, output)["segment_profiles"].replace(describe_segments(assigned, types))
     return assigned.select("user_id", "events", "segment")
 

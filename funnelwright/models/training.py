@@ -3,7 +3,7 @@
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -23,27 +23,20 @@ def split_by_signup(test_from: datetime) -> Column:
     return F.when(F.col("signup_at") >= at(test_from), TEST).otherwise(TRAIN)
 
 
-def logistic(penalty: float, examples: float) -> LogisticRegression:
-    """Ridge regression whose `penalty` does not grow with the data, so rare traits stay small."""
-    return LogisticRegression(
-        regParam=penalty / examples, standardization=False, maxIter=60, tol=1e-4
-    )
-
-
 def fit_binary(
-    examples: DataFrame, vectors: Transformer, penalty: float, weight: str | None = None
+    examples: DataFrame, vectors: Estimator | Transformer, penalty: float
 ) -> PipelineModel:
-    """A model of the 0/1 `label`. It is constant with only one label, and 0.5 with no examples."""
-    size = F.sum(weight) if weight else F.count("*")
-    total, rate = examples.agg(size, F.avg("label")).first()
+    """A ridge model of the 0/1 `label`; constant with only one label, and 0.5 with no examples.
+
+    The `penalty` does not grow with the data, so it holds back only what few examples support.
+    """
+    size, rate = examples.agg(F.count("*"), F.avg("label")).first()
     if rate is None or rate in (0, 1):
         constant = 0.5 if rate is None else rate
         statement = f"SELECT *, DOUBLE({constant}) AS constant_score FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
-    learner = logistic(penalty, total)
-    return Pipeline(stages=[vectors, learner.setWeightCol(weight) if weight else learner]).fit(
-        examples
-    )
+    learner = LogisticRegression(regParam=penalty / size, maxIter=50, tol=1e-4)
+    return Pipeline(stages=[vectors, learner]).fit(examples)
 
 
 def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -57,7 +50,9 @@ def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 def ranking_quality(scored: DataFrame, label: str, score: str, *groups: str) -> DataFrame:
     """Size, base rate, mean score and area under the ROC curve, from a histogram of the scores."""
     histogram = scored.groupBy(*groups, F.round(score, SCORE_DECIMALS).alias("level")).agg(
-        F.sum(label).alias("ones"), F.sum(1 - F.col(label)).alias("zeros"), F.sum(score).alias("mass")
+        F.sum(label).alias("ones"),
+        F.sum(1 - F.col(label)).alias("zeros"),
+        F.sum(score).alias("mass"),
     )
     zeros_below = F.sum("zeros").over(Window.partitionBy(*groups).orderBy("level"))
     ones, zeros = F.sum("ones"), F.sum("zeros")

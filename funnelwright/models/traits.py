@@ -1,20 +1,20 @@
 """Yes-or-no facts about a user, such as "came from search" or "viewed pricing", as model input.
 
-The labels behind them are free text. Hashing them needs no vocabulary, lets a stored model score
-labels it has never seen, and bounds the size of even the busiest user's row.
+The labels behind them are free text. Each fact is hashed to a code, which bounds the size of even
+the busiest user's row, and a model learns only from the codes that are common in training.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import ColumnOrName
 
-TRAIT_CODES = 2**16
-FEATURES = 2**12
+TRAIT_CODES = 2**18
+MIN_TRAIT_SHARE = 0.005
 
 
 def trait(kind: str, *values: ColumnOrName) -> Column:
@@ -28,18 +28,20 @@ def observed(rows: DataFrame, kind: str, *values: ColumnOrName) -> DataFrame:
 
 
 def with_traits(
-    users: DataFrame, own: Sequence[Column], observations: Sequence[DataFrame]
+    users: DataFrame, own: Sequence[Column], observations: Sequence[DataFrame] = ()
 ) -> DataFrame:
     """Add `traits` to one row per user: the row's `own`, and all that were observed for it."""
-    seen = (
-        reduce(DataFrame.union, observations)
-        .groupBy("user_id")
-        .agg(F.collect_set("trait").alias("seen"))
-    )
-    traits = F.concat(F.array(*own), F.coalesce("seen", F.array()))
-    return users.join(seen, "user_id", "left").withColumn("traits", traits).drop("seen")
+    # One trait that everybody has keeps a model's vocabulary from ever being empty.
+    traits = F.array(trait("user"), *own)
+    if observations:
+        seen = reduce(DataFrame.union, observations).groupBy("user_id")
+        users = users.join(seen.agg(F.collect_set("trait").alias("seen")), "user_id", "left")
+        traits = F.concat(traits, F.coalesce("seen", F.array()))
+    return users.withColumn("traits", traits.cast("array<string>")).drop("seen")
 
 
-def trait_vectors() -> HashingTF:
+def trait_vectors() -> CountVectorizer:
     """The pipeline stage that turns `traits` into sparse `features`."""
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True)
+    return CountVectorizer(
+        inputCol="traits", outputCol="features", minDF=MIN_TRAIT_SHARE, binary=True
+    )

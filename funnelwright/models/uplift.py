@@ -2,10 +2,10 @@
 
 One logistic model of activation is given each trait twice: for everyone, and again for exposed
 users only. A user's uplift is the difference between its predictions with and without exposure.
-The penalty pulls each trait's own effect toward the common one, so rare traits show no invented
-differences. Only what was known before signup enters, as anything later may be an effect of
-QuickStart. Exposure was not randomised: the estimate is causal only as far as these traits account
-for who was exposed.
+Rare traits get no effect of their own, so their users share the effect that is common to all.
+Only what was known before signup enters, as anything later may be an effect of QuickStart.
+Exposure was not randomised: the estimate is causal only as far as these traits account for who
+was exposed.
 """
 
 from datetime import datetime
@@ -24,7 +24,7 @@ from funnelwright.models.training import (
     split_by_signup,
     with_score,
 )
-from funnelwright.models.traits import trait, trait_vectors
+from funnelwright.models.traits import trait_vectors
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
@@ -49,8 +49,8 @@ def quickstart_uplift_model(
     `quickstart_uplift_quality` sets predicted against observed uplift for held-out later signups.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
-    facts = ["quickstart_exposed", "activated"]
-    users = users_with_history(layers, BEFORE_SIGNUP, facts, with_flags=False).select(
+    gold, facts = layers.gold_user_metrics, ["quickstart_exposed", "activated"]
+    users = users_with_history(layers, gold, facts, BEFORE_SIGNUP, with_flags=False).select(
         "user_id", split_by_signup(test_from).alias("split"), *facts, "traits"
     )
     examples = materialise(users, "uplift")
@@ -97,9 +97,8 @@ def uplift_by_priority(scored: DataFrame) -> DataFrame:
 
 
 def _traits_given(exposed: Column, traits: str) -> Column:
-    when_exposed = F.transform(traits, lambda code: trait("exposed and", code))
-    extended = F.concat(traits, when_exposed, F.array(trait("exposed")))
-    return F.when(exposed, extended).otherwise(F.col(traits))
+    when_exposed = F.transform(traits, lambda code: F.concat(F.lit("exposed "), code))
+    return F.when(exposed, F.concat(traits, when_exposed)).otherwise(F.col(traits))
 
 
 def _with_priority(scored: DataFrame) -> DataFrame:

@@ -30,11 +30,11 @@ def of_control(name: str, *within: str) -> Column:
     return F.max(own).over(Window.partitionBy(*within))
 
 
-def against_control(gold: DataFrame) -> DataFrame:
-    """Per exposed group and metric, its `users` and `successes` beside the control group's."""
-    counts = by_metric(outcome_counts(gold, "exposure_group"))
+def against_control(gold: DataFrame, *within: str) -> DataFrame:
+    """Per exposed group, value of `within` and metric: `users` and `successes` beside control's."""
+    counts = by_metric(outcome_counts(gold, "exposure_group", *within))
     return counts.withColumns(
-        {f"control_{name}": of_control(name, "metric") for name in ("users", "successes")}
+        {f"control_{name}": of_control(name, "metric", *within) for name in ("users", "successes")}
     ).where((F.col("exposure_group") != CONTROL) & F.col("control_users").isNotNull())
 
 

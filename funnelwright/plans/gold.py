@@ -39,6 +39,8 @@ PROFILE_COLUMNS = (
     "exposure_group",
 )
 
+PAYMENT_COLUMNS = ("paid", "paid_at", "has_anomalous_subscription")
+
 # All that gold takes from events; its other funnel columns follow from these.
 MILESTONE_COLUMNS = ("activated_at", "trial_started_at", "retained_7d", "event_depth_48h")
 
@@ -66,7 +68,9 @@ def milestones(
     A user id with several registrations pools them, and depth counts event-signup pairs.
     """
     spans = {"since": SINCE_SIGNUP, "early": FIRST_48_HOURS, "returned": RETENTION_WEEK}
-    activity = events.select("user_id", "event_type", "event_ts")
+    # Other event names make no difference, and leaving them out narrows the largest join.
+    milestone = F.when(F.col("event_type").isin(ACTIVATION_EVENT, TRIAL_EVENT), F.col("event_type"))
+    activity = events.select("user_id", milestone.alias("event_type"), "event_ts")
     return (
         count_signup_pairs(activity, users, "event_ts", spans, busy_users)
         .where(F.col("since") > 0)
@@ -93,45 +97,49 @@ def payments(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def user_metrics(
+def user_profiles(
     users: DataFrame,
-    events: DataFrame,
     quickstart: DataFrame,
     touches: DataFrame,
-    subscriptions: DataFrame,
-    busy_users: Sequence[str] | None = None,
+    payers: DataFrame,
+    repeated_users: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The gold table from the silver tables: one row per row of `users`."""
-    per_user = [
-        quickstart.withColumn("saw_quickstart", F.lit(True)),
-        touches,
-        payments(subscriptions, users),
-        milestones(events, users, busy_users),
-    ]
+    """The profile and payment columns for each row of `users`: all of gold that needs no events."""
+    per_user = [quickstart.withColumn("saw_quickstart", F.lit(True)), touches, payers]
     saw_quickstart = F.col("saw_quickstart")
     saw_campaign = F.col(f"touched_{TRIAL_CAMPAIGN}") == 1
-    profiles = lookup(users, per_user, "user_id", "left").withColumns(
-        {
-            "acquisition_channel": F.col("utm_source"),
-            "quickstart_exposed": flag(saw_quickstart),
-            "quickstart_exposed_at": F.col("first_exposed_at"),
-            "first_utm_campaign": F.coalesce("first_utm_campaign", F.lit(UNKNOWN_CAMPAIGN)),
-            **{name: F.zeroifnull(name) for name in TOUCH_COLUMNS},
-            "trial_campaign_exposed": flag(saw_campaign),
-            "exposure_group": exposure_group(saw_quickstart, saw_campaign),
-        }
+    derived = {
+        "acquisition_channel": F.col("utm_source"),
+        "quickstart_exposed": flag(saw_quickstart),
+        "quickstart_exposed_at": F.col("first_exposed_at"),
+        "first_utm_campaign": F.coalesce("first_utm_campaign", F.lit(UNKNOWN_CAMPAIGN)),
+        **{name: F.zeroifnull(name) for name in TOUCH_COLUMNS},
+        "trial_campaign_exposed": flag(saw_campaign),
+        "exposure_group": exposure_group(saw_quickstart, saw_campaign),
+        "paid": flag(F.col("has_anomalous_subscription").isNotNull()),
+    }
+    return (
+        lookup(users, per_user, "user_id", "left", repeated_users)
+        .withColumns(derived)
+        .select(*PROFILE_COLUMNS, *PAYMENT_COLUMNS)
     )
-    return with_funnel(profiles)
 
 
-def with_funnel(profiles: DataFrame) -> DataFrame:
-    """Gold's columns, from rows with the profile, milestone and payment columns."""
+def user_metrics(
+    profiles: DataFrame, reached: DataFrame, repeated_users: Sequence[str] | None = None
+) -> DataFrame:
+    """The gold table, from `user_profiles` and the `milestones` that their users reached."""
+    return with_funnel(lookup(profiles, reached, "user_id", "left", repeated_users))
+
+
+def with_funnel(rows: DataFrame) -> DataFrame:
+    """Gold's columns, from rows with the profile, payment and milestone columns."""
     activated = F.col("activated_at").isNotNull()
     tried = F.col("trial_started_at").isNotNull()
-    paid = F.col("has_anomalous_subscription").isNotNull()
+    paid = F.col("paid") == 1
     skipped_step = F.when(paid, "paid_without_activation").when(tried, "trial_without_activation")
     since_exposure = elapsed("quickstart_exposed_at", "activated_at", HOUR)
-    return profiles.select(
+    return rows.select(
         *PROFILE_COLUMNS,
         flag(activated).alias("activated"),
         "activated_at",
@@ -142,10 +150,8 @@ def with_funnel(profiles: DataFrame) -> DataFrame:
         F.zeroifnull("event_depth_48h").alias("event_depth_48h"),
         flag(tried).alias("started_trial"),
         "trial_started_at",
-        flag(paid).alias("paid"),
-        "paid_at",
-        "has_anomalous_subscription",
-        F.when(tried, flag(paid)).alias("trial_to_paid"),
+        *PAYMENT_COLUMNS,
+        F.when(tried, F.col("paid")).alias("trial_to_paid"),
         F.when(~activated, skipped_step).alias("funnel_anomaly"),
     )
 

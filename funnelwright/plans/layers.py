@@ -51,9 +51,12 @@ class Layers:
         self.source = str(source)
         self.run_time = run_time
         self.stored = Warehouse(spark, source)
+        self._rebuilt: set[str] = set()
 
     def is_stored(self, name: str) -> bool:
-        """Whether the source holds a stored table of that name."""
+        """Whether the table is read from storage: from the source, or from where it was rebuilt."""
+        if name in self._rebuilt:
+            return True
         return not self.source.startswith(CATALOG_PREFIX) and self.stored[name].exists()
 
     def rebuild(self, name: str, warehouse: Warehouse) -> DataFrame:
@@ -61,6 +64,7 @@ class Layers:
         derive = getattr(Layers, name).func.__wrapped__
         rows = warehouse[name].replace(derive(self), PARTITION_BY.get(name, ()))
         setattr(self, name, rows)
+        self._rebuilt.add(name)
         return rows
 
     def _stamped(self, export: str) -> DataFrame:
@@ -113,20 +117,30 @@ class Layers:
     @_stored_or_derived
     def silver_subscriptions(self) -> DataFrame:
         cleaned = silver.clean_subscriptions(self.bronze_subscriptions)
-        return silver.flag_early_subscriptions(cleaned, self.silver_users)
+        return silver.flag_early_subscriptions(cleaned, self.registrations)
 
     @_stored_or_derived
     def gold_user_metrics(self) -> DataFrame:
-        return gold.user_metrics(
+        reached = gold.milestones(self.silver_events, self.registrations, self.busy_users)
+        return gold.user_metrics(self._derive_profiles(), reached, self.repeated_users)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Gold's profile and payment columns, for jobs that need nothing from the events."""
+        if self.is_stored("gold_user_metrics"):
+            return self.gold_user_metrics.select(*gold.PROFILE_COLUMNS, *gold.PAYMENT_COLUMNS)
+        return self._derive_profiles()
+
+    def _derive_profiles(self) -> DataFrame:
+        return gold.user_profiles(
             self.silver_users,
-            self.silver_events,
             self.silver_quickstart_exposure,
             self.silver_campaign_touches,
-            self.subscription_terms,
-            self.busy_users,
+            gold.payments(self.subscription_terms, self.registrations),
+            self.repeated_users,
         )
 
-    @property
+    @cached_property
     def valid_events(self) -> DataFrame:
         """The parsed events before retries are removed."""
         return silver.valid_events(self.bronze_events, self.run_time)
@@ -140,17 +154,30 @@ class Layers:
         events = self.silver_events if self.is_stored("silver_events") else self.valid_events
         return events.select(*silver.EVENT_KEY)
 
+    @property
+    def events_with_signup(self) -> DataFrame:
+        """The silver events of users with a signup time, each with the earliest `signup_at`."""
+        events = self.silver_events.select(*silver.EVENT_KEY)
+        return lookup(events, self.signups, "user_id", hot=self.busy_users)
+
     @property
     def subscription_terms(self) -> DataFrame:
-        """The distinct silver subscriptions without their anomaly flag, so with no join to users."""
-        if "silver_subscriptions" in vars(self) or self.is_stored("silver_subscriptions"):
+        """The distinct silver subscriptions without their anomaly flag, which would need a join."""
+        if self.is_stored("silver_subscriptions"):
             return self.silver_subscriptions.drop("is_anomalous").distinct()
         return silver.clean_subscriptions(self.bronze_subscriptions).distinct()
 
-    @cached_property
+    @property
+    def registrations(self) -> DataFrame:
+        """`user_id` and `signup_at` of each silver user, which need no attribution."""
+        if self.is_stored("silver_users"):
+            return self.silver_users.select("user_id", "signup_at")
+        return silver.signup_times(self.bronze_users)
+
+    @property
     def signups(self) -> DataFrame:
         """Each user id that has a signup time, with its earliest as `signup_at`."""
-        return silver.first_signups(self.bronze_users)
+        return silver.first_signups(self.registrations)
 
     @cached_property
     def busy_users(self) -> list[str]:
@@ -158,8 +185,11 @@ class Layers:
         events = self.silver_events if self.is_stored("silver_events") else self.bronze_events
         return hot_keys(events, "user_id")
 
-    @property
-    def events_with_signup(self) -> DataFrame:
-        """The silver events of users with a signup time, each with the earliest `signup_at`."""
-        events = self.silver_events.select(*silver.EVENT_KEY)
-        return lookup(events, self.signups, "user_id", hot=self.busy_users)
+    @cached_property
+    def repeated_users(self) -> list[str]:
+        """The same for their registrations: placeholder ids that many people signed up with."""
+        return hot_keys(self.registrations, "user_id")
+
+    def busy_users_in(self, *others: DataFrame) -> list[str]:
+        """The user ids that are busy in the events or in any of the other tables."""
+        return self.busy_users + [user for rows in others for user in hot_keys(rows, "user_id")]

@@ -146,11 +146,7 @@ def presignup_clicks(users: DataFrame, clicks: DataFrame) -> DataFrame:
     If any click precedes signup then the earliest of all does, so both sides shrink to one row
     per user before they meet.
     """
-    signups = (
-        users.where(has_text("user_id"))
-        .groupBy("user_id")
-        .agg(F.max("signup_date").alias("last_signup_at"))
-    )
+    signups = signup_times(users).groupBy("user_id").agg(F.max("signup_at").alias("last_signup_at"))
     return (
         clicks.where(F.col("user_id").isNotNull() & F.col("clicked_at").isNotNull())
         .groupBy("user_id")
@@ -184,12 +180,19 @@ def clean_users(users: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def signup_times(users: DataFrame) -> DataFrame:
+    """`user_id` and `signup_at` of each bronze registration that has an id."""
+    return users.where(has_text("user_id")).select(
+        "user_id", F.col("signup_date").alias("signup_at")
+    )
+
+
 def first_signups(users: DataFrame) -> DataFrame:
-    """Each bronze user id that has a signup time, with its earliest as `signup_at`."""
+    """Each user id that has a signup time, with its earliest as `signup_at`."""
     return (
-        users.where(has_text("user_id") & F.col("signup_date").isNotNull())
+        users.where(F.col("signup_at").isNotNull())
         .groupBy("user_id")
-        .agg(F.min("signup_date").alias("signup_at"))
+        .agg(F.min("signup_at").alias("signup_at"))
     )
 
 
@@ -206,13 +209,16 @@ def first_registrations(users: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def canonical_flag(flag_name: str) -> Column:
+    """One name for QuickStart's exact aliases; any other name is trimmed and lower-cased."""
+    is_alias = F.col(flag_name).isin(*QUICKSTART_ALIASES)
+    return F.when(is_alias, QUICKSTART).otherwise(folded(flag_name))
+
+
 def clean_flags(flags: DataFrame) -> DataFrame:
     """Exposures that have a user, with the QuickStart aliases under one name. Repeats stay."""
-    is_alias = F.col("flag_name").isin(*QUICKSTART_ALIASES)
     return flags.where(has_text("user_id")).select(
-        "user_id",
-        F.when(is_alias, QUICKSTART).otherwise(folded("flag_name")).alias("flag_name"),
-        "exposed_at",
+        "user_id", canonical_flag("flag_name").alias("flag_name"), "exposed_at"
     )
 
 
@@ -248,8 +254,8 @@ def unreadable_amounts(subscriptions: DataFrame) -> DataFrame:
 
 def flag_early_subscriptions(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """Clean subscriptions, once per registration of their user, flagged if they start before it."""
-    signups = users.select("user_id", "signup_date")
+    signups = users.select("user_id", "signup_at")
     return left_join(subscriptions, signups, "user_id").select(
         *subscriptions.columns,
-        flag(F.col("start_date") < F.col("signup_date")).alias("is_anomalous"),
+        flag(F.col("start_date") < F.col("signup_at").cast("date")).alias("is_anomalous"),
     )

@@ -1,13 +1,6 @@
-WITH reread AS (
-    SELECT *, trim(event_ts, $white_space) AS bare, coalesce(instant, CASE
-        WHEN regexp_full_match(bare, '\d\d?/\d\d?/\d{4}') THEN try_strptime(bare, '%m/%d/%Y')
-    END) AS moment
-    FROM exported_events
-    WHERE fault IS NULL OR fault = 'unreadable_time'
-)
 SELECT event_id, user_id, event_type, moment AS event_ts, session_id, moment::DATE AS event_date
-FROM reread
-WHERE moment > TIMESTAMP '2010-01-01' AND moment <= TIMESTAMP '2025-01-01'
+FROM us_dated_events
+WHERE fault IS NULL OR fault = 'unreadable_time'
 QUALIFY 1 = row_number() OVER (
     PARTITION BY user_id, event_type, moment ORDER BY event_id, session_id NULLS FIRST
 )

@@ -4,12 +4,6 @@ WITH registered AS (
         trim(raw_country, $white_space) AS place
     FROM raw_users
     WHERE trim(user_id, $white_space) <> ''
-), countries(name, spellings) AS (
-    VALUES ('United States', ['u.s.', 'us', 'usa', 'united states']),
-        ('Canada', ['canada']),
-        ('Germany', ['germany']),
-        ('France', ['france']),
-        ('United Kingdom', ['uk', 'united kingdom'])
 )
 SELECT user_id,
     lower(trim(email, $white_space)) AS email,
@@ -24,4 +18,4 @@ SELECT user_id,
     external_id
 FROM registered
 LEFT JOIN presignup_clicks USING (user_id)
-LEFT JOIN countries ON list_contains(spellings, lower(place))
+LEFT JOIN country_names ON list_contains(spellings, lower(place))

@@ -27,15 +27,16 @@ def data_quality_audit(
 
 def audit_layers(layers: Layers) -> DataFrame:
     """All the audit's reports in one result."""
-    users, events = layers.silver_users, layers.silver_events
+    users, events = layers.registrations, layers.silver_events
     flags, subscriptions = layers.silver_feature_flags, layers.silver_subscriptions
+    busy_users = layers.busy_users_in(flags, subscriptions)
     reports = [
         orphan_events(events, users),
         rows_without_user(layers.bronze_events, "null_user_events"),
-        activity_before_signup(events, flags, subscriptions, users, layers.busy_users),
+        activity_before_signup(events, flags, subscriptions, users, busy_users),
         duplicate_events(events),
         rows_without_user(layers.silver_marketing_clicks, "unlinked_marketing_clicks"),
-        attribution_origins(users),
+        attribution_origins(layers.silver_users),
     ]
     return reduce(DataFrame.union, reports)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.text import is_blank
+from funnelwright.functions.times import time_format
 from funnelwright.operators.calendar import fill_calendar
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import EVENT_KEY, is_plausible, with_instant
@@ -43,6 +44,27 @@ def event_volume_anomalies(
     return volume_anomalies(Layers(spark, source, run_time).silver_events)
 
 
+def event_time_formats(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Show which time formats the clients send, and how many events each format loses."""
+    return losses_by_time_format(Layers(spark, source, run_time).bronze_events, run_time)
+
+
+def losses_by_time_format(raw_events: DataFrame, run_time: datetime) -> DataFrame:
+    """Per format: its raw events, those whose time can be read, and those with a plausible one."""
+    return (
+        with_instant(raw_events)
+        .groupBy(time_format("event_ts").alias("time_format"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count("instant").alias("readable_events"),
+            F.count_if(is_plausible("instant", run_time)).alias("plausible_events"),
+        )
+        .withColumn("lost_share", 1 - F.col("plausible_events") / F.col("events"))
+    )
+
+
 def missing_users_by_day(raw_events: DataFrame, run_time: datetime) -> DataFrame:
     """A row per `scope`: each day, the undated events without a usable time, and the total."""
     day = F.when(is_plausible("instant", run_time), F.col("instant").cast("date"))

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME, TRIAL_EVENT
 from funnelwright.functions.columns import as_rows
 from funnelwright.functions.times import at
 from funnelwright.operators.skew import lookup
+from funnelwright.operators.survival import kaplan_meier
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
 
@@ -36,7 +37,7 @@ def conversion_survival_curve(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Estimate the share of users who have paid by each day since signup, per exposure group."""
-    return conversion_curve(Layers(spark, source, run_time).gold_user_metrics, run_time)
+    return conversion_curve(Layers(spark, source, run_time).profiles, run_time)
 
 
 def strict_funnel(
@@ -100,16 +101,11 @@ def activation_percentiles(gold: DataFrame) -> DataFrame:
 def conversion_curve(gold: DataFrame, run_time: datetime) -> DataFrame:
     """The Kaplan-Meier estimate, in which a user who has not paid is censored at the run date."""
     today = at(run_time).cast("date")
-    day = F.greatest(F.datediff(F.least("paid_at", today), "signup_date"), F.lit(0))
-    by_day = Window.partitionBy("exposure_group").orderBy("day")
-    from_that_day = Window.partitionBy("exposure_group").orderBy(F.desc("day"))
-    still_unpaid = F.product(1 - F.col("conversions") / F.col("at_risk")).over(by_day)
+    days = F.greatest(F.datediff(F.least("paid_at", today), "signup_date"), F.lit(0))
+    users = gold.where(F.col("signup_date") <= today)
     return (
-        gold.where(F.col("signup_date") <= today)
-        .groupBy("exposure_group", day.alias("day"))
-        .agg(F.count("*").alias("users"), F.count_if(F.col("paid_at") <= today).alias("conversions"))
-        .withColumn("at_risk", F.sum("users").over(from_that_day))
-        .where(F.col("conversions") > 0)
-        .withColumn("converted_share", 1 - still_unpaid)
-        .select("exposure_group", "day", "at_risk", "conversions", "converted_share")
+        kaplan_meier(users, "exposure_group", days, F.col("paid_at") <= today)
+        .withColumnRenamed("occurrences", "conversions")
+        .withColumn("converted_share", 1 - F.col("surviving_share"))
+        .drop("surviving_share")
     )

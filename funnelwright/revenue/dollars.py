@@ -1,9 +1,18 @@
-"""Subscription amounts in US dollars, at the rate of the day each term started."""
+"""Subscription amounts in US dollars, at the rate of the day each term started.
+
+Each job looks for the `currency_rates` export in `rates_source`, or else in `source`.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.columns import total
+from funnelwright.functions.text import has_text
+from funnelwright.functions.times import at, months_apart
+from funnelwright.operators.skew import lookup
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import first_registrations
 from funnelwright.sources.exports import read_export
@@ -12,20 +21,30 @@ from funnelwright.sources.exports import read_export
 def channel_revenue_usd(
     spark: SparkSession, source: str, rates_source: str | None = None
 ) -> DataFrame:
-    """Compare what the acquisition channels book, with all currencies brought into US dollars.
-
-    The `currency_rates` export is looked for in `rates_source`, or else in `source`.
-    """
+    """Compare what the acquisition channels book, with all currencies brought into US dollars."""
     layers = Layers(spark, source)
-    rates = read_export(spark, rates_source or source, "currency_rates")
-    return bookings_by_channel(in_dollars(layers.subscription_terms, rates), layers.silver_users)
+    return bookings_by_channel(_terms_in_dollars(layers, rates_source), layers.silver_users)
+
+
+def cohort_lifetime_value(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, rates_source: str | None = None
+) -> DataFrame:
+    """Track the dollars that each monthly signup cohort has been billed per user, month by month."""
+    layers = Layers(spark, source, run_time)
+    return lifetime_value(_terms_in_dollars(layers, rates_source), layers.signups, run_time)
+
+
+def plan_changes(spark: SparkSession, source: str, rates_source: str | None = None) -> DataFrame:
+    """Show which plan follows which from term to term, and what that does to the monthly price."""
+    return plan_successions(_terms_in_dollars(Layers(spark, source), rates_source))
 
 
 def in_dollars(terms: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `usd`, the amount at the latest rate quoted by `start_date`; null without one.
 
     Each quote is carried forward day by day until the next, which turns the search for the latest
-    quote into an equi-join. The final quotes, one row per currency, hold from then on.
+    quote into an equi-join; a currency's final quote holds from then on. Rates grow only with the
+    calendar, so Spark finds them small enough to broadcast.
     """
     in_order = Window.partitionBy("currency").orderBy("rate_date")
     quotes = rates.distinct().withColumn("next_quote", F.lead("rate_date").over(in_order))
@@ -41,7 +60,7 @@ def in_dollars(terms: DataFrame, rates: DataFrame) -> DataFrame:
     )
     return (
         terms.join(daily, ["currency", "start_date"], "left")
-        .join(F.broadcast(latest), "currency", "left")
+        .join(latest, "currency", "left")
         .select(*terms.columns, (F.col("amount").cast("double") * rate).alias("usd"))
     )
 
@@ -60,3 +79,55 @@ def bookings_by_channel(terms: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy(F.col("utm_source").alias("acquisition_channel"))
         .agg(F.count("*").alias("payers"), *(F.sum(name).alias(name) for name in sums))
     )
+
+
+def lifetime_value(terms: DataFrame, signups: DataFrame, run_time: datetime) -> DataFrame:
+    """Per signup month and calendar month of age with a bill: dollars, and their total per user.
+
+    A term is billed on its first day and monthly from then on, up to its end or the run date.
+    Bills from before signup count at age 0; terms without a dollar amount are left out.
+    """
+    cohorts = signups.select("user_id", F.trunc("signup_at", "month").alias("signup_month"))
+    sizes = cohorts.groupBy("signup_month").agg(F.count("*").alias("cohort_users"))
+    last_day = F.least("end_date", at(run_time).cast("date"))
+    billed = terms.where(F.col("usd").isNotNull() & (F.col("start_date") <= last_day))
+    renewals = F.sequence(F.lit(0), months_apart("start_date", last_day))
+    age = F.greatest(months_apart("signup_month", "billed_on"), F.lit(0))
+    so_far = F.sum("billed_usd").over(Window.partitionBy("signup_month").orderBy("month_number"))
+    return (
+        lookup(billed, cohorts, "user_id")
+        .withColumn("renewal", F.explode(renewals))
+        .withColumn("billed_on", F.add_months("start_date", "renewal"))
+        .where(F.col("billed_on") <= last_day)
+        .groupBy("signup_month", age.alias("month_number"))
+        .agg(F.count("*").alias("bills"), F.sum("usd").alias("billed_usd"))
+        .join(sizes, "signup_month")
+        .withColumn("cumulative_usd_per_user", so_far / F.col("cohort_users"))
+    )
+
+
+def plan_successions(terms: DataFrame) -> DataFrame:
+    """Per pair of plans, how often a user's next term moved from one to the other.
+
+    Of the terms that a user starts on one day the dearest counts, so a user's window holds at most
+    one row per day. Renewals of the same plan are included; terms without a plan are not.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("start_date")
+    return (
+        terms.where(has_text("user_id") & has_text("plan") & F.col("start_date").isNotNull())
+        .groupBy("user_id", "start_date")
+        .agg(F.max(F.struct("usd", "plan")).alias("term"))
+        .withColumn("previous", F.lag("term").over(in_order))
+        .where(F.col("previous").isNotNull())
+        .groupBy(F.col("previous.plan").alias("from_plan"), F.col("term.plan").alias("to_plan"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("user_id").alias("users"),
+            F.avg(F.col("term.usd") - F.col("previous.usd")).alias("mean_usd_change"),
+        )
+    )
+
+
+def _terms_in_dollars(layers: Layers, rates_source: str | None) -> DataFrame:
+    rates = read_export(layers.spark, rates_source or layers.source, "currency_rates")
+    return in_dollars(layers.subscription_terms, rates)

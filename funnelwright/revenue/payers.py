@@ -1,14 +1,17 @@
 """When each user was a paying customer."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.columns import flag
 from funnelwright.functions.text import has_text
-from funnelwright.functions.times import DAY
+from funnelwright.functions.times import DAY, at
 from funnelwright.operators.runs import number_runs
+from funnelwright.operators.survival import kaplan_meier
+from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
 
 
@@ -22,6 +25,15 @@ def subscription_rollup_clean(spark: SparkSession, source: str) -> DataFrame:
     return conversions_without_anomalies(Layers(spark, source).silver_subscriptions)
 
 
+def subscriber_retention_curve(
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Estimate how long the payers of each exposure group keep paying without a break."""
+    layers = Layers(spark, source, run_time)
+    periods = paying_periods(layers.subscription_terms)
+    return first_period_survival(periods, layers.profiles, run_time)
+
+
 def paying_periods(terms: DataFrame) -> DataFrame:
     """One row per run of covered days, with the uncovered days since the user's previous run.
 
@@ -51,6 +63,19 @@ def paying_periods(terms: DataFrame) -> DataFrame:
     )
 
 
+def first_period_survival(periods: DataFrame, gold: DataFrame, run_time: datetime) -> DataFrame:
+    """The share of first paying periods that last longer than each number of days.
+
+    A period that covers the run date is censored there, whatever end is booked for it.
+    """
+    today = at(run_time).cast("date")
+    begun = periods.where(F.col("gap_days").isNull() & (F.col("period_start") <= today))
+    payers = begun.join(one_row_per_user(gold, "exposure_group"), "user_id")
+    days = F.datediff(F.least("period_end", today), "period_start") + 1
+    curve = kaplan_meier(payers, "exposure_group", days, F.col("period_end") < today)
+    return curve.withColumnsRenamed({"occurrences": "lapses", "surviving_share": "paying_share"})
+
+
 def conversions_without_anomalies(subscriptions: DataFrame) -> DataFrame:
     """Per user, the first start among all silver subscriptions and among the sound ones."""
     sound = F.col("is_anomalous") == 0

@@ -15,7 +15,7 @@ from funnelwright.functions.columns import as_rows
 from funnelwright.functions.times import HOUR, slot_start
 from funnelwright.operators.runs import number_runs
 from funnelwright.plans.gold import milestones
-from funnelwright.plans.silver import EVENT_KEY, first_signups, valid_events
+from funnelwright.plans.silver import EVENT_KEY, first_signups, signup_times, valid_events
 from funnelwright.sources.exports import FILES_PER_BATCH, read_export, stream_export
 from funnelwright.sources.scratch import staged
 from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Progress, Table, Warehouse
@@ -87,7 +87,8 @@ def stream_user_milestones(
     """Keep each user's activation, trial start, retention and early depth current."""
     table = Warehouse(spark, output)["user_milestones"]
     news = first_arrivals(_events(spark, source, run_time, files_per_batch))
-    with staged(spark, first_signups(read_export(spark, source, "raw_users"))) as signups:
+    users = signup_times(read_export(spark, source, "raw_users"))
+    with staged(spark, first_signups(users)) as signups:
 
         def advance(events: DataFrame, progress: Progress) -> None:
             reached = milestones(events, signups)
