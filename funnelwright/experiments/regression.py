@@ -40,9 +40,10 @@ def outcome_driver_regression(
 def exposure_odds_ratios(gold: DataFrame) -> DataFrame:
     """Odds ratios that maximise the log-likelihood less half the sum of squared coefficients."""
     channels = materialise(_cells_by_channel(gold), "regression")
+    channel_fit = _channel_fit()
     coefficients = np.zeros((len(OUTCOMES), len(TERMS)))
     for _ in range(MAX_STEPS):
-        sums = _pattern_sums(channels, coefficients @ _DESIGN.T)
+        sums = _pattern_sums(channels, channel_fit, coefficients @ _DESIGN.T)
         steps = np.array([_newton_step(*model) for model in zip(sums, coefficients)])
         coefficients += steps
         if np.abs(steps).max() < TOLERANCE:
@@ -70,24 +71,37 @@ def _cells_by_channel(gold: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_sums(channels: DataFrame, log_odds: np.ndarray) -> np.ndarray:
-    """Per outcome and pattern: users, residual, variance, and its coupling with each term.
+def _channel_fit() -> dict[str, Column]:
+    """Columns that build on each other: a channel's best intercept, and its cells under that.
 
-    `log_odds` is the part of each pattern's log-odds that the exposure terms contribute.
+    `shares` says how much of a change in each term's coefficient the intercept would absorb.
     """
-    offsets = F.from_json(F.lit(json.dumps(log_odds.tolist())), "array<array<double>>")
     fitted = F.col("fitted")
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(len(TERMS) - 1)),
         lambda bit: _sum(fitted, lambda cell: cell.variance * F.getbit(cell.pattern, bit))
         / (1 + _sum(fitted, lambda cell: cell.variance)),
     )
+    return {
+        "intercept": evaluated_once(_best_intercept()),
+        "fitted": evaluated_once(_fit(F.col("intercept"))),
+        "shares": shares,
+    }
+
+
+def _pattern_sums(
+    channels: DataFrame, channel_fit: dict[str, Column], log_odds: np.ndarray
+) -> np.ndarray:
+    """Per outcome and pattern: users, residual, variance, and its coupling with each term.
+
+    `log_odds` is the part of each pattern's log-odds that the exposure terms contribute.
+    """
+    offsets = F.from_json(F.lit(json.dumps(log_odds.tolist())), "array<array<double>>")
+    channels = channels.withColumn("log_odds", offsets[F.col("outcome")])
+    for name, column in channel_fit.items():
+        channels = channels.withColumn(name, column)
     rows = (
-        channels.withColumn("log_odds", offsets[F.col("outcome")])
-        .withColumn("intercept", evaluated_once(_best_intercept()))
-        .withColumn("fitted", evaluated_once(_fit(F.col("intercept"))))
-        .select("outcome", shares.alias("shares"), "fitted")
-        .select("outcome", "shares", F.inline("fitted"))
+        channels.select("outcome", "shares", F.inline("fitted"))
         .groupBy("outcome", "pattern")
         .agg(
             *map(F.sum, ("users", "residual", "variance")),

@@ -15,17 +15,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """This application's part of the checkpoint folder, which can go once the application ends.
+
+    Only a local session may fall back to a temporary folder.
+    """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="funnelwright-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    if not named:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="funnelwright-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
+        named = context.getCheckpointDir()
+    return f"{named.rstrip('/')}/{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

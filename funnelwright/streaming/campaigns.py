@@ -26,12 +26,14 @@ def stream_exposure_groups(
     source: str,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep each exposed user's experiment group current from the flag and click streams."""
     table = Warehouse(spark, output)["exposure_groups"]
     flags = clean_flags(stream_export(spark, source, "raw_feature_flags", files_per_batch))
     clicks = clean_clicks(stream_export(spark, source, "raw_marketing_clicks", files_per_batch))
-    return run(exposed_users(flags, clicks), table, lambda rows, _: table.upsert(rows, ["user_id"]))
+    groups = exposed_users(flags, clicks)
+    return run(groups, table, lambda rows, _: table.upsert(rows, ["user_id"]), every)
 
 
 def stream_click_to_trial(
@@ -40,6 +42,7 @@ def stream_click_to_trial(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Match each click with the first trial its user starts within seven days.
 
@@ -59,7 +62,7 @@ def stream_click_to_trial(
             if progress := pending(history, batch_id):
                 history.append(arrived, progress)
 
-    return run(timeline(clicks, events), table, match)
+    return run(timeline(clicks, events), table, match, every)
 
 
 def exposed_users(flags: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Streaming state lets each event through once, however late its retries come. A b
 are then aggregated and folded into just those stored rows that they touch.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ def stream_hourly_activity(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep exact counts of events and distinct users per hour and event type.
 
@@ -59,7 +61,7 @@ def stream_hourly_activity(
         combine = {"events": F.sum, "users": F.sum}
         fold_into(table, counts, ["hour_start", "event_type"], combine, progress)
 
-    return run_once_per_batch(news, table, count)
+    return run_once_per_batch(news, table, count, every)
 
 
 def stream_sessions(
@@ -68,13 +70,12 @@ def stream_sessions(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep users' sessions current; a late event may extend a session or join two into one."""
     table = Warehouse(spark, output)["live_sessions"]
     news = first_arrivals(_events(spark, source, run_time, files_per_batch))
-    return run_once_per_batch(
-        news, table, lambda events, progress: extend_sessions(table, events, progress)
-    )
+    return run_once_per_batch(news, table, partial(extend_sessions, table), every)
 
 
 def stream_user_milestones(
@@ -83,6 +84,7 @@ def stream_user_milestones(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep each user's activation, trial start, retention and early depth current."""
     table = Warehouse(spark, output)["user_milestones"]
@@ -94,7 +96,7 @@ def stream_user_milestones(
             reached = milestones(events, signups)
             fold_into(table, reached, ["user_id"], _COMBINE_MILESTONES, progress)
 
-        return run_once_per_batch(news, table, advance)
+        return run_once_per_batch(news, table, advance, every)
 
 
 def extend_sessions(table: Table, events: DataFrame, progress: Progress) -> None:

@@ -23,6 +23,7 @@ def stream_silver_events(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the silver events current from arriving files; every raw row is also kept in bronze.
 
@@ -37,7 +38,7 @@ def stream_silver_events(
             bronze.append(stamp(batch, run_time), progress)
         merge_events(silver, batch, run_time)
 
-    return run(stream_export(spark, source, "raw_events", files_per_batch), silver, ingest)
+    return run(stream_export(spark, source, "raw_events", files_per_batch), silver, ingest, every)
 
 
 def stream_delivery_monitor(
@@ -46,12 +47,13 @@ def stream_delivery_monitor(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     files_per_batch: int = FILES_PER_BATCH,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Watch arriving event deliveries for missing ids, bad times and lateness."""
     table = Warehouse(spark, output)["delivery_health"]
     deliveries = stream_export(spark, source, "raw_event_deliveries", files_per_batch)
     health = delivery_health(deliveries, run_time)
-    return run(health, table, lambda rows, _: table.upsert(rows, ["delivered_at"]))
+    return run(health, table, lambda rows, _: table.upsert(rows, ["delivered_at"]), every)
 
 
 def delivery_health(deliveries: DataFrame, run_time: datetime) -> DataFrame:

@@ -1,11 +1,14 @@
 """What the streaming jobs share: running a stream into a table, exactly once per row.
 
 Events arrive up to months late and none may be dropped, so no job has a watermark. What must be
-remembered is kept in RocksDB or in stored tables, not on the heap. A run takes the files that have
-arrived since the last run, in batches of bounded size, and then stops.
+remembered is kept in RocksDB or in stored tables, not on the heap.
+
+A job takes the files that have arrived since its last run, `files_per_batch` at a time, and then
+returns its table. Given `every`, it looks for new files at that interval until it is stopped.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +26,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_BATCH = "stream batch"
-
 
-def run(stream: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], None]) -> DataFrame:
-    """Hand all waiting input to `on_batch`, then return the table. The checkpoint lives with it.
+def run(
+    stream: DataFrame,
+    table: Table,
+    on_batch: Callable[[DataFrame, int], None],
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Hand the stream's batches to `on_batch`, then return the table, which holds the checkpoint.
 
     A batch that was under way when a run stopped is handed over again by the next run.
     """
@@ -36,9 +42,12 @@ def run(stream: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], No
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/checkpoint")
-        .trigger(availableNow=True)
         .foreachBatch(on_batch)
     )
+    if every:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so they need not outlast the call.
     try:
         for key, value in defaults.items():
@@ -53,11 +62,15 @@ def run(stream: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], No
 
 def pending(table: Table, batch_id: int) -> Progress | None:
     """What to record when a batch is committed to the table; None if that has already happened."""
-    return {_BATCH: batch_id} if table.progress().get(_BATCH, -1) < batch_id else None
+    entry = "stream batch"
+    return {entry: batch_id} if table.progress().get(entry, -1) < batch_id else None
 
 
 def run_once_per_batch(
-    stream: DataFrame, table: Table, commit: Callable[[DataFrame, Progress], None]
+    stream: DataFrame,
+    table: Table,
+    commit: Callable[[DataFrame, Progress], None],
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Like `run`, for a `commit` that must not see a batch twice and records the given progress.
 
@@ -70,14 +83,15 @@ def run_once_per_batch(
             if progress := pending(table, batch_id):
                 commit(rows, progress)
 
-    return run(stream, table, on_batch)
+    return run(stream, table, on_batch, every)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first appears.
 
     Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a storm of retries
-    does not land on one task.
+    does not land on one task. In a stream the current time is the batch's own, kept in the
+    checkpoint, so a row is new exactly while it has been seen at one such time only.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())
@@ -100,13 +114,14 @@ def fold_into(
     if not table.exists():
         table.replace(partial, progress=progress)
         return
-    stored = null_safe_join(table.read(), partial.select(*key), key, "left_semi")
-    changes = (
-        partial.unionByName(stored.withColumn(CHANGE, F.lit(True)), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            *(aggregate(name).alias(name) for name, aggregate in combine.items()),
-            F.when(F.bool_or(CHANGE), UPDATE).otherwise(INSERT).alias(CHANGE),
+    with staged(table.spark, partial) as arrived:
+        stored = null_safe_join(table.read(), arrived.select(*key), key, "left_semi")
+        changes = (
+            arrived.unionByName(stored.withColumn(CHANGE, F.lit(True)), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(
+                *(aggregate(name).alias(name) for name, aggregate in combine.items()),
+                F.when(F.bool_or(CHANGE), UPDATE).otherwise(INSERT).alias(CHANGE),
+            )
         )
-    )
-    table.apply(changes, key, progress=progress)
+        table.apply(changes, key, progress=progress)

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,16 @@ def sql_table(source: Path | str, name: str) -> pa.Table:
         return database.sql(statement(name)).to_arrow_table()
 
 
-def sql_frame(source: Path | str, name: str):
+def sql_frame(source: Path | str, name: str) -> pd.DataFrame:
     """The same as a pandas frame."""
     return sql_table(source, name).to_pandas()
 
 
+def frame(rows: DataFrame) -> pd.DataFrame:
+    """A Spark result as a pandas frame."""
+    return rows.toArrow().to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and bag of rows; floats may differ by rounding."""
     actual, expected = (

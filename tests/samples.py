@@ -27,12 +27,12 @@ BLANKS = [None, "", " ", "\t", "\xa0\n"]
 def table(spark: SparkSession, columns: str, rows) -> DataFrame:
     """A DataFrame of tuples, with columns written as in `"name string, seen date"`."""
     kinds = dict(column.split() for column in columns.split(", "))
-    return spark.createDataFrame(_arrow(kinds, [dict(zip(kinds, row)) for row in rows]))
+    return _data_frame(spark, kinds, [dict(zip(kinds, row)) for row in rows])
 
 
 def export(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """A DataFrame shaped like one export; columns that a row leaves out are null."""
-    return spark.createDataFrame(_arrow(SCHEMAS[name], rows))
+    return _data_frame(spark, SCHEMAS[name], rows)
 
 
 def add_file(folder: Path, name: str, rows: list[dict]) -> None:
@@ -62,6 +62,11 @@ def odd_exports(seed: int = 0) -> dict[str, list[dict]]:
     return _OddRows(seed).exports()
 
 
+def _data_frame(spark: SparkSession, kinds: dict[str, str], rows: list[dict]) -> DataFrame:
+    schema = ", ".join(f"{column} {kind}" for column, kind in kinds.items())
+    return spark.createDataFrame(_arrow(kinds, rows), schema)
+
+
 def _arrow(kinds: dict[str, str], rows: list[dict]) -> pa.Table:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in kinds.items()})
     return pa.Table.from_pylist(rows, schema)
