@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.operators.markov_chain import MAX_DENSE_STATES, flow_through_states
-from funnelwright.operators.ordered import running
+from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.skew import lookup
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
@@ -59,17 +59,18 @@ def removal_effects(
 
 
 def journey_touches(gold: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The distinct, dated campaign clicks of known users up to their day of payment."""
+    """The distinct, dated campaign clicks of known users up to their day of payment, in blocks."""
     usable = F.col("user_id").isNotNull() & F.col("clicked_at").isNotNull()
     named = clicks.where(usable & (F.col("utm_campaign") != ""))
     unpaid = F.col("paid_at").isNull()
-    return (
+    touches = (
         lookup(named, one_row_per_user(gold, "paid_at").drop("signup_at"), "user_id")
         .where(unpaid | (F.col("clicked_at").cast("date") <= F.col("paid_at")))
         .distinct()
         .withColumnRenamed("utm_campaign", "campaign")
         .select("user_id", *_CLICK_ORDER, F.when(unpaid, LOST).otherwise(PAID).alias("ending"))
     )
+    return in_blocks(touches, "user_id", _CLICK_ORDER)
 
 
 def journey_steps(touches: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def activation_proxy_comparison(
 ) -> DataFrame:
     """Test whether another first-day event marks activation better than the quiz does."""
     layers = Layers(spark, source, run_time)
-    return compare_early_events(layers.gold_user_metrics, layers.activity, layers.busy_users)
+    return compare_early_events(layers.outcomes, layers.activity, layers.busy_users)
 
 
 def common_paths(

@@ -26,14 +26,14 @@ def stratified_quickstart_lift(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Estimate QuickStart's effect among users of the same channel, country and campaign."""
-    return stratified_lift(Layers(spark, source, run_time).gold_user_metrics)
+    return stratified_lift(Layers(spark, source, run_time).outcomes)
 
 
 def reweighted_exposure_outcomes(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Compare exposure groups, each reweighted to the overall mix of channel, country and week."""
-    return raked_outcomes(Layers(spark, source, run_time).gold_user_metrics)
+    return raked_outcomes(Layers(spark, source, run_time).outcomes)
 
 
 def stratified_lift(gold: DataFrame, strata: Sequence[str] = STRATA) -> DataFrame:

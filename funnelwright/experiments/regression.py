@@ -34,7 +34,7 @@ def outcome_driver_regression(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Separate the effects of QuickStart and each campaign on every outcome, channel held fixed."""
-    return exposure_odds_ratios(Layers(spark, source, run_time).gold_user_metrics)
+    return exposure_odds_ratios(Layers(spark, source, run_time).outcomes)
 
 
 def exposure_odds_ratios(gold: DataFrame) -> DataFrame:

@@ -31,21 +31,21 @@ def exposure_significance(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Test each exposed group's outcome rates against control, with 95% intervals for the lift."""
-    return two_proportion_tests(Layers(spark, source, run_time).gold_user_metrics)
+    return two_proportion_tests(Layers(spark, source, run_time).outcomes)
 
 
 def bootstrap_lift_intervals(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME, seed: int = 0
 ) -> DataFrame:
     """Put resampled 95% intervals on the ratio of each exposed group's rates to control's."""
-    return bootstrap_ratios(Layers(spark, source, run_time).gold_user_metrics, seed=seed)
+    return bootstrap_ratios(Layers(spark, source, run_time).outcomes, seed=seed)
 
 
 def minimum_detectable_lift(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Show per exposed group and channel the smallest lift that its sample size could reveal."""
-    return detectable_lifts(Layers(spark, source, run_time).gold_user_metrics)
+    return detectable_lifts(Layers(spark, source, run_time).outcomes)
 
 
 def two_proportion_tests(gold: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def quickstart_landmark_lift(
     landmark_hours: Sequence[int] = LANDMARK_HOURS,
 ) -> DataFrame:
     """Estimate QuickStart's lift in activation from only those exposures that came before it."""
-    gold = Layers(spark, source, run_time).gold_user_metrics
+    gold = Layers(spark, source, run_time).outcomes
     return landmark_lift(gold, run_time, landmark_hours)
 
 

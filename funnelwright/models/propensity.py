@@ -35,7 +35,7 @@ def propensity_weighted_lift(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Estimate what each outcome's rate would be if all users, or none, had got QuickStart."""
-    gold = Layers(spark, source, run_time).gold_user_metrics
+    gold = Layers(spark, source, run_time).outcomes
     return weighted_lifts(propensity_weights(gold, *OUTCOMES))
 
 

@@ -49,7 +49,7 @@ def quickstart_uplift_model(
     `quickstart_uplift_quality` sets predicted against observed uplift for held-out later signups.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
-    gold, facts = layers.gold_user_metrics, ["quickstart_exposed", "activated"]
+    gold, facts = layers.outcomes, ["quickstart_exposed", "activated"]
     users = users_with_history(layers, gold, facts, BEFORE_SIGNUP, with_flags=False).select(
         "user_id", split_by_signup(test_from).alias("split"), *facts, "traits"
     )

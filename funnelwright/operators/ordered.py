@@ -5,13 +5,22 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.functions.times import HOUR, slot
+_BLOCK, _CARRIED = "block", "carried_in"
 
-_BLOCK, _CARRIED = "time_block", "carried_in"
+
+def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Cut the rows, ordered by `key` and `order`, into numbered blocks of about equal size.
+
+    The cuts follow the data, not the clock, so they also divide a burst within one instant. They
+    come from a sample and differ from run to run: store the result before using it.
+    """
+    # A row's present partition breaks ties, so that even exact copies can be cut apart.
+    spread = rows.withColumn(_BLOCK, F.spark_partition_id())
+    return spread.repartitionByRange(key, *order, _BLOCK).withColumn(_BLOCK, F.spark_partition_id())
 
 
 def running(
-    rows: DataFrame,
+    blocks: DataFrame,
     key: str,
     order: Sequence[str],
     combine: Callable[[str], Column],
@@ -20,15 +29,14 @@ def running(
     include_current: bool = True,
     backward: bool = False,
 ) -> DataFrame:
-    """Add the running `combine` (F.sum, F.min or F.max) of each of `values`, per `key`.
+    """Add the running `combine` (F.sum, F.min or F.max) of `values` to stored `in_blocks` rows.
 
-    `order` starts with a timestamp column that is never null; `backward` runs from the last row
-    to the first. The result is that of a window partitioned by `key`, but rows are sorted one
-    hour of one key at a time. Each such block starts from a row that carries in the aggregate of
-    all earlier blocks, and only those summaries, one per hour, meet in a single task.
+    The result is that of a window partitioned by `key`, but each block is sorted on its own. It
+    starts from a row that carries in the aggregate of all earlier blocks, and only those summaries
+    meet in a single task. `backward` runs from the last row to the first.
     """
     direction = F.desc if backward else F.asc
-    blocks = rows.withColumns({_BLOCK: slot(order[0], HOUR), **values})
+    blocks = blocks.withColumns(values)
 
     earlier_blocks = (
         Window.partitionBy(key)
@@ -38,8 +46,11 @@ def running(
     carried = (
         blocks.groupBy(key, _BLOCK)
         .agg(*(combine(name).alias(name) for name in values))
-        .withColumns({name: combine(name).over(earlier_blocks) for name in values})
-        .withColumn(_CARRIED, F.lit(True))
+        .withColumns(
+            {name: combine(name).over(earlier_blocks) for name in values}
+            | {_CARRIED: F.count("*").over(earlier_blocks) > 0}
+        )
+        .where(_CARRIED)
     )
 
     so_far = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import as_rows, flag
 from funnelwright.functions.times import TICK, Span, at
-from funnelwright.operators.ordered import running
+from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.skew import hot_keys, lookup
 from funnelwright.sources.scratch import materialise
 
@@ -42,10 +42,10 @@ def count_signup_pairs(
     if crowded.isEmpty():
         return _by_join(activity, signups, moment, spans, busy_users)
 
-    repeated = hot_keys(signups, "user_id")
+    crowded, repeated = materialise(crowded, "crowded"), hot_keys(signups, "user_id")
     few = lookup(signups, crowded, "user_id", "left_anti", repeated)
     many = lookup(signups, crowded, "user_id", "left_semi", repeated)
-    theirs = materialise(lookup(activity, crowded, "user_id", "left_semi", busy_users), "crowded")
+    theirs = lookup(activity, crowded, "user_id", "left_semi", busy_users)
     return _by_join(activity, few, moment, spans, busy_users).unionByName(
         _by_timeline(theirs, many, moment, spans)
     )
@@ -84,9 +84,10 @@ def _by_timeline(
             allowMissingColumns=True,
         )
     )
-    weights = {name: F.col(name) for name in spans}
+    order = [moment, "is_activity"]
+    blocks = materialise(in_blocks(timeline, "user_id", order), "timeline")
     return (
-        running(timeline, "user_id", [moment, "is_activity"], F.sum, weights)
+        running(blocks, "user_id", order, F.sum, {name: F.col(name) for name in spans})
         .where("is_activity")
         .select(*activity.columns, *spans)
     )

@@ -28,7 +28,8 @@ def funnel_month_end_backfill(
     All cutoffs come from one pass over gold. Snapshots of other cutoffs stay as they are.
     """
     layers = Layers(spark, source, run_time)
-    snapshots = funnel_as_of(layers.gold_user_metrics, layers.silver_marketing_clicks, cutoffs)
+    clicks = layers.silver_marketing_clicks
+    snapshots = funnel_as_of(layers.outcomes, clicks, cutoffs, layers.repeated_users)
     outdated = spark.range(1).select(
         F.explode(date_array(cutoffs)).alias("cutoff_date"), F.lit(DELETE).alias(CHANGE)
     )
@@ -40,7 +41,12 @@ def funnel_month_end_backfill(
     return table.read().where(on_days("cutoff_date", cutoffs))
 
 
-def funnel_as_of(gold: DataFrame, clicks: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def funnel_as_of(
+    gold: DataFrame,
+    clicks: DataFrame,
+    cutoffs: Sequence[date],
+    repeated_users: Sequence[str] | None = None,
+) -> DataFrame:
     """Funnel counts from only what happened before each cutoff, exposures included."""
     first_promo = (
         clicks.where((F.col("utm_campaign") == TRIAL_CAMPAIGN) & F.col("user_id").isNotNull())
@@ -49,7 +55,7 @@ def funnel_as_of(gold: DataFrame, clicks: DataFrame, cutoffs: Sequence[date]) ->
     )
     group = exposure_group(_by_then("quickstart_exposed_at"), _by_then("promo_clicked_at"))
     return (
-        lookup(gold, first_promo, "user_id", "left")
+        lookup(gold, first_promo, "user_id", "left", repeated_users)
         .withColumn("cutoff_date", F.explode(date_array(cutoffs)))
         .where(_by_then("signup_at"))
         .groupBy("cutoff_date", group.alias("exposure_group"))

@@ -121,8 +121,14 @@ class Layers:
 
     @_stored_or_derived
     def gold_user_metrics(self) -> DataFrame:
-        reached = gold.milestones(self.silver_events, self.registrations, self.busy_users)
-        return gold.user_metrics(self._derive_profiles(), reached, self.repeated_users)
+        return self._derive_gold(self.silver_events)
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Gold without its event depth, the one column for which retries must be removed first."""
+        stored = self.is_stored("gold_user_metrics")
+        rows = self.gold_user_metrics if stored else self._derive_gold(self.activity)
+        return rows.drop("event_depth_48h")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -131,6 +137,10 @@ class Layers:
             return self.gold_user_metrics.select(*gold.PROFILE_COLUMNS, *gold.PAYMENT_COLUMNS)
         return self._derive_profiles()
 
+    def _derive_gold(self, events: DataFrame) -> DataFrame:
+        reached = gold.milestones(events, self.registrations, self.busy_users)
+        return gold.user_metrics(self._derive_profiles(), reached, self.repeated_users)
+
     def _derive_profiles(self) -> DataFrame:
         return gold.user_profiles(
             self.silver_users,

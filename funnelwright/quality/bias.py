@@ -1,5 +1,6 @@
 """Whether the known data-quality issues distort the funnel rates."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,12 @@ def quality_bias_check(
 ) -> DataFrame:
     """Compare each outcome's rate with and without the users that a data-quality issue affects."""
     layers = Layers(spark, source, run_time)
-    return bias_by_issue(layers.gold_user_metrics, layers.valid_events)
+    return bias_by_issue(layers.outcomes, layers.valid_events, layers.repeated_users)
 
 
-def bias_by_issue(gold: DataFrame, valid_events: DataFrame) -> DataFrame:
+def bias_by_issue(
+    gold: DataFrame, valid_events: DataFrame, repeated_users: Sequence[str] | None = None
+) -> DataFrame:
     """One row per issue and outcome; `bias` is how far the affected users move the overall rate."""
     history = (
         valid_events.groupBy(*EVENT_KEY)
@@ -36,7 +39,8 @@ def bias_by_issue(gold: DataFrame, valid_events: DataFrame) -> DataFrame:
         "unknown_channel": flag(F.col("acquisition_channel") == UNKNOWN_CHANNEL),
     }
     issues["any"] = F.greatest(*issues.values())
-    cells = outcome_counts(lookup(gold, history, "user_id", "left").withColumns(issues), *issues)
+    users = lookup(gold, history, "user_id", "left", repeated_users)
+    cells = outcome_counts(users.withColumns(issues), *issues)
     # A cell without users keeps every issue in the report even when gold is empty.
     nobody = gold.sparkSession.range(1).select(F.lit(0).alias("users"))
 

@@ -42,7 +42,7 @@ def funnel_anomaly_distribution(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Count the users who paid or started a trial without activating, and those who did not."""
-    return anomaly_distribution(Layers(spark, source, run_time).gold_user_metrics)
+    return anomaly_distribution(Layers(spark, source, run_time).outcomes)
 
 
 def validate_gold(gold: DataFrame, users: DataFrame) -> DataFrame:

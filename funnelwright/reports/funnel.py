@@ -22,7 +22,7 @@ def ordered_funnel(spark: SparkSession, source: str, run_time: datetime = RUN_TI
     """Count users who pass signup, activation, trial and payment in that order, per group."""
     layers = Layers(spark, source, run_time)
     return strict_funnel(
-        layers.gold_user_metrics, layers.activity, layers.subscription_terms, layers.busy_users
+        layers.outcomes, layers.activity, layers.subscription_terms, layers.busy_users
     )
 
 
@@ -30,7 +30,7 @@ def activation_time_percentiles(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Compare how fast exposure groups activate, from signup and from QuickStart exposure."""
-    return activation_percentiles(Layers(spark, source, run_time).gold_user_metrics)
+    return activation_percentiles(Layers(spark, source, run_time).outcomes)
 
 
 def conversion_survival_curve(

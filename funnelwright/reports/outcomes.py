@@ -16,21 +16,21 @@ def exposure_group_outcomes(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Report outcome rates per exposure group and their difference from control."""
-    return by_exposure_group(Layers(spark, source, run_time).gold_user_metrics)
+    return by_exposure_group(Layers(spark, source, run_time).outcomes)
 
 
 def promo_campaign_outcomes(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Compare the funnel of users who clicked the trial campaign with that of the others."""
-    return by_trial_campaign(Layers(spark, source, run_time).gold_user_metrics)
+    return by_trial_campaign(Layers(spark, source, run_time).outcomes)
 
 
 def channel_performance(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Compare acquisition channels by size, funnel rates and speed of activation."""
-    return by_channel(Layers(spark, source, run_time).gold_user_metrics)
+    return by_channel(Layers(spark, source, run_time).outcomes)
 
 
 def weekly_signup_cohorts(
@@ -44,7 +44,7 @@ def exposure_channel_cells(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Cross exposure groups with channels, with subtotals, and mark cells too small to trust."""
-    return by_group_and_channel(Layers(spark, source, run_time).gold_user_metrics)
+    return by_group_and_channel(Layers(spark, source, run_time).outcomes)
 
 
 def by_exposure_group(gold: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.definitions import QUICKSTART, RUN_TIME, TRIAL_CAMPAIGN, TRIAL_EVENT
 from funnelwright.functions.times import HOUR, WEEK, Span, elapsed, slot
-from funnelwright.operators.ordered import running
+from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.plans.gold import exposure_group
 from funnelwright.plans.silver import clean_clicks, clean_flags, valid_events
 from funnelwright.sources.exports import FILES_PER_BATCH, stream_export
@@ -18,6 +18,7 @@ from funnelwright.streaming.runner import fold_into, pending, run
 AFTER_CLICK = Span(timedelta(0), WEEK)
 
 _CLICK_KEY = ("click_id", "user_id", "utm_campaign", "clicked_at")
+_TIME_ORDER = ("moment", "is_trial")
 _KEEP_EARLIEST = {"trial_started_at": F.min, "hours_to_trial": F.min}
 
 
@@ -58,7 +59,8 @@ def stream_click_to_trial(
     def match(batch: DataFrame, batch_id: int) -> None:
         with staged(spark, batch.distinct()) as arrived:
             nearby = _with_neighbours(arrived, history.read()) if history.exists() else arrived
-            fold_into(table, next_trials(nearby), _CLICK_KEY, _KEEP_EARLIEST)
+            with staged(spark, in_blocks(nearby, "user_id", _TIME_ORDER)) as blocks:
+                fold_into(table, _next_trials(blocks), _CLICK_KEY, _KEEP_EARLIEST)
             if progress := pending(history, batch_id):
                 history.append(arrived, progress)
 
@@ -82,23 +84,23 @@ def exposed_users(flags: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def timeline(clicks: DataFrame, events: DataFrame) -> DataFrame:
-    """Linked, dated clicks and trial starts in one table; a trial is a row without `click_id`."""
-    dated = clicks.where(F.col("user_id").isNotNull() & F.col("clicked_at").isNotNull())
-    trials = events.where(F.col("event_type") == TRIAL_EVENT)
-    return dated.select(
+    """Linked, dated clicks and trial starts in one table, each with its `moment`."""
+    dated = clicks.where(F.col("user_id").isNotNull() & F.col("clicked_at").isNotNull()).select(
         "user_id", F.col("clicked_at").alias("moment"), "click_id", "utm_campaign"
-    ).unionByName(
-        trials.select("user_id", F.col("event_ts").alias("moment")), allowMissingColumns=True
     )
+    trials = events.where(F.col("event_type") == TRIAL_EVENT).select(
+        "user_id", F.col("event_ts").alias("moment")
+    )
+    moments = dated.unionByName(trials, allowMissingColumns=True)
+    return moments.withColumn("is_trial", F.col("click_id").isNull())
 
 
-def next_trials(moments: DataFrame) -> DataFrame:
+def _next_trials(blocks: DataFrame) -> DataFrame:
     """The clicks among distinct timeline rows that a trial follows in time, with the first such."""
     is_trial = F.col("is_trial")
-    marked = moments.withColumn("is_trial", F.col("click_id").isNull())
     trial_times = {"trial_started_at": F.when(is_trial, F.col("moment"))}
     return (
-        running(marked, "user_id", ["moment", "is_trial"], F.min, trial_times, backward=True)
+        running(blocks, "user_id", _TIME_ORDER, F.min, trial_times, backward=True)
         .where(~is_trial & AFTER_CLICK.holds("trial_started_at", "moment"))
         .withColumnRenamed("moment", "clicked_at")
         .withColumn("hours_to_trial", elapsed("clicked_at", "trial_started_at", HOUR))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from funnelwright.definitions import BEFORE_SIGNUP, FIRST_48_HOURS, RETENTION_WEEK
 from funnelwright.operators.components import connected_components
-from funnelwright.operators.ordered import running
+from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.signup_pairs import MAX_JOINED_SIGNUPS, count_signup_pairs
 from funnelwright.operators.skew import hot_keys, left_join, lookup
+from funnelwright.sources.scratch import materialise
 from tests.compare import assert_same_rows
 from tests.samples import table
 
@@ -61,13 +62,12 @@ def test_joins_that_would_return_salted_copies_are_refused(skewed):
 
 @pytest.mark.parametrize("include_current", [True, False])
 @pytest.mark.parametrize("backward", [True, False])
-def test_running_sum_equals_a_window(spark, include_current, backward):
+def test_running_sum_equals_a_window(spark, as_if_large, include_current, backward):
     rng = random.Random(1)
-    rows = table(
-        spark,
-        "key string, moment timestamp_ntz, id bigint",
-        [(rng.choice("ab"), START + timedelta(minutes=20 * rng.randrange(30)), n) for n in range(99)],
-    )
+    drawn = [(rng.choice("aaab"), START + timedelta(rng.randrange(9)), n) for n in range(99)]
+    rows = table(spark, "key string, moment timestamp_ntz, id bigint", drawn)
+    blocks = materialise(in_blocks(rows, "key", ["moment", "id"]), "test")
+    assert blocks.where("key = 'a'").select("block").distinct().count() == 3
     value = F.when(F.col("id") % 4 > 0, F.col("id"))
     window = (
         Window.partitionBy("key")
@@ -76,11 +76,15 @@ def test_running_sum_equals_a_window(spark, include_current, backward):
     )
     options = {"include_current": include_current, "backward": backward}
     assert_same_rows(
-        running(rows, "key", ["moment", "id"], F.sum, {"so_far": value}, **options),
+        running(blocks, "key", ["moment", "id"], F.sum, {"so_far": value}, **options),
         rows.withColumn("so_far", F.sum(value).over(window)),
     )
 
 
+def test_blocks_divide_even_exact_copies(skewed, as_if_large):
+    assert largest_partition_share(in_blocks(skewed.select("key"), "key", [])) < 0.45
+
+
 def test_signup_pairs_are_counted_alike_by_join_and_by_timeline(spark):
     rng = random.Random(2)
 
