@@ -1,6 +1,5 @@
 """What users do right after signup, and what it says about how they turn out."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import ACTIVATION_EVENT, RUN_TIME
 from funnelwright.functions.columns import flag
 from funnelwright.functions.times import DAY, Span
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.scratch import materialise
@@ -63,7 +62,7 @@ def common_paths(
 
 
 def compare_early_events(
-    gold: DataFrame, events: DataFrame, busy_users: Sequence[str] | None = None
+    gold: DataFrame, events: DataFrame, busy_users: HotKeys | None = None
 ) -> DataFrame:
     """Per event type, retention and payment of users who did it on day one, and of the rest."""
     dated = one_row_per_user(gold, "retained_7d", "paid").where(F.col("signup_at").isNotNull())

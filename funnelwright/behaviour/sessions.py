@@ -9,19 +9,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME
+from funnelwright.definitions import RUN_TIME, SESSION_GAP
 from funnelwright.functions.text import blank_to_null
 from funnelwright.functions.times import SECOND, TICK, elapsed, slot
-from funnelwright.operators.runs import number_runs
+from funnelwright.operators.runs import number_runs, stretches
 from funnelwright.plans.layers import Layers
 
-SESSION_GAP = timedelta(minutes=30)
 GAPS_PER_BLOCK = 8
 
 
 def event_sessions(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rebuild each user's sessions, with their size and their entry and exit events."""
-    return sessionise(Layers(spark, source, run_time).silver_events)
+    layers = Layers(spark, source, run_time)
+    return sessionise(layers.silver_events, activity=layers.activity)
 
 
 def event_transitions(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -29,21 +29,16 @@ def event_transitions(spark: SparkSession, source: str, run_time: datetime = RUN
     return transitions(Layers(spark, source, run_time).silver_events)
 
 
-def stretches(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """A user's events per time slot as wide as `gap`. No session can break inside such a slot."""
-    return events.groupBy("user_id", slot("event_ts", gap).alias("slot")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count("*").alias("events"),
-    )
-
-
-def sessionise(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def sessionise(
+    events: DataFrame, gap: timedelta = SESSION_GAP, activity: DataFrame | None = None
+) -> DataFrame:
     """One row per run of a user's events with at most `gap` between neighbours.
 
-    Sessions are numbered over the slots, and events then find their number by user and slot.
+    Sessions are numbered over time slots, and events then find their number by user and slot.
+    Retries move no boundary, so the numbering may use `activity` from which they are not removed.
     """
-    numbers = number_runs(stretches(events, gap), "session_start", "session_end", gap).select(
+    slots = stretches(events if activity is None else activity, gap)
+    numbers = number_runs(slots, "session_start", "session_end", gap).select(
         "user_id", "slot", F.col("run").alias("session_number")
     )
     step = F.struct("event_ts", "event_type")

@@ -7,6 +7,9 @@ from funnelwright.functions.times import TICK, Span
 # The moment a run treats as now, unless the caller gives another. All times are UTC.
 RUN_TIME = datetime(2025, 1, 1)
 
+# How many months back from the run time the monthly reports go, unless the caller names dates.
+REPORTED_MONTHS = 8
+
 # An event dated at or before this moment comes from a broken clock.
 OLDEST_EVENT = datetime(2010, 1, 1)
 
@@ -43,6 +46,9 @@ OUTCOMES = {
     "paid": "paid",
 }
 
+# A longer pause between two events of a user ends a session.
+SESSION_GAP = timedelta(minutes=30)
+
 # Stretches of a user's life, measured from signup.
 BEFORE_SIGNUP = Span(end=-TICK)
 SINCE_SIGNUP = Span(start=timedelta(0))

@@ -47,13 +47,13 @@ def stratified_lift(gold: DataFrame, strata: Sequence[str] = STRATA) -> DataFram
     lifts = []
     for outcome in OUTCOMES:
         on, off = F.col(f"on.{outcome}"), F.col(f"off.{outcome}")
-        crude = F.try_divide(F.sum(on), F.sum(users_on)) - F.try_divide(F.sum(off), F.sum(users_off))
-        within = F.try_divide(on, users_on) - F.try_divide(off, users_off)
+        crude = _lift(*map(F.sum, (on, users_on, off, users_off)))
+        weighted = _lift(on, users_on, off, users_off) * (users_on + users_off)
         lifts.append(
             F.struct(
                 F.lit(outcome).alias("metric"),
                 crude.alias("crude_lift"),
-                F.try_divide(F.sum(within * (users_on + users_off)), covered).alias("adjusted_lift"),
+                F.try_divide(F.sum(weighted), covered).alias("adjusted_lift"),
                 F.count_if(usable).alias("strata"),
                 covered.alias("users_covered"),
             )
@@ -89,6 +89,10 @@ def raked_outcomes(
     )
 
 
+def _lift(on: Column, users_on: Column, off: Column, users_off: Column) -> Column:
+    return F.try_divide(on, users_on) - F.try_divide(off, users_off)
+
+
 def _arm(member: Column) -> Column:
     successes = [total(outcome, where=member).alias(outcome) for outcome in OUTCOMES]
     return F.struct(F.count_if(member).alias("users"), *successes)

@@ -3,7 +3,9 @@ WITH lifts AS (
         avg(success) FILTER (quickstart_exposed = 1)
             - avg(success) FILTER (quickstart_exposed = 0) AS lift
     FROM gold_outcomes
-    GROUP BY GROUPING SETS ((metric), (metric, acquisition_channel, country, trial_campaign_exposed))
+    GROUP BY GROUPING SETS (
+        (metric), (metric, acquisition_channel, country, trial_campaign_exposed)
+    )
     HAVING lift IS NOT NULL
 )
 SELECT metric, max(lift) FILTER (NOT is_stratum) AS crude_lift,

@@ -10,7 +10,7 @@ from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.columns import flag
 from funnelwright.functions.times import DAY, HOUR, TICK, WEEK, Span, at, elapsed
 from funnelwright.operators.outcomes import row_count
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.plans.layers import Layers
 
 DAYS_AROUND_EXPOSURE = 7
@@ -43,7 +43,7 @@ def activity_around_exposure(
     events: DataFrame,
     exposures: DataFrame,
     days: int = DAYS_AROUND_EXPOSURE,
-    busy_users: Sequence[str] | None = None,
+    busy_users: HotKeys | None = None,
 ) -> DataFrame:
     """One row for each 24 hours from `days` before exposure to `days` after; 0 starts at it."""
     exposed = exposures.where(F.col("first_exposed_at").isNotNull())

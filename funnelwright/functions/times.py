@@ -49,10 +49,10 @@ def _date_literals(days: Iterable[date]) -> str:
     return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
 
 
-def month_starts(first: date, last: date) -> tuple[date, ...]:
-    """The first day of each month from that of `first` to that of `last`."""
-    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return tuple(date(month // 12, month % 12 + 1, 1) for month in months)
+def month_start(moment: datetime, months_back: int = 0) -> datetime:
+    """The midnight that begins the moment's month, or an earlier month."""
+    year, month = divmod(moment.year * 12 + moment.month - 1 - months_back, 12)
+    return datetime(year, month + 1, 1)
 
 
 def utc_clock(instant: Column) -> Column:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
@@ -15,7 +15,7 @@ from funnelwright.plans.silver import FROM_CLICK, FROM_USER, first_registrations
 from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
-TEST_FROM = datetime(2024, 11, 1)
+TEST_MONTHS = 2
 # A channel is a possible answer if it has at least one training user in this many.
 PREDICTABLE_ONE_IN = 200
 
@@ -25,7 +25,7 @@ def unknown_channel_imputation(
     source: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
-    test_from: datetime = TEST_FROM,
+    test_months: int = TEST_MONTHS,
 ) -> DataFrame:
     """Predict users' channel from their country, events and clicks, learning from stated ones.
 
@@ -33,8 +33,9 @@ def unknown_channel_imputation(
     channel. Their accuracy on users who did state a channel goes to `predicted_channel_accuracy`.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
+    split = split_by_signup(run_time, test_months)
     examples = channel_examples(
-        layers.silver_users, layers.silver_events, layers.silver_marketing_clicks, test_from
+        layers.silver_users, layers.silver_events, layers.silver_marketing_clicks, split
     )
     predictions = predict_channels(materialise(examples, "channels"))
     stored = warehouse["predicted_channels"].replace(predictions)
@@ -43,7 +44,7 @@ def unknown_channel_imputation(
 
 
 def channel_examples(
-    users: DataFrame, events: DataFrame, clicks: DataFrame, test_from: datetime
+    users: DataFrame, events: DataFrame, clicks: DataFrame, split: Column
 ) -> DataFrame:
     """Each user not attributed through a click, with traits that exclude their own source."""
     stated = F.col("utm_source_origin") == FROM_USER
@@ -56,7 +57,7 @@ def channel_examples(
     ]
     return with_traits(people, [trait("country", "country")], observations).select(
         "user_id",
-        F.when(stated, split_by_signup(test_from)).otherwise("unknown").alias("split"),
+        F.when(stated, split).otherwise("unknown").alias("split"),
         F.when(stated, F.lower("utm_source")).alias("known_channel"),
         "traits",
     )

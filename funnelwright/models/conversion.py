@@ -23,7 +23,7 @@ from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "paid_conversion_model"
-TEST_FROM = datetime(2024, 10, 1)
+TEST_MONTHS = 3
 PENALTY = 100.0
 
 
@@ -32,7 +32,7 @@ def paid_conversion_model(
     source: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
-    test_from: datetime = TEST_FROM,
+    test_months: int = TEST_MONTHS,
     retrain: bool = True,
 ) -> DataFrame:
     """Learn from earlier signups who pays, and score every user with a signup time.
@@ -41,9 +41,9 @@ def paid_conversion_model(
     `retrain` off, the stored model scores the users instead.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
-    known = Span(end=FIRST_48_HOURS.end)
+    known, split = Span(end=FIRST_48_HOURS.end), split_by_signup(run_time, test_months)
     users = users_with_history(layers, layers.profiles, ["paid"], known).select(
-        "user_id", split_by_signup(test_from).alias("split"), F.col("paid").alias("label"), "traits"
+        "user_id", split.alias("split"), F.col("paid").alias("label"), "traits"
     )
     examples = materialise(users, "conversion")
     if retrain:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.columns import flag
-from funnelwright.functions.times import DAY, SECOND, TICK, WEEK, at, elapsed
+from funnelwright.functions.times import DAY, SECOND, TICK, WEEK, at, elapsed, month_start
 from funnelwright.models.training import (
     fit_binary,
     load_model,
@@ -21,8 +21,6 @@ from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "user_lapse_model"
-TRAIN_CUTOFF = datetime(2024, 10, 1)
-SCORE_CUTOFF = datetime(2024, 11, 1)
 HORIZON = timedelta(days=28)
 PENALTY = 1.0
 
@@ -34,16 +32,19 @@ def user_lapse_model(
     source: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
-    train_cutoff: datetime = TRAIN_CUTOFF,
-    score_cutoff: datetime = SCORE_CUTOFF,
+    train_cutoff: datetime | None = None,
+    score_cutoff: datetime | None = None,
     retrain: bool = True,
 ) -> DataFrame:
     """Predict which users active in the last four weeks will be silent in the next four.
 
     The model learns at `train_cutoff`, is stored, and scores the users at `score_cutoff`; with
     `retrain` off the stored model does. Its quality goes to `user_lapse_quality`, which like
-    `lapsed` is meaningful only once four weeks have passed since `score_cutoff`.
+    `lapsed` is meaningful only once four weeks have passed since `score_cutoff`. So that they
+    have, the cutoffs default to three and two months before the month of the run.
     """
+    train_cutoff = train_cutoff or month_start(run_time, 3)
+    score_cutoff = score_cutoff or month_start(run_time, 2)
     warehouse = Warehouse(spark, output)
     cutoffs = {train_cutoff, score_cutoff} if retrain else {score_cutoff}
     examples = materialise(candidates(Layers(spark, source, run_time).activity, cutoffs), "lapse")

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.functions.times import at
+from funnelwright.functions.times import at, month_start
 from funnelwright.sources.files import Folder
 from funnelwright.sources.warehouse import Warehouse
 
@@ -18,9 +18,10 @@ TRAIN, TEST = "train", "test"
 SCORE_DECIMALS = 4
 
 
-def split_by_signup(test_from: datetime) -> Column:
-    """Later signups are held out, as a model in use only ever meets later users."""
-    return F.when(F.col("signup_at") >= at(test_from), TEST).otherwise(TRAIN)
+def split_by_signup(run_time: datetime, test_months: int) -> Column:
+    """Hold out the signups of the last full months, as a model in use only meets later users."""
+    test_from = at(month_start(run_time, test_months))
+    return F.when(F.col("signup_at") >= test_from, TEST).otherwise(TRAIN)
 
 
 def fit_binary(

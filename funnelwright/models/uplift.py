@@ -30,7 +30,7 @@ from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "quickstart_uplift_model"
-TEST_FROM = datetime(2024, 11, 1)
+TEST_MONTHS = 2
 PENALTY = 10.0
 PRIORITIES = 5
 
@@ -40,7 +40,7 @@ def quickstart_uplift_model(
     source: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
-    test_from: datetime = TEST_FROM,
+    test_months: int = TEST_MONTHS,
     retrain: bool = True,
 ) -> DataFrame:
     """Estimate for each user how much QuickStart would raise their chance of activating.
@@ -51,7 +51,7 @@ def quickstart_uplift_model(
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
     gold, facts = layers.outcomes, ["quickstart_exposed", "activated"]
     users = users_with_history(layers, gold, facts, BEFORE_SIGNUP, with_flags=False).select(
-        "user_id", split_by_signup(test_from).alias("split"), *facts, "traits"
+        "user_id", split_by_signup(run_time, test_months).alias("split"), *facts, "traits"
     )
     examples = materialise(users, "uplift")
     if retrain:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import as_rows
-from funnelwright.operators.skew import hot_keys, lookup
+from funnelwright.operators.skew import HotKeys, hot_keys, lookup
 from funnelwright.sources.scratch import materialise
 
 
@@ -38,7 +38,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(links: DataFrame, hot_nodes: list) -> DataFrame:
+def _small_star(links: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Link a node and all its roots to the lowest of those roots."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return lookup(links, _lowest_roots(links), "node", hot=hot_nodes).select(

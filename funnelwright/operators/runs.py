@@ -5,6 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.functions.times import slot
+
+
+def stretches(events: DataFrame, gap: timedelta) -> DataFrame:
+    """A user's events per time slot as wide as `gap`. No session can break inside such a slot."""
+    return events.groupBy("user_id", slot("event_ts", gap).alias("slot")).agg(
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
+        F.count("*").alias("events"),
+    )
+
 
 def number_runs(intervals: DataFrame, start: str, end: str, max_gap: timedelta) -> DataFrame:
     """Add `run`, counting from 1 per user, and `previous_end`, the latest end before the row.

@@ -1,6 +1,6 @@
 """Counting (activity, signup) pairs when a user id may be registered any number of times."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import as_rows, flag
 from funnelwright.functions.times import TICK, Span, at
 from funnelwright.operators.ordered import in_blocks, running
-from funnelwright.operators.skew import hot_keys, lookup
+from funnelwright.operators.skew import HotKeys, hot_keys, lookup
 from funnelwright.sources.scratch import materialise
 
 MAX_JOINED_SIGNUPS = 8
@@ -20,7 +20,7 @@ def count_signup_pairs(
     users: DataFrame,
     moment: str,
     spans: Mapping[str, Span],
-    busy_users: Sequence[str] | None = None,
+    busy_users: HotKeys | None = None,
 ) -> DataFrame:
     """Weigh each activity row by the number of its user's signups whose span holds it.
 
@@ -56,7 +56,7 @@ def _by_join(
     signups: DataFrame,
     moment: str,
     spans: Mapping[str, Span],
-    busy_users: Sequence[str] | None,
+    busy_users: HotKeys | None,
 ) -> DataFrame:
     weights = [flag(span.holds(moment, "signup_at")).alias(name) for name, span in spans.items()]
     return lookup(activity, signups, "user_id", hot=busy_users).select(*activity.columns, *weights)

@@ -4,45 +4,54 @@ Adaptive execution cannot split these joins by itself: it leaves a join alone wh
 aggregate on the join key, which is what almost every per-user table here is.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Each hot key with the number of slices that its rows are spread over.
+HotKeys = Mapping[Hashable, int]
+
 MAX_HOT_KEYS = 1000
-# A key is hot from this share of all rows, or from this many rows, whichever is reached first.
-HOT_SHARE = 0.001
-HOT_ROWS = 1_000_000
+MIN_SLICES = 1000
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-MIN_SLICES = 256
 
 _SALT = "salt"
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` with too many rows for one task, judged from a sample.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of `key` that fill more than one slice of the rows, judged from a sample.
 
-    The answer only decides how work is spread, never what it returns.
+    There are two slices per shuffle partition, and at least MIN_SLICES. The answer only decides
+    how work is spread, never what it returns.
     """
     if _reads_only_small_tables(rows):
-        return []
+        return {}
     largest = (
         rows.select(key)
         .sample(SAMPLE_FRACTION, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
+        .where(F.col("rows") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(MAX_HOT_KEYS + 1)
     )
     if not largest:
-        return []
+        return {}
     everything, *groups = largest
-    least = min(everything["rows"] * HOT_SHARE, HOT_ROWS * SAMPLE_FRACTION)
-    return [group[key] for group in groups if group["rows"] >= max(least, MIN_SAMPLED_ROWS)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_slice = everything["rows"] / max(MIN_SLICES, 2 * partitions)
+    return {value: math.ceil(size / per_slice) for value, size, _ in groups if size > per_slice}
+
+
+def hot_in_any(*found: HotKeys) -> HotKeys:
+    """The keys that are hot in any of several tables, each with the most slices that it needs."""
+    return {value: max(hot.get(value, 0) for hot in found) for keys in found for value in keys}
 
 
-def is_among(key: str, hot: Sequence) -> Column:
+def is_among(key: str, hot: HotKeys) -> Column:
     """Whether `key` is one of the non-null hot keys; never null."""
     return F.col(key).isNotNull() & F.col(key).isin([value for value in hot if value is not None])
 
@@ -52,13 +61,14 @@ def lookup(
     dimensions: DataFrame | Sequence[DataFrame],
     key: str,
     how: str = "inner",
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `facts` to one or more tables that have few rows per `key`, salting the hot keys.
 
-    A hot key's rows keep the spread they had before the join, and its dimension rows are copied
-    to every slice. The salt is the number of a row's partition: unlike a hash it separates exact
-    copies, and unlike a random number it is the same when a lost task runs again.
+    A hot key's dimension rows are copied to each of its slices, so the copies of all keys together
+    are bounded by the number of slices, not by the data. The salt comes from a row's partition:
+    unlike a hash it separates exact copies, and unlike a random number it is the same when a lost
+    task runs again.
 
     `how` is inner, left, left_semi or left_anti. Pass `hot` when the hot keys are known or cheaper
     to find in another table; otherwise `facts` is sampled.
@@ -72,8 +82,7 @@ def lookup(
             facts = facts.join(dimension, key, how)
         return facts
 
-    tasks = max(MIN_SLICES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    slices = F.when(is_among(key, hot) | F.col(key).isNull(), tasks).otherwise(1)
+    slices = _slices(key, hot)
     facts = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), slices))
     for dimension in dimensions:
         copies = dimension.where(F.col(key).isNotNull()).withColumn(
@@ -97,6 +106,14 @@ def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _slices(key: str, hot: HotKeys) -> Column:
+    entries = [F.lit(part) for entry in hot.items() if entry[0] is not None for part in entry]
+    slices = F.when(F.col(key).isNull(), hot.get(None, 1))
+    if entries:
+        slices = slices.when(is_among(key, hot), F.create_map(*entries)[F.col(key)])
+    return slices.otherwise(1)
+
+
 def _reads_only_small_tables(rows: DataFrame) -> bool:
     """Input that Spark would broadcast whole cannot overload a task, so it needs no sample."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

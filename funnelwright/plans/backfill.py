@@ -6,27 +6,27 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME, TRIAL_CAMPAIGN
-from funnelwright.functions.times import date_array, month_starts, on_days
-from funnelwright.operators.skew import lookup
+from funnelwright.definitions import REPORTED_MONTHS, RUN_TIME, TRIAL_CAMPAIGN
+from funnelwright.functions.times import date_array, month_start, on_days
+from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.plans.gold import exposure_group
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Warehouse
 
-CUTOFFS = month_starts(date(2024, 6, 1), date(2025, 1, 1))
-
 
 def funnel_month_end_backfill(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
-    cutoffs: Sequence[date] = CUTOFFS,
+    cutoffs: Sequence[date] = (),
 ) -> DataFrame:
     """Store the funnel per exposure group as it stood at each cutoff, and return those snapshots.
 
-    All cutoffs come from one pass over gold. Snapshots of other cutoffs stay as they are.
+    The cutoffs default to the first days of the latest months. All come from one pass over gold,
+    and snapshots of other cutoffs stay as they are.
     """
+    cutoffs = cutoffs or [month_start(run_time, back).date() for back in range(REPORTED_MONTHS)]
     layers = Layers(spark, source, run_time)
     clicks = layers.silver_marketing_clicks
     snapshots = funnel_as_of(layers.outcomes, clicks, cutoffs, layers.repeated_users)
@@ -45,7 +45,7 @@ def funnel_as_of(
     gold: DataFrame,
     clicks: DataFrame,
     cutoffs: Sequence[date],
-    repeated_users: Sequence[str] | None = None,
+    repeated_users: HotKeys | None = None,
 ) -> DataFrame:
     """Funnel counts from only what happened before each cutoff, exposures included."""
     first_promo = (

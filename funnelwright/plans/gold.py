@@ -1,7 +1,5 @@
 """The gold layer: each registration with its exposures and its way through the funnel."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from funnelwright.definitions import (
 from funnelwright.functions.columns import flag
 from funnelwright.functions.times import DAY, HOUR, elapsed
 from funnelwright.operators.signup_pairs import count_signup_pairs
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import HotKeys, lookup
 
 TOUCH_COLUMNS = (*(f"touched_{name}" for name in TRACKED_CAMPAIGNS), "campaigns_touched_count")
 
@@ -61,7 +59,7 @@ def first_time_of(event_type: str) -> Column:
 
 
 def milestones(
-    events: DataFrame, users: DataFrame, busy_users: Sequence[str] | None = None
+    events: DataFrame, users: DataFrame, busy_users: HotKeys | None = None
 ) -> DataFrame:
     """The MILESTONE_COLUMNS and `last_event_at` of each user active since signup, in one pass.
 
@@ -102,7 +100,7 @@ def user_profiles(
     quickstart: DataFrame,
     touches: DataFrame,
     payers: DataFrame,
-    repeated_users: Sequence[str] | None = None,
+    repeated_users: HotKeys | None = None,
 ) -> DataFrame:
     """The profile and payment columns for each row of `users`: all of gold that needs no events."""
     per_user = [quickstart.withColumn("saw_quickstart", F.lit(True)), touches, payers]
@@ -126,7 +124,7 @@ def user_profiles(
 
 
 def user_metrics(
-    profiles: DataFrame, reached: DataFrame, repeated_users: Sequence[str] | None = None
+    profiles: DataFrame, reached: DataFrame, repeated_users: HotKeys | None = None
 ) -> DataFrame:
     """The gold table, from `user_profiles` and the `milestones` that their users reached."""
     return with_funnel(lookup(profiles, reached, "user_id", "left", repeated_users))

@@ -94,10 +94,8 @@ def merge_events(table: Table, raw_events: DataFrame, run_time: datetime) -> Non
 def event_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived rows that are new, or outrank the stored row and those of earlier deliveries.
 
-    `arrived` holds at most one row per event and delivery. The semi join lets Spark broadcast a
-    small arrival rather than shuffle the stored rows.
+    `arrived` holds at most one row per event and delivery, which bounds the window.
     """
-    rivals = null_safe_join(stored, arrived.select(*EVENT_KEY), EVENT_KEY, "left_semi")
     earlier = (
         Window.partitionBy(*EVENT_KEY)
         .orderBy(F.asc_nulls_first(_DELIVERY))
@@ -105,7 +103,7 @@ def event_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
     best = F.col("best_so_far")
     return (
-        arrived.unionByName(rivals, allowMissingColumns=True)
+        arrived.unionByName(stored, allowMissingColumns=True)
         .withColumn("best_so_far", F.min(survivor_rank()).over(earlier))
         .withColumn(CHANGE, F.when(best.isNull(), INSERT).when(survivor_rank() < best, UPDATE))
         .where(F.col(_DELIVERY).isNotNull() & F.col(CHANGE).isNotNull())
@@ -134,7 +132,8 @@ def _changes_from(table: Table, deliveries: DataFrame, run_time: datetime) -> It
     cleaned = deduplicate_events(valid_events(deliveries, run_time, keep=[_DELIVERY]), _DELIVERY)
     with staged(table.spark, cleaned) as arrived:
         days = [day for (day,) in arrived.select("event_date").distinct().collect()]
-        yield event_changes(table.read().where(on_days("event_date", days)), arrived)
+        rivals = table.read(among=arrived.select(*EVENT_KEY)).where(on_days("event_date", days))
+        yield event_changes(rivals, arrived)
 
 
 def _unapplied(table: Table, deliveries: DataFrame) -> dict[datetime, int]:

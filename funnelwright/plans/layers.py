@@ -7,7 +7,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.definitions import RUN_TIME
-from funnelwright.operators.skew import hot_keys, lookup
+from funnelwright.operators.skew import HotKeys, hot_in_any, hot_keys, lookup
 from funnelwright.plans import bronze, gold, silver
 from funnelwright.sources.exports import CATALOG_PREFIX, read_export
 from funnelwright.sources.warehouse import Warehouse
@@ -190,16 +190,16 @@ class Layers:
         return silver.first_signups(self.registrations)
 
     @cached_property
-    def busy_users(self) -> list[str]:
+    def busy_users(self) -> HotKeys:
         """The user ids whose events must be spread over several tasks in a join."""
         events = self.silver_events if self.is_stored("silver_events") else self.bronze_events
         return hot_keys(events, "user_id")
 
     @cached_property
-    def repeated_users(self) -> list[str]:
+    def repeated_users(self) -> HotKeys:
         """The same for their registrations: placeholder ids that many people signed up with."""
         return hot_keys(self.registrations, "user_id")
 
-    def busy_users_in(self, *others: DataFrame) -> list[str]:
+    def busy_users_in(self, *others: DataFrame) -> HotKeys:
         """The user ids that are busy in the events or in any of the other tables."""
-        return self.busy_users + [user for rows in others for user in hot_keys(rows, "user_id")]
+        return hot_in_any(self.busy_users, *(hot_keys(rows, "user_id") for rows in others))

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, unnest(generate_series(DATE '2024-06-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS cutoff
+    SELECT *,
+        unnest(generate_series(DATE '2024-06-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS cutoff
     FROM gold_user_metrics
 ), known AS (
     SELECT *, (quickstart_exposed_at < cutoff) IS TRUE AS shown, EXISTS (

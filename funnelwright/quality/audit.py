@@ -11,6 +11,7 @@ from funnelwright.functions.columns import total
 from funnelwright.functions.text import is_blank
 from funnelwright.functions.times import DAY, TICK
 from funnelwright.operators.signup_pairs import count_signup_pairs
+from funnelwright.operators.skew import HotKeys
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import EVENT_KEY
 
@@ -65,7 +66,7 @@ def activity_before_signup(
     flags: DataFrame,
     subscriptions: DataFrame,
     users: DataFrame,
-    busy_users: list[str] | None = None,
+    busy_users: HotKeys | None = None,
 ) -> DataFrame:
     """For events, flag exposures and subscriptions: the pairs of such a row and a later signup."""
     # A term starts before the signup day exactly when its first day is over before the signup.

@@ -1,15 +1,14 @@
 """Whether the known data-quality issues distort the funnel rates."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import OUTCOMES, RUN_TIME, UNKNOWN_CHANNEL
+from funnelwright.definitions import RUN_TIME, UNKNOWN_CHANNEL
 from funnelwright.functions.columns import as_rows, flag, total
 from funnelwright.operators.outcomes import by_metric, outcome_counts
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import EVENT_KEY
 
@@ -23,7 +22,7 @@ def quality_bias_check(
 
 
 def bias_by_issue(
-    gold: DataFrame, valid_events: DataFrame, repeated_users: Sequence[str] | None = None
+    gold: DataFrame, valid_events: DataFrame, repeated_users: HotKeys | None = None
 ) -> DataFrame:
     """One row per issue and outcome; `bias` is how far the affected users move the overall rate."""
     history = (

@@ -15,7 +15,7 @@ Label = tuple[DataFrame, str, Callable[[str], Column]]
 
 
 def label_spellings(spark: SparkSession, source: str) -> DataFrame:
-    """List each raw spelling of a country, channel, campaign, flag or event, and what it becomes."""
+    """List each raw spelling of a country, channel, campaign, flag or event and its clean form."""
     layers = Layers(spark, source)
     return spellings(
         {
@@ -38,7 +38,7 @@ def spellings(labels: Mapping[str, Label]) -> DataFrame:
         rows.groupBy(F.col(column).alias("spelling"))
         .agg(F.count("*").alias("row_count"))
         .where(has_text("spelling"))
-        .select(F.lit(kind).alias("kind"), "spelling", "row_count", clean("spelling").alias("label"))
+        .select(F.lit(kind).alias("kind"), "*", clean("spelling").alias("label"))
         for kind, (rows, column, clean) in labels.items()
     ]
     lookalikes = Window.partitionBy("kind", folded("label")).orderBy(F.desc("label_rows"), "label")

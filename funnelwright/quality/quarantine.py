@@ -1,6 +1,5 @@
 """Accounting for every raw event that cleaning drops, so that bronze and silver reconcile."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +9,7 @@ from funnelwright.definitions import OLDEST_EVENT, RUN_TIME
 from funnelwright.functions.text import is_blank
 from funnelwright.functions.times import at
 from funnelwright.operators.outcomes import row_count
-from funnelwright.operators.skew import hot_keys, is_among
+from funnelwright.operators.skew import HotKeys, hot_keys, is_among
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import deduplicate_events, with_instant
 from funnelwright.sources.exports import EVENT_COLUMNS
@@ -55,7 +54,7 @@ def fault(run_time: datetime) -> Column:
 
 
 def rejected_events(
-    events: DataFrame, run_time: datetime, busy_users: Sequence[str] | None = None
+    events: DataFrame, run_time: datetime, busy_users: HotKeys | None = None
 ) -> DataFrame:
     """The raw events that are faulty or lose to another copy, each with its `reason`.
 

@@ -11,7 +11,7 @@ from funnelwright.definitions import ACTIVATION_EVENT, RETENTION_WEEK, RUN_TIME,
 from funnelwright.functions.columns import as_rows
 from funnelwright.functions.text import folded
 from funnelwright.operators.outcomes import row_count
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import valid_events
 from funnelwright.sources.exports import EVENT_COLUMNS
@@ -51,7 +51,7 @@ def repairable_events(raw_events: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def rates_by_repair(
-    events: DataFrame, signups: DataFrame, busy_users: Sequence[str] | None = None
+    events: DataFrame, signups: DataFrame, busy_users: HotKeys | None = None
 ) -> DataFrame:
     """Per scenario and metric, the users who reach it and the gain in rate, all in one pass."""
     signs = {

@@ -12,7 +12,8 @@ WITH ids(table_name, user_id) AS (
     VALUES ('raw_events'), ('raw_marketing_clicks'), ('raw_subscriptions'), ('raw_feature_flags')
 )
 SELECT table_name, count(blank) AS row_count, count(*) FILTER (blank) AS blank_user_rows,
-    count(*) FILTER (orphan) AS orphan_rows, count(DISTINCT user_id) FILTER (orphan) AS orphan_users,
+    count(*) FILTER (orphan) AS orphan_rows,
+    count(DISTINCT user_id) FILTER (orphan) AS orphan_users,
     count(*) FILTER (orphan AND near) AS fixable_rows
 FROM names LEFT JOIN judged USING (table_name)
 GROUP BY ALL

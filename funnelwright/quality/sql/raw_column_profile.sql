@@ -3,7 +3,8 @@ WITH cells(table_name, column_name, value) AS (
         UNPIVOT INCLUDE NULLS (value FOR name IN (*))
     UNION ALL SELECT 'raw_events', * FROM (SELECT COLUMNS(*)::TEXT FROM raw_events)
         UNPIVOT INCLUDE NULLS (value FOR name IN (*))
-    UNION ALL SELECT 'raw_marketing_clicks', * FROM (SELECT COLUMNS(*)::TEXT FROM raw_marketing_clicks)
+    UNION ALL SELECT 'raw_marketing_clicks', *
+        FROM (SELECT COLUMNS(*)::TEXT FROM raw_marketing_clicks)
         UNPIVOT INCLUDE NULLS (value FOR name IN (*))
     UNION ALL SELECT 'raw_subscriptions', * FROM (SELECT COLUMNS(*)::TEXT FROM raw_subscriptions)
         UNPIVOT INCLUDE NULLS (value FOR name IN (*))
@@ -21,7 +22,8 @@ SELECT table_name, column_name,
     count(cells.table_name) - count(value) AS null_count,
     count(DISTINCT value) AS distinct_count,
     if(is_text, count(*) FILTER (trim(value, $white_space) = ''), NULL) AS blank_count,
-    if(is_text, count(*) FILTER (trim(value, $white_space) NOT IN ('', value)), NULL) AS padded_count,
+    if(is_text, count(*) FILTER (trim(value, $white_space) NOT IN ('', value)), NULL)
+        AS padded_count,
     if(is_text, max(length(value)), NULL) AS max_length
 FROM declared LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, column_name, is_text

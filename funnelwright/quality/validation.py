@@ -47,7 +47,7 @@ def funnel_anomaly_distribution(
 
 def validate_gold(gold: DataFrame, users: DataFrame) -> DataFrame:
     """Gather the evidence for all checks in one pass, so that no failure can hide another."""
-    checks = _checks(users)
+    checks = _suite(users)
     evidence = gold.agg(
         *(
             value.cast("long").alias(metric)
@@ -86,7 +86,7 @@ def anomaly_distribution(gold: DataFrame) -> DataFrame:
     )
 
 
-def _checks(users: DataFrame) -> list[Check]:
+def _suite(users: DataFrame) -> list[Check]:
     ranges = (
         _extremes("activated", "activated")
         | _extremes("retained_7d", "retained")

@@ -1,6 +1,5 @@
 """The funnel in strict order, and how long its steps take."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import RUN_TIME, TRIAL_EVENT
 from funnelwright.functions.columns import as_rows
 from funnelwright.functions.times import at
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.operators.survival import kaplan_meier
 from funnelwright.plans.gold import one_row_per_user
 from funnelwright.plans.layers import Layers
@@ -44,7 +43,7 @@ def strict_funnel(
     gold: DataFrame,
     events: DataFrame,
     subscriptions: DataFrame,
-    busy_users: Sequence[str] | None = None,
+    busy_users: HotKeys | None = None,
 ) -> DataFrame:
     """Four rows per group. Unlike in gold, a step counts only if it follows the one before."""
     users = one_row_per_user(gold, "exposure_group", "activated_at").where(

@@ -14,7 +14,10 @@ WITH tried AS (
         )]) AS reached
     FROM tried
 ), counted AS (
-    SELECT exposure_group, step, step_name, count(*) FILTER (reached) AS users FROM steps GROUP BY ALL
+    SELECT exposure_group, step, step_name, count(*) FILTER (reached) AS users
+    FROM steps
+    GROUP BY ALL
 )
-SELECT *, users / nullif(lag(users) OVER (PARTITION BY exposure_group ORDER BY step), 0) AS step_rate
+SELECT *,
+    users / nullif(lag(users) OVER (PARTITION BY exposure_group ORDER BY step), 0) AS step_rate
 FROM counted

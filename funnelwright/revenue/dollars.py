@@ -29,7 +29,7 @@ def channel_revenue_usd(
 def cohort_lifetime_value(
     spark: SparkSession, source: str, run_time: datetime = RUN_TIME, rates_source: str | None = None
 ) -> DataFrame:
-    """Track the dollars that each monthly signup cohort has been billed per user, month by month."""
+    """Track the dollars billed per user of each monthly signup cohort as the cohort ages."""
     layers = Layers(spark, source, run_time)
     return lifetime_value(_terms_in_dollars(layers, rates_source), layers.signups, run_time)
 

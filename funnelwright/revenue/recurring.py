@@ -1,28 +1,31 @@
 """Recurring revenue at month ends, and why it moved."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.definitions import REPORTED_MONTHS, RUN_TIME
 from funnelwright.functions.columns import total
 from funnelwright.functions.text import has_text
-from funnelwright.functions.times import DAY, date_array, month_starts
+from funnelwright.functions.times import DAY, date_array, month_start
 from funnelwright.plans.layers import Layers
 
-MONTH_ENDS = tuple(first - DAY for first in month_starts(date(2024, 6, 1), date(2025, 1, 1)))
-
 
 def monthly_recurring_revenue(
-    spark: SparkSession, source: str, month_ends: Sequence[date] = MONTH_ENDS
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, month_ends: Sequence[date] = ()
 ) -> DataFrame:
-    """Report subscribers and revenue per month end and currency, split into new, changed, lost."""
-    return revenue_movements(Layers(spark, source).subscription_terms, month_ends)
+    """Report subscribers and revenue per month end and currency, split into new, changed and lost.
+
+    The month ends default to the latest before the run time.
+    """
+    latest = [month_start(run_time, back).date() - DAY for back in range(REPORTED_MONTHS)]
+    return revenue_movements(Layers(spark, source).subscription_terms, month_ends or latest)
 
 
 def revenue_movements(terms: DataFrame, month_ends: Sequence[date]) -> DataFrame:
-    """New revenue less lost revenue plus net change is exactly the change since the month before."""
+    """New revenue less lost revenue plus net change is exactly the change over the month."""
     now, before = F.col("now"), F.col("before")
     previous_end = F.date_sub(F.trunc("month_end", "month"), 1)
     # Subtracting one decimal(38,9) from another would round away the ninth decimal.

@@ -1,6 +1,7 @@
 WITH dated AS (
     SELECT *, coalesce(end_date, DATE '9999-12-31') AS last_day,
-        unnest(generate_series(DATE '2024-05-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month
+        unnest(generate_series(DATE '2024-05-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE
+            AS month
     FROM subscription_terms
 ), users AS (
     SELECT last_day(month) AS month_end, currency, user_id,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.operators.joins import null_safe_join
 from funnelwright.sources.files import Folder
 from funnelwright.sources.scratch import new_folder
 
@@ -56,20 +57,19 @@ class Table:
         """For each input that was recorded with a load, how far it has been applied."""
         return self._current().progress
 
-    def snapshot(self) -> DataFrame:
-        """The table as it was when last replaced or compacted."""
-        return self._read_snapshot(self._current())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later loads do not alter the returned rows.
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later loads do not alter the returned rows."""
+        `among` keeps only the rows that agree with one of its rows in all its columns. They are
+        picked before upserts are resolved, so looking up a few keys does not shuffle the table.
+        """
         commit = self._current()
-        rows = self._read_snapshot(commit)
-        if not commit.changes:
-            return rows
-        rows = rows.withColumn(_VERSION, F.lit(""))
+        rows = self._read_snapshot(commit).withColumn(_VERSION, F.lit(""))
         added = self._read_changes(commit, INSERT, UPDATE)
         if added is not None:
             rows = rows.unionByName(added)
+        if among is not None:
+            rows = null_safe_join(rows, among, among.columns, "left_semi")
         retired = self._read_changes(commit, UPDATE, DELETE)
         if retired is not None:
             retired = retired.groupBy(*commit.key).agg(F.max(_VERSION).alias("retired_in"))

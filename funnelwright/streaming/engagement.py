@@ -10,11 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.behaviour.sessions import SESSION_GAP, stretches
-from funnelwright.definitions import RUN_TIME
+from funnelwright.definitions import RUN_TIME, SESSION_GAP
 from funnelwright.functions.columns import as_rows
 from funnelwright.functions.times import HOUR, slot_start
-from funnelwright.operators.runs import number_runs
+from funnelwright.operators.runs import number_runs, stretches
 from funnelwright.plans.gold import milestones
 from funnelwright.plans.silver import EVENT_KEY, first_signups, signup_times, valid_events
 from funnelwright.sources.exports import FILES_PER_BATCH, read_export, stream_export
@@ -101,13 +100,12 @@ def stream_user_milestones(
 
 def extend_sessions(table: Table, events: DataFrame, progress: Progress) -> None:
     """Merge events that the table has not seen into its sessions, replacing those they touch."""
-    arrived = stretches(events).drop("slot").withColumn("is_new", F.lit(True))
-    pieces = arrived
+    pieces = stretches(events, SESSION_GAP).drop("slot").withColumn("is_new", F.lit(True))
     if table.exists():
         reach = events.agg(F.min("event_ts") - F.lit(SESSION_GAP)).scalar()
-        recent = table.read().where(F.col("session_end") >= reach)
-        stored = recent.join(events.select("user_id").distinct(), "user_id", "left_semi")
-        pieces = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
+        stored = table.read(among=events.select("user_id").distinct())
+        recent = stored.where(F.col("session_end") >= reach)
+        pieces = pieces.unionByName(recent.withColumn("is_new", F.lit(False)))
 
     touched = (
         number_runs(pieces, "session_start", "session_end", SESSION_GAP)

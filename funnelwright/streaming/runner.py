@@ -13,7 +13,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.operators.joins import null_safe_join
 from funnelwright.sources.scratch import staged
 from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Progress, Table
 
@@ -115,7 +114,7 @@ def fold_into(
         table.replace(partial, progress=progress)
         return
     with staged(table.spark, partial) as arrived:
-        stored = null_safe_join(table.read(), arrived.select(*key), key, "left_semi")
+        stored = table.read(among=arrived.select(*key))
         changes = (
             arrived.unionByName(stored.withColumn(CHANGE, F.lit(True)), allowMissingColumns=True)
             .groupBy(*key)

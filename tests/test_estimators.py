@@ -124,15 +124,16 @@ def assert_removal_effects(found, journeys: list[list[str]]) -> None:
     }
 
 
-def test_removal_effects_of_real_journeys(spark, source):
-    paid_at = {row["user_id"]: row["paid_at"] for row in sql_table(source, "gold_accounts").to_pylist()}
+def test_removal_effects_equal_those_of_solving_the_chain_per_campaign(spark, source):
+    accounts = sql_table(source, "gold_accounts").to_pylist()
+    paid_at = {row["user_id"]: row["paid_at"] for row in accounts}
     clicks = sql_frame(source, "silver_marketing_clicks").drop_duplicates()
     clicks = clicks.dropna(subset=["clicked_at", "utm_campaign"]).query("utm_campaign != ''")
     paths = {}
     for click in clicks.sort_values(["clicked_at", "click_id", "utm_campaign"]).itertuples():
         if click.clicked_at.date() <= (paid_at.get(click.user_id, date.min) or date.max):
             paths.setdefault(click.user_id, []).append(click.utm_campaign)
-    journeys = [["Start", *path, "Paid" if paid_at[user] else "Lost"] for user, path in paths.items()]
+    journeys = [["Start", *paths[user], "Paid" if paid_at[user] else "Lost"] for user in paths]
     assert_removal_effects(markov_campaign_attribution(spark, source), journeys)
 
 

@@ -66,9 +66,9 @@ def test_unreadable_times_are_null(spark):
 
 
 def test_us_dates(spark):
-    impossible = dict.fromkeys(["02/30/2024", "31/12/2024", "6/1/24", "6/1/2024 9:30", "2024-06-01"])
+    others = dict.fromkeys(["02/30/2024", "31/12/2024", "6/1/24", "6/1/2024 9:30", "2024-06-01"])
     readable = dict.fromkeys(["06/01/2024", "\t6/1/2024 "], date(2024, 6, 1))
-    check(spark, times.parse_us_date, readable | impossible)
+    check(spark, times.parse_us_date, readable | others)
 
 
 def test_weeks_start_on_sunday(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from funnelwright.definitions import OUTCOMES
+from funnelwright.functions.times import at
 from funnelwright.jobs import jobs_in
 from funnelwright.models import channels, conversion, lapse, propensity, segments, uplift
 from funnelwright.models.traits import trait, with_traits
@@ -34,8 +35,8 @@ def planted(spark):
         "acquisition_channel": np.where(search, "search", "social"),
         "quickstart_exposed": exposed.astype(int),
     } | dict.fromkeys(OUTCOMES, success.astype(int))
-    unknown = {"country": F.lit(None).cast("string"), "signup_at": F.lit(None).cast("timestamp_ntz")}
-    return spark.createDataFrame(pd.DataFrame(users)).withColumns(unknown)
+    alike = {"country": F.lit("Canada"), "signup_at": at(datetime(2024, 6, 1))}
+    return spark.createDataFrame(pd.DataFrame(users)).withColumns(alike)
 
 
 @pytest.mark.parametrize("job", jobs_in("models").values())
@@ -50,7 +51,7 @@ def test_conversion_model_beats_early_depth_and_can_be_reused(spark, sample_sour
     scored = conversion.paid_conversion_model(spark, sample_source, tmp_path)
     users = frame(scored).merge(sql_frame(sample_source, "gold_accounts"))
     train, test = users.query("split == 'train'"), users.query("split == 'test'")
-    assert train["signup_at"].max() < conversion.TEST_FROM <= test["signup_at"].min()
+    assert train["signup_at"].max() < datetime(2024, 10, 1) <= test["signup_at"].min()
     assert train["score"].mean() == approx(train["paid"].mean(), abs=0.01)
     quality = roc_auc(test["paid"], test["score"])
     assert quality > roc_auc(test["paid"], test["event_depth_48h"]) + 0.03
@@ -62,27 +63,28 @@ def test_conversion_model_beats_early_depth_and_can_be_reused(spark, sample_sour
 
 
 def test_conversion_scores_ignore_late_events_and_held_out_payments(spark, tmp_path):
-    exports, test_from = odd_exports(), datetime(2024, 11, 1)
+    exports = odd_exports()
     before = write_exports(tmp_path / "before", **exports)
-    scored = conversion.paid_conversion_model(spark, before, test_from=test_from)
+    scored = conversion.paid_conversion_model(spark, before, test_months=2)
     for user_id, split, *_ in scored.collect():
         exports["raw_events"].append(event(user_id, "view_pricing", "2024-12-31"))
         if split == "test":
             exports["raw_subscriptions"].append({"subscription_id": "b1", "user_id": user_id})
     after = write_exports(tmp_path / "after", **exports)
-    rescored = conversion.paid_conversion_model(spark, after, test_from=test_from)
+    rescored = conversion.paid_conversion_model(spark, after, test_months=2)
     assert scored.select("score").distinct().count() > 10
     assert_same_rows(rescored.drop("label"), scored.drop("label"))
 
 
-@pytest.mark.parametrize(("signup", "score"), [(datetime(2024, 6, 1), 0), (datetime(2024, 12, 1), 0.5)])
-def test_conversion_scores_without_two_labels_to_learn_from(spark, tmp_path, signup, score):
-    source = write_exports(tmp_path, raw_users=[{"user_id": "u1", "signup_date": signup}])
+@pytest.mark.parametrize(("month", "score"), [(6, 0), (12, 0.5)])
+def test_conversion_scores_without_two_labels_to_learn_from(spark, tmp_path, month, score):
+    user = {"user_id": "u1", "signup_date": datetime(2024, month, 1)}
+    source = write_exports(tmp_path, raw_users=[user])
     assert conversion.paid_conversion_model(spark, source).first().score == score
 
 
 def test_lapse_model_matches_recency_and_sees_nothing_after_the_cutoff(spark, sample_exports):
-    events, cutoff = sql_frame(sample_exports, "silver_events"), lapse.SCORE_CUTOFF
+    events, cutoff = sql_frame(sample_exports, "silver_events"), datetime(2024, 11, 1)
     days = (events["event_ts"] - cutoff) / pd.Timedelta(days=1)
     silence = -days[(days >= -28) & (days < 0)].groupby(events["user_id"]).max()
     returned = events["user_id"][(days >= 0) & (days < 28)]
@@ -93,7 +95,8 @@ def test_lapse_model_matches_recency_and_sees_nothing_after_the_cutoff(spark, sa
     assert list(users["lapsed"] == 0) == list(users.index.isin(returned))
     assert roc_auc(users["lapsed"], users["lapse_score"]) > roc_auc(users["lapsed"], silence) - 0.03
 
-    at_the_cutoff = lapse.user_lapse_model(spark, sample_exports, run_time=cutoff)
+    cutoffs = {"train_cutoff": datetime(2024, 10, 1), "score_cutoff": cutoff}
+    at_the_cutoff = lapse.user_lapse_model(spark, sample_exports, run_time=cutoff, **cutoffs)
     assert_same_rows(at_the_cutoff.drop("lapsed"), scored.drop("lapsed"))
 
 
@@ -169,5 +172,6 @@ def test_predicted_channels_beat_the_commonest(spark, sample_source, tmp_path):
 @pytest.mark.parametrize(("split", "predicted"), [("train", "search"), ("test", None)])
 def test_predicted_channel_with_one_channel_or_none_to_learn(spark, split, predicted):
     rows = [("u1", split, "search"), ("u2", "unknown", None)]
-    users = with_traits(table(spark, "user_id string, split string, known_channel string", rows), [])
-    assert {row.predicted_channel for row in channels.predict_channels(users).collect()} == {predicted}
+    users = table(spark, "user_id string, split string, known_channel string", rows)
+    predictions = channels.predict_channels(with_traits(users, []))
+    assert {row.predicted_channel for row in predictions.collect()} == {predicted}

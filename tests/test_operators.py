@@ -32,8 +32,8 @@ def largest_partition_share(rows) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def test_hot_keys_are_found(skewed, as_if_large):
-    assert hot_keys(skewed, "key") == [0, None]
+def test_hot_keys_get_slices_in_proportion_to_their_rows(skewed, as_if_large):
+    assert hot_keys(skewed, "key") == {0: 600, None: 20}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

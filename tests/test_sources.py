@@ -31,7 +31,7 @@ def contents(stored) -> list[tuple]:
 
 def test_csv_columns_are_matched_by_name_and_kept_as_they_came(spark, tmp_path):
     lines = [
-        "﻿flag_name,extra,user_id,exposed_at",
+        "\ufeffflag_name,extra,user_id,exposed_at",
         '"a,""b""",x, u1 ,2024-06-01T10:00:00+02',
         '"",x,,',
         '"two\nlines",x,back\\slash,1717234200000',
