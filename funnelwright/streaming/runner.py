@@ -9,9 +9,11 @@ returns its table. Given `every`, it looks for new files at that interval until
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelwright.sources.scratch import staged
 from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Progress, Table
@@ -25,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def run(
     stream: DataFrame,
@@ -36,8 +40,6 @@ def run(
 
     A batch that was under way when a run stopped is handed over again by the next run.
     """
-    conf = stream.sparkSession.conf
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/checkpoint")
@@ -47,15 +49,7 @@ def run(
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts, so they need not outlast the call.
-    try:
-        for key, value in defaults.items():
-            conf.set(key, value)
-        query = writer.start()
-    finally:
-        for key in defaults:
-            conf.unset(key)
-    query.awaitTermination()
+    _start(stream.sparkSession, writer).awaitTermination()
     return table.read()
 
 
@@ -124,3 +118,16 @@ def fold_into(
             )
         )
         table.apply(changes, key, progress=progress)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings when it starts, so ours need not outlast the call."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -5,24 +5,27 @@ from pathlib import Path
 
 import pytest
 
-from funnelwright.operators import skew
 from funnelwright.plans.refresh import full_refresh
 from funnelwright.session import build_session
 from funnelwright.sources.exports import SCHEMAS
+from tests.large_tables import treated_as_large
 from tests.samples import odd_exports, write_exports
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.default.parallelism": "3",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -56,18 +59,9 @@ def empty_source(spark, tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large tables: nothing is broadcast and common keys are salted."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield
 
 
 def _refreshed(spark, folder: Path) -> Path:

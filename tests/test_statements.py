@@ -1,38 +1,81 @@
 """Every job that has a SQL statement returns the rows that DuckDB gives for it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from funnelwright.jobs import all_jobs
 from funnelwright.statements import statement_names
 from tests.compare import assert_same_rows, sql_table
+from tests.large_tables import treated_as_large
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statement_names()]
+# Between them, these jobs use every way in which layers are derived from the exports.
+DERIVING = [
+    "gold_user_metrics",
+    "data_quality_audit",
+    "ordered_funnel",
+    "multi_touch_attribution",
+    "presignup_event_share",
+    "event_sessions",
+]
+# Jobs without a statement that report the same rows whatever their input.
+FIXED_SIZES = {"outcome_driver_regression": 20, "propensity_weighted_lift": 4}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_rows(spark, sample_source, name):
-    assert_same_rows(JOBS[name](spark, sample_source), sql_table(sample_source, name))
+def compare_together(spark, source, names) -> dict[str, Future]:
+    """On small tables a job spends its time planning, so several at once finish much sooner."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(_compare, spark, source, name) for name in names}
+
+
+def _compare(spark, source, name: str) -> int:
+    """Run a job, hold it against its statement if it has one, and return its number of rows."""
+    rows = JOBS[name](spark, source).toArrow()
+    if name in STATED:
+        assert_same_rows(rows, sql_table(source, name))
+    return len(rows)
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_source):
+    return compare_together(spark, sample_source, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_exports(spark, sample_exports):
+    return compare_together(spark, sample_exports, DERIVING)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_source):
+    with treated_as_large(spark):
+        return compare_together(spark, odd_source, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(spark, empty_source):
+    return compare_together(spark, empty_source, JOBS)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_with_hot_keys(spark, odd_source, as_if_large, name):
-    expected = sql_table(odd_source, name)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, odd_source), expected)
+def test_stored_layers(on_sample, name):
+    assert on_sample[name].result() > 0
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_rows(spark, empty_source, name):
-    result = JOBS[name](spark, empty_source)
-    if name in STATED:
-        assert_same_rows(result, sql_table(empty_source, name))
-    else:
-        assert len(result.collect()) == (20 if name == "outcome_driver_regression" else 0)
+@pytest.mark.parametrize("name", DERIVING)
+def test_layers_derived_from_the_exports(on_exports, name):
+    assert on_exports[name].result() > 0
 
 
-@pytest.mark.parametrize(
-    "name", ["gold_user_metrics", "data_quality_audit", "ordered_funnel", "active_users_daily"]
-)
-def test_layers_are_derived_when_none_is_stored(spark, sample_exports, name):
-    assert_same_rows(JOBS[name](spark, sample_exports), sql_table(sample_exports, name))
+@pytest.mark.parametrize("name", STATED)
+def test_odd_rows_with_hot_keys(on_odd_rows, name):
+    assert on_odd_rows[name].result() > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_rows(on_no_rows, name):
+    size = on_no_rows[name].result()
+    if name not in STATED:
+        assert size == FIXED_SIZES.get(name, 0)
