@@ -42,8 +42,10 @@ def paid_conversion_model(
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
     known, split = Span(end=FIRST_48_HOURS.end), split_by_signup(run_time, test_months)
-    users = users_with_history(layers, layers.profiles, ["paid"], known).select(
-        "user_id", split.alias("split"), F.col("paid").alias("label"), "traits"
+    users = (
+        users_with_history(layers, layers.profiles, ["paid"], known)
+        .where(F.col("signup_at").isNotNull())
+        .select("user_id", split.alias("split"), F.col("paid").alias("label"), "traits")
     )
     examples = materialise(users, "conversion")
     if retrain:

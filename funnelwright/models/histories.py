@@ -16,14 +16,12 @@ from funnelwright.plans.silver import first_registrations
 def users_with_history(
     layers: Layers, gold: DataFrame, facts: Sequence[str], known: Span, with_flags: bool = True
 ) -> DataFrame:
-    """Each user of `gold` with a signup time, the columns named in `facts`, and `traits`.
+    """Each user of `gold` with their first `signup_at`, the columns named in `facts`, and `traits`.
 
     The traits are channel and country, and the event types, campaigns and flags that occurred
     within `known` of the user's first signup. The facts are not among them.
     """
-    users = first_registrations(gold, "acquisition_channel", "country", *facts).where(
-        F.col("signup_at").isNotNull()
-    )
+    users = first_registrations(gold, "acquisition_channel", "country", *facts)
     events = layers.activity.select("user_id", "event_ts", F.lit("event"), "event_type")
     clicks = layers.silver_marketing_clicks
     others = [clicks.select("user_id", "clicked_at", F.lit("campaign"), "utm_campaign")]

@@ -50,7 +50,8 @@ def user_lapse_model(
     examples = materialise(candidates(Layers(spark, source, run_time).activity, cutoffs), "lapse")
     if retrain:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        model = fit_binary(examples.where(F.col("cutoff") == at(train_cutoff)), vectors, PENALTY)
+        earlier = examples.where(F.col("cutoff") == at(train_cutoff))
+        model = fit_binary(earlier, vectors, PENALTY, trust_one_label=False)
         save_model(warehouse, MODEL, model)
     else:
         model = load_model(warehouse, MODEL)

@@ -25,15 +25,19 @@ def split_by_signup(run_time: datetime, test_months: int) -> Column:
 
 
 def fit_binary(
-    examples: DataFrame, vectors: Estimator | Transformer, penalty: float
+    examples: DataFrame,
+    vectors: Estimator | Transformer,
+    penalty: float,
+    trust_one_label: bool = True,
 ) -> PipelineModel:
-    """A ridge model of the 0/1 `label`; constant with only one label, and 0.5 with no examples.
+    """A ridge model of the 0/1 `label`, whose `penalty` matters less the more examples there are.
 
-    The `penalty` does not grow with the data, so it holds back only what few examples support.
+    Without both labels nothing can be learned. The model then gives every row the one label that
+    there is, if that is to be trusted, and otherwise 0.5.
     """
     size, rate = examples.agg(F.count("*"), F.avg("label")).first()
-    if rate is None or rate in (0, 1):
-        constant = 0.5 if rate is None else rate
+    if rate in (None, 0, 1):
+        constant = rate if size and trust_one_label else 0.5
         statement = f"SELECT *, DOUBLE({constant}) AS constant_score FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
     learner = LogisticRegression(regParam=penalty / size, maxIter=50, tol=1e-4)

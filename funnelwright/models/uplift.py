@@ -31,7 +31,7 @@ from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "quickstart_uplift_model"
 TEST_MONTHS = 2
-PENALTY = 10.0
+PENALTY = 100.0
 PRIORITIES = 5
 
 
@@ -49,9 +49,12 @@ def quickstart_uplift_model(
     `quickstart_uplift_quality` sets predicted against observed uplift for held-out later signups.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
+    # Nobody can activate without a signup time, so such users are scored but not learned from.
+    is_dated = F.col("signup_at").isNotNull()
+    split = F.when(is_dated, split_by_signup(run_time, test_months)).otherwise("undated")
     gold, facts = layers.outcomes, ["quickstart_exposed", "activated"]
     users = users_with_history(layers, gold, facts, BEFORE_SIGNUP, with_flags=False).select(
-        "user_id", split_by_signup(run_time, test_months).alias("split"), *facts, "traits"
+        "user_id", split.alias("split"), *facts, "traits"
     )
     examples = materialise(users, "uplift")
     if retrain:

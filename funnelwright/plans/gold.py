@@ -83,27 +83,24 @@ def milestones(
     )
 
 
-def payments(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
-    """Per registered payer, the first start date and whether any term precedes a signup."""
-    signups = users.groupBy("user_id").agg(F.max("signup_at").alias("last_signup_at"))
-    starts_early = F.col("paid_at") < F.col("last_signup_at").cast("date")
-    return (
-        subscriptions.groupBy("user_id")
-        .agg(F.min("start_date").alias("paid_at"))
-        .join(signups, "user_id")
-        .select("user_id", "paid_at", flag(starts_early).alias("has_anomalous_subscription"))
-    )
-
-
 def user_profiles(
     users: DataFrame,
     quickstart: DataFrame,
     touches: DataFrame,
-    payers: DataFrame,
+    subscriptions: DataFrame,
+    last_signups: DataFrame,
     repeated_users: HotKeys | None = None,
 ) -> DataFrame:
-    """The profile and payment columns for each row of `users`: all of gold that needs no events."""
-    per_user = [quickstart.withColumn("saw_quickstart", F.lit(True)), touches, payers]
+    """The profile and payment columns for each row of `users`: all of gold that needs no events.
+
+    Every joined table has one row per user, so Catalyst drops those that a report does not use.
+    """
+    payers = subscriptions.groupBy("user_id").agg(
+        F.lit(1).alias("paid"), F.min("start_date").alias("paid_at")
+    )
+    per_user = [quickstart.withColumn("saw_quickstart", F.lit(True)), touches, payers, last_signups]
+    # Some term precedes some signup exactly if the first term precedes the last signup.
+    starts_early = F.col("paid_at") < F.col("last_signup_at").cast("date")
     saw_quickstart = F.col("saw_quickstart")
     saw_campaign = F.col(f"touched_{TRIAL_CAMPAIGN}") == 1
     derived = {
@@ -114,7 +111,8 @@ def user_profiles(
         **{name: F.zeroifnull(name) for name in TOUCH_COLUMNS},
         "trial_campaign_exposed": flag(saw_campaign),
         "exposure_group": exposure_group(saw_quickstart, saw_campaign),
-        "paid": flag(F.col("has_anomalous_subscription").isNotNull()),
+        "paid": F.zeroifnull("paid"),
+        "has_anomalous_subscription": F.when(F.col("paid") == 1, flag(starts_early)),
     }
     return (
         lookup(users, per_user, "user_id", "left", repeated_users)

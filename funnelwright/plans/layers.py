@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property, wraps
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +29,15 @@ BUILD_STAGES = (
 
 PARTITION_BY = {"silver_events": ("event_date",)}
 
+_DERIVATIONS: dict[str, Callable[["Layers"], DataFrame]] = {}
+
 
 def _stored_or_derived(derive: Callable[["Layers"], DataFrame]) -> cached_property:
-    @wraps(derive)
+    """Turn the method that derives a table into a property that prefers the stored table."""
+    name = derive.__name__
+    _DERIVATIONS[name] = derive
+
     def table(layers: "Layers") -> DataFrame:
-        name = derive.__name__
         return layers.stored[name].read() if layers.is_stored(name) else derive(layers)
 
     return cached_property(table)
@@ -61,8 +65,7 @@ class Layers:
 
     def rebuild(self, name: str, warehouse: Warehouse) -> DataFrame:
         """Derive one table afresh and store it. Tables built later read the stored rows."""
-        derive = getattr(Layers, name).func.__wrapped__
-        rows = warehouse[name].replace(derive(self), PARTITION_BY.get(name, ()))
+        rows = warehouse[name].replace(_DERIVATIONS[name](self), PARTITION_BY.get(name, ()))
         setattr(self, name, rows)
         self._rebuilt.add(name)
         return rows
@@ -146,7 +149,8 @@ class Layers:
             self.silver_users,
             self.silver_quickstart_exposure,
             self.silver_campaign_touches,
-            gold.payments(self.subscription_terms, self.registrations),
+            self.subscription_terms,
+            silver.last_signups(self.registrations),
             self.repeated_users,
         )
 

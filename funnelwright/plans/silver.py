@@ -146,12 +146,11 @@ def presignup_clicks(users: DataFrame, clicks: DataFrame) -> DataFrame:
     If any click precedes signup then the earliest of all does, so both sides shrink to one row
     per user before they meet.
     """
-    signups = signup_times(users).groupBy("user_id").agg(F.max("signup_at").alias("last_signup_at"))
     return (
         clicks.where(F.col("user_id").isNotNull() & F.col("clicked_at").isNotNull())
         .groupBy("user_id")
         .agg(F.min(F.struct("clicked_at", "click_id", "utm_source")).alias("click"))
-        .join(signups, "user_id")
+        .join(last_signups(signup_times(users)), "user_id")
         .where(F.col("click.clicked_at") <= F.col("last_signup_at"))
         .select("user_id", F.col("click.utm_source").alias("click_source"), "click.clicked_at")
     )
@@ -196,6 +195,11 @@ def first_signups(users: DataFrame) -> DataFrame:
     )
 
 
+def last_signups(users: DataFrame) -> DataFrame:
+    """Each user id with its latest signup time as `last_signup_at`."""
+    return users.groupBy("user_id").agg(F.max("signup_at").alias("last_signup_at"))
+
+
 def first_registrations(users: DataFrame, *columns: str) -> DataFrame:
     """Per user id, `signup_at` and `columns` of its earliest row; undated rows come last.
 

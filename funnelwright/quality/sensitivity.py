@@ -42,11 +42,11 @@ def cleaning_sensitivity(
 def repairable_events(raw_events: DataFrame, run_time: datetime) -> DataFrame:
     """The events that are valid after all repairs, marked with the repairs that they depend on."""
     recovered = recover_users(raw_events).withColumnRenamed("recovered_user_id", "user_id")
-    as_sent, anonymous = (
-        rows.select(*EVENT_COLUMNS, F.lit(rows is recovered).alias(SESSION_USERS))
-        for rows in (raw_events, recovered)
+    marked = (
+        raw_events.select(*EVENT_COLUMNS, F.lit(False).alias(SESSION_USERS))
+        .union(recovered.select(*EVENT_COLUMNS, F.lit(True)))
+        .withColumn(US_DATES, F.col("event_ts").contains("/"))
     )
-    marked = as_sent.union(anonymous).withColumn(US_DATES, F.col("event_ts").contains("/"))
     return valid_events(marked, run_time, us_dates=True, keep=[US_DATES, SESSION_USERS])
 
 

@@ -71,6 +71,7 @@ _CSV_OPTIONS = {
     "header": True,
     "enforceSchema": False,
     "escape": '"',
+    # Quoted values may hold line feeds. One task reads one file, so export in many files.
     "multiLine": True,
     "mode": "FAILFAST",
     # With a marker that no export holds, a bare empty field is null and "" stays empty.

@@ -3,6 +3,9 @@
 Spark writes each load to a new folder. A small commit file then names the folders that make up the
 table and records which input they cover; until it appears, readers see the previous version.
 A table takes one writer at a time, and nothing in it is ever overwritten or deleted.
+
+Plain Parquet has no atomic replace or upsert, and this needs no library beyond Spark. Jobs use only
+`Table`, so where Delta Lake or Iceberg is installed, it is the one class to swap.
 """
 
 import json

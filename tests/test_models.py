@@ -100,6 +100,12 @@ def test_lapse_model_matches_recency_and_sees_nothing_after_the_cutoff(spark, sa
     assert_same_rows(at_the_cutoff.drop("lapsed"), scored.drop("lapsed"))
 
 
+def test_lapse_scores_are_even_when_everybody_lapsed_in_training(spark, tmp_path):
+    events = [event("u1", "search", "2024-09-03"), event("u2", "search", "2024-10-04")]
+    source = write_exports(tmp_path, raw_events=[*events, event("u2", "search", "2024-11-01")])
+    assert lapse.user_lapse_model(spark, source).collect() == [("u2", 0, 0.5)]
+
+
 def test_propensity_weights_balance_the_channels(spark, sample_source, tmp_path):
     users = frame(propensity.quickstart_propensity_scores(spark, sample_source, tmp_path))
     exposed, share = users["quickstart_exposed"] == 1, users["quickstart_exposed"].mean()
