@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of the smaller side proves this small, join without sorting events.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # With thousands of reducers Spark averages block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

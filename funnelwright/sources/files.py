@@ -32,6 +32,10 @@ class Folder:
         matches = self._system.globStatus(self._entry(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size_of(self, name: str) -> int:
+        """The number of bytes in a file, or in all files under a subfolder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._entry(name))

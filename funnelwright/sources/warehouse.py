@@ -25,7 +25,10 @@ from funnelwright.sources.scratch import new_folder
 CHANGE = "row_change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-MAX_CHANGE_FOLDERS = 128
+# A table compacts itself once its changes pass both limits. The second, relative to the snapshot's
+# size, keeps many small loads from rewriting a large table over and over.
+MAX_CHANGE_FOLDERS = 32
+MAX_CHANGE_SHARE = 0.25
 
 _VERSION = "table_version"
 
@@ -39,7 +42,9 @@ class _Commit:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     snapshot: str = ""
+    snapshot_bytes: int = 0
     changes: Sequence[str] = ()
+    change_bytes: int = 0
     progress: Progress = field(default_factory=dict)
 
 
@@ -50,6 +55,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
+        self._latest = _Commit()
         self._snapshots: dict[str, DataFrame] = {}
 
     def exists(self) -> bool:
@@ -89,28 +95,30 @@ class Table:
         folder = _new_version_folder(version)
         clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
         clustered.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        schema = rows.schema.jsonValue()
         self._publish(
-            _Commit(version, schema, partition_by, snapshot=folder, progress=progress or {})
+            _Commit(
+                version,
+                rows.schema.jsonValue(),
+                partition_by,
+                snapshot=folder,
+                snapshot_bytes=self._folder.size_of(folder),
+                progress=progress or {},
+            )
         )
         return self.read()
 
     def apply(
-        self,
-        changes: DataFrame,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        progress: Progress | None = None,
+        self, changes: DataFrame, key: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
         """Commit rows marked in the `CHANGE` column, together with the `progress` they stand for.
 
         An insert adds its row, a delete removes all stored rows with its `key`, and an update does
-        both. Null keys match each other. `partition_by` applies if the table has to be created.
+        both. Null keys match each other. A table that does not exist yet is created.
         """
         commit = self._current()
         if not commit.version:
             first_rows = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
-            self.replace(first_rows, partition_by, progress)
+            self.replace(first_rows, progress=progress)
             return
         if key and commit.key and list(key) != list(commit.key):
             raise ValueError(f"{self.path} is keyed by {commit.key}, not by {key}")
@@ -123,10 +131,12 @@ class Table:
             version=commit.version + 1,
             key=key or commit.key,
             changes=[*commit.changes, *written],
+            change_bytes=commit.change_bytes + self._folder.size_of(folder),
             progress={**commit.progress, **(progress or {})},
         )
         self._publish(commit)
-        if len(commit.changes) > MAX_CHANGE_FOLDERS:
+        is_due = commit.change_bytes > MAX_CHANGE_SHARE * commit.snapshot_bytes
+        if is_due and len(commit.changes) > MAX_CHANGE_FOLDERS:
             self.compact()
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
@@ -155,11 +165,16 @@ class Table:
         ]
 
     def _current(self) -> _Commit:
-        name = self._folder.last_name("commit-*.json")
-        return _Commit(**json.loads(self._folder.read_text(name))) if name else _Commit()
+        """The latest commit. The folder is listed only if the last one seen has a successor."""
+        seen = self._latest.version
+        if not seen or self._folder.has(_commit_file(seen + 1)):
+            if name := self._folder.last_name("commit-*.json"):
+                self._latest = _Commit(**json.loads(self._folder.read_text(name)))
+        return self._latest
 
     def _publish(self, commit: _Commit) -> None:
-        self._folder.publish_text(f"commit-{commit.version:09d}.json", json.dumps(asdict(commit)))
+        self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        self._latest = commit
 
     def _read_snapshot(self, commit: _Commit) -> DataFrame:
         """A snapshot never changes, so its files are listed only once."""
@@ -180,6 +195,10 @@ class Table:
         return reader.parquet(*paths).drop(CHANGE)
 
 
+def _commit_file(version: int) -> str:
+    return f"commit-{version:09d}.json"
+
+
 def _new_version_folder(version: int) -> str:
     return f"{_VERSION}={version:09d}-{uuid4().hex[:8]}"
 

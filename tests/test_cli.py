@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +29,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert all(purpose.endswith(".") for _, purpose in listed)
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)", text, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_a_report_is_shown_and_stored_under_its_name(spark, run, odd_source, tmp_path):
     assert "quickstart_only" in run("exposure_group_outcomes", odd_source, "--output", tmp_path)
     stored = Warehouse(spark, tmp_path)["exposure_group_outcomes"].read()

@@ -100,6 +100,16 @@ def test_changes_are_folded_in_once_they_pile_up(spark, scores, monkeypatch):
     assert all("/name=" in file and folder not in file for file in in_use for folder in unused)
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, scores, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_CHANGE_FOLDERS", 1)
+    snapshot = scores.replace(rows(spark, *((f"n{score}", score) for score in range(5000))))
+    for score in (-1, -2):
+        scores.upsert(rows(spark, ("n0", score)), ["name"])
+    assert set(snapshot.inputFiles()) < set(scores.read().inputFiles())
+    wanted = rows(spark, ("n0", None), ("n1", None)).select("name")
+    assert contents(scores.read(among=wanted)) == [("n0", -2), ("n1", 1)]
+
+
 def test_stored_tables_can_be_queried_by_name(spark, scores, tmp_path):
     scores.replace(rows(spark, ("a", 1), ("b", 2)))
     Warehouse(spark, tmp_path).register_views()
