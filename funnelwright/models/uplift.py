@@ -31,7 +31,7 @@ from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "quickstart_uplift_model"
 TEST_MONTHS = 2
-PENALTY = 100.0
+PENALTY = 10.0
 PRIORITIES = 5
 
 

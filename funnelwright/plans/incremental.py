@@ -16,7 +16,7 @@ from funnelwright.functions.times import at, on_days
 from funnelwright.operators.joins import null_safe_join
 from funnelwright.operators.skew import hot_keys, lookup
 from funnelwright.plans.gold import MILESTONE_COLUMNS, milestones, with_funnel
-from funnelwright.plans.layers import PARTITION_BY, Layers
+from funnelwright.plans.layers import LAYOUTS, Layers
 from funnelwright.plans.silver import EVENT_KEY, deduplicate_events, survivor_rank, valid_events
 from funnelwright.sources.exports import read_export
 from funnelwright.sources.scratch import materialise, staged
@@ -85,7 +85,7 @@ def merge_events(table: Table, raw_events: DataFrame, run_time: datetime) -> Non
     """Clean raw events and upsert them. Repeating or reordering merges gives the same table."""
     if not table.exists():
         events = deduplicate_events(valid_events(raw_events, run_time))
-        table.replace(events, PARTITION_BY["silver_events"])
+        table.replace(events, LAYOUTS["silver_events"])
         return
     with _changes_from(table, raw_events.withColumn(_DELIVERY, at(run_time)), run_time) as changes:
         table.apply(changes, EVENT_KEY)

@@ -10,7 +10,7 @@ from funnelwright.definitions import RUN_TIME
 from funnelwright.operators.skew import HotKeys, hot_in_any, hot_keys, lookup
 from funnelwright.plans import bronze, gold, silver
 from funnelwright.sources.exports import CATALOG_PREFIX, read_export
-from funnelwright.sources.warehouse import Warehouse
+from funnelwright.sources.warehouse import Layout, Warehouse
 
 # The tables of one stage are built only from those of earlier stages.
 BUILD_STAGES = (
@@ -27,7 +27,9 @@ BUILD_STAGES = (
     ("gold_user_metrics",),
 )
 
-PARTITION_BY = {"silver_events": ("event_date",)}
+# Days let merges skip most of the table. With a user's day in one file, per-user aggregates shrink
+# the events before they are shuffled.
+LAYOUTS = {"silver_events": Layout(partition_by="event_date", cluster_by="user_id")}
 
 _DERIVATIONS: dict[str, Callable[["Layers"], DataFrame]] = {}
 
@@ -65,7 +67,7 @@ class Layers:
 
     def rebuild(self, name: str, warehouse: Warehouse) -> DataFrame:
         """Derive one table afresh and store it. Tables built later read the stored rows."""
-        rows = warehouse[name].replace(_DERIVATIONS[name](self), PARTITION_BY.get(name, ()))
+        rows = warehouse[name].replace(_DERIVATIONS[name](self), LAYOUTS.get(name))
         setattr(self, name, rows)
         self._rebuilt.add(name)
         return rows

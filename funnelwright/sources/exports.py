@@ -4,6 +4,7 @@ A source is a folder with one `<export>.parquet` or `<export>.csv` per export, e
 folder of files, or else `catalog:<database>` for tables of those names in the session's catalog.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,9 +86,8 @@ class ExportError(ValueError):
 
 def read_export(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One export with exactly its declared columns and types, matched by name."""
-    source = str(source)
-    if source.startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    if table := _catalog_table(source, name):
+        return conform(spark.table(table), name)
     file_format, options = _stored_format(spark, source, name)
     return conform(spark.read.load(f"{source}/{name}.{file_format}", file_format, **options), name)
 
@@ -96,12 +96,23 @@ def stream_export(
     spark: SparkSession, source: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The arriving files of one export as a stream, with its declared columns and types."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if table := _catalog_table(source, name):
+        return conform(reader.table(table), name)
     file_format, options = _stored_format(spark, source, name)
-    found = spark.read.load(f"{source}/{name}.{file_format}", file_format, **options).schema
+    try:
+        layout = spark.read.load(f"{source}/{name}.{file_format}", file_format, **options).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file has arrived yet, so those to come must be laid out exactly as declared.
+        layout = ", ".join(
+            f"{column} {'string' if file_format == 'csv' else kind}"
+            for column, kind in SCHEMAS[name].items()
+        )
     # A file stream refuses a path that is a single file, but accepts a pattern that matches one.
     pattern = f"{source}/{{{name}.{file_format}}}"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.load(pattern, file_format, found, **options), name)
+    return conform(reader.load(pattern, file_format, layout, **options), name)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -117,6 +128,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _catalog_table(source: str, name: str) -> str | None:
+    source = str(source)
+    if source.startswith(CATALOG_PREFIX):
+        return f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
+    return None
+
+
 def _stored_format(spark: SparkSession, source: str, name: str) -> tuple[str, dict]:
     folder = Folder(spark, source)
     if folder.has(f"{name}.parquet"):

@@ -11,9 +11,10 @@ Plain Parquet has no atomic replace or upsert, and this needs no library beyond
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,16 +31,41 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 MAX_CHANGE_FOLDERS = 32
 MAX_CHANGE_SHARE = 0.25
 
+# About a year of daily partitions. This only steers how many files a partition is written in.
+EXPECTED_PARTITIONS = 365
+
 _VERSION = "table_version"
 
 Progress = Mapping[str, int]
 
 
+class Layout(NamedTuple):
+    """A folder per value of one column, in which rows that share another column lie together."""
+
+    partition_by: str
+    cluster_by: str
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Shuffle the rows so that each task writes few files; Spark splits any oversized part.
+
+        The larger the session's shuffles are set, the more buckets a folder is divided into.
+        """
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.hash(self.cluster_by), F.lit(1 + tasks // EXPECTED_PARTITIONS))
+        return (
+            rows.withColumn("bucket", bucket)
+            .hint("rebalance", self.partition_by, "bucket")
+            .drop("bucket")
+            .sortWithinPartitions(self.partition_by, self.cluster_by)
+            .write.partitionBy(self.partition_by)
+        )
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
+    layout: Sequence[str] | None = None
     key: Sequence[str] = ()
     snapshot: str = ""
     snapshot_bytes: int = 0
@@ -88,18 +114,18 @@ class Table:
         return rows.drop(_VERSION)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
+        self, rows: DataFrame, layout: Layout | None = None, progress: Progress | None = None
     ) -> DataFrame:
         """Make `rows` the whole table, forget earlier progress, and return the stored rows."""
         version = self._current().version + 1
         folder = _new_version_folder(version)
-        clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-        clustered.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        writer = layout.writer(rows) if layout else rows.write
+        writer.parquet(f"{self.path}/{folder}")
         self._publish(
             _Commit(
                 version,
                 rows.schema.jsonValue(),
-                partition_by,
+                layout,
                 snapshot=folder,
                 snapshot_bytes=self._folder.size_of(folder),
                 progress=progress or {},
@@ -151,7 +177,8 @@ class Table:
         """Fold the changes into a new snapshot, after which reading is a plain scan again."""
         commit = self._current()
         if commit.changes:
-            self.replace(self.read(), commit.partition_by, commit.progress)
+            layout = Layout(*commit.layout) if commit.layout else None
+            self.replace(self.read(), layout, commit.progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned loads, for a retention policy to remove."""

@@ -13,16 +13,18 @@ from tests.samples import odd_exports, write_exports
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.default.parallelism": "3",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from funnelwright.sources import warehouse
 from funnelwright.sources.exports import ExportError, read_export
 from funnelwright.sources.files import Folder
 from funnelwright.sources.scratch import CHECKPOINT_SETTING, shared_folder, staged
-from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Warehouse
+from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Layout, Warehouse
 from tests.samples import export, table
 
 
@@ -90,7 +91,7 @@ def test_a_reader_keeps_the_version_it_started_with(spark, scores):
 
 def test_changes_are_folded_in_once_they_pile_up(spark, scores, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_CHANGE_FOLDERS", 1)
-    scores.replace(rows(spark, ("a", 1), ("b", 2)), partition_by=["name"])
+    scores.replace(rows(spark, ("a", 1), ("b", 2)), Layout("name", "score"))
     for score in (3, 4):
         scores.upsert(rows(spark, ("a", score)), ["name"], {"last": score})
     assert (contents(scores.read()), scores.progress()) == ([("b", 2), ("a", 4)], {"last": 4})
@@ -100,6 +101,19 @@ def test_changes_are_folded_in_once_they_pile_up(spark, scores, monkeypatch):
     assert all("/name=" in file and folder not in file for file in in_use for folder in unused)
 
 
+def test_a_layout_keeps_each_cluster_of_a_partition_in_one_sorted_file(
+    spark, scores, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(warehouse, "EXPECTED_PARTITIONS", 1)
+    scattered = rows(spark, *((name, n % 20) for n in range(100) for name in "ab"))
+    stored = scores.replace(scattered, Layout("name", "score"))
+    files = [pq.ParquetFile(file.removeprefix("file://")) for file in stored.inputFiles()]
+    columns = [file.read()["score"].to_pylist() for file in files]
+    assert len(columns) > 2
+    assert all(column == sorted(column) for column in columns)
+    assert sum(len(set(column)) for column in columns) == 2 * 20
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, scores, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_CHANGE_FOLDERS", 1)
     snapshot = scores.replace(rows(spark, *((f"n{score}", score) for score in range(5000))))

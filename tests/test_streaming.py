@@ -53,7 +53,14 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert engagement.stream_sessions(spark, tmp_path, tmp_path).collect() == [("u1", nine, ten, 3)]
 
 
-def test_a_running_stream_takes_up_new_csv_files(spark, tmp_path):
+def test_a_catalog_table_can_be_streamed(spark, tmp_path):
+    add_file(tmp_path, "raw_events", [event("u1", "search", "2024-06-01 09:59:59")])
+    spark.catalog.createTable("raw_events", str(tmp_path / "raw_events.parquet"))
+    hours = engagement.stream_hourly_activity(spark, "catalog:default")
+    assert hours.collect() == [(datetime(2024, 6, 1, 9), "search", 1, 1)]
+
+
+def test_a_running_stream_waits_for_its_first_csv_file_and_takes_up_more(spark, tmp_path):
     arrivals = tmp_path / "raw_event_deliveries.csv"
     arrivals.mkdir()
 
@@ -63,7 +70,6 @@ def test_a_running_stream_takes_up_new_csv_files(spark, tmp_path):
         draft.write_text(f"{header}\ne1,u1,search,2024-12-28,s1,{day}\n")
         draft.rename(arrivals / f"{day}.csv")
 
-    deliver("2024-12-29")
     with ThreadPoolExecutor(1) as pool:
         every = timedelta(seconds=0.2)
         outcome = pool.submit(ingest.stream_delivery_monitor, spark, tmp_path, every=every)
@@ -71,9 +77,9 @@ def test_a_running_stream_takes_up_new_csv_files(spark, tmp_path):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
-            query.processAllAvailable()
-            deliver("2024-12-31")
-            query.processAllAvailable()
+            for day in ("2024-12-29", "2024-12-31"):
+                deliver(day)
+                query.processAllAvailable()
         finally:
             query.stop()
         health = outcome.result().orderBy("delivered_at")
