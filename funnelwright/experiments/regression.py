@@ -39,7 +39,9 @@ def outcome_driver_regression(
 
 def exposure_odds_ratios(gold: DataFrame) -> DataFrame:
     """Odds ratios that maximise the log-likelihood less half the sum of squared coefficients."""
-    channels = materialise(_cells_by_channel(gold), "regression")
+    # The rows are small but slow to fit, so they are spread over all cores whatever their size.
+    cores = gold.sparkSession.sparkContext.defaultParallelism
+    channels = materialise(_cells_by_channel(gold).repartition(cores), "regression")
     channel_fit = _channel_fit()
     coefficients = np.zeros((len(OUTCOMES), len(TERMS)))
     for _ in range(MAX_STEPS):
@@ -131,13 +133,22 @@ def _fit(intercept: Column) -> Column:
 
 
 def _best_intercept() -> Column:
-    def improve(intercept: Column, _: Column) -> Column:
-        fitted = _fit(intercept)
-        slope = _sum(fitted, lambda cell: cell.residual) - intercept
+    """Newton's method on one channel's intercept, which does no more work once it has settled."""
+
+    def improve(search: Column, _: Column) -> Column:
+        fitted = _fit(search.intercept)
+        slope = _sum(fitted, lambda cell: cell.residual) - search.intercept
         # Shortening long Newton steps logarithmically keeps them from overshooting.
-        return intercept + F.asinh(slope / (1 + _sum(fitted, lambda cell: cell.variance)) * 2) / 2
+        step = F.asinh(slope / (1 + _sum(fitted, lambda cell: cell.variance)) * 2) / 2
+        moved = state(search.intercept + step, search.intercept)
+        is_settled = F.abs(search.intercept - search.previous) < TOLERANCE
+        return F.when(is_settled, search).otherwise(moved)
+
+    def state(intercept: Column, previous: Column) -> Column:
+        return F.struct(intercept.alias("intercept"), previous.alias("previous"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(INTERCEPT_STEPS)), F.lit(0.0), improve)
+    steps = F.sequence(F.lit(1), F.lit(INTERCEPT_STEPS))
+    return F.aggregate(steps, state(F.lit(0.0), F.lit(float("inf"))), improve).intercept
 
 
 def _sum(cells: Column, value: Callable[[Column], Column]) -> Column:

@@ -71,7 +71,7 @@ def overlaps(audiences: DataFrame) -> DataFrame:
     """One row for every two audiences. Only sketches are paired, never users.
 
     The square of audiences is cut into tiles that are joined by key, so neither side has to fit
-    in one task.
+    in one task. Tiles are small but slow, so Spark is kept from merging their tasks.
     """
     own_block = F.pmod(F.xxhash64("audience"), F.lit(PAIR_BLOCKS))
     any_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_BLOCKS - 1)))
@@ -83,6 +83,7 @@ def overlaps(audiences: DataFrame) -> DataFrame:
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
         side("a", "tile_row", "tile_column")
+        .repartition(PAIR_BLOCKS**2, "tile_row", "tile_column")
         .join(side("b", "tile_column", "tile_row"), ["tile_row", "tile_column"])
         .where(F.col("audience_a") < F.col("audience_b"))
         .select("audience_a", "audience_b", "users_a", "users_b", both.alias("users_both"))
