@@ -183,6 +183,12 @@ class Layers:
             return self.silver_subscriptions.drop("is_anomalous").distinct()
         return silver.clean_subscriptions(self.bronze_subscriptions).distinct()
 
+    @property
+    def subscription_starts(self) -> DataFrame:
+        """The silver subscriptions as counts, for jobs that need only their start and its flag."""
+        cleaned = silver.clean_subscriptions(self.bronze_subscriptions)
+        return silver.tally_subscription_starts(cleaned, self.registrations)
+
     @property
     def registrations(self) -> DataFrame:
         """`user_id` and `signup_at` of each silver user, which need no attribution."""

@@ -6,7 +6,7 @@ Ids are tested for blankness but never trimmed or recased, so they join exactly
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import (
@@ -263,3 +263,28 @@ def flag_early_subscriptions(subscriptions: DataFrame, users: DataFrame) -> Data
         *subscriptions.columns,
         flag(F.col("start_date") < F.col("signup_at").cast("date")).alias("is_anomalous"),
     )
+
+
+def tally_subscription_starts(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
+    """What `flag_early_subscriptions` gives, as counts of `copies` per user, start and flag.
+
+    Both sides are counted per day before they meet, so an id that is common in both never has its
+    rows paired. `registrations` is the user's number of rows in `users`.
+    """
+    signup_days = (
+        users.groupBy("user_id", F.col("signup_at").cast("date").alias("signup_date"))
+        .agg(F.count("*").alias("signups"))
+        .withColumn("registrations", F.sum("signups").over(Window.partitionBy("user_id")))
+    )
+    return (
+        subscriptions.groupBy("user_id", "start_date")
+        .count()
+        .join(signup_days, "user_id", "left")
+        .select(
+            "user_id",
+            "start_date",
+            flag(F.col("start_date") < F.col("signup_date")).alias("is_anomalous"),
+            (F.col("count") * F.coalesce("signups", F.lit(1))).alias("copies"),
+            F.zeroifnull("registrations").alias("registrations"),
+        )
+    )

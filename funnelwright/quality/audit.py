@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import BEFORE_SIGNUP, RUN_TIME
 from funnelwright.functions.columns import total
 from funnelwright.functions.text import is_blank
-from funnelwright.functions.times import DAY, TICK
 from funnelwright.operators.signup_pairs import count_signup_pairs
 from funnelwright.operators.skew import HotKeys
 from funnelwright.plans.layers import Layers
@@ -28,13 +27,12 @@ def data_quality_audit(
 
 def audit_layers(layers: Layers) -> DataFrame:
     """All the audit's reports in one result."""
-    users, events = layers.registrations, layers.silver_events
-    flags, subscriptions = layers.silver_feature_flags, layers.silver_subscriptions
-    busy_users = layers.busy_users_in(flags, subscriptions)
+    users, events, flags = layers.registrations, layers.silver_events, layers.silver_feature_flags
     reports = [
         orphan_events(events, users),
         rows_without_user(layers.bronze_events, "null_user_events"),
-        activity_before_signup(events, flags, subscriptions, users, busy_users),
+        activity_before_signup(events, flags, users, layers.busy_users_in(flags)),
+        subscriptions_before_signup(layers.subscription_starts),
         duplicate_events(events),
         rows_without_user(layers.silver_marketing_clicks, "unlinked_marketing_clicks"),
         attribution_origins(layers.silver_users),
@@ -62,30 +60,30 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 
 
 def activity_before_signup(
-    events: DataFrame,
-    flags: DataFrame,
-    subscriptions: DataFrame,
-    users: DataFrame,
-    busy_users: HotKeys | None = None,
+    events: DataFrame, flags: DataFrame, users: DataFrame, busy_users: HotKeys | None = None
 ) -> DataFrame:
-    """For events, flag exposures and subscriptions: the pairs of such a row and a later signup."""
-    # A term starts before the signup day exactly when its first day is over before the signup.
-    end_of_first_day = F.col("start_date").cast("timestamp_ntz") + F.lit(DAY - TICK)
-    dated = {
-        "events_before_signup": events.select("user_id", "event_ts"),
-        "flag_exposures_before_signup": flags.select("user_id", "exposed_at"),
-        "subscription_anomalies": subscriptions.select("user_id", end_of_first_day),
-    }
-    activity = reduce(
-        DataFrame.union, (rows.withColumn("kind", F.lit(kind)) for kind, rows in dated.items())
+    """For events and for flag exposures, the pairs of such a row and a later signup of its user."""
+    activity = events.select("user_id", "event_ts", F.lit(True).alias("is_event")).union(
+        flags.select("user_id", "exposed_at", F.lit(False))
     )
+    is_event = F.col("is_event")
+    kinds = {"events_before_signup": is_event, "flag_exposures_before_signup": ~is_event}
     return (
         count_signup_pairs(activity, users, "event_ts", {"early": BEFORE_SIGNUP}, busy_users)
-        .agg(*(total("early", where=F.col("kind") == kind).alias(kind) for kind in dated))
-        .unpivot([], list(dated), "metric", "value")
+        .agg(*(total("early", where=kind).alias(metric) for metric, kind in kinds.items()))
+        .unpivot([], list(kinds), "metric", "value")
     )
 
 
+def subscriptions_before_signup(starts: DataFrame) -> DataFrame:
+    """The pairs of a silver subscription and a later signup day of its user.
+
+    Silver holds each term once per registration, and each of these meets every later signup.
+    """
+    pairs = F.col("copies") * F.col("is_anomalous") * F.col("registrations")
+    return _metric(starts, "subscription_anomalies", total(pairs))
+
+
 def attribution_origins(users: DataFrame) -> DataFrame:
     """How many users owe their channel to each origin."""
     metric = F.concat(F.lit("origin_"), "utm_source_origin")

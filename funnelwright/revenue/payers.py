@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
-from funnelwright.functions.columns import flag
+from funnelwright.functions.columns import flag, total
 from funnelwright.functions.text import has_text
 from funnelwright.functions.times import DAY, at
 from funnelwright.operators.runs import number_runs
@@ -22,7 +22,7 @@ def subscription_periods(spark: SparkSession, source: str) -> DataFrame:
 
 def subscription_rollup_clean(spark: SparkSession, source: str) -> DataFrame:
     """Recompute each user's paid conversion without the subscriptions that precede signup."""
-    return conversions_without_anomalies(Layers(spark, source).silver_subscriptions)
+    return conversions_without_anomalies(Layers(spark, source).subscription_starts)
 
 
 def subscriber_retention_curve(
@@ -76,16 +76,16 @@ def first_period_survival(periods: DataFrame, gold: DataFrame, run_time: datetim
     return curve.withColumnsRenamed({"occurrences": "lapses", "surviving_share": "paying_share"})
 
 
-def conversions_without_anomalies(subscriptions: DataFrame) -> DataFrame:
-    """Per user, the first start among all silver subscriptions and among the sound ones."""
+def conversions_without_anomalies(starts: DataFrame) -> DataFrame:
+    """Per user, the first of all tallied subscription starts and the first of the sound ones."""
     sound = F.col("is_anomalous") == 0
     return (
-        subscriptions.where(has_text("user_id"))
+        starts.where(has_text("user_id"))
         .groupBy("user_id")
         .agg(
             F.min("start_date").alias("paid_at"),
             F.max(flag(sound)).alias("clean_paid"),
             F.min(F.when(sound, F.col("start_date"))).alias("clean_paid_at"),
-            F.count_if(~sound).alias("excluded_rows"),
+            total("copies", where=~sound).alias("excluded_rows"),
         )
     )
