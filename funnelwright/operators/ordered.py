@@ -5,6 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.session import shuffle_partitions
+
 _BLOCK, _CARRIED = "block", "carried_in"
 
 
@@ -58,8 +60,10 @@ def running(
         .orderBy(F.desc(_CARRIED), *map(direction, order))
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
+    # Blocks are sent to tasks by number, as hashing would give some tasks several and others none.
     return (
         blocks.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(blocks.sparkSession), _BLOCK)
         .withColumns({name: combine(name).over(so_far) for name in values})
         .where(F.col(_CARRIED).isNull())
         .drop(_BLOCK, _CARRIED)

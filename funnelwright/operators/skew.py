@@ -10,6 +10,8 @@ from collections.abc import Hashable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.session import shuffle_partitions
+
 # Each hot key with the number of slices that its rows are spread over.
 HotKeys = Mapping[Hashable, int]
 
@@ -41,8 +43,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     if not largest:
         return {}
     everything, *groups = largest
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_slice = everything["rows"] / max(MIN_SLICES, 2 * partitions)
+    per_slice = everything["rows"] / max(MIN_SLICES, 2 * shuffle_partitions(rows.sparkSession))
     return {value: math.ceil(size / per_slice) for value, size, _ in groups if size > per_slice}
 
 

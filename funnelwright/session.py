@@ -24,3 +24,9 @@ def build_session(
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("funnelwright").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle is set to have, which is the jobs' measure of the data's size."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelwright.operators.joins import null_safe_join
+from funnelwright.session import shuffle_partitions
 from funnelwright.sources.files import Folder
 from funnelwright.sources.scratch import new_folder
 
@@ -50,7 +51,7 @@ class Layout(NamedTuple):
 
         The larger the session's shuffles are set, the more buckets a folder is divided into.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         bucket = F.pmod(F.hash(self.cluster_by), F.lit(1 + tasks // EXPECTED_PARTITIONS))
         return (
             rows.withColumn("bucket", bucket)

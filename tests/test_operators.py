@@ -81,8 +81,12 @@ def test_running_sum_equals_a_window(spark, as_if_large, include_current, backwa
     )
 
 
-def test_blocks_divide_even_exact_copies(skewed, as_if_large):
-    assert largest_partition_share(in_blocks(skewed.select("key"), "key", [])) < 0.45
+def test_running_sums_spread_even_exact_copies_evenly(skewed, as_if_large):
+    blocks = materialise(in_blocks(skewed.select("key"), "key", []), "test")
+    numbered = running(blocks, "key", [], F.sum, {"number": F.lit(1)})
+    numbers = sorted(row.number for row in numbered.where("key = 0").collect())
+    assert numbers == list(range(1, 3601))
+    assert largest_partition_share(numbered.where("number > 0")) < 0.45
 
 
 def test_signup_pairs_are_counted_alike_by_join_and_by_timeline(spark):
