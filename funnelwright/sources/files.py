@@ -18,6 +18,10 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def address_of(self, name: str) -> str:
+        """The absolute path of an entry, with its file system's scheme."""
+        return self._system.makeQualified(self._entry(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._entry(name))
@@ -44,15 +48,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. An existing one is never replaced."""
-        draft, target = self._entry(f"draft-{uuid4().hex}"), self._entry(name)
-        stream = self._system.create(draft, False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        stream = self._system.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all. An existing one is never replaced."""
+        draft = f"draft-{uuid4().hex}"
+        self.write_bytes(draft, text.encode())
+        if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     @contextmanager

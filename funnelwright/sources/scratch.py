@@ -5,7 +5,11 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +17,9 @@ from funnelwright.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE = Path(__file__).parents[1]
+_shipping = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the checkpoint folder, which can go once the application ends.
@@ -52,3 +59,21 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     with Folder(spark, shared_folder(spark)).temporary_child("staged") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package even where it is not installed.
+
+    A package that runs from an archive came through `--py-files`, so they have it already.
+    """
+    context, name = spark.sparkContext, f"{_PACKAGE.name}-code.zip"
+    with _shipping:
+        if not _PACKAGE.is_dir() or any(path.endswith(name) for path in context.listFiles):
+            return
+        content = BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        folder = Folder(spark, new_folder(spark, "code"))
+        folder.write_bytes(name, content.getvalue())
+        context.addPyFile(folder.address_of(name))
