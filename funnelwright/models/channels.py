@@ -2,22 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.models.training import TRAIN, split_by_signup
-from funnelwright.models.traits import observed, trait, trait_vectors, with_traits
+from funnelwright.models.traits import EVERYONE, TRAIT_CODES, observed, trait, with_traits
+from funnelwright.operators.skew import lookup
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import FROM_CLICK, FROM_USER, first_registrations
 from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
 TEST_MONTHS = 2
-# A channel is a possible answer if it has at least one training user in this many.
-PREDICTABLE_ONE_IN = 200
 
 
 def unknown_channel_imputation(
@@ -26,6 +23,7 @@ def unknown_channel_imputation(
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     test_months: int = TEST_MONTHS,
+    trait_codes: int = TRAIT_CODES,
 ) -> DataFrame:
     """Predict users' channel from their country, events and clicks, learning from stated ones.
 
@@ -35,7 +33,7 @@ def unknown_channel_imputation(
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
     split = split_by_signup(run_time, test_months)
     examples = channel_examples(
-        layers.silver_users, layers.silver_events, layers.silver_marketing_clicks, split
+        layers.silver_users, layers.silver_events, layers.silver_marketing_clicks, split, trait_codes
     )
     predictions = predict_channels(materialise(examples, "channels"))
     stored = warehouse["predicted_channels"].replace(predictions)
@@ -44,7 +42,7 @@ def unknown_channel_imputation(
 
 
 def channel_examples(
-    users: DataFrame, events: DataFrame, clicks: DataFrame, split: Column
+    users: DataFrame, events: DataFrame, clicks: DataFrame, split: Column, trait_codes: int
 ) -> DataFrame:
     """Each user not attributed through a click, with traits that exclude their own source."""
     stated = F.col("utm_source_origin") == FROM_USER
@@ -55,7 +53,7 @@ def channel_examples(
         _by_frequency(events, "event", "event_type"),
         _by_frequency(clicks.withColumn("channel", F.lower("utm_source")), "click", "channel"),
     ]
-    return with_traits(people, [trait("country", "country")], observations).select(
+    return with_traits(people, [trait("country", "country")], observations, trait_codes).select(
         "user_id",
         F.when(stated, split).otherwise("unknown").alias("split"),
         F.when(stated, F.lower("utm_source")).alias("known_channel"),
@@ -64,23 +62,36 @@ def channel_examples(
 
 
 def predict_channels(examples: DataFrame) -> DataFrame:
-    """Replace `traits` by `predicted_channel`, from naive Bayes, which trains in one pass."""
-    train = examples.where(F.col("split") == TRAIN)
-    sizes = train.groupBy("known_channel").count()
-    largest = sizes.orderBy(F.desc("count"), "known_channel").take(PREDICTABLE_ONE_IN)
-    users = sum(size for _, size in largest)
-    channels = [name for name, size in largest if size * PREDICTABLE_ONE_IN >= users]
-    answers = F.array(*map(F.lit, channels)).cast("array<string>")
-
-    if len(channels) > 1:
-        label = F.array_position(answers, F.col("known_channel")) - 1
-        pipeline = Pipeline(stages=[trait_vectors(), NaiveBayes()])
-        model = pipeline.fit(train.withColumn("label", label).where(F.col("label") >= 0))
-        scored = model.transform(examples)
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(answers, F.col("prediction").cast("int"))
-    return scored.select("user_id", "split", "known_channel", predicted.alias("predicted_channel"))
+    """Replace `traits` by `predicted_channel`, from multinomial naive Bayes with add-one smoothing.
+
+    Channels are free text, so the model stays in tables, and every one of them can be predicted. A
+    user is scored against the channels that share a trait with them; with none, the commonest wins.
+    """
+    facts = examples.withColumn("traits", F.array_remove("traits", EVERYONE))
+    train = facts.where(F.col("split") == TRAIN).withColumnRenamed("known_channel", "channel")
+    holders = train.select("channel", F.explode("traits").alias("trait")).groupBy("channel", "trait")
+    counts = materialise(holders.count(), "channels")
+    sizes = train.groupBy("channel").agg(
+        F.count("*").alias("users"), F.sum(F.size("traits")).alias("mass")
+    )
+    sizes = materialise(sizes, "channels")
+
+    own = facts.select("user_id", F.size("traits").alias("size"), F.explode("traits").alias("trait"))
+    n_traits = counts.agg(F.count_distinct("trait")).scalar()
+    weights = lookup(counts, sizes.withColumn("mass", F.col("mass") + n_traits), "channel")
+    # A trait that a channel never had adds log(0 + 1), so the pairs that the join omits count too.
+    base = F.max(F.log("users") - F.col("size") * F.log("mass"))
+    best = (
+        lookup(own, materialise(weights, "channels"), "trait")
+        .groupBy("user_id", "channel")
+        .agg(F.round(base + F.sum(F.log1p("count")), 9).alias("score"))
+        .groupBy("user_id")
+        .agg(_best_channel("score").alias("best"))
+    )
+    predicted = F.coalesce("best", sizes.agg(_best_channel("users")).scalar())
+    return examples.join(best, "user_id", "left").select(
+        "user_id", "split", "known_channel", predicted.alias("predicted_channel")
+    )
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -93,6 +104,11 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _best_channel(merit: str) -> Column:
+    """The aggregate for the channel with the highest merit; of equals, the first by name."""
+    return F.min_by("channel", F.struct(-F.col(merit), "channel"))
+
+
 def _by_frequency(rows: DataFrame, kind: str, label: str) -> DataFrame:
     """One trait for having a label at all, another for having it twice, four times, and so on."""
     doublings = F.sequence(F.lit(0), F.floor(F.log2("count")).cast("int"))

@@ -17,14 +17,14 @@ from funnelwright.models.training import (
     split_by_signup,
     with_score,
 )
-from funnelwright.models.traits import trait_vectors
+from funnelwright.models.traits import TRAIT_CODES, trait_vectors
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "paid_conversion_model"
 TEST_MONTHS = 3
-PENALTY = 100.0
+PENALTY = 15.0
 
 
 def paid_conversion_model(
@@ -34,16 +34,17 @@ def paid_conversion_model(
     run_time: datetime = RUN_TIME,
     test_months: int = TEST_MONTHS,
     retrain: bool = True,
+    trait_codes: int = TRAIT_CODES,
 ) -> DataFrame:
     """Learn from earlier signups who pays, and score every user with a signup time.
 
     The model is stored, and its quality on both splits goes to `paid_conversion_quality`. With
-    `retrain` off, the stored model scores the users instead.
+    `retrain` off, the stored model scores the users instead, given the same `trait_codes`.
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
     known, split = Span(end=FIRST_48_HOURS.end), split_by_signup(run_time, test_months)
     users = (
-        users_with_history(layers, layers.profiles, ["paid"], known)
+        users_with_history(layers, layers.profiles, ["paid"], known, trait_codes)
         .where(F.col("signup_at").isNotNull())
         .select("user_id", split.alias("split"), F.col("paid").alias("label"), "traits")
     )

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.functions.times import Span
-from funnelwright.models.traits import observed, trait, with_traits
+from funnelwright.models.traits import TRAIT_CODES, observed, trait, with_traits
 from funnelwright.operators.skew import lookup
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import first_registrations
 
 
 def users_with_history(
-    layers: Layers, gold: DataFrame, facts: Sequence[str], known: Span, with_flags: bool = True
+    layers: Layers,
+    gold: DataFrame,
+    facts: Sequence[str],
+    known: Span,
+    trait_codes: int = TRAIT_CODES,
+    with_flags: bool = True,
 ) -> DataFrame:
     """Each user of `gold` with their first `signup_at`, the columns named in `facts`, and `traits`.
 
@@ -33,4 +38,4 @@ def users_with_history(
         known.holds("moment", "signup_at")
     )
     own = [trait("channel", F.lower("acquisition_channel")), trait("country", "country")]
-    return with_traits(users, own, [observed(early, "history", "kind", "name")])
+    return with_traits(users, own, [observed(early, "history", "kind", "name")], trait_codes)

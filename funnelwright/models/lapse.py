@@ -51,7 +51,7 @@ def user_lapse_model(
     if retrain:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         earlier = examples.where(F.col("cutoff") == at(train_cutoff))
-        model = fit_binary(earlier, vectors, PENALTY, trust_one_label=False)
+        model = fit_binary(earlier, vectors, PENALTY, trust_one_label=False, standardise=True)
         save_model(warehouse, MODEL, model)
     else:
         model = load_model(warehouse, MODEL)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import OUTCOMES, RUN_TIME
 from funnelwright.functions.columns import as_rows, total
 from funnelwright.models.training import fit_binary, with_score
-from funnelwright.models.traits import trait, trait_vectors, with_traits
+from funnelwright.models.traits import TRAIT_CODES, trait, trait_vectors, with_traits
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import first_registrations
 from funnelwright.sources.scratch import materialise
@@ -20,26 +20,26 @@ PENALTY = 1.0
 
 
 def quickstart_propensity_scores(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, trait_codes: int = TRAIT_CODES
 ) -> DataFrame:
     """Learn how likely each user was to get QuickStart, and weight them by the inverse.
 
     The channel mix of both sides before and after weighting goes to `propensity_balance`.
     """
-    weighted = propensity_weights(Layers(spark, source).profiles)
+    weighted = propensity_weights(Layers(spark, source).profiles, trait_codes=trait_codes)
     Warehouse(spark, output)["propensity_balance"].replace(channel_balance(weighted))
     return weighted.select("user_id", "quickstart_exposed", "propensity", "weight")
 
 
 def propensity_weighted_lift(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, trait_codes: int = TRAIT_CODES
 ) -> DataFrame:
     """Estimate what each outcome's rate would be if all users, or none, had got QuickStart."""
     gold = Layers(spark, source, run_time).outcomes
-    return weighted_lifts(propensity_weights(gold, *OUTCOMES))
+    return weighted_lifts(propensity_weights(gold, *OUTCOMES, trait_codes=trait_codes))
 
 
-def propensity_weights(gold: DataFrame, *keep: str) -> DataFrame:
+def propensity_weights(gold: DataFrame, *keep: str, trait_codes: int = TRAIT_CODES) -> DataFrame:
     """Per user, the chance of exposure given channel, country and signup month, and the weight.
 
     `keep` names further gold columns to carry along; the model does not see them.
@@ -50,7 +50,7 @@ def propensity_weights(gold: DataFrame, *keep: str) -> DataFrame:
         trait("month", F.trunc("signup_at", "month")),
     ]
     users = first_registrations(gold, "acquisition_channel", "country", "quickstart_exposed", *keep)
-    users = materialise(with_traits(users, own), "propensity")
+    users = materialise(with_traits(users, own, trait_codes=trait_codes), "propensity")
     examples = users.select("traits", F.col("quickstart_exposed").alias("label"))
     model = fit_binary(examples, trait_vectors(), PENALTY)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.columns import total
+from funnelwright.models.training import MAX_ITERATIONS, report_iterations
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
@@ -57,8 +58,10 @@ def user_profiles(events: DataFrame, width: int = PROFILE_TYPES) -> tuple[DataFr
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add `segment`, the nearest of the centres that k-means finds among the profiles."""
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0)
-    return learner.fit(vectors).transform(vectors).drop("features")
+    learner = KMeans(k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=1e-3, seed=0)
+    model = learner.fit(vectors)
+    report_iterations("k-means", model.summary.numIter)
+    return model.transform(vectors).drop("features")
 
 
 def describe_segments(assigned: DataFrame, types: list[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fitting, applying, judging and storing the logistic models."""
 
+import logging
 from datetime import datetime
 from uuid import uuid4
 
@@ -16,6 +17,9 @@ from funnelwright.sources.warehouse import Warehouse
 
 TRAIN, TEST = "train", "test"
 SCORE_DECIMALS = 4
+MAX_ITERATIONS = 200
+
+log = logging.getLogger(__name__)
 
 
 def split_by_signup(run_time: datetime, test_months: int) -> Column:
@@ -29,9 +33,13 @@ def fit_binary(
     vectors: Estimator | Transformer,
     penalty: float,
     trust_one_label: bool = True,
+    standardise: bool = False,
 ) -> PipelineModel:
     """A ridge model of the 0/1 `label`, whose `penalty` matters less the more examples there are.
 
+    Unless the features are to be standardised, all weights are penalised alike, so that a rare trait
+    is held back until enough examples bear it out.
+
     Without both labels nothing can be learned. The model then gives every row the one label that
     there is, if that is to be trusted, and otherwise 0.5.
     """
@@ -40,8 +48,18 @@ def fit_binary(
         constant = rate if size and trust_one_label else 0.5
         statement = f"SELECT *, DOUBLE({constant}) AS constant_score FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
-    learner = LogisticRegression(regParam=penalty / size, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[vectors, learner]).fit(examples)
+    learner = LogisticRegression(
+        regParam=penalty / size, maxIter=MAX_ITERATIONS, tol=1e-4, standardization=standardise
+    )
+    model = Pipeline(stages=[vectors, learner]).fit(examples)
+    report_iterations("logistic regression", model.stages[-1].summary.totalIterations)
+    return model
+
+
+def report_iterations(method: str, iterations: int) -> None:
+    """Warn of a fit that was ended by MAX_ITERATIONS; its model is usable but not the best."""
+    if iterations >= MAX_ITERATIONS:
+        log.warning("%s did not converge in %d iterations", method, iterations)
 
 
 def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -53,7 +71,10 @@ def with_score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame, label: str, score: str, *groups: str) -> DataFrame:
-    """Size, base rate, mean score and area under the ROC curve, from a histogram of the scores."""
+    """Size, base rate, mean score and area under the ROC curve, from a histogram of the scores.
+
+    For the area, scores that agree to SCORE_DECIMALS decimals count as tied.
+    """
     histogram = scored.groupBy(*groups, F.round(score, SCORE_DECIMALS).alias("level")).agg(
         F.sum(label).alias("ones"),
         F.sum(1 - F.col(label)).alias("zeros"),

@@ -1,7 +1,8 @@
 """Yes-or-no facts about a user, such as "came from search" or "viewed pricing", as model input.
 
-The labels behind them are free text. Each fact is hashed to a code, which bounds the size of even
-the busiest user's row, and a model learns only from the codes that are common in training.
+The labels behind them are free text, so each fact is hashed to one of `trait_codes` codes. That
+bounds the size of a model and of even the busiest user's row. Facts with the same code share a
+weight, so choose well more codes than there are facts. No fact is dropped for being rare.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import ColumnOrName
 
 TRAIT_CODES = 2**18
-MIN_TRAIT_SHARE = 0.005
+
+# The one trait that all users have.
+EVERYONE = "everyone"
+
+_ANY_NUMBER = 2**31 - 1
 
 
 def trait(kind: str, *values: ColumnOrName) -> Column:
-    """The code of one fact; a missing value is a fact too."""
-    return F.pmod(F.hash(F.lit(kind), *values), F.lit(TRAIT_CODES))
+    """The hash of one fact; a missing value is a fact too."""
+    return F.hash(F.lit(kind), *values)
 
 
 def observed(rows: DataFrame, kind: str, *values: ColumnOrName) -> DataFrame:
@@ -28,20 +33,26 @@ def observed(rows: DataFrame, kind: str, *values: ColumnOrName) -> DataFrame:
 
 
 def with_traits(
-    users: DataFrame, own: Sequence[Column], observations: Sequence[DataFrame] = ()
+    users: DataFrame,
+    own: Sequence[Column],
+    observations: Sequence[DataFrame] = (),
+    trait_codes: int = TRAIT_CODES,
 ) -> DataFrame:
     """Add `traits` to one row per user: the row's `own`, and all that were observed for it."""
-    # One trait that everybody has keeps a model's vocabulary from ever being empty.
-    traits = F.array(trait("user"), *own)
+
+    def code(fact: ColumnOrName) -> Column:
+        return F.pmod(fact, F.lit(trait_codes)).cast("string")
+
+    traits = F.array(F.lit(EVERYONE), *map(code, own))
     if observations:
         seen = reduce(DataFrame.union, observations).groupBy("user_id")
-        users = users.join(seen.agg(F.collect_set("trait").alias("seen")), "user_id", "left")
+        users = users.join(seen.agg(F.collect_set(code("trait")).alias("seen")), "user_id", "left")
         traits = F.concat(traits, F.coalesce("seen", F.array()))
-    return users.withColumn("traits", traits.cast("array<string>")).drop("seen")
+    return users.withColumn("traits", traits).drop("seen")
 
 
 def trait_vectors() -> CountVectorizer:
-    """The pipeline stage that turns `traits` into sparse `features`."""
+    """The pipeline stage that turns `traits` into sparse `features`, one for every code seen."""
     return CountVectorizer(
-        inputCol="traits", outputCol="features", minDF=MIN_TRAIT_SHARE, binary=True
+        inputCol="traits", outputCol="features", vocabSize=_ANY_NUMBER, binary=True
     )

@@ -2,7 +2,7 @@
 
 One logistic model of activation is given each trait twice: for everyone, and again for exposed
 users only. A user's uplift is the difference between its predictions with and without exposure.
-Rare traits get no effect of their own, so their users share the effect that is common to all.
+The penalty holds rare traits back, so their users mostly share the effect that is common to all.
 Only what was known before signup enters, as anything later may be an effect of QuickStart.
 Exposure was not randomised: the estimate is causal only as far as these traits account for who
 was exposed.
@@ -24,14 +24,14 @@ from funnelwright.models.training import (
     split_by_signup,
     with_score,
 )
-from funnelwright.models.traits import trait_vectors
+from funnelwright.models.traits import TRAIT_CODES, trait_vectors
 from funnelwright.plans.layers import Layers
 from funnelwright.sources.scratch import materialise
 from funnelwright.sources.warehouse import Warehouse
 
 MODEL = "quickstart_uplift_model"
 TEST_MONTHS = 2
-PENALTY = 10.0
+PENALTY = 2.5
 PRIORITIES = 5
 
 
@@ -42,6 +42,7 @@ def quickstart_uplift_model(
     run_time: datetime = RUN_TIME,
     test_months: int = TEST_MONTHS,
     retrain: bool = True,
+    trait_codes: int = TRAIT_CODES,
 ) -> DataFrame:
     """Estimate for each user how much QuickStart would raise their chance of activating.
 
@@ -53,9 +54,8 @@ def quickstart_uplift_model(
     is_dated = F.col("signup_at").isNotNull()
     split = F.when(is_dated, split_by_signup(run_time, test_months)).otherwise("undated")
     gold, facts = layers.outcomes, ["quickstart_exposed", "activated"]
-    users = users_with_history(layers, gold, facts, BEFORE_SIGNUP, with_flags=False).select(
-        "user_id", split.alias("split"), *facts, "traits"
-    )
+    users = users_with_history(layers, gold, facts, BEFORE_SIGNUP, trait_codes, with_flags=False)
+    users = users.select("user_id", split.alias("split"), *facts, "traits")
     examples = materialise(users, "uplift")
     if retrain:
         model = fit_uplift(examples.where(F.col("split") == TRAIN))

@@ -11,7 +11,7 @@ from pytest import approx
 from funnelwright.definitions import OUTCOMES
 from funnelwright.functions.times import at
 from funnelwright.jobs import jobs_in
-from funnelwright.models import channels, conversion, lapse, propensity, segments, uplift
+from funnelwright.models import channels, conversion, lapse, propensity, segments, training, uplift
 from funnelwright.models.traits import trait, with_traits
 from funnelwright.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, frame, sql_frame
@@ -137,6 +137,38 @@ def test_uplift_model_finds_whom_a_planted_effect_helps(planted):
     assert dict(by_channel.collect()) == approx({"search": 0, "social": 0.3}, abs=0.03)
 
 
+def test_uplift_priorities_are_fifths_that_the_stored_model_repeats(spark, sample_source, tmp_path):
+    scored = uplift.quickstart_uplift_model(spark, sample_source, tmp_path)
+    users = frame(scored)
+    fifths = users.groupby("priority")["uplift"].agg(["min", "max"])
+    assert list(fifths.index) == [1, 2, 3, 4, 5]
+    for priority, lowest in fifths["min"].items():
+        above, with_ties = (users["uplift"] > lowest).mean(), (users["uplift"] >= lowest).mean()
+        assert above - 0.002 <= priority / 5 <= with_ties + 0.002
+    assert (fifths["min"].to_numpy()[:-1] > fifths["max"].to_numpy()[1:]).all()
+
+    for row in Warehouse(spark, tmp_path)["quickstart_uplift_quality"].read().dropna().collect():
+        own = users[(users["split"] == row.split) & (users["priority"] == row.priority)]
+        rates = own.groupby("quickstart_exposed")["activated"].mean()
+        assert row[2:] == approx((len(own), own["uplift"].mean(), rates[1] - rates[0]))
+    again = uplift.quickstart_uplift_model(spark, sample_source, tmp_path, retrain=False)
+    assert_same_rows(again.drop("priority"), scored.drop("priority"))
+
+
+def test_a_rare_trait_is_adjusted_for(planted):
+    is_rare = (F.col("user_id").cast("int") < 120) & (F.col("quickstart_exposed") == 1)
+    users = planted.withColumn("country", F.when(is_rare, "Malta").otherwise("Canada"))
+    social = propensity.propensity_weights(users).where("acquisition_channel = 'social'")
+    by_country = dict(social.groupBy("country").avg("propensity").collect())
+    assert by_country["Canada"] == approx(0.2, abs=0.02) and by_country["Malta"] > 0.7
+
+
+def test_a_fit_that_is_cut_short_says_so(planted, monkeypatch, caplog):
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 1)
+    propensity.propensity_weights(planted)
+    assert "logistic regression did not converge" in caplog.text
+
+
 def test_segments_are_tight_and_stored(spark, sample_source, tmp_path):
     events = sql_frame(sample_source, "silver_events")
     sizes = events.groupby("user_id").size()
@@ -175,6 +207,19 @@ def test_predicted_channels_beat_the_commonest(spark, sample_source, tmp_path):
     assert report.where("split = 'test'").first().accuracy == approx(accuracy)
 
 
+def test_many_small_channels_are_predicted_beside_a_large_one(spark, tmp_path):
+    names = ["large"] * 1000 + [f"small{number}" for number in range(150)] * 10
+    users = [
+        {"user_id": f"u{month}-{n}", "signup_date": datetime(2024, month, 1), "utm_source": name}
+        for month in (6, 12)
+        for n, name in enumerate(names)
+    ]
+    clicks = [user | {"click_id": f"c{number}"} for user in users for number in range(4)]
+    source = write_exports(tmp_path, raw_users=users, raw_marketing_clicks=clicks)
+    predictions = frame(channels.unknown_channel_imputation(spark, source))
+    assert list(predictions["predicted_channel"]) == list(predictions["known_channel"])
+
+
 @pytest.mark.parametrize(("split", "predicted"), [("train", "search"), ("test", None)])
 def test_predicted_channel_with_one_channel_or_none_to_learn(spark, split, predicted):
     rows = [("u1", split, "search"), ("u2", "unknown", None)]
