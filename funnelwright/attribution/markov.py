@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.operators.markov_chain import MAX_DENSE_STATES, flow_through_states
+from funnelwright.operators.markov_chain import MAX_PASSES, flow_through_states
 from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.skew import lookup
 from funnelwright.plans.gold import one_row_per_user
@@ -17,15 +17,15 @@ SMALLEST_EFFECT = 1e-9
 _CLICK_ORDER = ("clicked_at", "click_id", "campaign")
 
 
-def markov_campaign_attribution(spark: SparkSession, source: str) -> DataFrame:
+def markov_campaign_attribution(
+    spark: SparkSession, source: str, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Value each campaign by its removal effect in a Markov chain of all click journeys."""
     layers = Layers(spark, source)
-    return removal_effects(layers.profiles, layers.silver_marketing_clicks)
+    return removal_effects(layers.profiles, layers.silver_marketing_clicks, max_passes)
 
 
-def removal_effects(
-    gold: DataFrame, clicks: DataFrame, max_dense: int = MAX_DENSE_STATES
-) -> DataFrame:
+def removal_effects(gold: DataFrame, clicks: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Per campaign: its journeys, removal effect, and part of the conversions.
 
     The last two are null if no journey ends in payment.
@@ -40,9 +40,7 @@ def removal_effects(
     ).first()
     # A chain fitted to whole journeys converts exactly as often as the journeys themselves.
     overall = F.lit(conversions).cast("double") / F.lit(begun)
-    flows = flow_through_states(
-        steps.where(F.col("target") != LOST).drop("count"), START, PAID, max_dense
-    )
+    flows = materialise(flow_through_states(steps, START, PAID, LOST, max_passes), "flows")
     effects = (
         flows.where(~F.col("state").isin(START, PAID))
         .select(F.col("state").alias("campaign"), (F.col("flow") / overall).alias("effect"))
@@ -74,7 +72,7 @@ def journey_touches(gold: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def journey_steps(touches: DataFrame) -> DataFrame:
-    """The `count` of steps from each `source` to each `target`, and as `weight` its probability."""
+    """The `count` of steps from each `source` to each `target`."""
     place = F.struct(*_CLICK_ORDER)
     with_previous = running(
         touches, "user_id", _CLICK_ORDER, F.max, {"previous": place}, include_current=False
@@ -85,8 +83,4 @@ def journey_steps(touches: DataFrame) -> DataFrame:
         .agg(F.max(place).alias("last"))
         .select("last.campaign", "ending")
     )
-    counts = arrivals.union(endings).toDF("source", "target").groupBy("source", "target").count()
-    departures = counts.groupBy("source").agg(F.sum("count").alias("departures"))
-    return counts.join(departures, "source").select(
-        "source", "target", "count", (F.col("count") / F.col("departures")).alias("weight")
-    )
+    return arrivals.union(endings).toDF("source", "target").groupBy("source", "target").count()

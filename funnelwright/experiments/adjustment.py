@@ -18,8 +18,6 @@ from funnelwright.sources.scratch import materialise
 STRATA = ("acquisition_channel", "country", "trial_campaign_exposed")
 MARGINS = ("acquisition_channel", "country", "signup_week")
 SWEEPS = 10
-# Up to this many cells are sorted in place at each step instead of being shuffled.
-MAX_UNSHUFFLED_CELLS = 100_000
 
 
 def stratified_quickstart_lift(
@@ -64,22 +62,22 @@ def stratified_lift(gold: DataFrame, strata: Sequence[str] = STRATA) -> DataFram
 def raked_outcomes(
     gold: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = SWEEPS
 ) -> DataFrame:
-    """Weighted rates per group after `sweeps` of iterative proportional fitting to `margins`."""
-    cells = materialise(outcome_counts(gold, "exposure_group", *margins), "raking")
-    if cells.count() <= MAX_UNSHUFFLED_CELLS:
-        cells = cells.coalesce(1)
-    cells = cells.withColumns(
-        {f"all_{margin}": F.sum("users").over(Window.partitionBy(margin)) for margin in margins}
-    )
-    mass = F.col("mass")
-    cells = cells.withColumn("mass", F.col("users").cast("double"))
+    """Weighted rates per group after `sweeps` of iterative proportional fitting to `margins`.
+
+    A user's weight is a product of one factor per margin, so a step renews only one small table.
+    """
+    # As a struct, a margin's value joins like any other when it is null.
+    keys = {margin: F.struct("exposure_group", F.col(margin).alias("value")) for margin in margins}
+    cells = materialise(outcome_counts(gold, "exposure_group", *margins).withColumns(keys), "raking")
+    factors: dict[str, DataFrame] = {}
     for margin in list(margins) * sweeps:
-        current = F.sum(mass).over(Window.partitionBy("exposure_group", margin))
-        cells = cells.withColumn("mass", mass * F.col(f"all_{margin}") / current)
+        factors.pop(margin, None)
+        factors[margin] = materialise(_fitting_factors(_weighted(cells, factors), margin), "raking")
 
-    weight = mass / F.col("users")
+    weight = F.col("weight")
+    mass = weight * F.col("users")
     effective = F.least(F.pow(F.sum(mass), 2) / F.sum(mass * weight), F.sum("users"))
-    return cells.groupBy("exposure_group").agg(
+    return _weighted(cells, factors).groupBy("exposure_group").agg(
         F.sum("users").alias("users"),
         effective.alias("effective_users"),
         *(
@@ -89,6 +87,24 @@ def raked_outcomes(
     )
 
 
+def _weighted(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for margin, table in factors.items():
+        weight = F.col("weight") * F.col("factor")
+        cells = cells.join(table, margin).withColumn("weight", weight).drop("factor")
+    return cells
+
+
+def _fitting_factors(cells: DataFrame, margin: str) -> DataFrame:
+    """Per group and value, the factor that brings its weight to the value's overall count."""
+    overall = F.sum("users").over(Window.partitionBy(f"{margin}.value"))
+    return (
+        cells.groupBy(margin)
+        .agg(F.sum("users").alias("users"), F.sum(F.col("weight") * F.col("users")).alias("mass"))
+        .select(margin, (overall / F.col("mass")).alias("factor"))
+    )
+
+
 def _lift(on: Column, users_on: Column, off: Column, users_off: Column) -> Column:
     return F.try_divide(on, users_on) - F.try_divide(off, users_off)
 

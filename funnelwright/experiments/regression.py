@@ -141,14 +141,20 @@ def _best_intercept() -> Column:
         # Shortening long Newton steps logarithmically keeps them from overshooting.
         step = F.asinh(slope / (1 + _sum(fitted, lambda cell: cell.variance)) * 2) / 2
         moved = state(search.intercept + step, search.intercept)
-        is_settled = F.abs(search.intercept - search.previous) < TOLERANCE
-        return F.when(is_settled, search).otherwise(moved)
+        return F.when(is_settled(search), search).otherwise(moved)
+
+    def is_settled(search: Column) -> Column:
+        return F.abs(search.intercept - search.previous) < TOLERANCE
+
+    def result(search: Column) -> Column:
+        failure = F.raise_error(f"an intercept did not converge in {INTERCEPT_STEPS} steps")
+        return F.when(is_settled(search), search.intercept).otherwise(failure)
 
     def state(intercept: Column, previous: Column) -> Column:
         return F.struct(intercept.alias("intercept"), previous.alias("previous"))
 
     steps = F.sequence(F.lit(1), F.lit(INTERCEPT_STEPS))
-    return F.aggregate(steps, state(F.lit(0.0), F.lit(float("inf"))), improve).intercept
+    return F.aggregate(steps, state(F.lit(0.0), F.lit(float("inf"))), improve, result)
 
 
 def _sum(cells: Column, value: Callable[[Column], Column]) -> Column:

@@ -4,119 +4,90 @@ With N[a, b] the expected number of visits to b from a, a walk meets state c wit
 N[start, c] / N[c, c] and then reaches the goal with probability N[c, goal]. Their product is what
 removing c would lose, so one solution of the chain gives the effect of every removal.
 
-Matrices are DataFrames of (`source`, `target`, `weight`). At most `max_dense` states are ever
-collected. The detours through all other states are summed on Spark and folded into the steps
-between those few, which leaves the result exact.
+N is the limit of N <- I + PN, where P holds the steps. Each pass joins the sparse steps with N,
+whose rows are cut into bands of columns, so its work is steps times states and no task or driver
+ever holds the chain. What a column still lacks is at most its diagonal entry times the chance
+that a walk has not ended, and the passes go on until that is below TOLERANCE from every state.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.operators.ordered import in_blocks, running
+from funnelwright.operators.skew import hot_keys, lookup
 from funnelwright.sources.scratch import materialise
 
-MAX_DENSE_STATES = 1000
-NEGLIGIBLE_WEIGHT = 1e-16
+TOLERANCE = 1e-11
+MAX_PASSES = 2000
+
+_BAND_WIDTH = 16
+_PASSES_PER_CHECK = 8
+_COLUMNS = [f"visits_{place}" for place in range(_BAND_WIDTH)]
 
 
 def flow_through_states(
-    steps: DataFrame, start: str, goal: str, max_dense: int = MAX_DENSE_STATES
+    steps: DataFrame, start: str, goal: str, other_end: str, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """(`state`, `flow`): the probability of reaching `goal` from `start` by way of the state.
 
-    `steps` holds stored transition probabilities; what a row lacks to 1 leaves the chain. The flow
-    of `start` is the probability of reaching the goal at all. States without flow may be absent.
+    `steps` holds the `count` of steps from each `source` to each `target`, and every walk ends in
+    `goal` or `other_end`. States without flow may be absent. A chain whose walks are too long to
+    end within `max_passes` steps raises ArithmeticError.
     """
-    inner = steps.where(F.col("target") != goal).groupBy("target").count()
-    best_connected = inner.orderBy(F.desc("count"), "target").take(max_dense + 1)
-    hubs = [start, goal, *(row["target"] for row in best_connected[:max_dense])]
-    if len(best_connected) > max_dense:
-        return _flow_with_detours(steps, hubs)
-    return _hub_flow(steps, hubs, _hub_visits(steps, hubs))
-
-
-def _hub_numbers(steps: DataFrame, hubs: list[str], end: str) -> DataFrame:
-    numbered = pa.table({end: hubs, f"{end}_hub": range(len(hubs))})
-    return F.broadcast(steps.sparkSession.createDataFrame(numbered))
-
-
-def _hub_visits(steps: DataFrame, hubs: list[str]) -> np.ndarray:
-    """N among the hubs, from the steps that lead from hub to hub."""
-    cells = (
-        steps.join(_hub_numbers(steps, hubs, "source"), "source")
-        .join(_hub_numbers(steps, hubs, "target"), "target")
-        .select("source_hub", "target_hub", "weight")
-        .toArrow()
-    )
-    sources, targets, weights = (column.to_numpy() for column in cells.columns)
-    system = np.eye(len(hubs))
-    np.subtract.at(system, (sources, targets), weights)
-    return np.linalg.inv(system)
-
-
-def _hub_flow(steps: DataFrame, hubs: list[str], visits: np.ndarray) -> DataFrame:
-    flow = visits[0] / visits.diagonal() * visits[:, 1]
-    return steps.sparkSession.createDataFrame(pa.table({"state": hubs, "flow": flow}))
-
-
-def _flow_with_detours(steps: DataFrame, hubs: list[str]) -> DataFrame:
-    from_hub, to_hub = F.col("source").isin(hubs), F.col("target").isin(hubs)
-    leaving = steps.where(from_hub & ~to_hub)
-    outside = _all_walks(steps.where(~from_hub & ~to_hub), steps.where(~to_hub).select("target"))
-    outward = materialise(_product(leaving, outside), "markov")
-    homeward = materialise(_product(outside, steps.where(~from_hub & to_hub)), "markov")
-    visits = _hub_visits(steps.unionByName(_product(leaving, homeward)), hubs)
-
-    rows, columns = np.indices(visits.shape).reshape(2, -1)
-    between_hubs = steps.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "target_hub": rows,
-                "source_hub": columns,
-                "back": visits[rows, columns],
-                "through": visits[0, columns] * visits[rows, 1],
-            }
-        )
-    )
-    arrivals = outward.join(_hub_numbers(steps, hubs, "source"), "source").select(
-        F.col("target").alias("state"), "source_hub", F.col("weight").alias("arriving")
-    )
-    departures = homeward.join(_hub_numbers(steps, hubs, "target"), "target").select(
-        F.col("source").alias("state"), "target_hub", F.col("weight").alias("departing")
-    )
-    loops = outside.where(F.col("source") == F.col("target")).select(
-        F.col("source").alias("state"), F.col("weight").alias("loops")
-    )
-    detour = F.col("arriving") * F.col("departing")
-    return (
-        arrivals.join(departures, "state")
-        .join(between_hubs, ["target_hub", "source_hub"])
-        .groupBy("state")
-        .agg(*(F.sum(detour * F.col(name)).alias(name) for name in ("through", "back")))
-        .join(loops, "state")
-        .select("state", (F.col("through") / (F.col("loops") + F.col("back"))).alias("flow"))
-        .unionByName(_hub_flow(steps, hubs, visits))
-    )
-
-
-def _all_walks(steps: DataFrame, targets: DataFrame) -> DataFrame:
-    """I + Q + Q^2 + ... for the steps Q, doubling the length of the walks in each pass."""
-    walks = targets.distinct().select(
-        F.col("target").alias("source"), "target", F.lit(1.0).alias("weight")
+    moves = materialise(_moves(steps), "markov")
+    states = materialise(_numbered_states(moves), "markov")
+    ones = [(F.col("place") == n).cast("double").alias(name) for n, name in enumerate(_COLUMNS)]
+    identity = states.select("state", "band", *ones)
+    onward = [F.col("weight") * F.col(name) for name in _COLUMNS]
+    sums = [F.sum(name).alias(name) for name in _COLUMNS]
+    busy = hot_keys(moves, "target")
+
+    visits = identity
+    for _ in range(0, max_passes, _PASSES_PER_CHECK):
+        for _ in range(_PASSES_PER_CHECK):
+            stepped = lookup(moves, visits.withColumnRenamed("state", "target"), "target", hot=busy)
+            both = identity.union(stepped.select("source", "band", *onward))
+            visits = both.groupBy("state", "band").agg(*sums)
+        visits = materialise(visits, "markov")
+        ends = _entries(visits, states.where(F.col("state").isin(goal, other_end)))
+        settled = ends.groupBy("origin").sum("visits").where(F.col("sum(visits)") >= 1 - TOLERANCE)
+        if states.join(settled, F.col("state") == F.col("origin"), "left_anti").isEmpty():
+            return _flows(visits, states, start, goal)
+    raise ArithmeticError(f"the chain did not converge to {TOLERANCE} in {max_passes} passes")
+
+
+def _moves(steps: DataFrame) -> DataFrame:
+    """The `weight` of each step to another state. Staying put changes no chance of arriving."""
+    moves = steps.where(F.col("source") != F.col("target"))
+    departures = moves.groupBy("source").agg(F.sum("count").alias("departures"))
+    weight = F.col("count") / F.col("departures")
+    return lookup(moves, departures, "source").select("source", "target", weight.alias("weight"))
+
+
+def _numbered_states(moves: DataFrame) -> DataFrame:
+    """Each `state` with its column of N, as a `band` and a `place` in that."""
+    states = moves.select(F.explode(F.array("source", "target")).alias("state")).distinct()
+    blocks = materialise(in_blocks(states.withColumn("all", F.lit(0)), "all", ["state"]), "markov")
+    number = F.col("so_far") - 1
+    return running(blocks, "all", ["state"], F.sum, {"so_far": F.lit(1)}).select(
+        "state", F.floor(number / _BAND_WIDTH).alias("band"), (number % _BAND_WIDTH).alias("place")
     )
-    while not steps.isEmpty():
-        walks = materialise(_summed(walks.unionByName(_product(steps, walks))), "markov")
-        doubled = _product(steps, steps).where(F.col("weight") > NEGLIGIBLE_WEIGHT)
-        steps = materialise(doubled, "markov")
-    return walks
 
 
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    first = left.withColumnsRenamed({"target": "via", "weight": "first"})
-    second = right.withColumnsRenamed({"source": "via", "weight": "second"})
-    return _summed(first.join(second, "via").withColumn("weight", F.col("first") * F.col("second")))
+def _entries(visits: DataFrame, columns: DataFrame, *also_on: str) -> DataFrame:
+    """The `visits` from each `origin` to each `state` among `columns`."""
+    rows = visits.withColumnRenamed("state", "origin").join(columns, ["band", *also_on])
+    entry = F.get(F.array(*_COLUMNS), F.col("place").cast("int"))
+    return rows.select("origin", "state", entry.alias("visits"))
 
 
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+def _flows(visits: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
+    state = F.col("state")
+    arriving = _entries(visits.where(state == start), states).drop("origin")
+    returning = _entries(visits, states.withColumn("origin", state), "origin").drop("origin")
+    leaving = _entries(visits, states.where(state == goal)).drop("state")
+    return (
+        arriving.join(returning.toDF("state", "returns"), "state")
+        .join(leaving.toDF("state", "chance"), "state")
+        .select("state", (F.col("visits") / F.col("returns") * F.col("chance")).alias("flow"))
+    )

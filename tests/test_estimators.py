@@ -11,7 +11,7 @@ from pytest import approx
 
 from funnelwright.attribution.markov import markov_campaign_attribution, removal_effects
 from funnelwright.definitions import CONTROL, OUTCOMES
-from funnelwright.experiments import adjustment
+from funnelwright.experiments import adjustment, regression
 from funnelwright.experiments.regression import (
     TERMS,
     exposure_odds_ratios,
@@ -60,9 +60,13 @@ def test_regression_with_separated_and_constant_outcomes(spark):
     assert_odds_ratios(exposure_odds_ratios(spark.createDataFrame(gold)), gold)
 
 
-@pytest.mark.parametrize("unshuffled_cells", [adjustment.MAX_UNSHUFFLED_CELLS, 0])
-def test_raking_cells_equals_raking_rows(spark, odd_source, monkeypatch, unshuffled_cells):
-    monkeypatch.setattr(adjustment, "MAX_UNSHUFFLED_CELLS", unshuffled_cells)
+def test_an_intercept_that_does_not_settle_is_an_error(spark, odd_source, monkeypatch):
+    monkeypatch.setattr(regression, "INTERCEPT_STEPS", 2)
+    with pytest.raises(Exception, match="an intercept did not converge in 2 steps"):
+        outcome_driver_regression(spark, odd_source)
+
+
+def test_raking_cells_equals_raking_rows(spark, odd_source):
     gold = sql_frame(odd_source, "gold_user_metrics").assign(weight=1.0)
     for margin in ["acquisition_channel", "country", "signup_week"] * 10:
         wanted = gold.groupby(margin, dropna=False)["weight"].transform("size")
@@ -155,14 +159,20 @@ def journey_tables(spark, journeys: list[list[str]]):
     )
 
 
-def test_removal_effects_stay_exact_with_more_campaigns_than_are_solved_densely(spark):
-    rng = random.Random(4)
+def test_removal_effects_stay_exact_with_many_campaigns(spark, as_if_large):
+    rng, campaigns = random.Random(4), [f"c{number}" for number in range(40)]
     journeys = [
-        ["Start", *rng.choices("abcdefgh", k=rng.randint(1, 4)), rng.choice(["Paid", "Lost"])]
+        ["Start", *rng.choices(campaigns, k=rng.randint(1, 4)), rng.choice(["Paid", "Lost"])]
         for _ in range(60)
     ]
     journeys.append(["Start", "dead_end", "dead_end", "Lost"])
-    assert_removal_effects(removal_effects(*journey_tables(spark, journeys), max_dense=3), journeys)
+    assert_removal_effects(removal_effects(*journey_tables(spark, journeys)), journeys)
+
+
+def test_a_chain_that_does_not_converge_is_an_error(spark):
+    tables = journey_tables(spark, [["Start", *"ab" * 50, "Paid"]])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        removal_effects(*tables, max_passes=8)
 
 
 def test_removal_effects_are_null_when_nobody_pays(spark):
