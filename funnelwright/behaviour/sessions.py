@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import RUN_TIME, SESSION_GAP
 from funnelwright.functions.text import blank_to_null
 from funnelwright.functions.times import SECOND, TICK, elapsed, slot
+from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.runs import number_runs, stretches
 from funnelwright.plans.layers import Layers
+from funnelwright.sources.scratch import materialise
 
-GAPS_PER_BLOCK = 8
+_EVENT_ORDER = ("event_ts", "event_type")
 
 
 def event_sessions(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -41,7 +43,7 @@ def sessionise(
     numbers = number_runs(slots, "session_start", "session_end", gap).select(
         "user_id", "slot", F.col("run").alias("session_number")
     )
-    step = F.struct("event_ts", "event_type")
+    step = F.struct(*_EVENT_ORDER)
     return (
         events.withColumn("slot", slot("event_ts", gap))
         .join(numbers, ["user_id", "slot"])
@@ -60,22 +62,17 @@ def sessionise(
 def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Counts, users and probability for each pair of neighbouring event types.
 
-    A user's events are sorted one block of time at a time. Those within `gap` of a block's end are
-    also copied into the next block, where they serve only as predecessors.
+    Events are sorted in blocks of equal size, which divide even a burst within one instant.
     """
-    width = gap * GAPS_PER_BLOCK
-    own_block, reach = slot("event_ts", width), slot(F.col("event_ts") + F.lit(gap), width)
-    in_order = Window.partitionBy("user_id", "block").orderBy("event_ts", "event_type")
+    steps = events.select("user_id", *_EVENT_ORDER)
+    blocks = materialise(in_blocks(steps, "user_id", _EVENT_ORDER), "transitions")
+    latest = {"previous": F.struct(*_EVENT_ORDER)}
     from_same_type = Window.partitionBy("from_type")
     return (
-        events.select("*", F.posexplode(F.sequence(own_block, reach)).alias("copy", "block"))
-        .withColumns(
-            {
-                "from_type": F.lag("event_type").over(in_order),
-                "ticks": elapsed(F.lag("event_ts").over(in_order), "event_ts", TICK),
-            }
-        )
-        .where((F.col("copy") == 0) & (F.col("ticks") <= gap // TICK))
+        running(blocks, "user_id", _EVENT_ORDER, F.max, latest, include_current=False)
+        .withColumn("ticks", elapsed("previous.event_ts", "event_ts", TICK))
+        .where(F.col("ticks") <= gap // TICK)
+        .withColumn("from_type", F.col("previous.event_type"))
         .groupBy("from_type", F.col("event_type").alias("to_type"))
         .agg(
             F.count("*").alias("transitions"),

@@ -1,8 +1,9 @@
 """Distinct users from mergeable sketches, which are built on the map side and have a fixed size."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
@@ -13,7 +14,7 @@ from funnelwright.sources.warehouse import Warehouse
 
 # Sketches keep 2**13 entries, for a relative standard error of about 1.1%.
 LOG_SKETCH_SIZE = 13
-PAIR_BLOCKS = 8
+TILES_PER_CORE = 4
 
 
 def approx_active_users(
@@ -67,29 +68,39 @@ def audience_sketches(clicks: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def overlaps(audiences: DataFrame) -> DataFrame:
+def overlaps(audiences: DataFrame, cores: int | None = None) -> DataFrame:
     """One row for every two audiences. Only sketches are paired, never users.
 
-    The square of audiences is cut into tiles that are joined by key, so neither side has to fit
-    in one task. Tiles are small but slow, so Spark is kept from merging their tasks.
+    The triangle of pairs is cut into a few tiles for each of the `cores`, by default the session's,
+    and these are joined by key. Tiles are small but slow, so Spark is kept from merging their tasks.
     """
-    own_block = F.pmod(F.xxhash64("audience"), F.lit(PAIR_BLOCKS))
-    any_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PAIR_BLOCKS - 1)))
-
-    def side(suffix: str, own_axis: str, other_axis: str) -> DataFrame:
-        named = [F.col(name).alias(f"{name}_{suffix}") for name in audiences.columns]
-        return audiences.select(*named, own_block.alias(own_axis), any_block.alias(other_axis))
-
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    tiles = TILES_PER_CORE * (cores or audiences.sparkSession.sparkContext.defaultParallelism)
+    last = F.lit(math.isqrt(2 * tiles) - 1)
+    block = F.pmod(F.hash("audience"), last + 1)
+    member = F.struct("audience", "users")
+    rows = audiences.select(block, F.explode(F.sequence(block, last)), member, "sketch")
+    columns = audiences.select(F.explode(F.sequence(F.lit(0), block)), block, member, "sketch")
+
+    first, second = F.least("one", "other"), F.greatest("one", "other")
     return (
-        side("a", "tile_row", "tile_column")
-        .repartition(PAIR_BLOCKS**2, "tile_row", "tile_column")
-        .join(side("b", "tile_column", "tile_row"), ["tile_row", "tile_column"])
-        .where(F.col("audience_a") < F.col("audience_b"))
-        .select("audience_a", "audience_b", "users_a", "users_b", both.alias("users_both"))
+        rows.toDF("row", "column", "one", "one_sketch")
+        .repartition(tiles, "row", "column")
+        .join(columns.toDF("row", "column", "other", "other_sketch"), ["row", "column"])
+        .where((F.col("row") < F.col("column")) | (F.col("one") < F.col("other")))
+        .select(
+            first["audience"].alias("audience_a"),
+            second["audience"].alias("audience_b"),
+            first["users"].alias("users_a"),
+            second["users"].alias("users_b"),
+            _size_of_both("one_sketch", "other_sketch").alias("users_both"),
+        )
     )
 
 
+def _size_of_both(one: str, other: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_intersection(one, other))
+
+
 def _members(rows: DataFrame, kind: str, label: str) -> DataFrame:
     return rows.where(F.col("user_id").isNotNull() & (F.col(label) != "")).select(
         F.concat(F.lit(f"{kind}:"), label).alias("audience"), "user_id"

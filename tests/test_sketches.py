@@ -50,6 +50,16 @@ def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
     assert pair[2:] == approx((300_000, 200_000, 100_000), rel=0.05)
 
 
+@pytest.mark.parametrize("cores", [2, 30])
+def test_pairs_of_audiences_are_spread_over_all_cores(spark, cores):
+    members = spark.range(80).selectExpr("'u1' AS user_id", "string(id) AS utm_campaign", "'' flag_name")
+    pairs = distinct_users.overlaps(distinct_users.audience_sketches(members, members), cores)
+    found = pairs.select("audience_a", "audience_b", F.spark_partition_id()).collect()
+    names = sorted(f"campaign:{number}" for number in range(80))
+    assert sorted(row[:2] for row in found) == list(combinations(names, 2))
+    assert cores < len({task for *_, task in found}) <= distinct_users.TILES_PER_CORE * cores
+
+
 def test_event_age_quantiles(spark, source):
     events = sql_frame(source, "silver_events").merge(sql_frame(source, "first_signups"))
     events["age"] = (events["event_ts"] - events["signup_at"]) // pd.Timedelta(seconds=1)
