@@ -23,13 +23,16 @@ _UTC = rf"{_DAY}(?:{_CLOCK}(?:Z| UTC)?)?"
 _UTC_TEXT = rf"^{_UTC}\z"
 _PADDED_UTC_TEXT = rf"(?U)^\s*{_UTC}\s*\z"
 _OFFSET_TEXT = rf"(?U)^\s*{_DAY}{_CLOCK}[+-][0-9]{{2}}(?::[0-9]{{2}})?\s*\z"
+_DATE_TEXT = rf"(?U)^\s*{_DAY}\s*\z"
 _EPOCH_MILLIS = r"^[0-9]{13}\z"
 _EPOCH_SECONDS = r"^[0-9]{10}\z"
 _US_DATE = r"(?U)^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*\z"
 
 
-def at(moment: datetime) -> Column:
-    """A timestamp literal. A moment without a zone is taken as UTC."""
+def at(moment: datetime | Column) -> Column:
+    """A moment as a column, unless it is one. A moment without a zone is taken as UTC."""
+    if isinstance(moment, Column):
+        return moment
     if moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
@@ -76,6 +79,11 @@ def parse_time(text: ColumnOrName) -> Column:
     )
 
 
+def parse_date(text: ColumnOrName) -> Column:
+    """Year-month-day text as a date; null for anything else, which a bare cast would guess at."""
+    return F.when(as_column(text).rlike(_DATE_TEXT), trimmed(text).try_cast("date"))
+
+
 def parse_us_date(text: ColumnOrName) -> Column:
     """Month/day/year text as a date; null when impossible or in another format."""
     text = as_column(text)

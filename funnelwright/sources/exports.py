@@ -2,18 +2,26 @@
 
 A source is a folder with one `<export>.parquet` or `<export>.csv` per export, each a file or a
 folder of files, or else `catalog:<database>` for tables of those names in the session's catalog.
+
+A CSV file is split between tasks at line ends, and a broken record stops the load. Where quoted
+values hold line feeds, turn on MULTI_LINE_SETTING; each file is then read by one task.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from funnelwright.functions.text import is_blank
-from funnelwright.functions.times import parse_time, utc_clock
+from funnelwright.functions.times import parse_date, parse_time, utc_clock
 from funnelwright.sources.files import Folder
 
 CATALOG_PREFIX = "catalog:"
 FILES_PER_BATCH = 10_000
+MULTI_LINE_SETTING = "spark.funnelwright.csv.multiLine"
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_type", "event_ts", "session_id")
 
@@ -46,6 +54,16 @@ SCHEMAS = {
         "end_date": "string",
         "invoice_id": "string",
     },
+    "raw_invoices": {
+        "entry_id": "bigint",
+        "invoice_id": "string",
+        "subscription_id": "string",
+        "billed_on": "date",
+        "amount": "decimal(12,2)",
+        "currency": "string",
+        "status": "string",
+        "recorded_at": "timestamp_ntz",
+    },
     "raw_feature_flags": {
         "user_id": "string",
         "flag_name": "string",
@@ -72,13 +90,24 @@ _CSV_OPTIONS = {
     "header": True,
     "enforceSchema": False,
     "escape": '"',
-    # Quoted values may hold line feeds. One task reads one file, so export in many files.
-    "multiLine": True,
     "mode": "FAILFAST",
+    # A record with too few or too many fields shows only if all its fields are parsed.
+    "columnPruning": False,
     # With a marker that no export holds, a bare empty field is null and "" stays empty.
     "nullValue": "\uffff",
 }
 
+# By type, a value that no export holds. It stands in for a column that a Parquet file lacks.
+_ABSENT = {
+    "string": "'\U0010ffff absent'",
+    "date": "DATE '9876-05-04'",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+    "integer": "-2147483601",
+    "long": "-9223372036854775801",
+    "double": "-9.87654321E300",
+}
+
 
 class ExportError(ValueError):
     """An export is missing or lacks a declared column."""
@@ -89,7 +118,12 @@ def read_export(spark: SparkSession, source: str, name: str) -> DataFrame:
     if table := _catalog_table(source, name):
         return conform(spark.table(table), name)
     file_format, options = _stored_format(spark, source, name)
-    return conform(spark.read.load(f"{source}/{name}.{file_format}", file_format, **options), name)
+    path = f"{source}/{name}.{file_format}"
+    stored = spark.read.load(path, file_format, **options)
+    rows = conform(stored, name)
+    if file_format == "parquet" and Folder(spark, source).has_folder(f"{name}.parquet"):
+        _check_every_file(spark.read.schema(_marking_absence(stored.schema)).parquet(path), name)
+    return rows
 
 
 def stream_export(
@@ -106,13 +140,15 @@ def stream_export(
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # No file has arrived yet, so those to come must be laid out exactly as declared.
-        layout = ", ".join(
-            f"{column} {'string' if file_format == 'csv' else kind}"
-            for column, kind in SCHEMAS[name].items()
-        )
+        kinds = dict.fromkeys(SCHEMAS[name], "string") if file_format == "csv" else SCHEMAS[name]
+        layout = StructType.fromDDL(", ".join(map(" ".join, kinds.items())))
     # A file stream refuses a path that is a single file, but accepts a pattern that matches one.
     pattern = f"{source}/{{{name}.{file_format}}}"
-    return conform(reader.load(pattern, file_format, layout, **options), name)
+    if file_format == "csv":
+        return conform(reader.load(pattern, file_format, layout, **options), name)
+    files = reader.load(pattern, file_format, _marking_absence(layout))
+    complaint = _complaint(_absences(files.schema, name))
+    return conform(files.where(F.assert_true(complaint.isNull(), complaint).isNull()), name)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -128,6 +164,40 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _marker(field: StructField) -> str | None:
+    kind = field.dataType
+    if isinstance(kind, DecimalType):
+        return f"CAST('-{'9' * kind.precision}E-{kind.scale}' AS {kind.simpleString()})"
+    return _ABSENT.get(kind.typeName())
+
+
+def _marking_absence(schema: StructType) -> StructType:
+    """Spark takes the schema from one file, and would fill in nulls where another lacks a column."""
+    defaults = [{"EXISTS_DEFAULT": _marker(field)} if _marker(field) else {} for field in schema]
+    return StructType(
+        [StructField(field.name, field.dataType, True, own) for field, own in zip(schema, defaults)]
+    )
+
+
+def _absences(schema: StructType, name: str) -> dict[str, Column]:
+    """For each declared column, whether a row's file lacks it."""
+    marked = [field for field in schema if field.name in SCHEMAS[name] and _marker(field)]
+    return {field.name: F.col(field.name) == F.expr(_marker(field)) for field in marked}
+
+
+def _complaint(absences: dict[str, Column]) -> Column:
+    column = F.coalesce(*(F.when(is_absent, name) for name, is_absent in absences.items()))
+    return F.concat(F.lit("the column "), column, F.lit(" is missing from "), "_metadata.file_path")
+
+
+def _check_every_file(files: DataFrame, name: str) -> None:
+    """The statistics in a sound file's footer mostly rule the markers out without a scan."""
+    absences = _absences(files.schema, name)
+    faulty = files.where(reduce(operator.or_, absences.values()))
+    if complaint := faulty.agg(F.min(_complaint(absences))).first()[0]:
+        raise ExportError(complaint)
+
+
 def _catalog_table(source: str, name: str) -> str | None:
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
@@ -140,7 +210,7 @@ def _stored_format(spark: SparkSession, source: str, name: str) -> tuple[str, di
     if folder.has(f"{name}.parquet"):
         return "parquet", {}
     if folder.has(f"{name}.csv"):
-        return "csv", _CSV_OPTIONS
+        return "csv", _CSV_OPTIONS | {"multiLine": spark.conf.get(MULTI_LINE_SETTING, "false")}
     raise ExportError(f"{source} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -153,6 +223,7 @@ def _typed(name: str, found: str, declared: str) -> Column:
         return utc_clock(value)
     if found != "string":
         return value.cast(declared)
-    parsed = parse_time(value) if declared == "timestamp_ntz" else value.try_cast(declared)
+    parse = {"timestamp_ntz": parse_time, "date": parse_date}.get(declared)
+    parsed = parse(value) if parse else value.try_cast(declared)
     failure = F.raise_error(F.concat(F.lit(f"{name} is not a {declared}: "), value))
     return F.when(is_blank(value), None).otherwise(F.coalesce(parsed, failure))

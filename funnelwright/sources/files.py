@@ -14,6 +14,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_children: set[str] = set()
 
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -26,6 +27,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._entry(name))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether it holds a folder of that name."""
+        return self._system.isDirectory(self._entry(name))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         matches = self._system.globStatus(self._entry(pattern)) or []
@@ -63,12 +68,23 @@ class Folder:
         if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def new_child(self, prefix: str) -> str:
+        """An unused name for a subfolder, which this object, and no other, may remove again."""
+        name = f"{prefix}-{uuid4().hex[:16]}"
+        self._own_children.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a subfolder if its name came from `new_child`."""
+        if name in self._own_children:
+            self._system.delete(self._entry(name), True)
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
         """The path of a newly made subfolder, which is removed again when the block ends."""
-        name = f"{prefix}-{uuid4().hex}"
+        name = self.new_child(prefix)
         self._system.mkdirs(self._entry(name))
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._system.delete(self._entry(name), True)
+            self.remove_if_own(name)

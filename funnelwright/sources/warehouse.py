@@ -2,24 +2,27 @@
 
 Spark writes each load to a new folder. A small commit file then names the folders that make up the
 table and records which input they cover; until it appears, readers see the previous version.
-A table takes one writer at a time, and nothing in it is ever overwritten or deleted.
+A table takes one writer at a time. No file is overwritten, nor any deleted that another run wrote.
 
 Plain Parquet has no atomic replace or upsert, and this needs no library beyond Spark. Jobs use only
 `Table`, so where Delta Lake or Iceberg is installed, it is the one class to swap.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, partial
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.functions.text import trimmed
 from funnelwright.operators.joins import null_safe_join
 from funnelwright.session import shuffle_partitions
+from funnelwright.sources.catalog import current_rows_query, quoted
 from funnelwright.sources.files import Folder
 from funnelwright.sources.scratch import new_folder
 
@@ -35,7 +38,11 @@ MAX_CHANGE_SHARE = 0.25
 # About a year of daily partitions. This only steers how many files a partition is written in.
 EXPECTED_PARTITIONS = 365
 
+# The table of trimmed user ids whose rows no table of the warehouse takes in.
+ERASED_ACCOUNTS = "erased_accounts"
+
 _VERSION = "table_version"
+_NAMESPACE_FILE = "_published-as-"
 
 Progress = Mapping[str, int]
 
@@ -46,7 +53,7 @@ class Layout(NamedTuple):
     partition_by: str
     cluster_by: str
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame, *first_by: str) -> DataFrameWriter:
         """Shuffle the rows so that each task writes few files; Spark splits any oversized part.
 
         The larger the session's shuffles are set, the more buckets a folder is divided into.
@@ -57,8 +64,8 @@ class Layout(NamedTuple):
             rows.withColumn("bucket", bucket)
             .hint("rebalance", self.partition_by, "bucket")
             .drop("bucket")
-            .sortWithinPartitions(self.partition_by, self.cluster_by)
-            .write.partitionBy(self.partition_by)
+            .sortWithinPartitions(*first_by, self.partition_by, self.cluster_by)
+            .write.partitionBy(*first_by, self.partition_by)
         )
 
 
@@ -76,50 +83,76 @@ class _Commit:
 
 
 class Table:
-    """A full snapshot plus the changes since, so that an upsert writes only the rows it changes."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    """A full snapshot plus the changes since, so that an upsert writes only the rows it changes.
+
+    Rows pass through `admit` before they are stored, and `announce` hears of every commit.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        admit: Callable[[DataFrame], DataFrame],
+        announce: Callable[[], None],
+    ):
         self.spark = spark
         self.path = path
+        self._admit, self._announce = admit, announce
         self._folder = Folder(spark, path)
         self._latest = _Commit()
         self._snapshots: dict[str, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether any load has been committed."""
-        return self._current().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of loads committed so far."""
+        return self._current().version
 
     def progress(self) -> Progress:
         """For each input that was recorded with a load, how far it has been applied."""
         return self._current().progress
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The table as it is now. Later loads do not alter the returned rows.
 
         `among` keeps only the rows that agree with one of its rows in all its columns. They are
         picked before upserts are resolved, so looking up a few keys does not shuffle the table.
+        `within` is a condition on the partition column; no other partition is read.
         """
-        commit = self._current()
+        commit, within = self._current(), F.lit(True) if within is None else within
         rows = self._read_snapshot(commit).withColumn(_VERSION, F.lit(""))
         added = self._read_changes(commit, INSERT, UPDATE)
         if added is not None:
             rows = rows.unionByName(added)
+        rows = rows.where(within)
         if among is not None:
             rows = null_safe_join(rows, among, among.columns, "left_semi")
         retired = self._read_changes(commit, UPDATE, DELETE)
         if retired is not None:
-            retired = retired.groupBy(*commit.key).agg(F.max(_VERSION).alias("retired_in"))
+            last_time = F.max(_VERSION).alias("retired_in")
+            retired = retired.where(within).groupBy(*commit.key).agg(last_time)
             match = [F.col(f"rows.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in commit.key]
             match.append(F.col(_VERSION) < F.col("retired_in"))
             rows = rows.alias("rows").join(retired.alias("gone"), match, "left_anti")
         return rows.drop(_VERSION)
 
+    def query(self) -> str:
+        """Plain SQL over the table's files for what `read` returns now."""
+        commit = self._current()
+        has_rows = self._folder.last_name(f"{commit.snapshot}/[!_.]*")
+        holding = [commit.snapshot] * bool(has_rows) + _changes(commit, INSERT, UPDATE)
+        schema, path = StructType.fromJson(commit.schema), self._folder.address_of("")
+        retiring = _changes(commit, UPDATE, DELETE)
+        return current_rows_query(path, schema, commit.key, holding, retiring)
+
     def replace(
         self, rows: DataFrame, layout: Layout | None = None, progress: Progress | None = None
     ) -> DataFrame:
         """Make `rows` the whole table, forget earlier progress, and return the stored rows."""
         version = self._current().version + 1
-        folder = _new_version_folder(version)
+        folder, rows = self._new_folder(version), self._admit(rows)
         writer = layout.writer(rows) if layout else rows.write
         writer.parquet(f"{self.path}/{folder}")
         self._publish(
@@ -135,23 +168,30 @@ class Table:
         return self.read()
 
     def apply(
-        self, changes: DataFrame, key: Sequence[str] = (), progress: Progress | None = None
+        self,
+        changes: DataFrame,
+        key: Sequence[str] = (),
+        progress: Progress | None = None,
+        layout: Layout | None = None,
     ) -> None:
         """Commit rows marked in the `CHANGE` column, together with the `progress` they stand for.
 
         An insert adds its row, a delete removes all stored rows with its `key`, and an update does
-        both. Null keys match each other. A table that does not exist yet is created.
+        both. Null keys match each other. A table that does not exist yet is created, with `layout`.
+        The partition of a row must follow from its key, unless it is deleted and inserted anew.
         """
         commit = self._current()
         if not commit.version:
             first_rows = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
-            self.replace(first_rows, progress=progress)
+            self.replace(first_rows, layout, progress)
             return
         if key and commit.key and list(key) != list(commit.key):
             raise ValueError(f"{self.path} is keyed by {commit.key}, not by {key}")
-        folder = _new_version_folder(commit.version + 1)
-        ordered = changes.select(*StructType.fromJson(commit.schema).names, CHANGE)
-        ordered.write.partitionBy(CHANGE).parquet(f"{self.path}/{folder}")
+        folder = self._new_folder(commit.version + 1)
+        rows = self._admit(changes.select(*StructType.fromJson(commit.schema).names, CHANGE))
+        layout = commit.layout and Layout(*commit.layout)
+        writer = layout.writer(rows, CHANGE) if layout else rows.write.partitionBy(CHANGE)
+        writer.parquet(f"{self.path}/{folder}")
         written = [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{CHANGE}=*")]
         commit = replace(
             commit,
@@ -166,9 +206,11 @@ class Table:
         if is_due and len(commit.changes) > MAX_CHANGE_FOLDERS:
             self.compact()
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, layout: Layout | None = None
+    ) -> None:
         """Add rows to the table."""
-        self.apply(rows.withColumn(CHANGE, F.lit(INSERT)), progress=progress)
+        self.apply(rows.withColumn(CHANGE, F.lit(INSERT)), progress=progress, layout=layout)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> None:
         """Add rows in place of all stored rows that share their key."""
@@ -176,10 +218,18 @@ class Table:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which reading is a plain scan again."""
+        if self._current().changes:
+            self.rewrite()
+
+    def rewrite(self) -> None:
+        """Store the present rows as a new snapshot, with the same layout and progress."""
         commit = self._current()
-        if commit.changes:
-            layout = Layout(*commit.layout) if commit.layout else None
-            self.replace(self.read(), layout, commit.progress)
+        self.replace(self.read(), commit.layout and Layout(*commit.layout), commit.progress)
+
+    def discard_own_history(self) -> None:
+        """Remove the unused folders that were written through this very object."""
+        for folder in self.unused_folders():
+            self._folder.remove_if_own(folder.removeprefix(f"{self.path}/"))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned loads, for a retention policy to remove."""
@@ -203,6 +253,10 @@ class Table:
     def _publish(self, commit: _Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._latest = commit
+        self._announce()
+
+    def _new_folder(self, version: int) -> str:
+        return self._folder.new_child(f"{_VERSION}={version:09d}")
 
     def _read_snapshot(self, commit: _Commit) -> DataFrame:
         """A snapshot never changes, so its files are listed only once."""
@@ -215,7 +269,7 @@ class Table:
         return self._snapshots[commit.snapshot]
 
     def _read_changes(self, commit: _Commit, *kinds: str) -> DataFrame | None:
-        paths = [f"{self.path}/{name}" for name in commit.changes if name.endswith(kinds)]
+        paths = [f"{self.path}/{name}" for name in _changes(commit, *kinds)]
         if not paths:
             return None
         schema = StructType.fromJson(commit.schema).add(_VERSION, "string")
@@ -227,8 +281,8 @@ def _commit_file(version: int) -> str:
     return f"commit-{version:09d}.json"
 
 
-def _new_version_folder(version: int) -> str:
-    return f"{_VERSION}={version:09d}-{uuid4().hex[:8]}"
+def _changes(commit: _Commit, *kinds: str) -> list[str]:
+    return [folder for folder in commit.changes if folder.endswith(kinds)]
 
 
 class Warehouse:
@@ -241,14 +295,47 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}")
+            table = Table(self.spark, f"{self.path}/{name}", self._admit, partial(self._show, name))
+            self._tables.setdefault(name, table)
         return self._tables[name]
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
     def table_names(self) -> list[str]:
         """The names of the stored tables."""
-        return [name for name in Folder(self.spark, self.path).names("*") if self[name].exists()]
+        return [name for name in self._folder.names("[!_.]*") if self[name].exists()]
 
     def register_views(self) -> None:
-        """Make every stored table available to `spark.sql` under its name."""
+        """Make every stored table available to this session's `spark.sql` under its name."""
         for name in self.table_names():
             self[name].read().createOrReplaceTempView(name)
+
+    def publish(self, namespace: str) -> None:
+        """Give every table a lasting view in the catalog, which any job's commits keep current."""
+        if not re.fullmatch(r"\w+", namespace):
+            raise ValueError(f"{namespace!r} is no name for a database")
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION :folder",
+            {"folder": self._folder.address_of(f"_databases/{namespace}")},
+        )
+        if not self._folder.has(_NAMESPACE_FILE + namespace):
+            self._folder.publish_text(_NAMESPACE_FILE + namespace, "")
+        for name in self.table_names():
+            self._show(name)
+
+    def _show(self, name: str) -> None:
+        """Point the table's views at its present files. A session with another catalog has none."""
+        for file in self._folder.names(f"{_NAMESPACE_FILE}*"):
+            namespace = file.removeprefix(_NAMESPACE_FILE)
+            if self.spark.catalog.databaseExists(namespace):
+                view = f"{quoted(namespace)}.{quoted(name)}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self[name].query()}")
+
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        """The rows less those of erased accounts."""
+        if "user_id" not in rows.columns or not self[ERASED_ACCOUNTS].exists():
+            return rows
+        is_erased = trimmed("user_id") == F.col("erased_id")
+        return rows.join(self[ERASED_ACCOUNTS].read(), is_erased, "left_anti")

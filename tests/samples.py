@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "decimal(12,2)": pa.decimal128(12, 2),
     "decimal(12,6)": pa.decimal128(12, 6),
 }
 
@@ -40,7 +41,8 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     files = folder / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    pq.write_table(_arrow(SCHEMAS[name], rows), files / f"part-{number}.parquet")
+    pq.write_table(_arrow(SCHEMAS[name], rows), draft := folder / "draft")
+    draft.rename(files / f"part-{number}.parquet")
 
 
 def write_exports(folder: Path, **rows: list[dict]) -> Path:
@@ -87,8 +89,11 @@ class _OddRows:
         resent = [row | {"event_id": self._id("e")} for row in self.random.sample(events, 150)]
         landings = (datetime(2024, 11, 5), datetime(2024, 12, 31), datetime(2025, 1, 1))
         deliveries = self._rows(self._event, 200) + resent + resent[:30]
+        users = self._rows(self._user, 100)
+        for user in users[2::9]:
+            user["lifecycle_stage"] = " Closed"
         return {
-            "raw_users": self._rows(self._user, 100),
+            "raw_users": users,
             "raw_events": events,
             "raw_marketing_clicks": self._rows(self._click, 250),
             "raw_subscriptions": self._rows(self._subscription, 110),
@@ -106,6 +111,7 @@ class _OddRows:
                     ("GBP", date(2024, 10, 28), "1.3"),
                 ]
             ],
+            "raw_invoices": [self._invoice_entry(number) for number in range(300)],
         }
 
     def _any(self, *values):
@@ -189,6 +195,18 @@ class _OddRows:
             "invoice_id": self._id("i"),
         }
 
+    def _invoice_entry(self, number: int) -> dict:
+        return {
+            "entry_id": number,
+            "invoice_id": self._rarely(f"i{self.random.randrange(150)}", " i1", *BLANKS),
+            "subscription_id": self._rarely(self._id("b"), "manual"),
+            "billed_on": self._rarely(self._moment().date(), None, date(2025, 1, 1)),
+            "amount": self._rarely(Decimal(self._any("9.99", "20", "-5", "1")), None),
+            "currency": self._any("usd", "EUR", " eur", "GBP", "XXX", None),
+            "status": self._any("paid", "paid", " Open", "VOID ", "", None),
+            "recorded_at": self._rarely(self._moment(), None),
+        }
+
     def _flag(self) -> dict:
         names = ("qs_v1", "quickstart_v1", " QuickStart", "QS_V1", "Dark_Mode", "beta", "", None)
         return {

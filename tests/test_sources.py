@@ -1,6 +1,6 @@
 """Reading exports and storing tables. The file contents are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from funnelwright.sources import warehouse
-from funnelwright.sources.exports import ExportError, read_export
+from funnelwright.sources.exports import MULTI_LINE_SETTING, ExportError, read_export
 from funnelwright.sources.files import Folder
 from funnelwright.sources.scratch import CHECKPOINT_SETTING, shared_folder, staged
 from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Layout, Warehouse
-from tests.samples import export, table
+from tests.samples import add_file, export, table
 
 
 @pytest.fixture
@@ -22,6 +22,14 @@ def scores(spark, tmp_path):
     return Warehouse(spark, tmp_path)["scores"]
 
 
+@pytest.fixture
+def setting(spark):
+    names = []
+    yield lambda name, value: (names.append(name), spark.conf.set(name, value))
+    for name in names:
+        spark.conf.unset(name)
+
+
 def rows(spark, *pairs):
     return table(spark, "name string, score int", pairs)
 
@@ -30,7 +38,8 @@ def contents(stored) -> list[tuple]:
     return sorted(map(tuple, stored.collect()), key=lambda row: row[1])
 
 
-def test_csv_columns_are_matched_by_name_and_kept_as_they_came(spark, tmp_path):
+def test_csv_columns_are_matched_by_name_and_kept_as_they_came(spark, tmp_path, setting):
+    setting(MULTI_LINE_SETTING, True)
     lines = [
         "\ufeffflag_name,extra,user_id,exposed_at",
         '"a,""b""",x, u1 ,2024-06-01T10:00:00+02',
@@ -45,6 +54,41 @@ def test_csv_columns_are_matched_by_name_and_kept_as_they_came(spark, tmp_path):
     ]
 
 
+def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20k")
+    lines = "".join(f'u{number},"a,b",2024-06-01\n' for number in range(5000))
+    (tmp_path / "raw_feature_flags.csv").write_text(f"user_id,flag_name,exposed_at\n{lines}")
+    tasks = read_export(spark, tmp_path, "raw_feature_flags").groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.agg(F.count("exposed_at")).collect()]
+    assert len(sizes) > 3 and sum(sizes) == 5000
+
+
+def test_a_line_feed_in_a_value_stops_the_load_unless_it_is_allowed(spark, tmp_path):
+    (tmp_path / "raw_feature_flags.csv").write_text('user_id,flag_name,exposed_at\nu1,"a\nb",\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_export(spark, tmp_path, "raw_feature_flags").select("user_id").collect()
+
+
+@pytest.mark.parametrize("column", ["invoice_id", "entry_id", "billed_on", "amount", "recorded_at"])
+def test_a_later_file_without_a_column_is_named(spark, tmp_path, column):
+    add_file(tmp_path, "raw_invoices", [{"entry_id": 1}])
+    files = tmp_path / "raw_invoices.parquet"
+    assert read_export(spark, tmp_path, "raw_invoices").count() == 1
+    pq.write_table(pq.read_table(files).drop_columns(column), files / "part-1.parquet")
+    with pytest.raises(ExportError, match=f"{column} is missing from .*part-1.parquet"):
+        read_export(spark, tmp_path, "raw_invoices")
+
+
+@pytest.mark.parametrize("text", ["2024", "2024-06", "2024-06-01 junk", "2024-02-30"])
+def test_dates_are_never_guessed(spark, tmp_path, text):
+    file = tmp_path / "currency_rates.csv"
+    file.write_text("currency,rate_date,usd_rate\nEUR, 2024-6-1 ,1\n")
+    assert read_export(spark, tmp_path, "currency_rates").first().rate_date == date(2024, 6, 1)
+    file.write_text(f"currency,rate_date,usd_rate\nEUR,{text},1\n")
+    with pytest.raises(PySparkException, match=f"rate_date is not a date: {text}"):
+        read_export(spark, tmp_path, "currency_rates").collect()
+
+
 def test_a_missing_export_or_column_is_named(spark, tmp_path):
     (tmp_path / "raw_feature_flags.csv").write_text("user_id,flag_name\nu1,beta\n")
     with pytest.raises(ExportError, match="exposed_at"):
@@ -130,6 +174,25 @@ def test_stored_tables_can_be_queried_by_name(spark, scores, tmp_path):
     assert spark.sql("SELECT sum(score) FROM scores").first()[0] == 3
 
 
+@pytest.mark.parametrize("layout", [None, Layout("name", "score")])
+def test_a_published_name_shows_another_session_the_current_rows(spark, scores, tmp_path, layout):
+    def as_published() -> list[tuple]:
+        found = spark.newSession().table("games.scores")
+        assert found.dtypes == [("name", "string"), ("score", "int")]
+        return contents(found)
+
+    scores.replace(rows(spark), layout)
+    Warehouse(spark, tmp_path).publish("games")
+    assert as_published() == []
+    scores.replace(rows(spark, ("a", 1), ("z", 2)), layout)
+    scores.replace(rows(spark, ("a", 3), (None, 4), ("b", 5)), layout)
+    assert as_published() == [("a", 3), (None, 4), ("b", 5)]
+    for score in (6, 8):
+        scores.upsert(rows(spark, ("a", score), (None, score + 1)), ["name"])
+    scores.apply(rows(spark, ("b", None)).withColumn(CHANGE, F.lit(DELETE)), ["name"])
+    assert as_published() == [("a", 8), (None, 9)]
+
+
 def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.publish_text("commit", "first")
