@@ -10,7 +10,9 @@ from typing import get_args, get_origin
 
 from funnelwright.jobs import AREAS, Job, all_jobs, jobs_in, purpose
 from funnelwright.session import build_session
+from funnelwright.sources.exports import MULTI_LINE_SETTING
 from funnelwright.sources.warehouse import Warehouse
+from funnelwright.streaming.runner import BATCH_TIME, RunTime
 
 _READERS = {
     datetime: datetime.fromisoformat,
@@ -48,8 +50,12 @@ def _compact(path: str) -> None:
             print(folder)
 
 
-def _run(job: Job, source: str, output: str | None, show: int, **parameters) -> None:
+def _run(
+    job: Job, source: str, output: str | None, show: int, multi_line_csv: bool, **parameters
+) -> None:
     spark = build_session()
+    if multi_line_csv:
+        spark.conf.set(MULTI_LINE_SETTING, True)
     if _keeps_tables(job):
         result = job(spark, source, output, **parameters)
     else:
@@ -80,13 +86,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("source", help="a folder of exports, a warehouse, or catalog:<database>")
     command.add_argument("--output", required=_keeps_tables(job), help="the warehouse to write to")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.add_argument(
+        "--multi-line-csv", action="store_true", help="allow line feeds in quoted CSV values"
+    )
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "source", "output"):
             continue
         option, kind = f"--{name.replace('_', '-')}", parameter.annotation
         if name == "run_time":
-            now = datetime.now(timezone.utc)
-            command.add_argument(option, type=_READERS[kind], default=now, help="default: now")
+            now = BATCH_TIME if kind is RunTime else datetime.now(timezone.utc)
+            command.add_argument(option, type=_READERS[datetime], default=now, help="default: now")
         elif kind is bool:
             toggle = argparse.BooleanOptionalAction
             command.add_argument(option, action=toggle, default=parameter.default)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,53 +16,61 @@ from funnelwright.sources.scratch import materialise
 MAX_JOINED_SIGNUPS = 8
 
 
+class Signups(NamedTuple):
+    """Registrations, and the ids that have too many of them to be joined; None if no id has."""
+
+    users: DataFrame
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, users: DataFrame) -> "Signups":
+        """Look for the crowded ids. They only decide how pairs are counted, not the counts."""
+        crowded = (
+            users.groupBy("user_id")
+            .count()
+            .where(F.col("count") > MAX_JOINED_SIGNUPS)
+            .select("user_id")
+        )
+        return cls(users, None if crowded.isEmpty() else materialise(crowded, "crowded"))
+
+
 def count_signup_pairs(
     activity: DataFrame,
-    users: DataFrame,
+    signups: Signups,
     moment: str,
     spans: Mapping[str, Span],
     busy_users: HotKeys | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Weigh each activity row by the number of its user's signups whose span holds it.
+    """Weigh each dated activity row by the number of its user's signups whose span holds it.
 
     The result has one weight column per span. A row may come back in several parts whose weights
-    add up, so aggregate the result with sums and extremes. Rows of users without a signup time
-    are left out.
+    add up, so aggregate the result with sums and extremes. Rows of unknown users are left out, or
+    with `how` left come back once, with `is_orphan` set.
 
     Ids with a few signups are simply joined. For an id with more, such as a placeholder, a join
     would multiply two large groups, so its pairs are counted along its timeline instead.
     """
     activity = activity.where(F.col(moment).isNotNull())
-    signups = users.where(F.col("signup_at").isNotNull()).select("user_id", "signup_at")
-    crowded = (
-        signups.groupBy("user_id")
-        .count()
-        .where(F.col("count") > MAX_JOINED_SIGNUPS)
-        .select("user_id")
-    )
-    if crowded.isEmpty():
-        return _by_join(activity, signups, moment, spans, busy_users)
+    users, crowded = signups.users.select("user_id", "signup_at"), signups.crowded
+    weights = [flag(span.holds(moment, "signup_at")).alias(name) for name, span in spans.items()]
 
-    crowded, repeated = materialise(crowded, "crowded"), hot_keys(signups, "user_id")
-    few = lookup(signups, crowded, "user_id", "left_anti", repeated)
-    many = lookup(signups, crowded, "user_id", "left_semi", repeated)
+    def by_join(few: DataFrame) -> DataFrame:
+        pairs = lookup(activity, few.withColumn("known", F.lit(True)), "user_id", how, busy_users)
+        return pairs.select(*activity.columns, *weights, F.col("known").isNull().alias("is_orphan"))
+
+    if crowded is None:
+        return by_join(users)
+    repeated = hot_keys(users, "user_id")
+    few = lookup(users, crowded, "user_id", "left_anti", repeated)
+    many = lookup(users.dropna(), crowded, "user_id", "left_semi", repeated)
     theirs = lookup(activity, crowded, "user_id", "left_semi", busy_users)
-    return _by_join(activity, few, moment, spans, busy_users).unionByName(
-        _by_timeline(theirs, many, moment, spans)
+    # In the join a crowded id stands as one undated signup, which marks it as known.
+    return by_join(few.unionByName(crowded, allowMissingColumns=True)).unionByName(
+        _by_timeline(theirs, many, moment, spans).withColumn("is_orphan", F.lit(False))
     )
 
 
-def _by_join(
-    activity: DataFrame,
-    signups: DataFrame,
-    moment: str,
-    spans: Mapping[str, Span],
-    busy_users: HotKeys | None,
-) -> DataFrame:
-    weights = [flag(span.holds(moment, "signup_at")).alias(name) for name, span in spans.items()]
-    return lookup(activity, signups, "user_id", hot=busy_users).select(*activity.columns, *weights)
-
-
 def _by_timeline(
     activity: DataFrame, signups: DataFrame, moment: str, spans: Mapping[str, Span]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import evaluated_once
@@ -13,7 +13,7 @@ from funnelwright.sources.exports import EVENT_COLUMNS
 LOADED, MALFORMED = "loaded", "malformed"
 
 
-def stamp(export: DataFrame, run_time: datetime) -> DataFrame:
+def stamp(export: DataFrame, run_time: datetime | Column) -> DataFrame:
     """The export's rows unchanged, plus `ingested_at`."""
     return export.withColumn("ingested_at", at(run_time))
 

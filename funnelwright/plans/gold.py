@@ -1,5 +1,7 @@
 """The gold layer: each registration with its exposures and its way through the funnel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from funnelwright.definitions import (
     TRIAL_EVENT,
     UNKNOWN_CAMPAIGN,
 )
-from funnelwright.functions.columns import flag
+from funnelwright.functions.columns import ColumnOrName, as_column, flag
 from funnelwright.functions.times import DAY, HOUR, elapsed
-from funnelwright.operators.signup_pairs import count_signup_pairs
+from funnelwright.operators.signup_pairs import Signups, count_signup_pairs
 from funnelwright.operators.skew import HotKeys, lookup
 
 TOUCH_COLUMNS = (*(f"touched_{name}" for name in TRACKED_CAMPAIGNS), "campaigns_touched_count")
@@ -53,34 +55,41 @@ def exposure_group(quickstart: Column, trial_campaign: Column) -> Column:
     )
 
 
-def first_time_of(event_type: str) -> Column:
+def first_time_of(event_type: str, moment: ColumnOrName = "event_ts") -> Column:
     """The aggregate for the earliest event of one type."""
-    return F.min(F.when(F.col("event_type") == event_type, F.col("event_ts")))
+    return F.min(F.when(F.col("event_type") == event_type, as_column(moment)))
 
 
-def milestones(
-    events: DataFrame, users: DataFrame, busy_users: HotKeys | None = None
-) -> DataFrame:
+def milestones(events: DataFrame, signups: Signups, busy_users: HotKeys | None = None) -> DataFrame:
     """The MILESTONE_COLUMNS and `last_event_at` of each user active since signup, in one pass.
 
     A user id with several registrations pools them, and depth counts event-signup pairs.
     """
+    since_signup = aged_events(events, signups, busy_users).where(F.col("since") > 0)
+    last_event = F.max("event_ts").alias("last_event_at")
+    return since_signup.groupBy("user_id").agg(*milestone_aggregates(), last_event)
+
+
+def aged_events(
+    events: DataFrame, signups: Signups, busy_users: HotKeys | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The events with the weights that `milestone_aggregates` need, and the columns to `keep`."""
     spans = {"since": SINCE_SIGNUP, "early": FIRST_48_HOURS, "returned": RETENTION_WEEK}
     # Other event names make no difference, and leaving them out narrows the largest join.
     milestone = F.when(F.col("event_type").isin(ACTIVATION_EVENT, TRIAL_EVENT), F.col("event_type"))
-    activity = events.select("user_id", milestone.alias("event_type"), "event_ts")
-    return (
-        count_signup_pairs(activity, users, "event_ts", spans, busy_users)
-        .where(F.col("since") > 0)
-        .groupBy("user_id")
-        .agg(
-            first_time_of(ACTIVATION_EVENT).alias("activated_at"),
-            first_time_of(TRIAL_EVENT).alias("trial_started_at"),
-            F.max(flag(F.col("returned") > 0)).alias("retained_7d"),
-            F.sum("early").alias("event_depth_48h"),
-            F.max("event_ts").alias("last_event_at"),
-        )
-    )
+    activity = events.select("user_id", milestone.alias("event_type"), "event_ts", *keep)
+    return count_signup_pairs(activity, signups, "event_ts", spans, busy_users)
+
+
+def milestone_aggregates() -> list[Column]:
+    """The MILESTONE_COLUMNS over a user's `aged_events`."""
+    since_signup = F.when(F.col("since") > 0, F.col("event_ts"))
+    return [
+        first_time_of(ACTIVATION_EVENT, since_signup).alias("activated_at"),
+        first_time_of(TRIAL_EVENT, since_signup).alias("trial_started_at"),
+        F.max(flag(F.col("returned") > 0)).alias("retained_7d"),
+        F.sum("early").alias("event_depth_48h"),
+    ]
 
 
 def user_profiles(
@@ -90,10 +99,12 @@ def user_profiles(
     subscriptions: DataFrame,
     last_signups: DataFrame,
     repeated_users: HotKeys | None = None,
+    counted_terms: DataFrame | None = None,
 ) -> DataFrame:
     """The profile and payment columns for each row of `users`: all of gold that needs no events.
 
     Every joined table has one row per user, so Catalyst drops those that a report does not use.
+    Given `counted_terms`, only those make a user a payer; the anomaly flag still covers all terms.
     """
     payers = subscriptions.groupBy("user_id").agg(
         F.lit(1).alias("paid"), F.min("start_date").alias("paid_at")
@@ -114,6 +125,10 @@ def user_profiles(
         "paid": F.zeroifnull("paid"),
         "has_anomalous_subscription": F.when(F.col("paid") == 1, flag(starts_early)),
     }
+    if counted_terms is not None:
+        firsts = counted_terms.groupBy("user_id").agg(F.lit(1), F.min("start_date"))
+        per_user.append(firsts.toDF("user_id", "counted", "counted_at"))
+        derived |= {"paid": F.zeroifnull("counted"), "paid_at": F.col("counted_at")}
     return (
         lookup(users, per_user, "user_id", "left", repeated_users)
         .withColumns(derived)
@@ -128,8 +143,8 @@ def user_metrics(
     return with_funnel(lookup(profiles, reached, "user_id", "left", repeated_users))
 
 
-def with_funnel(rows: DataFrame) -> DataFrame:
-    """Gold's columns, from rows with the profile, payment and milestone columns."""
+def with_funnel(rows: DataFrame, *keep: str) -> DataFrame:
+    """Gold's columns and those to `keep`, from rows with the profile, payment and milestone columns."""
     activated = F.col("activated_at").isNotNull()
     tried = F.col("trial_started_at").isNotNull()
     paid = F.col("paid") == 1
@@ -149,6 +164,7 @@ def with_funnel(rows: DataFrame) -> DataFrame:
         *PAYMENT_COLUMNS,
         F.when(tried, F.col("paid")).alias("trial_to_paid"),
         F.when(~activated, skipped_step).alias("funnel_anomaly"),
+        *keep,
     )
 
 

@@ -1,46 +1,59 @@
 """Bringing late event deliveries into the stored silver and gold tables without a rebuild.
 
-Each table records the deliveries it holds in the same commit as their rows, so a job that stops at
-any point takes up exactly what is still missing when it runs again.
+All waiting deliveries go into a table in one commit, and are then entered in that table's ledger.
+Applying a delivery twice changes nothing, so a job that stops between the two simply runs again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME
-from funnelwright.functions.times import at, on_days
+from funnelwright.definitions import FIRST_48_HOURS, RUN_TIME
+from funnelwright.functions.times import on_days
 from funnelwright.operators.joins import null_safe_join
+from funnelwright.operators.signup_pairs import Signups
 from funnelwright.operators.skew import hot_keys, lookup
 from funnelwright.plans.gold import MILESTONE_COLUMNS, milestones, with_funnel
 from funnelwright.plans.layers import LAYOUTS, Layers
-from funnelwright.plans.silver import EVENT_KEY, deduplicate_events, survivor_rank, valid_events
+from funnelwright.plans.silver import (
+    EVENT_KEY,
+    Cleaning,
+    deduplicate_events,
+    survivor_rank,
+    valid_events,
+)
 from funnelwright.sources.exports import read_export
 from funnelwright.sources.scratch import materialise, staged
 from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Progress, Table, Warehouse
 
+SILVER, GOLD = "silver_events", "gold_user_metrics"
+
 _DELIVERY = "delivered_at"
+_BUILD = "built in version"
 
 
 def silver_events_merge(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge event deliveries into the stored silver events, oldest first.
+    """Merge event deliveries into the stored silver events, as if one by one and oldest first.
 
     The table is built from the export if it does not exist yet. Returns the whole table, with
-    `change` saying whether this run inserted a row, updated it or left it unchanged.
+    `change` saying whether deliveries have inserted a row, updated it or left it unchanged since the
+    table was last built, however many runs that took.
     """
     warehouse = Warehouse(spark, output)
-    _build_missing(Layers(spark, source, run_time), warehouse, "silver_events")
-    table = warehouse["silver_events"]
-    changes = apply_deliveries(table, read_export(spark, source, "raw_event_deliveries"), run_time)
+    _build_missing(Layers(spark, source, run_time), warehouse, SILVER)
+    apply_deliveries(warehouse, read_export(spark, source, "raw_event_deliveries"), run_time)
 
-    label = F.when(F.bool_or(F.col(CHANGE) == INSERT), "inserted").otherwise("updated")
+    events, changes = warehouse[SILVER].read(), _Journal(warehouse, SILVER, "changes").read()
+    if changes is None:
+        return events.withColumn("change", F.lit("unchanged"))
+    label = F.when(F.bool_or("is_new"), "inserted").otherwise("updated")
     labels = changes.groupBy(*EVENT_KEY).agg(label.alias("change"))
-    return null_safe_join(table.read(), labels, EVENT_KEY, "left").fillna({"change": "unchanged"})
+    return null_safe_join(events, labels, EVENT_KEY, "left").fillna({"change": "unchanged"})
 
 
 def gold_incremental_refresh(
@@ -52,109 +65,143 @@ def gold_incremental_refresh(
     marking the rows that this run altered.
     """
     warehouse = Warehouse(spark, output)
-    _build_missing(Layers(spark, source, run_time), warehouse, "silver_events", "gold_user_metrics")
-    events, gold = warehouse["silver_events"], warehouse["gold_user_metrics"]
+    _build_missing(Layers(spark, source, run_time), warehouse, SILVER, GOLD)
     deliveries = read_export(spark, source, "raw_event_deliveries")
-    apply_deliveries(events, deliveries, run_time)
-
-    sizes = _unapplied(gold, deliveries)
-    concerned = valid_events(_among(deliveries, sizes), run_time).select("user_id").distinct()
-    altered = materialise(altered_gold_rows(gold.read(), events.read(), concerned), "gold")
-    if sizes:
-        gold.upsert(altered, ["user_id"], _record(sizes))
-
+    apply_deliveries(warehouse, deliveries, run_time)
+    events, gold = warehouse[SILVER], warehouse[GOLD]
+
+    def update(waiting: DataFrame, progress: Progress) -> DataFrame:
+        arrived = _cleaned_for(events, waiting, run_time)
+        altered = materialise(altered_gold_rows(gold.read(), arrived, events), "gold")
+        gold.upsert(altered, ["user_id"], progress)
+        return altered
+
+    altered = _with_waiting(warehouse, GOLD, deliveries, update)
+    if altered is None:
+        return gold.read().withColumn("changed", F.lit(0))
     marks = altered.select("user_id", F.lit(1).alias("changed")).distinct()
     return lookup(gold.read(), marks, "user_id", "left").fillna({"changed": 0})
 
 
-def apply_deliveries(table: Table, deliveries: DataFrame, run_time: datetime) -> DataFrame:
-    """Commit each delivery that the table does not hold yet, and return the changes made.
+def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> None:
+    """Merge the deliveries that silver's ledger lacks, or that have grown since it listed them."""
+    table = warehouse[SILVER]
 
-    However many deliveries are waiting, the stored rows are read only once.
-    """
-    sizes = _unapplied(table, deliveries)
-    with _changes_from(table, _among(deliveries, sizes), run_time) as pending:
-        changes = materialise(pending.sortWithinPartitions(_DELIVERY), "changes")
-    for delivered_at, size in sorted(sizes.items()):
-        own = changes.where(F.col(_DELIVERY) == at(delivered_at))
-        table.apply(own, EVENT_KEY, progress=_record({delivered_at: size}))
-    return changes
+    def merge(waiting: DataFrame, progress: Progress) -> None:
+        with _changes_from(table, waiting, run_time) as found, staged(table.spark, found) as changes:
+            # The journal comes first: once the table has the rows, they no longer look like changes.
+            is_new = (F.col(CHANGE) == INSERT).alias("is_new")
+            _Journal(warehouse, SILVER, "changes").add(changes.select(*EVENT_KEY, is_new))
+            table.apply(changes, EVENT_KEY, progress)
+
+    _with_waiting(warehouse, SILVER, deliveries, merge)
 
 
-def merge_events(table: Table, raw_events: DataFrame, run_time: datetime) -> None:
+def merge_events(table: Table, raw_events: DataFrame, run_time: datetime | Column) -> None:
     """Clean raw events and upsert them. Repeating or reordering merges gives the same table."""
     if not table.exists():
-        events = deduplicate_events(valid_events(raw_events, run_time))
-        table.replace(events, LAYOUTS["silver_events"])
+        table.replace(deduplicate_events(valid_events(raw_events, run_time)), LAYOUTS[SILVER])
         return
-    with _changes_from(table, raw_events.withColumn(_DELIVERY, at(run_time)), run_time) as changes:
+    with _changes_from(table, raw_events, run_time) as changes:
         table.apply(changes, EVENT_KEY)
 
 
 def event_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived rows that are new, or outrank the stored row and those of earlier deliveries.
-
-    `arrived` holds at most one row per event and delivery, which bounds the window.
-    """
-    earlier = (
-        Window.partitionBy(*EVENT_KEY)
-        .orderBy(F.asc_nulls_first(_DELIVERY))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    best = F.col("best_so_far")
+    """The arrived rows that are new or outrank the stored row. Each side has one row per event."""
+    rivals, rival = stored.select(*EVENT_KEY, survivor_rank().alias("rival")), F.col("rival")
     return (
-        arrived.unionByName(stored, allowMissingColumns=True)
-        .withColumn("best_so_far", F.min(survivor_rank()).over(earlier))
-        .withColumn(CHANGE, F.when(best.isNull(), INSERT).when(survivor_rank() < best, UPDATE))
-        .where(F.col(_DELIVERY).isNotNull() & F.col(CHANGE).isNotNull())
-        .drop("best_so_far")
+        null_safe_join(arrived, rivals, EVENT_KEY, "left")
+        .withColumn(CHANGE, F.when(rival.isNull(), INSERT).when(survivor_rank() < rival, UPDATE))
+        .where(F.col(CHANGE).isNotNull())
+        .drop("rival")
     )
 
 
-def altered_gold_rows(gold: DataFrame, events: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """The new form of those gold rows of `user_ids` that `events` no longer bear out.
+def altered_gold_rows(gold: DataFrame, arrived: DataFrame, events: Table) -> DataFrame:
+    """The new form of the gold rows that the `arrived` events alter; `events` holds them already.
 
-    The rows are written out first: if they prove few, Spark joins them without shuffling events.
+    First times and retention follow from the arrived events alone. Depth must not count a retry
+    twice, so it is counted again, from just the first days of the users with an early event.
     """
     repeated = hot_keys(gold, "user_id")
+    user_ids = arrived.select("user_id").distinct()
     rows = materialise(lookup(gold, user_ids, "user_id", "left_semi", repeated), "gold")
-    stale = rows.withColumn("before", F.struct(*MILESTONE_COLUMNS)).drop(*MILESTONE_COLUMNS)
-    return with_funnel(
-        lookup(stale, milestones(events, rows), "user_id", hot=repeated).where(
-            ~F.col("before").eqNullSafe(F.struct(*MILESTONE_COLUMNS))
-        )
-    )
+    signups = Signups.of(rows)
+    news = materialise(milestones(arrived, signups), "gold")
+
+    deepened = lookup(rows, news.where(F.col("event_depth_48h") > 0), "user_id", "left_semi", repeated)
+    first_days = F.sequence("signup_date", F.date_add("signup_date", FIRST_48_HOURS.end.days))
+    days = [day for (day,) in deepened.select(F.explode(first_days)).distinct().collect()]
+    early_events = events.read(within=on_days("event_date", days))
+    depths = milestones(early_events, signups._replace(users=materialise(deepened, "gold")))
+
+    per_user = [
+        news.select("user_id", F.struct(*MILESTONE_COLUMNS).alias("new")),
+        depths.select("user_id", F.col("event_depth_48h").alias("recounted")),
+    ]
+    updates = {
+        "before": F.struct(*MILESTONE_COLUMNS),
+        "activated_at": F.least("activated_at", "new.activated_at"),
+        "trial_started_at": F.least("trial_started_at", "new.trial_started_at"),
+        "retained_7d": F.greatest("retained_7d", "new.retained_7d"),
+        "event_depth_48h": F.coalesce("recounted", "event_depth_48h"),
+    }
+    updated = lookup(rows, per_user, "user_id", "left", repeated).withColumns(updates)
+    return with_funnel(updated.where(~F.col("before").eqNullSafe(F.struct(*MILESTONE_COLUMNS))))
+
+
+class _Journal:
+    """A table of notes on what was merged into another. It starts afresh when that is rebuilt."""
+
+    def __init__(self, warehouse: Warehouse, name: str, topic: str):
+        self._notes, table = warehouse[f"{name}_{topic}"], warehouse[name]
+        self.build = {_BUILD: table.progress().get(_BUILD, table.version())}
+
+    def read(self) -> DataFrame | None:
+        """The notes, if there are any on the table's present build."""
+        return self._notes.read() if self._notes.progress() == self.build else None
+
+    def add(self, notes: DataFrame) -> None:
+        """Commit further notes."""
+        write = self._notes.append if self._notes.progress() == self.build else self._notes.replace
+        write(notes, progress=self.build)
+
+
+def _with_waiting(
+    warehouse: Warehouse,
+    name: str,
+    deliveries: DataFrame,
+    commit: Callable[[DataFrame, Progress], DataFrame | None],
+) -> DataFrame | None:
+    """If deliveries wait for a table, `commit` their rows and then enter them in its ledger."""
+    ledger = _Journal(warehouse, name, "deliveries")
+    sizes, applied = deliveries.groupBy(_DELIVERY).agg(F.count("*").alias("rows")), ledger.read()
+    unlisted = sizes if applied is None else sizes.join(applied, sizes.columns, "left_anti")
+    with staged(warehouse.spark, unlisted) as waiting:
+        if waiting.isEmpty():
+            return None
+        result = commit(lookup(deliveries, waiting, _DELIVERY, "left_semi"), ledger.build)
+        ledger.add(waiting)
+    return result
+
+
+def _cleaned_for(table: Table, raw_events: DataFrame, run_time: datetime | Column) -> DataFrame:
+    cleaning = Cleaning.recorded_in(table.progress())
+    return valid_events(raw_events, run_time, cleaning.us_dates, cleaning.normalise_types)
 
 
 @contextmanager
-def _changes_from(table: Table, deliveries: DataFrame, run_time: datetime) -> Iterator[DataFrame]:
-    """What raw deliveries would change; only the stored days that they touch are read."""
-    cleaned = deduplicate_events(valid_events(deliveries, run_time, keep=[_DELIVERY]), _DELIVERY)
+def _changes_from(
+    table: Table, raw_events: DataFrame, run_time: datetime | Column
+) -> Iterator[DataFrame]:
+    """What raw events would change; only the stored days that they touch are read."""
+    cleaned = deduplicate_events(_cleaned_for(table, raw_events, run_time))
     with staged(table.spark, cleaned) as arrived:
         days = [day for (day,) in arrived.select("event_date").distinct().collect()]
-        rivals = table.read(among=arrived.select(*EVENT_KEY)).where(on_days("event_date", days))
+        rivals = table.read(arrived.select(*EVENT_KEY), within=on_days("event_date", days))
         yield event_changes(rivals, arrived)
 
 
-def _unapplied(table: Table, deliveries: DataFrame) -> dict[datetime, int]:
-    """The size of each delivery that the table has not recorded, or that has grown since."""
-    applied = table.progress()
-    sizes = deliveries.groupBy(_DELIVERY).count().collect()
-    return {moment: size for moment, size in sizes if applied.get(_entry(moment)) != size}
-
-
-def _among(deliveries: DataFrame, sizes: dict[datetime, int]) -> DataFrame:
-    return deliveries.where(F.col(_DELIVERY).isin([at(moment) for moment in sizes]))
-
-
-def _record(sizes: dict[datetime, int]) -> Progress:
-    return {_entry(moment): size for moment, size in sizes.items()}
-
-
-def _entry(delivered_at: datetime) -> str:
-    return f"delivery {delivered_at.isoformat()}"
-
-
 def _build_missing(layers: Layers, warehouse: Warehouse, *names: str) -> None:
     for name in names:
         if not warehouse[name].exists():

@@ -4,28 +4,41 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
+from funnelwright.operators.signup_pairs import Signups
 from funnelwright.operators.skew import HotKeys, hot_in_any, hot_keys, lookup
 from funnelwright.plans import bronze, gold, silver
 from funnelwright.sources.exports import CATALOG_PREFIX, read_export
-from funnelwright.sources.warehouse import Layout, Warehouse
-
-# The tables of one stage are built only from those of earlier stages.
-BUILD_STAGES = (
-    (
-        "bronze_users",
-        "bronze_events",
-        "bronze_marketing_clicks",
-        "bronze_subscriptions",
-        "bronze_feature_flags",
+from funnelwright.sources.warehouse import Layout, Progress, Warehouse
+
+# Each table with those that must be stored before it is built, in an order that allows this.
+BUILT_FROM = {
+    "bronze_users": (),
+    "bronze_events": (),
+    "bronze_marketing_clicks": (),
+    "bronze_subscriptions": (),
+    "bronze_feature_flags": (),
+    "silver_marketing_clicks": ("bronze_marketing_clicks",),
+    "silver_feature_flags": ("bronze_feature_flags",),
+    "silver_events": ("bronze_events",),
+    "silver_users": ("bronze_users", "silver_marketing_clicks"),
+    "silver_campaign_touches": ("silver_marketing_clicks",),
+    "silver_quickstart_exposure": ("silver_feature_flags",),
+    "silver_subscriptions": ("bronze_subscriptions", "silver_users"),
+    "gold_user_metrics": (
+        "silver_events",
+        "silver_campaign_touches",
+        "silver_quickstart_exposure",
+        "silver_subscriptions",
     ),
-    ("silver_marketing_clicks", "silver_feature_flags"),
-    ("silver_events", "silver_users", "silver_campaign_touches", "silver_quickstart_exposure"),
-    ("silver_subscriptions",),
-    ("gold_user_metrics",),
-)
+}
+
+# The user ids that need special care in joins, as found in these tables when they were stored.
+HEAVY_USERS, HEAVY_USERS_FROM = "heavy_users", ("silver_events", "silver_users")
 
 # Days let merges skip most of the table. With a user's day in one file, per-user aggregates shrink
 # the events before they are shuffled.
@@ -52,10 +65,17 @@ class Layers:
     lazy plan over the exports, of which Catalyst keeps only what the job at hand needs.
     """
 
-    def __init__(self, spark: SparkSession, source: str, run_time: datetime = RUN_TIME):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        run_time: datetime = RUN_TIME,
+        cleaning: silver.Cleaning = silver.Cleaning(),
+    ):
         self.spark = spark
         self.source = str(source)
         self.run_time = run_time
+        self.cleaning = cleaning
         self.stored = Warehouse(spark, source)
         self._rebuilt: set[str] = set()
 
@@ -67,7 +87,8 @@ class Layers:
 
     def rebuild(self, name: str, warehouse: Warehouse) -> DataFrame:
         """Derive one table afresh and store it. Tables built later read the stored rows."""
-        rows = warehouse[name].replace(_DERIVATIONS[name](self), LAYOUTS.get(name))
+        derived = _DERIVATIONS[name](self)
+        rows = warehouse[name].replace(derived, LAYOUTS.get(name), self.cleaning.record())
         setattr(self, name, rows)
         self._rebuilt.add(name)
         return rows
@@ -143,10 +164,11 @@ class Layers:
         return self._derive_profiles()
 
     def _derive_gold(self, events: DataFrame) -> DataFrame:
-        reached = gold.milestones(events, self.registrations, self.busy_users)
+        reached = gold.milestones(events, self.all_signups, self.busy_users)
         return gold.user_metrics(self._derive_profiles(), reached, self.repeated_users)
 
     def _derive_profiles(self) -> DataFrame:
+        only_sound = self.cleaning.sound_subscriptions
         return gold.user_profiles(
             self.silver_users,
             self.silver_quickstart_exposure,
@@ -154,12 +176,14 @@ class Layers:
             self.subscription_terms,
             silver.last_signups(self.registrations),
             self.repeated_users,
+            silver.sound_terms(self.silver_subscriptions) if only_sound else None,
         )
 
     @cached_property
     def valid_events(self) -> DataFrame:
         """The parsed events before retries are removed."""
-        return silver.valid_events(self.bronze_events, self.run_time)
+        us_dates, normalise_types, _ = self.cleaning
+        return silver.valid_events(self.bronze_events, self.run_time, us_dates, normalise_types)
 
     @property
     def activity(self) -> DataFrame:
@@ -201,16 +225,53 @@ class Layers:
         """Each user id that has a signup time, with its earliest as `signup_at`."""
         return silver.first_signups(self.registrations)
 
+    @cached_property
+    def all_signups(self) -> Signups:
+        """The registrations, with the ids that have very many."""
+        if self._heavy_counts is None:
+            return Signups.of(self.registrations)
+        crowded = self._heavy("crowded").select("user_id")
+        return Signups(self.registrations, crowded if self._heavy_counts["crowded"] else None)
+
     @cached_property
     def busy_users(self) -> HotKeys:
         """The user ids whose events must be spread over several tasks in a join."""
         events = self.silver_events if self.is_stored("silver_events") else self.bronze_events
-        return hot_keys(events, "user_id")
+        return self._hot_users("busy", events)
 
     @cached_property
     def repeated_users(self) -> HotKeys:
         """The same for their registrations: placeholder ids that many people signed up with."""
-        return hot_keys(self.registrations, "user_id")
+        return self._hot_users("repeated", self.registrations)
+
+    def store_heavy_users(self, warehouse: Warehouse) -> None:
+        """Keep all three kinds of id beside the tables, which spares later jobs the search."""
+        hot, crowded = {"busy": self.busy_users, "repeated": self.repeated_users}, self.all_signups[1]
+        found = [(kind, *entry) for kind, keys in hot.items() for entry in keys.items()]
+        schema = pa.schema({"kind": pa.string(), "user_id": pa.string(), "slices": pa.int64()})
+        rows = self.spark.createDataFrame(pa.table(list(zip(*found)) or [[]] * 3, schema))
+        if crowded is not None:
+            rows = rows.union(crowded.select(F.lit("crowded"), "user_id", F.lit(None)))
+        counts = {kind: len(keys) for kind, keys in hot.items()} | {"crowded": crowded is not None}
+        versions = {name: warehouse[name].version() for name in HEAVY_USERS_FROM}
+        warehouse[HEAVY_USERS].replace(rows, progress=counts | versions)
+
+    @cached_property
+    def _heavy_counts(self) -> Progress | None:
+        """Which kinds of heavy user are stored; None unless they describe the present tables."""
+        if self._rebuilt.intersection(HEAVY_USERS_FROM) or not self.is_stored(HEAVY_USERS):
+            return None
+        recorded = self.stored[HEAVY_USERS].progress()
+        is_current = all(recorded[name] == self.stored[name].version() for name in HEAVY_USERS_FROM)
+        return recorded if is_current else None
+
+    def _heavy(self, kind: str) -> DataFrame:
+        return self.stored[HEAVY_USERS].read().where(F.col("kind") == kind).drop("kind")
+
+    def _hot_users(self, kind: str, rows: DataFrame) -> HotKeys:
+        if self._heavy_counts and self._heavy_counts[kind]:
+            return dict(self._heavy(kind).collect())
+        return hot_keys(rows, "user_id")
 
     def busy_users_in(self, *others: DataFrame) -> HotKeys:
         """The user ids that are busy in the events or in any of the other tables."""

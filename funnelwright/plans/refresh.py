@@ -1,8 +1,8 @@
 """The nightly run: rebuild every table, then audit and validate the result."""
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from functools import partial, reduce
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import RUN_TIME
-from funnelwright.plans.layers import BUILD_STAGES, Layers
+from funnelwright.plans.layers import BUILT_FROM, HEAVY_USERS, HEAVY_USERS_FROM, Layers
+from funnelwright.plans.silver import Cleaning
 from funnelwright.plans.tables import report_load_errors
 from funnelwright.quality.audit import audit_layers
 from funnelwright.quality.validation import PASS, anomaly_distribution, validate_gold
@@ -19,32 +20,76 @@ from funnelwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a step does, and the earlier steps that it waits for.
+Step = tuple[Callable[[], object], Sequence[str]]
+
 
 def full_refresh(
-    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    us_dates: bool = False,
+    normalise_types: bool = False,
+    sound_subscriptions: bool = False,
 ) -> DataFrame:
     """Rebuild the thirteen bronze, silver and gold tables from the exports, and check them.
 
     Each table is built from the stored tables before it and replaces its predecessor in one step,
     so a stopped run can simply be started again. The audit and the validation reports are stored
     beside the tables; failed checks are logged and never stop the run. Returns each table's size.
+
+    Three options loosen or tighten the cleaning. `us_dates` also reads month/day/year event times,
+    and `normalise_types` trims and lower-cases event names, both before retries are removed. With
+    `sound_subscriptions`, a term that starts before signup or ends before it starts stays in silver
+    but makes no one a payer. Later merges into the same tables clean their events alike.
     """
-    layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
-    for stage in BUILD_STAGES:
-        _side_by_side(spark, [partial(layers.rebuild, name, warehouse) for name in stage])
-        log.info("replaced %s", ", ".join(stage))
+    layers = Layers(spark, source, run_time, Cleaning(us_dates, normalise_types, sound_subscriptions))
+    refresh_layers(layers, Warehouse(spark, output))
+    return reduce(DataFrame.union, [_size(name, getattr(layers, name)) for name in BUILT_FROM])
 
-    reports = (_report_audit, _report_validation, report_load_errors)
-    _side_by_side(spark, [partial(report, layers, warehouse) for report in reports])
-    sizes = [_size(name, getattr(layers, name)) for stage in BUILD_STAGES for name in stage]
-    return reduce(DataFrame.union, sizes)
 
+def refresh_with_cleaning_options(
+    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the full refresh with all three of its cleaning options on, and return the gold table."""
+    warehouse = Warehouse(spark, output)
+    full_refresh(spark, source, warehouse.path, run_time, **dict.fromkeys(Cleaning._fields, True))
+    return warehouse["gold_user_metrics"].read()
+
+
+def refresh_layers(layers: Layers, warehouse: Warehouse) -> None:
+    """Store every table and report, each as soon as what it reads is stored."""
+    steps: dict[str, Step] = {
+        name: (partial(layers.rebuild, name, warehouse), needs) for name, needs in BUILT_FROM.items()
+    }
+    build_gold, all_silver = steps.pop("gold_user_metrics")
+    steps |= {
+        HEAVY_USERS: (partial(layers.store_heavy_users, warehouse), HEAVY_USERS_FROM),
+        "gold": (build_gold, [*all_silver, HEAVY_USERS]),
+        "audit": (partial(_report_audit, layers, warehouse), [*all_silver, HEAVY_USERS]),
+        "validation": (partial(_report_validation, layers, warehouse), ["gold"]),
+        "load errors": (partial(report_load_errors, layers, warehouse), ["bronze_subscriptions"]),
+    }
+    _side_by_side(layers.spark, steps)
+
+
+def _side_by_side(spark: SparkSession, steps: Mapping[str, Step]) -> None:
+    """Submit the steps together, so that small tables do not leave the cluster idle."""
+    started: dict[str, Future] = {}
+
+    def run(name: str) -> None:
+        action, needs = steps[name]
+        for earlier in needs:
+            started[earlier].result()
+        action()
+        log.info("stored %s", name)
 
-def _side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
-    """Submit independent steps together, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            outcome.result()
+        for name in steps:
+            started[name] = pool.submit(inheritable_thread_target(spark)(run), name)
+    for outcome in started.values():
+        outcome.result()
 
 
 def _report_audit(layers: Layers, warehouse: Warehouse) -> None:

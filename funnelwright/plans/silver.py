@@ -3,8 +3,9 @@
 Ids are tested for blankness but never trimmed or recased, so they join exactly as they came.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,27 @@ EVENT_KEY = ("user_id", "event_type", "event_ts")
 FROM_USER, FROM_CLICK, FROM_NOWHERE = "user_table", "marketing_click_backfill", "unknown"
 
 
+class Cleaning(NamedTuple):
+    """Departures from the standard rules, each off by default.
+
+    `us_dates` reads month/day/year event times as midnight. `normalise_types` trims and lower-cases
+    event names. With `sound_subscriptions`, gold counts only `sound_terms` as payment.
+    """
+
+    us_dates: bool = False
+    normalise_types: bool = False
+    sound_subscriptions: bool = False
+
+    def record(self) -> dict[str, int]:
+        """The options that are on, to be committed with a table that was built under them."""
+        return {name: 1 for name, is_on in self._asdict().items() if is_on}
+
+    @classmethod
+    def recorded_in(cls, progress: Mapping[str, int]) -> "Cleaning":
+        """The options that a stored table was built under."""
+        return cls(*(name in progress for name in cls._fields))
+
+
 def with_instant(events: DataFrame, us_dates: bool = False) -> DataFrame:
     """Raw events plus `instant`, their parsed `event_ts`, which is null when unreadable."""
     instant = parse_time("event_ts")
@@ -37,14 +59,14 @@ def with_instant(events: DataFrame, us_dates: bool = False) -> DataFrame:
     return events.withColumn("instant", evaluated_once(instant))
 
 
-def is_plausible(instant: str, run_time: datetime) -> Column:
+def is_plausible(instant: str, run_time: datetime | Column) -> Column:
     """Whether an event's time is neither ancient nor in the future; null if it has none."""
     return (F.col(instant) > at(OLDEST_EVENT)) & (F.col(instant) <= at(run_time))
 
 
 def valid_events(
     events: DataFrame,
-    run_time: datetime,
+    run_time: datetime | Column,
     us_dates: bool = False,
     normalise_types: bool = False,
     keep: Sequence[str] = (),
@@ -265,6 +287,12 @@ def flag_early_subscriptions(subscriptions: DataFrame, users: DataFrame) -> Data
     )
 
 
+def sound_terms(subscriptions: DataFrame) -> DataFrame:
+    """The silver subscriptions that neither start before signup nor end before they start."""
+    ends_early = flag(F.col("end_date") < F.col("start_date"))
+    return subscriptions.where((F.col("is_anomalous") == 0) & (ends_early == 0))
+
+
 def tally_subscription_starts(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """What `flag_early_subscriptions` gives, as counts of `copies` per user, start and flag.
 

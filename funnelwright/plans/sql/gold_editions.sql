@@ -1,13 +1,17 @@
--- The gold table twice: from the exported events alone, and with the deliveries merged in.
+-- The gold table in three editions: from the exports, with the deliveries merged in, and from the
+-- exports under all cleaning options.
 WITH history AS (
-    SELECT false AS with_deliveries, user_id, event_type, event_ts FROM silver_events
+    SELECT 'standard' AS edition, user_id, event_type, event_ts FROM silver_events
     UNION ALL
-    SELECT true, user_id, event_type, event_ts FROM silver_events_merge
+    SELECT 'with_deliveries', user_id, event_type, event_ts FROM silver_events_merge
+    UNION ALL
+    SELECT DISTINCT 'with_options', user_id, lower(trim(event_type, $white_space)), event_ts
+    FROM silver_events_us_dates
 ), aged AS (
     SELECT history.*, epoch_us(event_ts - signup_at) / 3.6e9 AS hours
     FROM history JOIN silver_users USING (user_id)
 ), reached AS (
-    SELECT with_deliveries, user_id,
+    SELECT edition, user_id,
         min(event_ts) FILTER (event_type = 'complete_quiz') AS activated_at,
         min(event_ts) FILTER (event_type = 'start_trial') AS trial_started_at,
         bool_or(hours > 24 AND hours <= 168) AS came_back,
@@ -15,20 +19,31 @@ WITH history AS (
     FROM aged
     WHERE hours >= 0
     GROUP BY ALL
+), editions AS (
+    SELECT unnest(['standard', 'with_deliveries', 'with_options']) AS edition
 ), billed AS (
-    SELECT user_id, min(start_date) AS paid_at, max(is_anomalous) AS has_anomalous_subscription
+    SELECT edition, user_id, min(start_date) AS paid_at
+    FROM silver_subscriptions, editions
+    WHERE edition <> 'with_options' OR (is_anomalous = 0 AND (end_date < start_date) IS NOT TRUE)
+    GROUP BY ALL
+), flagged AS (
+    SELECT user_id, max(is_anomalous) AS has_anomalous_subscription
     FROM silver_subscriptions
     GROUP BY ALL
 )
-SELECT with_deliveries, user_id, signup_at, signup_date, signup_week, country,
+SELECT edition, user_id, signup_at, signup_date, signup_week, country,
     utm_source AS acquisition_channel,
     (shown.user_id IS NOT NULL)::INT AS quickstart_exposed,
     first_exposed_at AS quickstart_exposed_at,
     ifnull(first_utm_campaign, 'unknown') AS first_utm_campaign,
     ifnull(COLUMNS('touched_'), 0),
     ifnull(touched_promo_q3, 0) AS trial_campaign_exposed,
-    ['control', 'trial_campaign_only', 'quickstart_only', 'quickstart_and_trial']
-        [1 + 2 * quickstart_exposed + trial_campaign_exposed] AS exposure_group,
+    CASE
+        WHEN quickstart_exposed AND trial_campaign_exposed THEN 'quickstart_and_trial'
+        WHEN quickstart_exposed THEN 'quickstart_only'
+        WHEN trial_campaign_exposed THEN 'trial_campaign_only'
+        ELSE 'control'
+    END AS exposure_group,
     (activated_at IS NOT NULL)::INT AS activated,
     activated_at,
     date_sub('hour', signup_at, activated_at) AS hours_to_activation,
@@ -43,11 +58,12 @@ SELECT with_deliveries, user_id, signup_at, signup_date, signup_week, country,
     has_anomalous_subscription,
     if(started_trial = 1, paid, NULL) AS trial_to_paid,
     CASE
-        WHEN activated < paid THEN 'paid_without_activation'
-        WHEN activated < started_trial THEN 'trial_without_activation'
+        WHEN paid AND NOT activated THEN 'paid_without_activation'
+        WHEN started_trial AND NOT activated THEN 'trial_without_activation'
     END AS funnel_anomaly
-FROM (SELECT *, unnest([false, true]) AS with_deliveries FROM silver_users)
-LEFT JOIN reached USING (with_deliveries, user_id)
-LEFT JOIN billed USING (user_id)
+FROM (SELECT * FROM silver_users, editions)
+LEFT JOIN reached USING (edition, user_id)
+LEFT JOIN billed USING (edition, user_id)
+LEFT JOIN flagged USING (user_id)
 LEFT JOIN silver_quickstart_exposure shown USING (user_id)
 LEFT JOIN silver_campaign_touches USING (user_id)

@@ -1,5 +1,5 @@
 WITH refreshed AS (
-    SELECT * EXCLUDE (with_deliveries) FROM gold_editions WHERE with_deliveries
+    SELECT * EXCLUDE (edition) FROM gold_editions WHERE edition = 'with_deliveries'
 )
 SELECT *, 1 AS changed FROM (FROM refreshed EXCEPT ALL FROM gold_user_metrics)
 UNION ALL

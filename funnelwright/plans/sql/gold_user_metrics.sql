@@ -1 +1 @@
-SELECT * EXCLUDE (with_deliveries) FROM gold_editions WHERE NOT with_deliveries
+SELECT * EXCLUDE (edition) FROM gold_editions WHERE edition = 'standard'

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import BEFORE_SIGNUP, RUN_TIME
 from funnelwright.functions.columns import total
 from funnelwright.functions.text import is_blank
-from funnelwright.operators.signup_pairs import count_signup_pairs
+from funnelwright.operators.signup_pairs import Signups, count_signup_pairs
 from funnelwright.operators.skew import HotKeys
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import EVENT_KEY
@@ -27,11 +27,10 @@ def data_quality_audit(
 
 def audit_layers(layers: Layers) -> DataFrame:
     """All the audit's reports in one result."""
-    users, events, flags = layers.registrations, layers.silver_events, layers.silver_feature_flags
+    events, flags = layers.silver_events, layers.silver_feature_flags
     reports = [
-        orphan_events(events, users),
+        activity_without_signup(events, flags, layers.all_signups, layers.busy_users_in(flags)),
         rows_without_user(layers.bronze_events, "null_user_events"),
-        activity_before_signup(events, flags, users, layers.busy_users_in(flags)),
         subscriptions_before_signup(layers.subscription_starts),
         duplicate_events(events),
         rows_without_user(layers.silver_marketing_clicks, "unlinked_marketing_clicks"),
@@ -40,14 +39,6 @@ def audit_layers(layers: Layers) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def orphan_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """How many events belong to no known user."""
-    unknown = events.groupBy("user_id").count().join(
-        users.select("user_id").distinct(), "user_id", "left_anti"
-    )
-    return _metric(unknown, "orphan_events", total("count"))
-
-
 def rows_without_user(rows: DataFrame, metric: str) -> DataFrame:
     """How many rows have a blank user id."""
     return _metric(rows, metric, F.count_if(is_blank("user_id")))
@@ -59,19 +50,24 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     return _metric(repeated, "duplicate_event_rows", F.sum(F.col("count") - 1))
 
 
-def activity_before_signup(
-    events: DataFrame, flags: DataFrame, users: DataFrame, busy_users: HotKeys | None = None
+def activity_without_signup(
+    events: DataFrame, flags: DataFrame, signups: Signups, busy_users: HotKeys | None = None
 ) -> DataFrame:
-    """For events and for flag exposures, the pairs of such a row and a later signup of its user."""
+    """From one join: events of unknown users, and pairs of an event or flag and a later signup."""
     activity = events.select("user_id", "event_ts", F.lit(True).alias("is_event")).union(
         flags.select("user_id", "exposed_at", F.lit(False))
     )
     is_event = F.col("is_event")
-    kinds = {"events_before_signup": is_event, "flag_exposures_before_signup": ~is_event}
+    counts = {
+        "orphan_events": F.count_if(is_event & F.col("is_orphan")),
+        "events_before_signup": total("early", where=is_event),
+        "flag_exposures_before_signup": total("early", where=~is_event),
+    }
+    spans = {"early": BEFORE_SIGNUP}
     return (
-        count_signup_pairs(activity, users, "event_ts", {"early": BEFORE_SIGNUP}, busy_users)
-        .agg(*(total("early", where=kind).alias(metric) for metric, kind in kinds.items()))
-        .unpivot([], list(kinds), "metric", "value")
+        count_signup_pairs(activity, signups, "event_ts", spans, busy_users, "left")
+        .agg(*(count.alias(metric) for metric, count in counts.items()))
+        .unpivot([], list(counts), "metric", "value")
     )
 
 

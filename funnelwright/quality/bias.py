@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import RUN_TIME, UNKNOWN_CHANNEL
 from funnelwright.functions.columns import as_rows, flag, total
 from funnelwright.operators.outcomes import by_metric, outcome_counts
-from funnelwright.operators.skew import HotKeys, lookup
+from funnelwright.operators.skew import lookup
+from funnelwright.plans.gold import aged_events, milestone_aggregates, with_funnel
 from funnelwright.plans.layers import Layers
 from funnelwright.plans.silver import EVENT_KEY
 
@@ -18,19 +19,27 @@ def quality_bias_check(
 ) -> DataFrame:
     """Compare each outcome's rate with and without the users that a data-quality issue affects."""
     layers = Layers(spark, source, run_time)
-    return bias_by_issue(layers.outcomes, layers.valid_events, layers.repeated_users)
+    return bias_by_issue(users_with_event_faults(layers))
 
 
-def bias_by_issue(
-    gold: DataFrame, valid_events: DataFrame, repeated_users: HotKeys | None = None
-) -> DataFrame:
+def users_with_event_faults(layers: Layers) -> DataFrame:
+    """Gold's rows, each with its user's `first_event_at` and the `most_copies` of any one event.
+
+    Unless gold is stored, its milestones come from the same aggregate, so events are parsed once.
+    """
+    events = layers.valid_events.groupBy(*EVENT_KEY).count()
+    faults = [F.min("event_ts").alias("first_event_at"), F.max("count").alias("most_copies")]
+    if layers.is_stored("gold_user_metrics"):
+        history = events.groupBy("user_id").agg(*faults)
+        return lookup(layers.outcomes, history, "user_id", "left", layers.repeated_users)
+    aged = aged_events(events, layers.all_signups, layers.busy_users, keep=["count"])
+    history = aged.groupBy("user_id").agg(*milestone_aggregates(), *faults)
+    users = lookup(layers.profiles, history, "user_id", "left", layers.repeated_users)
+    return with_funnel(users, "first_event_at", "most_copies")
+
+
+def bias_by_issue(users: DataFrame) -> DataFrame:
     """One row per issue and outcome; `bias` is how far the affected users move the overall rate."""
-    history = (
-        valid_events.groupBy(*EVENT_KEY)
-        .count()
-        .groupBy("user_id")
-        .agg(F.min("event_ts").alias("first_event_at"), F.max("count").alias("most_copies"))
-    )
     issues = {
         "presignup_events": flag(F.col("first_event_at") < F.col("signup_at")),
         "duplicate_events": flag(F.col("most_copies") > 1),
@@ -38,10 +47,9 @@ def bias_by_issue(
         "unknown_channel": flag(F.col("acquisition_channel") == UNKNOWN_CHANNEL),
     }
     issues["any"] = F.greatest(*issues.values())
-    users = lookup(gold, history, "user_id", "left", repeated_users)
     cells = outcome_counts(users.withColumns(issues), *issues)
     # A cell without users keeps every issue in the report even when gold is empty.
-    nobody = gold.sparkSession.range(1).select(F.lit(0).alias("users"))
+    nobody = users.sparkSession.range(1).select(F.lit(0).alias("users"))
 
     affected = F.col("affected") == 1
     return (

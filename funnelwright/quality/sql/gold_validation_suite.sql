@@ -1,51 +1,49 @@
-WITH checks(test_name, metrics, numbers) AS (
-    SELECT 'Row Count Check', ['silver_users', 'gold_users'],
-        [(SELECT count(*) FROM silver_users), count(*)]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'Metric Range Check',
-        ['min_activated', 'max_activated', 'min_retained', 'max_retained', 'min_paid', 'max_paid'],
-        [min(activated), max(activated), min(retained_7d), max(retained_7d), min(paid), max(paid)]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'NULL Check - Key Columns',
-        ['null_user_id', 'null_activated', 'null_retained', 'null_paid'],
-        [
-            nullif(count(*), 0) - filled
-            FOR filled IN [count(user_id), count(activated), count(retained_7d), count(paid)]
-        ]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'Funnel Monotonicity Check', ['total_signups', 'activated', 'trials', 'paid'],
-        [count(*), sum(activated), sum(started_trial), sum(paid)]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'QuickStart Binary Check', ['distinct_values', 'min_value', 'max_value'],
-        [count(DISTINCT quickstart_exposed), min(quickstart_exposed), max(quickstart_exposed)]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'Duplicate User Check', ['total_rows', 'distinct_users'],
-        [count(*), count(DISTINCT user_id)]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'Activation Timing Check', ['min_hours', 'max_hours'],
-        [min(hours_to_activation), max(hours_to_activation)]
-    FROM gold_user_metrics
-    UNION ALL
-    SELECT 'Event Depth Check', ['min_depth', 'max_depth'],
-        [min(event_depth_48h), max(event_depth_48h)]
-    FROM gold_user_metrics
+WITH evidence AS (
+    SELECT (SELECT count(*) FROM silver_users) AS silver_users, count(*) AS gold_users,
+        min(activated) AS min_activated, max(activated) AS max_activated,
+        min(retained_7d) AS min_retained, max(retained_7d) AS max_retained,
+        min(paid) AS min_paid, max(paid) AS max_paid,
+        sum((user_id IS NULL)::INT) AS null_user_id,
+        sum((activated IS NULL)::INT) AS null_activated,
+        sum((retained_7d IS NULL)::INT) AS null_retained,
+        sum((paid IS NULL)::INT) AS null_paid,
+        count(*) AS total_signups, sum(activated) AS activated, sum(started_trial) AS trials,
+        sum(paid) AS paid,
+        count(DISTINCT quickstart_exposed) AS distinct_values,
+        min(quickstart_exposed) AS min_value, max(quickstart_exposed) AS max_value,
+        count(*) AS total_rows, count(DISTINCT user_id) AS distinct_users,
+        min(hours_to_activation) AS min_hours, max(hours_to_activation) AS max_hours,
+        min(event_depth_48h) AS min_depth, max(event_depth_48h) AS max_depth
+    FROM gold_user_metrics
+), figures AS (
+    SELECT * FROM (SELECT COLUMNS(*)::BIGINT FROM evidence)
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))
+), verdicts AS (
+    SELECT checks.* FROM evidence, (VALUES
+        ('Row Count Check', ['silver_users', 'gold_users'], silver_users = gold_users, 'FAIL'),
+        ('Metric Range Check',
+            ['min_activated', 'max_activated', 'min_retained', 'max_retained', 'min_paid', 'max_paid'],
+            least(min_activated, min_retained, min_paid) >= 0
+                AND greatest(max_activated, max_retained, max_paid) <= 1,
+            'FAIL'),
+        ('NULL Check - Key Columns',
+            ['null_user_id', 'null_activated', 'null_retained', 'null_paid'],
+            ifnull(null_user_id + null_activated + null_retained + null_paid, 0) = 0,
+            'FAIL'),
+        ('Funnel Monotonicity Check', ['total_signups', 'activated', 'trials', 'paid'],
+            total_signups >= activated AND activated >= trials AND trials >= paid,
+            'CHECK — Users may skip steps (non-linear funnel)'),
+        ('QuickStart Binary Check', ['distinct_values', 'min_value', 'max_value'],
+            min_value >= 0 AND max_value <= 1,
+            'FAIL'),
+        ('Duplicate User Check', ['total_rows', 'distinct_users'],
+            total_rows = distinct_users,
+            'FAIL'),
+        ('Activation Timing Check', ['min_hours', 'max_hours'],
+            ifnull(min_hours, 0) >= 0,
+            'FAIL (Negative activation times detected)'),
+        ('Event Depth Check', ['min_depth', 'max_depth'], min_depth >= 0, 'FAIL')
+    ) AS checks(test_name, metrics, passes, otherwise)
 )
-SELECT test_name, unnest(metrics) AS metric, unnest(numbers)::BIGINT AS value, CASE metrics[1]
-    WHEN 'min_activated' THEN if(list_min(numbers) >= 0 AND list_max(numbers) <= 1, 'PASS', 'FAIL')
-    WHEN 'null_user_id' THEN if(list_max(numbers) > 0, 'FAIL', 'PASS')
-    WHEN 'total_signups' THEN if(
-        numbers[1] > 0 AND numbers = list_reverse_sort(numbers),
-        'PASS', 'CHECK — Users may skip steps (non-linear funnel)'
-    )
-    WHEN 'distinct_values' THEN if(numbers[2] >= 0 AND numbers[3] <= 1, 'PASS', 'FAIL')
-    WHEN 'min_hours' THEN if(numbers[1] < 0, 'FAIL (Negative activation times detected)', 'PASS')
-    WHEN 'min_depth' THEN if(numbers[1] >= 0, 'PASS', 'FAIL')
-    ELSE if(numbers[1] = numbers[2], 'PASS', 'FAIL')
-END AS status
-FROM checks
+SELECT test_name, metric, value, if(passes, 'PASS', otherwise) AS status
+FROM verdicts JOIN figures ON list_contains(metrics, metric)

@@ -1,19 +1,27 @@
 """Live exposure groups and click-to-trial matches, each fed by two streams."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import QUICKSTART, RUN_TIME, TRIAL_CAMPAIGN, TRIAL_EVENT
+from funnelwright.definitions import QUICKSTART, TRIAL_CAMPAIGN, TRIAL_EVENT
 from funnelwright.functions.times import HOUR, WEEK, Span, elapsed, slot
 from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.plans.gold import exposure_group
 from funnelwright.plans.silver import clean_clicks, clean_flags, valid_events
 from funnelwright.sources.exports import FILES_PER_BATCH, stream_export
 from funnelwright.sources.scratch import staged
-from funnelwright.sources.warehouse import Warehouse
-from funnelwright.streaming.runner import fold_into, pending, run
+from funnelwright.sources.warehouse import Layout, Table, Warehouse
+from funnelwright.streaming.runner import (
+    PARTITION,
+    RunTime,
+    clock,
+    fold_into,
+    partitions_of,
+    pending,
+    run,
+)
 
 AFTER_CLICK = Span(timedelta(0), WEEK)
 
@@ -41,7 +49,7 @@ def stream_click_to_trial(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: RunTime = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
@@ -54,15 +62,17 @@ def stream_click_to_trial(
     warehouse = Warehouse(spark, output)
     table, history = warehouse["click_to_trial"], warehouse["click_trial_history"]
     clicks = clean_clicks(stream_export(spark, source, "raw_marketing_clicks", files_per_batch))
-    events = valid_events(stream_export(spark, source, "raw_events", files_per_batch), run_time)
+    raw_events = stream_export(spark, source, "raw_events", files_per_batch)
+    events = valid_events(raw_events, clock(run_time, every))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, batch.distinct()) as arrived:
-            nearby = _with_neighbours(arrived, history.read()) if history.exists() else arrived
+        with staged(spark, batch.distinct().withColumn(PARTITION, _period("moment"))) as arrived:
+            nearby = _with_neighbours(arrived, history) if history.exists() else arrived
             with staged(spark, in_blocks(nearby, "user_id", _TIME_ORDER)) as blocks:
-                fold_into(table, _next_trials(blocks), _CLICK_KEY, _KEEP_EARLIEST)
+                matches = _next_trials(blocks)
+                fold_into(table, matches, _CLICK_KEY, _KEEP_EARLIEST, _period("clicked_at"))
             if progress := pending(history, batch_id):
-                history.append(arrived, progress)
+                history.append(arrived, progress, Layout(PARTITION, "user_id"))
 
     return run(timeline(clicks, events), table, match, every)
 
@@ -107,11 +117,12 @@ def _next_trials(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_neighbours(arrived: DataFrame, history: DataFrame) -> DataFrame:
+def _with_neighbours(arrived: DataFrame, history: Table) -> DataFrame:
     """The arrived rows, and the earlier rows of the same users that are close enough to match."""
-    period = slot("moment", AFTER_CLICK.end)
-    around = arrived.select(
-        "user_id", F.explode(F.sequence(period - 1, period + 1)).alias("period")
-    ).distinct()
-    close = history.withColumn("period", period).join(around, ["user_id", "period"], "left_semi")
-    return arrived.unionByName(close.drop("period")).distinct()
+    periods = F.sequence(F.col(PARTITION) - 1, F.col(PARTITION) + 1)
+    around = arrived.select("user_id", F.explode(periods).alias(PARTITION)).distinct()
+    return arrived.unionByName(history.read(around, within=partitions_of(around))).distinct()
+
+
+def _period(moment: str) -> Column:
+    return slot(moment, AFTER_CLICK.end)

@@ -4,22 +4,41 @@ Streaming state lets each event through once, however late its retries come. A b
 are then aggregated and folded into just those stored rows that they touch.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME, SESSION_GAP
+from funnelwright.definitions import SESSION_GAP
 from funnelwright.functions.columns import as_rows
-from funnelwright.functions.times import HOUR, slot_start
+from funnelwright.functions.times import DAY, HOUR, slot_start
 from funnelwright.operators.runs import number_runs, stretches
+from funnelwright.operators.signup_pairs import Signups
 from funnelwright.plans.gold import milestones
 from funnelwright.plans.silver import EVENT_KEY, first_signups, signup_times, valid_events
 from funnelwright.sources.exports import FILES_PER_BATCH, read_export, stream_export
 from funnelwright.sources.scratch import staged
-from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Progress, Table, Warehouse
-from funnelwright.streaming.runner import first_arrivals, fold_into, run_once_per_batch
+from funnelwright.sources.warehouse import (
+    CHANGE,
+    DELETE,
+    INSERT,
+    Layout,
+    Progress,
+    Table,
+    Warehouse,
+)
+from funnelwright.streaming.runner import (
+    PARTITION,
+    RunTime,
+    clock,
+    first_arrivals,
+    fold_into,
+    partitions_of,
+    run_once_per_batch,
+)
+
+USER_BUCKETS = 64
 
 _COMBINE_MILESTONES = {
     "activated_at": F.min,
@@ -34,7 +53,7 @@ def stream_hourly_activity(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: RunTime = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
@@ -50,15 +69,15 @@ def stream_hourly_activity(
             {"is_event": F.lit(False), "moment": slot_start("event_ts", HOUR)},
         ]
     )
-    events = _events(spark, source, run_time, files_per_batch)
+    events = _events(spark, source, clock(run_time, every), files_per_batch)
     news = first_arrivals(events.select("user_id", "event_type", event_and_presence))
 
     def count(rows: DataFrame, progress: Progress) -> None:
         counts = rows.groupBy(slot_start("moment", HOUR).alias("hour_start"), "event_type").agg(
             F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("users")
         )
-        combine = {"events": F.sum, "users": F.sum}
-        fold_into(table, counts, ["hour_start", "event_type"], combine, progress)
+        combine, day = {"events": F.sum, "users": F.sum}, F.col("hour_start").cast("date")
+        fold_into(table, counts, ["hour_start", "event_type"], combine, day, progress)
 
     return run_once_per_batch(news, table, count, every)
 
@@ -67,13 +86,13 @@ def stream_sessions(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: RunTime = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep users' sessions current; a late event may extend a session or join two into one."""
     table = Warehouse(spark, output)["live_sessions"]
-    news = first_arrivals(_events(spark, source, run_time, files_per_batch))
+    news = first_arrivals(_events(spark, source, clock(run_time, every), files_per_batch))
     return run_once_per_batch(news, table, partial(extend_sessions, table), every)
 
 
@@ -81,31 +100,37 @@ def stream_user_milestones(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: RunTime = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep each user's activation, trial start, retention and early depth current."""
     table = Warehouse(spark, output)["user_milestones"]
-    news = first_arrivals(_events(spark, source, run_time, files_per_batch))
+    news = first_arrivals(_events(spark, source, clock(run_time, every), files_per_batch))
     users = signup_times(read_export(spark, source, "raw_users"))
     with staged(spark, first_signups(users)) as signups:
 
         def advance(events: DataFrame, progress: Progress) -> None:
-            reached = milestones(events, signups)
-            fold_into(table, reached, ["user_id"], _COMBINE_MILESTONES, progress)
+            reached = milestones(events, Signups(signups, crowded=None))
+            bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
+            fold_into(table, reached, ["user_id"], _COMBINE_MILESTONES, bucket, progress)
 
         return run_once_per_batch(news, table, advance, every)
 
 
 def extend_sessions(table: Table, events: DataFrame, progress: Progress) -> None:
-    """Merge events that the table has not seen into its sessions, replacing those they touch."""
+    """Merge events that the table has not seen into its sessions, replacing those they touch.
+
+    A session lies in the partition of its last day, or in the null one if it lasts over a day.
+    """
     pieces = stretches(events, SESSION_GAP).drop("slot").withColumn("is_new", F.lit(True))
     if table.exists():
-        reach = events.agg(F.min("event_ts") - F.lit(SESSION_GAP)).scalar()
-        stored = table.read(among=events.select("user_id").distinct())
-        recent = stored.where(F.col("session_end") >= reach)
-        pieces = pieces.unionByName(recent.withColumn("is_new", F.lit(False)))
+        first = (F.col("event_ts") - F.lit(SESSION_GAP)).cast("date")
+        last = (F.col("event_ts") + F.lit(SESSION_GAP + DAY)).cast("date")
+        days = events.select(F.explode(F.sequence(first, last)).alias(PARTITION))
+        in_reach = partitions_of(days) | F.col(PARTITION).isNull()
+        nearby = table.read(events.select("user_id").distinct(), within=in_reach).drop(PARTITION)
+        pieces = pieces.unionByName(nearby.withColumn("is_new", F.lit(False)))
 
     touched = (
         number_runs(pieces, "session_start", "session_end", SESSION_GAP)
@@ -119,12 +144,12 @@ def extend_sessions(table: Table, events: DataFrame, progress: Progress) -> None
         F.lit(INSERT).alias(CHANGE),
     )
     superseded = touched.where(~F.col("is_new")).withColumn(CHANGE, F.lit(DELETE))
-    changes = merged.union(superseded.select(*merged.columns)).drop("run")
-    table.apply(changes, ["user_id", "session_start"], progress=progress)
+    is_short = F.col("session_end") - F.col("session_start") <= F.lit(DAY)
+    day = F.when(is_short, F.col("session_end").cast("date"))
+    changes = merged.union(superseded.select(*merged.columns)).drop("run").withColumn(PARTITION, day)
+    table.apply(changes, ["user_id", "session_start"], progress, Layout(PARTITION, "user_id"))
 
 
-def _events(
-    spark: SparkSession, source: str, run_time: datetime, files_per_batch: int
-) -> DataFrame:
+def _events(spark: SparkSession, source: str, run_time: Column, files_per_batch: int) -> DataFrame:
     raw_events = stream_export(spark, source, "raw_events", files_per_batch)
     return valid_events(raw_events, run_time).select(*EVENT_KEY)

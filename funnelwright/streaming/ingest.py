@@ -1,18 +1,17 @@
 """Taking in arriving event files, and watching their quality."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.definitions import RUN_TIME
 from funnelwright.functions.text import has_text
 from funnelwright.plans.bronze import stamp
 from funnelwright.plans.incremental import merge_events
 from funnelwright.plans.silver import is_plausible, with_instant
 from funnelwright.sources.exports import FILES_PER_BATCH, stream_export
 from funnelwright.sources.warehouse import Warehouse
-from funnelwright.streaming.runner import pending, run
+from funnelwright.streaming.runner import RunTime, clock, pending, run
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -21,7 +20,7 @@ def stream_silver_events(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: RunTime = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
@@ -35,34 +34,36 @@ def stream_silver_events(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if progress := pending(bronze, batch_id):
-            bronze.append(stamp(batch, run_time), progress)
-        merge_events(silver, batch, run_time)
+            bronze.append(batch, progress)
+        merge_events(silver, batch, F.col("ingested_at"))
 
-    return run(stream_export(spark, source, "raw_events", files_per_batch), silver, ingest, every)
+    raw_events = stream_export(spark, source, "raw_events", files_per_batch)
+    return run(stamp(raw_events, clock(run_time, every)), silver, ingest, every)
 
 
 def stream_delivery_monitor(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: RunTime = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Watch arriving event deliveries for missing ids, bad times and lateness."""
     table = Warehouse(spark, output)["delivery_health"]
     deliveries = stream_export(spark, source, "raw_event_deliveries", files_per_batch)
-    health = delivery_health(deliveries, run_time)
+    health = delivery_health(deliveries, clock(run_time, every))
     return run(health, table, lambda rows, _: table.upsert(rows, ["delivered_at"]), every)
 
 
-def delivery_health(deliveries: DataFrame, run_time: datetime) -> DataFrame:
+def delivery_health(deliveries: DataFrame, run_time: Column) -> DataFrame:
     """Per delivery, its rows in four classes that add up to its size. Works on a stream too."""
     identified = has_text("event_id") & has_text("user_id")
-    instant = F.when(identified & is_plausible("instant", run_time), F.col("instant"))
+    instant = F.col("instant")
     is_late = F.col("delivered_at") - instant > F.lit(LATE_AFTER)
     return (
         with_instant(deliveries)
+        .withColumn("instant", F.when(identified & is_plausible("instant", run_time), instant))
         .groupBy("delivered_at")
         .agg(
             F.count("*").alias("row_count"),

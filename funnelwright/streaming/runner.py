@@ -5,18 +5,31 @@ remembered is kept in RocksDB or in stored tables, not on the heap.
 
 A job takes the files that have arrived since its last run, `files_per_batch` at a time, and then
 returns its table. Given `every`, it looks for new files at that interval until it is stopped.
+
+Events dated after the run time are dropped, so a job that keeps running must not keep the time of
+its launch. Unless it is given a `run_time`, each batch is judged and stamped by its own.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from threading import Lock
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from funnelwright.definitions import RUN_TIME
+from funnelwright.functions.times import at, utc_clock
 from funnelwright.sources.scratch import staged
-from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Progress, Table
+from funnelwright.sources.warehouse import CHANGE, INSERT, UPDATE, Layout, Progress, Table
+
+# As a run time, this stands for the time at which each batch starts.
+BATCH_TIME = "batch"
+RunTime = datetime | Literal["batch"] | None
+
+# The column by which a stream's table is partitioned, so that a batch reads only what it touches.
+PARTITION = "part"
 
 # Used unless the session has made its own choice.
 STATE_SETTINGS = {
@@ -30,6 +43,12 @@ STATE_SETTINGS = {
 _starting = Lock()
 
 
+def clock(run_time: RunTime, every: timedelta | None) -> Column:
+    """The time by which a batch is judged. A single run defaults to RUN_TIME, as other jobs do."""
+    run_time = run_time or (BATCH_TIME if every else RUN_TIME)
+    return utc_clock(F.current_timestamp()) if run_time == BATCH_TIME else at(run_time)
+
+
 def run(
     stream: DataFrame,
     table: Table,
@@ -38,7 +57,8 @@ def run(
 ) -> DataFrame:
     """Hand the stream's batches to `on_batch`, then return the table, which holds the checkpoint.
 
-    A batch that was under way when a run stopped is handed over again by the next run.
+    A batch that was under way when a run stopped is handed over again by the next run. If no
+    file has arrived yet, an empty batch creates the table.
     """
     writer = (
         stream.writeStream.outputMode("update")
@@ -50,13 +70,21 @@ def run(
     else:
         writer = writer.trigger(availableNow=True)
     _start(stream.sparkSession, writer).awaitTermination()
-    return table.read()
+    if not table.exists():
+        on_batch(table.spark.createDataFrame([], stream.schema).limit(0), -1)
+    return table.read().drop(PARTITION)
+
+
+def partitions_of(rows: DataFrame) -> Column:
+    """Whether a stored row lies in one of the rows' partitions, which are days or a few buckets."""
+    values = [value for (value,) in rows.select(PARTITION).distinct().collect()]
+    return F.col(PARTITION).isin(values)
 
 
 def pending(table: Table, batch_id: int) -> Progress | None:
     """What to record when a batch is committed to the table; None if that has already happened."""
     entry = "stream batch"
-    return {entry: batch_id} if table.progress().get(entry, -1) < batch_id else None
+    return {entry: batch_id} if table.progress().get(entry, batch_id - 1) < batch_id else None
 
 
 def run_once_per_batch(
@@ -100,15 +128,20 @@ def fold_into(
     partial: DataFrame,
     key: Sequence[str],
     combine: Mapping[str, Callable[[str], Column]],
+    partition: Column,
     progress: Progress | None = None,
 ) -> None:
-    """Combine a batch's partial aggregates with the stored row of each key, and upsert those."""
-    partial = partial.select(*key, *combine)
+    """Combine a batch's partial aggregates with the stored row of each key, and upsert those.
+
+    `partition` must follow from the key.
+    """
+    key = [*key, PARTITION]
+    partial = partial.withColumn(PARTITION, partition).select(*key, *combine)
     if not table.exists():
-        table.replace(partial, progress=progress)
+        table.replace(partial, Layout(PARTITION, key[0]), progress)
         return
     with staged(table.spark, partial) as arrived:
-        stored = table.read(among=arrived.select(*key))
+        stored = table.read(arrived.select(*key), within=partitions_of(arrived))
         changes = (
             arrived.unionByName(stored.withColumn(CHANGE, F.lit(True)), allowMissingColumns=True)
             .groupBy(*key)

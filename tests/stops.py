@@ -1,8 +1,9 @@
-"""Stopping a job at a chosen commit, as a lost application would."""
+"""Stopping a job at a chosen commit, as a lost application would, or at a chosen file."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -25,3 +26,17 @@ def stopped_at_commit(table: str, number: int = 1, after: bool = False) -> Itera
         patch.setattr(Folder, "publish_text", publish_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def unreadable(folder: Path, pattern: str) -> Iterator[None]:
+    """Within the block, a job that reads any of the matching files fails."""
+    contents = {file: file.read_bytes() for file in folder.glob(pattern)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

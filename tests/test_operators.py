@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelwright.definitions import BEFORE_SIGNUP, FIRST_48_HOURS, RETENTION_WEEK
 from funnelwright.operators.components import connected_components
 from funnelwright.operators.ordered import in_blocks, running
-from funnelwright.operators.signup_pairs import MAX_JOINED_SIGNUPS, count_signup_pairs
+from funnelwright.operators.signup_pairs import MAX_JOINED_SIGNUPS, Signups, count_signup_pairs
 from funnelwright.operators.skew import hot_keys, left_join, lookup
 from funnelwright.sources.scratch import materialise
 from tests.compare import assert_same_rows
@@ -105,9 +105,10 @@ def test_signup_pairs_are_counted_alike_by_join_and_by_timeline(spark):
             expected[user, "week"] += 1 < age <= 7
 
     spans = {"before": BEFORE_SIGNUP, "early": FIRST_48_HOURS, "week": RETENTION_WEEK}
+    users = table(spark, "user_id string, signup_at timestamp_ntz", [*signups, ("few", None)])
     pairs = count_signup_pairs(
         table(spark, "user_id string, moment timestamp_ntz", [*events, ("many", None)]),
-        table(spark, "user_id string, signup_at timestamp_ntz", [*signups, ("few", None)]),
+        Signups.of(users),
         "moment",
         spans,
     )

@@ -2,13 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from funnelwright.behaviour.activity import active_users_daily
+from funnelwright.behaviour.sessions import transitions
 from funnelwright.experiments.assumptions import exposure_covariate_balance
 from funnelwright.plans.layers import Layers
+from funnelwright.plans.refresh import full_refresh
+from funnelwright.quality.audit import data_quality_audit
+from funnelwright.quality.bias import quality_bias_check
 from funnelwright.reports.outcomes import weekly_signup_cohorts
 from funnelwright.sketches.distributions import approx_heavy_ids
+from tests.stops import unreadable
 
 
 def plan_of(rows, capsys) -> str:
@@ -60,3 +66,30 @@ def test_stored_events_are_pruned_by_day(spark, sample_source, capsys):
 def test_heavy_ids_are_found_without_shuffling_any_id(spark, sample_exports, capsys):
     plan = plan_of(approx_heavy_ids(spark, sample_exports), capsys)
     assert shuffle_keys(plan) == ["merge_group", "id_column"]
+
+
+def test_the_bias_check_parses_events_once(spark, sample_exports, capsys):
+    assert plan_of(quality_bias_check(spark, sample_exports), capsys).count("timestamp_millis") == 1
+
+
+def test_the_audit_reads_stored_silver_events_twice(spark, sample_source, capsys):
+    plan = plan_of(data_quality_audit(spark, sample_source), capsys)
+    assert len([columns for columns in scans(plan) if "event_ts" in columns]) == 2
+
+
+def test_heavy_users_are_known_without_a_look_at_silver(spark, odd_source, tmp_path, as_if_large):
+    full_refresh(spark, odd_source, tmp_path)
+    layers = Layers(spark, tmp_path)
+    with unreadable(tmp_path, "silver_*/**/*.parquet"):
+        assert max(layers.busy_users, key=layers.busy_users.get) == "kiosk"
+        assert "kiosk" in layers.repeated_users
+        assert layers.all_signups.crowded.collect() == [("kiosk",)]
+
+
+def test_a_burst_of_one_user_is_sorted_by_several_tasks(spark, as_if_large):
+    moment = "TIMESTAMP_NTZ '2024-06-01' + id * INTERVAL '0.000001' SECOND AS event_ts"
+    burst = spark.range(3000).selectExpr("'u1' user_id", "string(id % 2) event_type", moment)
+    found = transitions(burst)
+    assert sorted(row[:3] for row in found.collect()) == [("0", "1", 1500), ("1", "0", 1499)]
+    blocks = [pq.read_metadata(file.removeprefix("file://")) for file in found.inputFiles()]
+    assert max(block.num_rows for block in blocks) < 1300

@@ -1,6 +1,8 @@
 """Batch jobs end with the same tables however often they are stopped or repeated."""
 
-from datetime import date
+from datetime import date, datetime
+
+import pytest
 
 from funnelwright.definitions import RUN_TIME
 from funnelwright.plans.backfill import funnel_month_end_backfill
@@ -15,7 +17,8 @@ from funnelwright.plans.tables import silver_events
 from funnelwright.sources.exports import read_export
 from funnelwright.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, sql_table
-from tests.stops import stopped_at_commit
+from tests.samples import add_file, event, write_exports
+from tests.stops import stopped_at_commit, unreadable
 
 
 def test_a_stopped_refresh_can_be_started_again(spark, odd_source, tmp_path, caplog):
@@ -31,29 +34,36 @@ def test_a_stopped_refresh_can_be_started_again(spark, odd_source, tmp_path, cap
     assert "Duplicate User Check: FAIL" in caplog.text
 
 
-def test_a_stopped_merge_goes_on_with_the_next_delivery(spark, odd_source, tmp_path):
-    table = Warehouse(spark, tmp_path)["silver_events"]
-    with stopped_at_commit("silver_events", 3):
+@pytest.mark.parametrize("suffix", ["_changes", "", "_deliveries"])
+def test_a_stopped_merge_ends_as_a_clean_one_does(spark, odd_source, tmp_path, suffix):
+    silver_events(spark, odd_source, tmp_path)
+    first = read_export(spark, odd_source, "raw_event_deliveries").where("month(delivered_at) = 11")
+    apply_deliveries(Warehouse(spark, tmp_path), first, RUN_TIME)
+    with stopped_at_commit(f"silver_events{suffix}", after=True):
         silver_events_merge(spark, odd_source, tmp_path)
-    assert list(table.progress()) == ["delivery 2024-11-05T00:00:00"]
 
+    expected = sql_table(odd_source, "silver_events_merge")
+    for _ in range(2):
+        assert_same_rows(silver_events_merge(spark, odd_source, tmp_path), expected)
+    assert Warehouse(spark, tmp_path)["silver_events_deliveries"].read().count() == 3
+
+
+def test_a_rebuilt_table_takes_the_deliveries_again(spark, odd_source, tmp_path):
     silver_events_merge(spark, odd_source, tmp_path)
+    silver_events(spark, odd_source, tmp_path)
     again = silver_events_merge(spark, odd_source, tmp_path)
-    assert len(table.progress()) == 3
-    assert again.select("change").distinct().collect() == [("unchanged",)]
-    expected = sql_table(odd_source, "silver_events_merge").drop_columns("change")
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(again, sql_table(odd_source, "silver_events_merge"))
 
 
 def test_deliveries_may_come_out_of_order_and_grow(spark, odd_source, tmp_path):
     silver_events(spark, odd_source, tmp_path)
-    table = Warehouse(spark, tmp_path)["silver_events"]
+    warehouse = Warehouse(spark, tmp_path)
     deliveries = read_export(spark, odd_source, "raw_event_deliveries")
     start_of_last = deliveries.where("year(delivered_at) = 2025 AND user_id = 'kiosk'")
     for arrived in (start_of_last, deliveries):
-        apply_deliveries(table, arrived, RUN_TIME)
+        apply_deliveries(warehouse, arrived, RUN_TIME)
     expected = sql_table(odd_source, "silver_events_merge").drop_columns("change")
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(warehouse["silver_events"].read(), expected)
 
 
 def test_gold_catches_up_after_a_stop_between_silver_and_gold(spark, odd_source, tmp_path):
@@ -65,9 +75,32 @@ def test_gold_catches_up_after_a_stop_between_silver_and_gold(spark, odd_source,
     expected = sql_table(odd_source, "gold_incremental_refresh")
     assert_same_rows(gold_incremental_refresh(spark, odd_source, tmp_path), expected)
     assert gold_incremental_refresh(spark, odd_source, tmp_path).where("changed = 1").isEmpty()
+    assert gold.version() == 2
     assert_same_rows(gold.read(), expected.drop_columns("changed"))
 
 
+def test_gold_reads_only_the_days_that_a_delivery_concerns(spark, tmp_path):
+    users = [{"user_id": "u1", "signup_date": datetime(2024, 6, 1, 12)}]
+    events = [event("u1", "search", f"2024-06-0{day} 12:00:00") for day in (1, 3, 4)]
+    source = write_exports(tmp_path / "source", raw_users=users, raw_events=events)
+    gold_incremental_refresh(spark, source, tmp_path)
+
+    late = [event("u1", "complete_quiz", "2024-06-02"), events[0]]
+    add_file(source, "raw_event_deliveries", [row | {"delivered_at": RUN_TIME} for row in late])
+    with unreadable(tmp_path, "silver_events/*/event_date=2024-06-04/*.parquet"):
+        row = gold_incremental_refresh(spark, source, tmp_path).first()
+    assert (row.activated, row.retained_7d, row.event_depth_48h, row.changed) == (1, 1, 3, 1)
+
+
+def test_deliveries_are_cleaned_as_the_stored_events_were(spark, tmp_path):
+    users = [{"user_id": "u1", "signup_date": datetime(2024, 6, 1)}]
+    late = [event("u1", " Complete_Quiz", "6/2/2024") | {"delivered_at": RUN_TIME}]
+    source = write_exports(tmp_path / "source", raw_users=users, raw_event_deliveries=late)
+    full_refresh(spark, source, tmp_path, us_dates=True, normalise_types=True)
+    row = gold_incremental_refresh(spark, source, tmp_path).first()
+    assert row.activated_at == datetime(2024, 6, 2)
+
+
 def test_no_line_is_loaded_twice(spark, odd_source, tmp_path):
     with stopped_at_commit("quarantine_event_lines"):
         event_csv_ingest(spark, odd_source, tmp_path)

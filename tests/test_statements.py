@@ -8,6 +8,7 @@ from funnelwright.jobs import all_jobs
 from funnelwright.statements import statement_names
 from tests.compare import assert_same_rows, sql_table
 from tests.large_tables import treated_as_large
+from tests.samples import odd_exports, write_exports
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statement_names()]
@@ -54,6 +55,12 @@ def on_odd_rows(spark, odd_source):
         return compare_together(spark, odd_source, STATED)
 
 
+@pytest.fixture(scope="module")
+def on_odd_exports(spark, tmp_path_factory):
+    source = write_exports(tmp_path_factory.mktemp("exports"), **odd_exports(seed=2))
+    return compare_together(spark, source, STATED)
+
+
 @pytest.fixture(scope="module")
 def on_no_rows(spark, empty_source):
     return compare_together(spark, empty_source, JOBS)
@@ -74,6 +81,11 @@ def test_odd_rows_with_hot_keys(on_odd_rows, name):
     assert on_odd_rows[name].result() > 0
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_odd_rows_from_the_exports(on_odd_exports, name):
+    assert on_odd_exports[name].result() > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_rows(on_no_rows, name):
     size = on_no_rows[name].result()
