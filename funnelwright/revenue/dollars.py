@@ -40,7 +40,13 @@ def plan_changes(spark: SparkSession, source: str, rates_source: str | None = No
 
 
 def in_dollars(terms: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add `usd`, the amount at the latest rate quoted by `start_date`; null without one.
+    """Add `usd`, the amount at the latest rate quoted by `start_date`; null without one."""
+    usd = F.col("amount").cast("double") * F.col("usd_rate")
+    return with_rate(terms, rates, "start_date").select(*terms.columns, usd.alias("usd"))
+
+
+def with_rate(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
+    """Add `usd_rate`: 1 for dollars, else the `currency`'s latest quote by a day, else null.
 
     Each quote is carried forward day by day until the next, which turns the search for the latest
     quote into an equi-join; a currency's final quote holds from then on. Rates grow only with the
@@ -49,19 +55,19 @@ def in_dollars(terms: DataFrame, rates: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("currency").orderBy("rate_date")
     quotes = rates.distinct().withColumn("next_quote", F.lead("rate_date").over(in_order))
     valid_days = F.sequence("rate_date", F.date_sub("next_quote", 1))
-    daily = quotes.select("currency", F.explode(valid_days).alias("start_date"), "usd_rate")
+    daily = quotes.select("currency", F.explode(valid_days).alias(day), "usd_rate")
     latest = quotes.where(F.col("next_quote").isNull()).select(
         "currency", F.col("rate_date").alias("last_quote"), F.col("usd_rate").alias("last_rate")
     )
     rate = (
         F.when(F.col("currency") == "USD", 1)
-        .when(F.col("start_date") >= F.col("last_quote"), F.col("last_rate"))
+        .when(F.col(day) >= F.col("last_quote"), F.col("last_rate"))
         .otherwise(F.col("usd_rate"))
     )
     return (
-        terms.join(daily, ["currency", "start_date"], "left")
+        rows.join(daily, ["currency", day], "left")
         .join(latest, "currency", "left")
-        .select(*terms.columns, (F.col("amount").cast("double") * rate).alias("usd"))
+        .select(*rows.columns, rate.alias("usd_rate"))
     )
 
 
@@ -81,6 +87,20 @@ def bookings_by_channel(terms: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def due_dates(terms: DataFrame, run_time: datetime) -> DataFrame:
+    """Each term once for every `day` up to its end and the run date on which it falls due.
+
+    That is its first day and the same day of each later month, or a shorter month's last.
+    """
+    last_day = F.least("end_date", at(run_time).cast("date"))
+    return (
+        terms.where(F.col("start_date") <= last_day)
+        .withColumn("renewal", F.explode(F.sequence(F.lit(0), months_apart("start_date", last_day))))
+        .withColumn("day", F.add_months("start_date", "renewal"))
+        .where(F.col("day") <= last_day)
+    )
+
+
 def lifetime_value(terms: DataFrame, signups: DataFrame, run_time: datetime) -> DataFrame:
     """Per signup month and calendar month of age with a bill: dollars, and their total per user.
 
@@ -89,16 +109,11 @@ def lifetime_value(terms: DataFrame, signups: DataFrame, run_time: datetime) ->
     """
     cohorts = signups.select("user_id", F.trunc("signup_at", "month").alias("signup_month"))
     sizes = cohorts.groupBy("signup_month").agg(F.count("*").alias("cohort_users"))
-    last_day = F.least("end_date", at(run_time).cast("date"))
-    billed = terms.where(F.col("usd").isNotNull() & (F.col("start_date") <= last_day))
-    renewals = F.sequence(F.lit(0), months_apart("start_date", last_day))
-    age = F.greatest(months_apart("signup_month", "billed_on"), F.lit(0))
+    priced = lookup(terms.where(F.col("usd").isNotNull()), cohorts, "user_id")
+    age = F.greatest(months_apart("signup_month", "day"), F.lit(0))
     so_far = F.sum("billed_usd").over(Window.partitionBy("signup_month").orderBy("month_number"))
     return (
-        lookup(billed, cohorts, "user_id")
-        .withColumn("renewal", F.explode(renewals))
-        .withColumn("billed_on", F.add_months("start_date", "renewal"))
-        .where(F.col("billed_on") <= last_day)
+        due_dates(priced, run_time)
         .groupBy("signup_month", age.alias("month_number"))
         .agg(F.count("*").alias("bills"), F.sum("usd").alias("billed_usd"))
         .join(sizes, "signup_month")
