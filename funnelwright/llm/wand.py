@@ -127,7 +127,7 @@ class Shard:
         in_query = np.bincount(rows, minlength=len(self._block_maxima)).astype(float)
 
         # The pivots with the highest bounds come first, so that the threshold rises early.
-        pivots = np.flatnonzero(bounds >= threshold)
+        pivots = np.flatnonzero(bounds[: len(self._doc_ids)] >= threshold)
         pivots, step = pivots[np.argsort(-bounds[pivots])], 4 * k
         while len(pivots):
             now, pivots, step = pivots[:step], pivots[step:], 4 * step
