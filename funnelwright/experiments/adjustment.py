@@ -68,7 +68,8 @@ def raked_outcomes(
     """
     # As a struct, a margin's value joins like any other when it is null.
     keys = {margin: F.struct("exposure_group", F.col(margin).alias("value")) for margin in margins}
-    cells = materialise(outcome_counts(gold, "exposure_group", *margins).withColumns(keys), "raking")
+    counts = outcome_counts(gold, "exposure_group", *margins)
+    cells = materialise(counts.withColumns(keys), "raking")
     factors: dict[str, DataFrame] = {}
     for margin in list(margins) * sweeps:
         factors.pop(margin, None)

@@ -32,9 +32,8 @@ def unknown_channel_imputation(
     """
     layers, warehouse = Layers(spark, source, run_time), Warehouse(spark, output)
     split = split_by_signup(run_time, test_months)
-    examples = channel_examples(
-        layers.silver_users, layers.silver_events, layers.silver_marketing_clicks, split, trait_codes
-    )
+    tables = layers.silver_users, layers.silver_events, layers.silver_marketing_clicks
+    examples = channel_examples(*tables, split, trait_codes)
     predictions = predict_channels(materialise(examples, "channels"))
     stored = warehouse["predicted_channels"].replace(predictions)
     warehouse["predicted_channel_accuracy"].replace(accuracy(stored))
@@ -69,14 +68,15 @@ def predict_channels(examples: DataFrame) -> DataFrame:
     """
     facts = examples.withColumn("traits", F.array_remove("traits", EVERYONE))
     train = facts.where(F.col("split") == TRAIN).withColumnRenamed("known_channel", "channel")
-    holders = train.select("channel", F.explode("traits").alias("trait")).groupBy("channel", "trait")
+    each_trait = F.explode("traits").alias("trait")
+    holders = train.select("channel", each_trait).groupBy("channel", "trait")
     counts = materialise(holders.count(), "channels")
     sizes = train.groupBy("channel").agg(
         F.count("*").alias("users"), F.sum(F.size("traits")).alias("mass")
     )
     sizes = materialise(sizes, "channels")
 
-    own = facts.select("user_id", F.size("traits").alias("size"), F.explode("traits").alias("trait"))
+    own = facts.select("user_id", F.size("traits").alias("size"), each_trait)
     n_traits = counts.agg(F.count_distinct("trait")).scalar()
     weights = lookup(counts, sizes.withColumn("mass", F.col("mass") + n_traits), "channel")
     # A trait that a channel never had adds log(0 + 1), so the pairs that the join omits count too.

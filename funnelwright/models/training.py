@@ -37,8 +37,8 @@ def fit_binary(
 ) -> PipelineModel:
     """A ridge model of the 0/1 `label`, whose `penalty` matters less the more examples there are.
 
-    Unless the features are to be standardised, all weights are penalised alike, so that a rare trait
-    is held back until enough examples bear it out.
+    Unless the features are to be standardised, all weights are penalised alike, so that a rare
+    trait is held back until enough examples bear it out.
 
     Without both labels nothing can be learned. The model then gives every row the one label that
     there is, if that is to be trusted, and otherwise 0.5.

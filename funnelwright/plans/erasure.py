@@ -1,7 +1,7 @@
 """Erasing accounts from a warehouse for good.
 
-The ids are recorded first. From that commit on no table takes in a row of theirs, so erasing a table
-is just rewriting it, and a stopped erasure only has to be started again.
+The ids are recorded first. From that commit on no table takes in a row of theirs, so erasing a
+table is just rewriting it, and a stopped erasure only has to be started again.
 """
 
 import logging
@@ -36,7 +36,7 @@ def account_erasure(
     """Erase accounts from every stored table, keep them out of later loads, and count what went.
 
     `accounts` defaults to those whose lifecycle stage is closed. Ids are compared trimmed. If the
-    warehouse lacks any of the thirteen tables, it is refreshed first; the exports are never altered.
+    warehouse lacks any of the thirteen tables, it is refreshed first. The exports stay untouched.
 
     Older versions of a table are deleted if this run wrote them. Those of earlier runs are listed
     in `erasure_leftovers`, and the erasure is complete only once your retention job removes them.
@@ -73,7 +73,7 @@ def erase(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     listed = F.explode(F.lit(leftovers).cast("array<string>")).alias("folder")
     warehouse["erasure_leftovers"].replace(warehouse.spark.range(1).select(listed))
     if leftovers:
-        log.warning("%d older folder(s) may hold erased rows; see erasure_leftovers", len(leftovers))
+        log.warning("%d old folder(s) may hold erased rows; see erasure_leftovers", len(leftovers))
     return report
 
 

@@ -144,7 +144,7 @@ def user_metrics(
 
 
 def with_funnel(rows: DataFrame, *keep: str) -> DataFrame:
-    """Gold's columns and those to `keep`, from rows with the profile, payment and milestone columns."""
+    """Gold's columns and those to `keep`, from the profile, payment and milestone columns."""
     activated = F.col("activated_at").isNotNull()
     tried = F.col("trial_started_at").isNotNull()
     paid = F.col("paid") == 1

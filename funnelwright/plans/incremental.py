@@ -41,8 +41,8 @@ def silver_events_merge(
     """Merge event deliveries into the stored silver events, as if one by one and oldest first.
 
     The table is built from the export if it does not exist yet. Returns the whole table, with
-    `change` saying whether deliveries have inserted a row, updated it or left it unchanged since the
-    table was last built, however many runs that took.
+    `change` saying whether deliveries have inserted a row, updated it or left it unchanged since
+    the table was last built, however many runs that took.
     """
     warehouse = Warehouse(spark, output)
     _build_missing(Layers(spark, source, run_time), warehouse, SILVER)
@@ -88,8 +88,11 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: date
     table = warehouse[SILVER]
 
     def merge(waiting: DataFrame, progress: Progress) -> None:
-        with _changes_from(table, waiting, run_time) as found, staged(table.spark, found) as changes:
-            # The journal comes first: once the table has the rows, they no longer look like changes.
+        with (
+            _changes_from(table, waiting, run_time) as found,
+            staged(table.spark, found) as changes,
+        ):
+            # The journal comes first: once the table has the rows, they are no longer changes.
             is_new = (F.col(CHANGE) == INSERT).alias("is_new")
             _Journal(warehouse, SILVER, "changes").add(changes.select(*EVENT_KEY, is_new))
             table.apply(changes, EVENT_KEY, progress)
@@ -129,11 +132,12 @@ def altered_gold_rows(gold: DataFrame, arrived: DataFrame, events: Table) -> Dat
     signups = Signups.of(rows)
     news = materialise(milestones(arrived, signups), "gold")
 
-    deepened = lookup(rows, news.where(F.col("event_depth_48h") > 0), "user_id", "left_semi", repeated)
+    with_early_event = news.where(F.col("event_depth_48h") > 0)
+    deepened = materialise(lookup(rows, with_early_event, "user_id", "left_semi", repeated), "gold")
     first_days = F.sequence("signup_date", F.date_add("signup_date", FIRST_48_HOURS.end.days))
     days = [day for (day,) in deepened.select(F.explode(first_days)).distinct().collect()]
     early_events = events.read(within=on_days("event_date", days))
-    depths = milestones(early_events, signups._replace(users=materialise(deepened, "gold")))
+    depths = milestones(early_events, Signups(deepened, signups.crowded))
 
     per_user = [
         news.select("user_id", F.struct(*MILESTONE_COLUMNS).alias("new")),

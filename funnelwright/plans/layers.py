@@ -246,7 +246,8 @@ class Layers:
 
     def store_heavy_users(self, warehouse: Warehouse) -> None:
         """Keep all three kinds of id beside the tables, which spares later jobs the search."""
-        hot, crowded = {"busy": self.busy_users, "repeated": self.repeated_users}, self.all_signups[1]
+        hot = {"busy": self.busy_users, "repeated": self.repeated_users}
+        crowded = self.all_signups.crowded
         found = [(kind, *entry) for kind, keys in hot.items() for entry in keys.items()]
         schema = pa.schema({"kind": pa.string(), "user_id": pa.string(), "slices": pa.int64()})
         rows = self.spark.createDataFrame(pa.table(list(zip(*found)) or [[]] * 3, schema))

@@ -44,7 +44,8 @@ def full_refresh(
     `sound_subscriptions`, a term that starts before signup or ends before it starts stays in silver
     but makes no one a payer. Later merges into the same tables clean their events alike.
     """
-    layers = Layers(spark, source, run_time, Cleaning(us_dates, normalise_types, sound_subscriptions))
+    cleaning = Cleaning(us_dates, normalise_types, sound_subscriptions)
+    layers = Layers(spark, source, run_time, cleaning)
     refresh_layers(layers, Warehouse(spark, output))
     return reduce(DataFrame.union, [_size(name, getattr(layers, name)) for name in BUILT_FROM])
 
@@ -61,7 +62,8 @@ def refresh_with_cleaning_options(
 def refresh_layers(layers: Layers, warehouse: Warehouse) -> None:
     """Store every table and report, each as soon as what it reads is stored."""
     steps: dict[str, Step] = {
-        name: (partial(layers.rebuild, name, warehouse), needs) for name, needs in BUILT_FROM.items()
+        name: (partial(layers.rebuild, name, warehouse), needs)
+        for name, needs in BUILT_FROM.items()
     }
     build_gold, all_silver = steps.pop("gold_user_metrics")
     steps |= {

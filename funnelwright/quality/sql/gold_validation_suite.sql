@@ -22,7 +22,8 @@ WITH evidence AS (
     SELECT checks.* FROM evidence, (VALUES
         ('Row Count Check', ['silver_users', 'gold_users'], silver_users = gold_users, 'FAIL'),
         ('Metric Range Check',
-            ['min_activated', 'max_activated', 'min_retained', 'max_retained', 'min_paid', 'max_paid'],
+            ['min_activated', 'max_activated', 'min_retained', 'max_retained',
+                'min_paid', 'max_paid'],
             least(min_activated, min_retained, min_paid) >= 0
                 AND greatest(max_activated, max_retained, max_paid) <= 1,
             'FAIL'),

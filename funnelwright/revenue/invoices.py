@@ -37,7 +37,10 @@ def silver_invoices(
 
 
 def billing_reconciliation(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME, ledger_source: str | None = None
+    spark: SparkSession,
+    source: str,
+    run_time: datetime = RUN_TIME,
+    ledger_source: str | None = None,
 ) -> DataFrame:
     """Find the months in which a subscription's bills are missing, surplus or mispriced.
 

@@ -3,7 +3,8 @@ WITH terms AS (
 ), items AS (
     SELECT subscription_id, (start_date + to_months(renewal::INT))::DATE AS day, currency,
         round(amount, 2) AS amount, true AS is_due
-    FROM terms, generate_series(0, date_diff('month', start_date, DATE '2025-01-01')) months(renewal)
+    FROM terms,
+        generate_series(0, date_diff('month', start_date, DATE '2025-01-01')) months(renewal)
     WHERE (day > end_date) IS NOT TRUE
     UNION ALL
     SELECT subscription_id, billed_on, currency, amount, false

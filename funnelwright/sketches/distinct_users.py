@@ -72,7 +72,7 @@ def overlaps(audiences: DataFrame, cores: int | None = None) -> DataFrame:
     """One row for every two audiences. Only sketches are paired, never users.
 
     The triangle of pairs is cut into a few tiles for each of the `cores`, by default the session's,
-    and these are joined by key. Tiles are small but slow, so Spark is kept from merging their tasks.
+    and joined by key. Tiles are small but slow, so Spark is kept from merging their tasks.
     """
     tiles = TILES_PER_CORE * (cores or audiences.sparkSession.sparkContext.defaultParallelism)
     last = F.lit(math.isqrt(2 * tiles) - 1)

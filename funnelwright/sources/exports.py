@@ -172,7 +172,7 @@ def _marker(field: StructField) -> str | None:
 
 
 def _marking_absence(schema: StructType) -> StructType:
-    """Spark takes the schema from one file, and would fill in nulls where another lacks a column."""
+    """Spark takes the schema from one file, and would give nulls where another lacks a column."""
     defaults = [{"EXISTS_DEFAULT": _marker(field)} if _marker(field) else {} for field in schema]
     return StructType(
         [StructField(field.name, field.dataType, True, own) for field, own in zip(schema, defaults)]

@@ -146,7 +146,8 @@ def extend_sessions(table: Table, events: DataFrame, progress: Progress) -> None
     superseded = touched.where(~F.col("is_new")).withColumn(CHANGE, F.lit(DELETE))
     is_short = F.col("session_end") - F.col("session_start") <= F.lit(DAY)
     day = F.when(is_short, F.col("session_end").cast("date"))
-    changes = merged.union(superseded.select(*merged.columns)).drop("run").withColumn(PARTITION, day)
+    changes = merged.union(superseded.select(*merged.columns))
+    changes = changes.drop("run").withColumn(PARTITION, day)
     table.apply(changes, ["user_id", "session_start"], progress, Layout(PARTITION, "user_id"))
 
 

@@ -52,7 +52,7 @@ def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
 
 @pytest.mark.parametrize("cores", [2, 30])
 def test_pairs_of_audiences_are_spread_over_all_cores(spark, cores):
-    members = spark.range(80).selectExpr("'u1' AS user_id", "string(id) AS utm_campaign", "'' flag_name")
+    members = spark.range(80).selectExpr("'u1' user_id", "string(id) utm_campaign", "'' flag_name")
     pairs = distinct_users.overlaps(distinct_users.audience_sketches(members, members), cores)
     found = pairs.select("audience_a", "audience_b", F.spark_partition_id()).collect()
     names = sorted(f"campaign:{number}" for number in range(80))

@@ -155,7 +155,7 @@ def test_a_file_without_a_column_stops_the_stream(spark, tmp_path):
 )
 def test_a_batch_reads_only_the_partitions_that_it_touches(spark, tmp_path, job):
     source, output = tmp_path / "source", tmp_path / "output"
-    users = [{"user_id": f"u{month}", "signup_date": datetime(2024, month, 1)} for month in (3, 6, 9)]
+    users = [{"user_id": f"u{n}", "signup_date": datetime(2024, n, 1)} for n in (3, 6, 9)]
     write_exports(source, raw_users=users)
 
     def arrive(user_id: str, signup_date: datetime):

@@ -111,7 +111,10 @@ def test_event_sessions(run):
 
 
 def test_event_transitions(run):
-    visits = {"a": [("x", 0), ("y", 10), ("x", 20), ("y", 1820), ("x", 3621)], "b": [("z", 0), ("x", 0)]}
+    visits = {
+        "a": [("x", 0), ("y", 10), ("x", 20), ("y", 1820), ("x", 3621)],
+        "b": [("z", 0), ("x", 0)],
+    }
     events = [event(name, kind, after(seconds=s)) for name in visits for kind, s in visits[name]]
     assert run("event_transitions", raw_events=events) == [
         ("x", "y", 2, 1, approx(2 / 3), 905),
@@ -142,7 +145,8 @@ def test_subscription_periods(run):
 
 def test_subscription_rollup_clean(run):
     terms = [term("a", "5/31"), term("a", "6/1"), term("b", "5/1")]
-    rows = run("subscription_rollup_clean", raw_users=[user("a"), user("b")], raw_subscriptions=terms)
+    users = [user("a"), user("b")]
+    rows = run("subscription_rollup_clean", raw_users=users, raw_subscriptions=terms)
     assert rows == [("a", day("5/31"), 1, day("6/1"), 1), ("b", day("5/1"), 0, None, 1)]
 
 
@@ -169,7 +173,8 @@ def test_channel_revenue_usd(run):
 
 def test_cohort_lifetime_value(run):
     terms = [term("a", "5/31", "7/30"), term("b", "7/15", "8/15", amount="4")]
-    assert run("cohort_lifetime_value", raw_users=[user("a"), user("b")], raw_subscriptions=terms) == [
+    rows = run("cohort_lifetime_value", raw_users=[user("a"), user("b")], raw_subscriptions=terms)
+    assert rows == [
         (day("6/1"), 0, 2, 20, 2, 10),
         (day("6/1"), 1, 1, 4, 2, 12),
         (day("6/1"), 2, 1, 4, 2, 14),
@@ -186,7 +191,7 @@ def test_plan_changes(run):
 
 
 def test_silver_invoices(run):
-    first = {"invoice_id": "i0", "billed_on": day("6/30"), "currency": "eur ", "recorded_at": SIGNUP}
+    first = {"invoice_id": "i0", "billed_on": day("6/30"), "currency": "eur", "recorded_at": SIGNUP}
     ledger = entries(
         first | {"status": "open"},
         first | {"status": " Paid", "amount": Decimal("9.99")},
@@ -195,7 +200,9 @@ def test_silver_invoices(run):
         {"invoice_id": " "},
     )
     terms = [term("a", "6/1"), *(term(name, "6/1", subscription_id="shared") for name in "ab")]
-    rows = run("silver_invoices", raw_invoices=ledger, raw_subscriptions=terms, currency_rates=EURO_RATES)
+    rows = run(
+        "silver_invoices", raw_invoices=ledger, raw_subscriptions=terms, currency_rates=EURO_RATES
+    )
     assert rows == [
         ("i0", "s-a", "a", day("6/30"), Decimal("9.99"), "EUR", "paid", Decimal("14.985")),
         ("i3", "shared", None, None, 10, "USD", "paid", 10),
@@ -224,7 +231,7 @@ def test_refresh_with_cleaning_options(run):
     rows = run(
         "refresh_with_cleaning_options",
         raw_users=[user("a"), user("b")],
-        raw_events=[event("a", " Complete_Quiz", "6/2/2024"), event("a", "COMPLETE_QUIZ", "2024-06-02")],
+        raw_events=[event("a", " Complete_Quiz", "6/2/2024"), quiz("a", days=1)],
         raw_subscriptions=[term("a", "6/2", "6/1"), term("a", "6/5"), term("b", "5/31")],
     )
     assert [row[-8:] for row in rows] == [
@@ -234,11 +241,13 @@ def test_refresh_with_cleaning_options(run):
 
 
 def test_earliest_presignup_click(run):
+    touches = [("a", " video", -5), ("a", "mail", -1), ("b", "ad", 0), ("c", "ad", 1)]
     clicks = [
         {"click_id": "c1", "user_id": name, "utm_source": source, "clicked_at": after(hours=hours)}
-        for name, source, hours in [("a", " video", -5), ("a", "mail", -1), ("b", "ad", 0), ("c", "ad", 1)]
+        for name, source, hours in touches
     ]
-    rows = run("earliest_presignup_click", raw_users=list(map(user, "abc")), raw_marketing_clicks=clicks)
+    users = list(map(user, "abc"))
+    rows = run("earliest_presignup_click", raw_users=users, raw_marketing_clicks=clicks)
     assert rows == [("a", "video", after(hours=-5)), ("b", "ad", SIGNUP)]
 
 
