@@ -18,8 +18,9 @@ from funnelwright.llm.tokens import BYTE_LEVEL_VOCABULARY, tokenize, tokenizer_p
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in any of the languages that `lang` names."""
-    return keep_languages(docs, train_language_model(docs))
+    """Drop the documents that are not clearly in a language named by `lang`; without any, none."""
+    model = train_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents; a row per piece, with its ids, their checksum and its place."""
-    pieces = pack(tokenize(docs.select("doc_id", "text"), tokenizer_path(BYTE_LEVEL_VOCABULARY), END_ID))
+    vocabulary = tokenizer_path(BYTE_LEVEL_VOCABULARY)
+    pieces = pack(tokenize(docs.select("doc_id", "text"), vocabulary, END_ID))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
