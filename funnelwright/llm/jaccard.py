@@ -32,6 +32,9 @@ THRESHOLD = 0.8
 # The share of a set that its sketch holds beyond the share that a partner may lack.
 _SKETCH_MARGIN = 0.125
 
+# The most 64-bit words that the broadcast Bloom filter of wanted ids has.
+_MAX_FILTER_WORDS = 1 << 22
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDING = 1e-6
 
@@ -67,9 +70,8 @@ def near_duplicate_classes(
     def shingle(values: pa.Array) -> list[pa.Array]:
         return [_as_lists(shingle_sets(values, shingle_words))]
 
-    candidates = texts.withColumnRenamed("doc_id", "set_id").join(wanted, ["set_id", "version"])
-    once = candidates.groupBy("set_id", "version").agg(F.first("text").alias("text"))
-    shingled = with_computed(once, ["text"], shingle, "shingles array<long>", ["text", "version"])
+    candidates = _texts_of(wanted, texts.withColumnRenamed("doc_id", "set_id"))
+    shingled = with_computed(candidates, ["text"], shingle, "shingles array<long>", drop=["text"])
     with stored_briefly(shingled, "shingles") as sets:
         members = stored(_first_regions(sets, threshold), "regions")
         links = stored(join_regions(sets, members, threshold, region_sets), "links")
@@ -173,6 +175,30 @@ def _with_possible_partners(
     )
 
 
+def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each wanted set, once.
+
+    A Bloom filter keeps most other texts out of the shuffle, and a hash join spares their sort.
+    """
+    draw, key = F.xxhash64("set_id"), ["set_id", "version"]
+    word = F.pmod(F.shiftright(draw, 12), F.lit(min(_MAX_FILTER_WORDS, wanted.count() // 4 + 1)))
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+        for place in (draw, F.shiftright(draw, 6))
+    )
+    bits = one.bitwiseOR(other)
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return (
+        texts.withColumn("word", word)
+        .join(F.broadcast(bloom), "word")
+        .where(F.col("bits").bitwiseAND(bits) == bits)
+        .join(wanted.hint("shuffle_hash"), key)
+        .groupBy(*key)
+        .agg(F.first("text").alias("text"))
+        .drop("version")
+    )
+
+
 def _first_regions(sets: DataFrame, threshold: float) -> DataFrame:
     """Each shingle names the lowest set that has it as a pivot; a set follows its rarest shingles.
 
