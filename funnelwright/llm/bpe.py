@@ -222,7 +222,8 @@ def _encoder(text: str) -> CachedEncoder:
     model = definition["model"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     words = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-    bare = Tokenizer.from_str(json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}}))
+    without_tokens = definition | {"model": model | {"vocab": {}, "merges": []}}
+    bare = Tokenizer.from_str(json.dumps(without_tokens))
     normalise = bare.normalizer.normalize_str if definition["normalizer"] else str
     split = bare.pre_tokenizer.pre_tokenize_str
     specials = {token["content"]: token["id"] for token in definition["added_tokens"]}

@@ -65,7 +65,7 @@ def near_duplicate_classes(
         .groupBy("digest", "owner", "n_shingles")
         .agg(F.min("doc_id").alias("set_id"), F.min_by("version", "doc_id").alias("version"))
     )
-    wanted = stored(_with_possible_partners(texts, distinct, threshold, shingle_words), "candidates")
+    wanted = stored(_with_possible_partners(texts, distinct, threshold, shingle_words), "wanted")
 
     def shingle(values: pa.Array) -> list[pa.Array]:
         return [_as_lists(shingle_sets(values, shingle_words))]

@@ -125,7 +125,7 @@ def keep_languages(
     wanted: Sequence[str] | None = None,
     min_score: float = 0.65,
 ) -> DataFrame:
-    """The rows, unchanged, that are in a `wanted` language (default: any learned) by `min_score`."""
+    """The rows, unchanged, that reach `min_score` in a `wanted` language, by default in any."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     wanted = list(model.languages if wanted is None else wanted)
 

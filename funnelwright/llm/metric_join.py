@@ -96,7 +96,8 @@ def _split(large: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         .select("region", "set_id", F.explode(F.sequence(F.lit(1), "chunks")).alias("chunk"))
     )
     rows = (
-        large.select("region", "set_id", "weight", "centrality", (_dealt(chunks) + 1).alias("chunk"))
+        large.withColumn("chunk", _dealt(chunks) + 1)
+        .select("region", "set_id", "weight", "centrality", "chunk")
         .unionByName(pivots, allowMissingColumns=True)
         .join(sets, "set_id")
     )

@@ -46,7 +46,7 @@ def pack(encoded: DataFrame, window: int = WINDOW, max_padding: float = 0.01) ->
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     shift = up_to_here - F.col("count") - F.col("first_serial")
     shifts = tallies.select("length", "part", shift.alias("shift"))
-    # Whole windows hold most tokens and have one shift per input partition, so they need no shuffle.
+    # Whole windows hold most tokens, but need no shuffle: they have one shift per input partition.
     is_whole, key = F.col("length") == window, ["length", "part"]
     whole = pieces.where(is_whole).join(F.broadcast(shifts.where(is_whole)), key)
     ranked = whole.unionByName(pieces.where(~is_whole).join(shifts.where(~is_whole), key))
@@ -56,7 +56,8 @@ def pack(encoded: DataFrame, window: int = WINDOW, max_padding: float = 0.01) ->
     placed = (
         ranked.join(F.broadcast(runs), "length")
         .where(in_run.between(0, F.col("pieces") - 1))
-        .withColumn("position", F.col("position") + sequences_on * window + pieces_on * F.col("length"))
+        .withColumn("position", F.col("position") + sequences_on * window)
+        .withColumn("position", F.col("position") + pieces_on * F.col("length"))
     )
     return _cut_at_borders(placed, window)
 

@@ -42,8 +42,8 @@ def plan_packing(histogram: np.ndarray, max_padding: float) -> list[Run]:
     """A place for every piece, given their number for each length from 0 to the window.
 
     Some histograms pack badly whatever is done, such as many pieces of just over half a window. If
-    padding exceeds the share `max_padding`, the pieces of the emptiest sequences are laid end to end
-    instead, across the borders of sequences, until it no longer does but for the last sequence.
+    padding exceeds the share `max_padding`, the pieces of the emptiest sequences are laid end to
+    end instead, across the borders of sequences, until it no longer does but for the last sequence.
     """
     window = len(histogram) - 1
     packs, left_over = _rounded_packs(histogram)
@@ -94,7 +94,7 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
             break
         chosen.append(best)
         while (solution := active.solution[: len(chosen)]).min() <= 0:
-            # Go as far towards the solution as keeps all repeats non-negative, and drop the one at 0.
+            # Go towards the solution until one combination's repeats reach 0, and drop that one.
             current, falling = repeats[chosen], np.flatnonzero(solution <= 0)
             steps = current[falling] / (current[falling] - solution[falling] + 1e-300)
             repeats[chosen] += steps.min() * (solution - current)
@@ -174,7 +174,7 @@ def _rounded_packs(histogram: np.ndarray) -> tuple[list[Pack], list[int]]:
 
 
 def _best_fit(histogram: list[int]) -> list[Pack]:
-    """Longest first, pieces go to the fullest sequences that have room, many sequences at a time."""
+    """Longest first, pieces go to the fullest sequences that have room, many at a time."""
     window = len(histogram) - 1
     packs = [Pack(window, sum(histogram), ())]
     for length in range(window, 0, -1):

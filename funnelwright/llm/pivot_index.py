@@ -36,7 +36,7 @@ class PivotIndex:
         """An index for `rows` vectors that finds pairs right at the threshold with that recall.
 
         Pivots grow with the root of the rows, which balances describing against comparing. They are
-        halved until trial pairs are found often enough; with PREFIX pivots or fewer, nearly all are.
+        halved until trial pairs are found often enough; with only LEADING pivots, all pairs are.
         """
         one, other = _pairs_at(threshold, dimension)
         n_pivots = max(LEADING, min(16 * math.isqrt(rows), MAX_PIVOT_CELLS // dimension))

@@ -100,7 +100,7 @@ def remove_repeated_spans(
 class _Spans:
     """The sentences and spans of a slice of texts.
 
-    Sentence i has the words edges[i] to edges[i + 1], and span j the sentences starts[j] to ends[j].
+    Sentence i has the words edges[i] to edges[i + 1]; span j the sentences starts[j] to ends[j].
     The spans are the shortest runs that count from each sentence on, and up to each sentence. They
     cover any longer run, so a repeated passage goes whole.
     """
@@ -157,8 +157,10 @@ class _Spans:
             lines_after = words.symbols[end:wide_end].tobytes().count(b"\n")
             if opens or closes:
                 ranges.append((wide_start, wide_end))
+            elif lines_after > lines_before:
+                ranges.append((wide_start, end))
             else:
-                ranges.append((wide_start, end) if lines_after > lines_before else (start, wide_end))
+                ranges.append((start, wide_end))
         return ranges
 
 
@@ -184,9 +186,8 @@ def _cut(rule: SpanRule, texts: pa.Array, firsts: pa.Array) -> list:
     is_repeat = np.ones(len(spans.starts), bool)
     n_firsts = firsts.value_lengths().fill_null(0).to_numpy()
     is_repeat[np.repeat(spans.bounds[:-1], n_firsts) + firsts.flatten().to_numpy()] = False
-    opened, closed = (
-        np.bincount(side[is_repeat], minlength=len(spans.edges)) for side in (spans.starts, spans.ends)
-    )
+    opened = np.bincount(spans.starts[is_repeat], minlength=len(spans.edges))
+    closed = np.bincount(spans.ends[is_repeat], minlength=len(spans.edges))
     is_removed = np.cumsum(opened - closed)[:-1] > 0
     n_removed = sums(is_removed, spans.sentence_bounds)
 

@@ -57,9 +57,9 @@ def build_index(docs: DataFrame, path: str, shard_postings: int = SHARD_POSTINGS
     null or empty text counts among the documents but matches nothing. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset=["doc_id"])
-    shards = write_table(
-        map_batches(texts, partial(_build_shards, shard_postings), _SHARDS), f"{path}/shards"
-    )
+    built = map_batches(texts, partial(_build_shards, shard_postings), _SHARDS)
+    # With a file for each shard, Spark's reader never holds several of them at once.
+    shards = write_table(built, f"{path}/shards", maxRecordsPerFile=1)
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
     write_table(lists.groupBy("term").agg(F.sum("size").alias("documents")), f"{path}/terms")
 
@@ -84,7 +84,8 @@ def search(
     spark = queries.sparkSession
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
     documents = shards.select("part", F.explode("lengths").alias("length"))
-    n_docs, mean_length, last_part = documents.agg(F.count("*"), F.avg("length"), F.max("part")).first()
+    totals = documents.agg(F.count("*"), F.avg("length"), F.max("part"))
+    n_docs, mean_length, last_part = totals.first()
     idf = F.log1p((n_docs - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
     known = spark.read.schema(_TERMS).parquet(f"{path}/terms").select("term", idf.alias("idf"))
     asked = stored(lookup(stored(_query_terms(queries), "queries"), known, "term"), "queries")
@@ -122,7 +123,8 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     def split(batches: Batches) -> Batches:
         for rows in slices(batches, "text"):
             counts = TermCounts(rows["text"])
-            yield pa.record_batch({"query_id": rows["query_id"].take(counts.text), "term": counts.term})
+            ids = rows["query_id"].take(counts.text)
+            yield pa.record_batch({"query_id": ids, "term": counts.term})
 
     texts = queries.select(F.col("query_id").cast("long"), "text").dropna(subset=["query_id"])
     return map_batches(texts, split, "query_id long, term long").distinct()
@@ -183,8 +185,7 @@ def _search_shards(
 
 
 def _arrays(batch: pa.RecordBatch, row: int) -> dict[str, np.ndarray]:
-    values = {name: batch[name][row] for name in batch.column_names}
-    return {
-        name: np.frombuffer(value.as_buffer(), np.int32) if name in _PACKED else value.values.to_numpy()
-        for name, value in values.items()
+    lists = [name for name in batch.column_names if name not in _PACKED]
+    return {name: batch[name][row].values.to_numpy() for name in lists} | {
+        name: np.frombuffer(batch[name][row].as_buffer(), np.int32) for name in _PACKED
     }

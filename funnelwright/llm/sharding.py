@@ -97,8 +97,8 @@ def number_records(assigned: DataFrame) -> DataFrame:
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write a folder per shard to a new `path`, with the records of a slot next to each other."""
-    by_slot = assigned.hint("rebalance", "virtual_slot").sortWithinPartitions("shard", "virtual_slot")
-    by_slot.write.parquet(path, partitionBy="shard")
+    by_slot = assigned.hint("rebalance", "virtual_slot")
+    by_slot.sortWithinPartitions("shard", "virtual_slot").write.parquet(path, partitionBy="shard")
 
 
 def _file_name(version: int) -> str:

@@ -24,7 +24,7 @@ def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield write_table(rows, f"{folder}/rows")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options) -> DataFrame:
     """Write the rows to a new path and read them back.
 
     The shuffles behind them are released at once. Left to the garbage collector, the shuffles of
@@ -34,7 +34,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+        writer = rows.write.option("parquet.compression.codec.zstd.level", 1)
+        writer.options(**options).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

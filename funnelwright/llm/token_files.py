@@ -135,7 +135,7 @@ def _token_counts(encoded: DataFrame) -> DataFrame:
 
 
 def _coded(encoded: DataFrame, rank_of: np.ndarray, part_starts: np.ndarray) -> DataFrame:
-    """The rows of the files. Each unbroken run that a task reads gets a `first_token` of its own."""
+    """The rows of the files. Each unbroken run that a task reads has its own `first_token`."""
 
     def code(batches: Batches) -> Batches:
         first_token, expected = 0, -1

@@ -36,7 +36,7 @@ _SEPARATORS = " \n.,"
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
 
 # Each way in which a word may end, and go on after white space.
-_PROBE_WORDS = ("the", "Don't", "'s", "42", "end.", "?!", "é", "́", "中", " ", "\n", "\t")
+_PROBE_WORDS = ("the", "Don't", "'s", "42", "end.", "?!", "é", "\u0301", "中", " ", "\n", "\t")
 
 
 def tokenizer_path(name: str) -> str:
@@ -111,7 +111,8 @@ class CachedEncoder:
         runs = np.append(np.column_stack([firsts, firsts + found[:, -1]]), found.size)
         chosen = np.arange(0, 2 * len(found), 2)
         chosen[missed] = 2 * len(found) + np.arange(len(missed))
-        ids, piece_bounds = flat(pa.concat_arrays([packed(found.ravel(), runs), fresh]).take(chosen))
+        found_or_fresh = pa.concat_arrays([packed(found.ravel(), runs), fresh])
+        ids, piece_bounds = flat(found_or_fresh.take(chosen))
         return packed(ids, piece_bounds[np.searchsorted(cuts, bounds)])
 
     def _learn(self, pieces: pa.Array, keys: np.ndarray, slots: np.ndarray) -> pa.Array:
@@ -138,7 +139,7 @@ def _fixed_rows(items: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray, separators: str) -> np.ndarray:
-    """The texts' bounds, white space that follows something else, and marks that follow a letter."""
+    """The texts' bounds, white space that follows something else, and marks after a letter."""
     before, lowered = data[1:-1], data[1:-1] | 0x20
     may_be_wide = np.logical_or.reduce([data[:-2] == byte for byte in _IN_WIDE_SPACE])
     after_visible = (before > ord(" ")) & ~may_be_wide

@@ -84,10 +84,13 @@ def _described(rows: DataFrame, threshold: float, recall: float) -> DataFrame:
                 alike = batch.filter(sizes == size)
                 pivots = indexes[size].describe(_scaled(alike["vector"]))
                 bounds = np.arange(len(pivots) + 1) * pivots.shape[1]
-                yield alike.append_column("pivots", pa.ListArray.from_arrays(bounds, pivots.ravel()))
+                lists = pa.ListArray.from_arrays(bounds, pivots.ravel())
+                yield alike.append_column("pivots", lists)
 
     distinct = rows.groupBy("digest").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        F.min("vec_id").alias("node"),
+        F.count("*").alias("copies"),
+        F.first("vector").alias("vector"),
     )
     schema = distinct.withColumn("pivots", F.lit(None).cast("array<int>")).schema
     return map_batches(distinct, describe, schema)
@@ -144,7 +147,8 @@ def _verify_tile(threshold: float, rows: pa.Table) -> pa.Table:
         if one_block == other_block:
             is_link = np.triu(is_link, 1)
         norms = np.linalg.norm(vectors, axis=1)
-        is_link &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        is_link &= cosines >= threshold
         links[left] += is_link @ copies[right]
         links[right] += copies[left] @ is_link
         ones, others = np.nonzero(is_link)

@@ -50,7 +50,8 @@ class TermCounts:
         hashes, places = words.vocabulary()
         cells, counts = np.unique(owners(words.bounds) << 32 | places, return_counts=True)
         self.lengths = np.diff(words.bounds)
-        self.text, self.term = (cells >> 32).astype(np.int32), hashes.view(np.int64)[cells & 2**32 - 1]
+        self.text = (cells >> 32).astype(np.int32)
+        self.term = hashes.view(np.int64)[cells & 2**32 - 1]
         self.frequency = counts.astype(np.int32)
 
 
@@ -87,7 +88,9 @@ def build_shard(doc_ids: np.ndarray, parts: Sequence[TermCounts]) -> dict[str, n
 class Shard:
     """A shard's lists for the terms of some queries, scored under the global statistics."""
 
-    def __init__(self, arrays: dict[str, np.ndarray], wanted: np.ndarray, idf: np.ndarray, bm25: Bm25):
+    def __init__(
+        self, arrays: dict[str, np.ndarray], wanted: np.ndarray, idf: np.ndarray, bm25: Bm25
+    ):
         self._doc_ids = arrays["doc_ids"]
         self._width = -(-len(self._doc_ids) // BLOCK_DOCS) * BLOCK_DOCS
         # A term that the shard lacks selects a null, which is an empty list.
@@ -121,8 +124,9 @@ class Shard:
             return ids, scores
         rows = self._long_row[query]
         short, rows = pa.array(query[rows < 0]), rows[rows >= 0]
-        docs, weights = flat(self._docs.take(short), np.int32), flat(self._scores.take(short), float)
-        from_short = np.bincount(docs[0], weights[0], self._width)
+        docs, _ = flat(self._docs.take(short), np.int32)
+        weights, _ = flat(self._scores.take(short), np.float64)
+        from_short = np.bincount(docs, weights, self._width)
         bounds = from_short + np.repeat(self._block_maxima[rows].sum(axis=0), BLOCK_DOCS)
         in_query = np.bincount(rows, minlength=len(self._block_maxima)).astype(float)
 

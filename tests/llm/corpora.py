@@ -19,10 +19,10 @@ ODD_TEXTS = [
     "The same text, twice.",
     "The same text, twice.",
     "don't  DON'T \n\n it's 1,234.50 $ -- (ok)?!",
-    "ΣΊΣΥΦΟΣ İstanbul café ǅ ß\xa0 wide　 gap \nend\x85 ",
+    "ΣΊΣΥΦΟΣ İstanbul cafe\u0301 ǅ ß\xa0 wide\u3000 gap\u2003\nend\x85 ",
     "中文没有空格。日本語も。 😀👍🏽",
     "x<|endoftext|>y  <|endoftext|> <|startoftext|></w> <|ENDOFTEXT|>",
-    "\x00\x01\x1c nul \x7f �",
+    "\x00\x01\x1c nul \x7f \ufffd",
     "a" * 3001 + " " + "!" * 777,
 ]
 

@@ -55,7 +55,7 @@ def test_any_merge_list_gives_the_tokens_of_plain_merging(rng, word):
 def test_cutting_and_caching_change_no_id(vocabulary):
     definition = Path(tokenizer_path(vocabulary)).read_text(encoding="utf-8")
     tokenizer, encoder = Tokenizer.from_str(definition), library_encoder(definition)
-    parts = st.sampled_from([*" \n\t.,'!1é\xa0 ́\x00", "s", "The", "<|endoftext|>"])
+    parts = st.sampled_from([*" \n\t.,'!1é\xa0\u2003\u0301\x00", "s", "The", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(parts | st.text(max_size=2)).map("".join), min_size=1))
@@ -86,7 +86,7 @@ def test_null_unknown_and_cut_ids_decode(spark):
     values = [None, *(np.array(ids, ID_TYPE).tobytes() for ids in ([2**31, 0], half_a_character))]
     rows = spark.createDataFrame(pa.table({"ids": values}))
     decoded = bpe.decode(rows, tokenizer_path(BYTE_LEVEL_VOCABULARY))
-    assert [row.text for row in decoded.collect()] == ["", "!", "�"]
+    assert [row.text for row in decoded.collect()] == ["", "!", "\ufffd"]
 
 
 def test_no_rows_and_no_ids(spark):
@@ -106,8 +106,9 @@ def test_a_tokenizer_that_cannot_be_matched_exactly_is_refused(spark, tmp_path):
 def test_digests_of_the_sample_corpus(spark, sample_exports, sample_texts):
     ids = library_ids(WORD_END_VOCABULARY, sample_texts.values())
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_END_VOCABULARY))
-    forms = zip(ids, tokenizer.decode_batch(ids, skip_special_tokens=False))
+    decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
+    forms = [(np.array(own, ID_TYPE), text.encode()) for own, text in zip(ids, decoded)]
     assert sorted(bpe_round_trip(spark, sample_exports).collect()) == [
-        (doc, len(own), sha256(np.array(own, ID_TYPE)).hexdigest(), sha256(text.encode()).hexdigest())
-        for doc, (own, text) in zip(sample_texts, forms)
+        (doc_id, len(own), sha256(own).hexdigest(), sha256(text).hexdigest())
+        for doc_id, (own, text) in zip(sample_texts, forms)
     ]

@@ -40,7 +40,8 @@ def drifting_sets(rng: random.Random, count: int) -> list[set]:
     """Families in which each set is an earlier one with a few items changed."""
     sets = [set(rng.sample(range(200), 20)) for _ in range(4)]
     while len(sets) < count:
-        kept = rng.sample(sorted(parent := rng.choice(sets)), max(1, len(parent) - rng.randrange(4)))
+        parent = sorted(rng.choice(sets))
+        kept = rng.sample(parent, max(1, len(parent) - rng.randrange(4)))
         sets.append({*kept, *rng.sample(range(200), rng.randrange(4))})
     return sets
 
@@ -80,7 +81,7 @@ def test_linked_sets_meet_in_a_region_and_end_in_one_class(seed, percent):
 
 def test_one_region_of_all_sets_is_split_and_tiled_without_losing_a_link(spark):
     sets = drifting_sets(random.Random(2), 400)
-    rows = spark.createDataFrame(pa.table({"set_id": range(400), "shingles": list(map(list, sets))}))
+    rows = spark.createDataFrame(pa.table({"set_id": range(400), "shingles": [*map(list, sets)]}))
     alike = {"region": F.lit(0).cast("long"), "centrality": F.lit(0.0)}
     members = rows.withColumns(alike | {"n_shingles": F.size("shingles")})
     links = join_regions(rows, members, 0.8, region_sets=20).collect()
@@ -95,7 +96,8 @@ def test_classes_equal_those_of_all_pairs(spark, edited_texts, as_if_large, perc
 
 def test_odd_texts_and_a_tie_at_the_threshold(spark, odd_texts):
     texts = [*odd_texts, None, "", "A", "É", "é", odd_texts[-1][5000:]]
-    texts += ["a b c d e f g h i", "A\tB\nC\x0bD\x0cE\rF  G H", "a b c d e f g", "a b c d e f g\xa0h"]
+    texts += ["a b c d e f g h i", "A\tB\nC\x0bD\x0cE\rF  G H"]
+    texts += ["a b c d e f g", "a b c d e f g\xa0h"]
     docs = with_clashes(documents(spark, texts), "version", "digest", "component_id")
     found = sorted(near_duplicate_classes(docs).collect())
     assert found == expected_rows(texts)

@@ -96,7 +96,8 @@ def test_odd_texts_come_back_from_their_sequences(spark, odd_texts, as_if_large)
     docs = with_clashes(documents(spark, odd_texts), "length", "start", "part", "position")
     packed = pack(tokenize(docs, tokenizer_path(BYTE_LEVEL_VOCABULARY), end_id=0), window=64)
     pieces = packed.collect()
-    assert reassembled(pieces) == [[*own, 0] for own in library_ids(BYTE_LEVEL_VOCABULARY, odd_texts)]
+    expected = library_ids(BYTE_LEVEL_VOCABULARY, odd_texts)
+    assert reassembled(pieces) == [[*ids, 0] for ids in expected]
     assert padding(pieces, 64) < 0.01
 
     sequences = sorted(assemble_sequences(packed, pad_id=9, window=64).collect())
@@ -121,7 +122,8 @@ def test_pieces_of_the_sample_corpus(spark, sample_exports, sample_texts):
     pieces, covered = sorted(packed_pieces(spark, sample_exports).collect()), defaultdict(int)
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
         own = np.array([*ids[doc_id], 0], ID_TYPE)
-        assert (start, checksum, doc_tokens) == (covered[doc_id], crc32(own[start:][:length]), len(own))
+        assert (start, doc_tokens) == (covered[doc_id], len(own))
+        assert checksum == crc32(own[start : start + length])
         covered[doc_id] += length
     assert covered == {doc_id: len(own) + 1 for doc_id, own in ids.items()}
     assert padding(pieces, 1024) < 0.015

@@ -17,7 +17,11 @@ from tests.llm.corpora import documents, prose, with_clashes
 def corpus(spark):
     """Every fourth text is junk: shouting, one word over and over, or full of symbols."""
     rng = random.Random(0)
-    spoil = [str.upper, lambda text: f"{text.split()[1]} " * 60, lambda text: text.replace(" ", "#% ")]
+    spoil = [
+        str.upper,
+        lambda text: f"{text.split()[1]} " * 60,
+        lambda text: text.replace(" ", "#% "),
+    ]
     texts = [prose(rng, rng.randint(4, 12)) for _ in range(1200)]
     return documents(spark, [text if n % 4 else spoil[n % 3](text) for n, text in enumerate(texts)])
 
@@ -41,13 +45,15 @@ def test_prior_and_boundary_of_two_overlapping_clouds(prior):
     positives, unlabelled = examples(np.ones(2000, bool)), examples(truth)
     estimate = estimate_prior(positives, unlabelled)
     assert estimate == pytest.approx(prior, abs=0.04)
-    assert np.mean((unlabelled @ minimise_risk(positives, unlabelled, estimate) > 0) == truth) > 0.96
+    weights = minimise_risk(positives, unlabelled, estimate)
+    assert np.mean((unlabelled @ weights > 0) == truth) > 0.96
 
 
 def test_the_filter_drops_just_the_junk(corpus, model):
     docs = with_clashes(corpus, "score")
     assert model.prior == pytest.approx(0.75, abs=0.06)
-    assert sorted(keep_quality(docs, model).collect()) == sorted(docs.where("doc_id % 4 > 0").collect())
+    clean = docs.where("doc_id % 4 > 0")
+    assert sorted(keep_quality(docs, model).collect()) == sorted(clean.collect())
 
 
 def test_a_score_depends_on_the_text_alone(spark, model, odd_texts):
@@ -66,7 +72,8 @@ def test_without_trusted_documents_every_text_scores_a_half(spark, corpus):
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_exports, tmp_path):
-    scores, labels = quality_scores(spark, sample_exports), read_table(spark, sample_exports, "labels")
+    scores = quality_scores(spark, sample_exports)
+    labels = read_table(spark, sample_exports, "labels")
     judged = scores.join(labels, "doc_id")
     accepted = dict(judged.where("held_out").groupBy("quality").avg("predicted").collect())
     assert accepted[1] > 0.97 and accepted[0] < 0.1

@@ -62,7 +62,8 @@ def test_odd_texts_and_other_columns_are_left_alone(spark, odd_texts):
 def test_rows_without_an_id_come_last_and_equal_rows_fare_alike(spark):
     passage = prose(random.Random(4), 4)
     assert cleaned(spark, [passage] * 3, [None, 9, 9]) == ["", passage, passage]
-    assert sum(passage in text for text in cleaned(spark, [passage, f"{passage} More."], [1, 1])) == 1
+    under_one_id = cleaned(spark, [passage, f"{passage} More."], [1, 1])
+    assert sum(passage in text for text in under_one_id) == 1
 
 
 def test_no_rows_and_no_words(spark):

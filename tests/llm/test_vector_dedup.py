@@ -38,7 +38,8 @@ def test_recall_close_to_the_threshold_and_no_link_below_it(spark):
     rng = np.random.default_rng(0)
     originals = rng.normal(size=(1000, 64))
     vectors = np.vstack([originals, turned(rng, originals, rng.uniform(0.89, 0.91, 1000))])
-    found = np.array([row.n_links for row in sorted(near_duplicate_vectors(embeddings(spark, vectors)).collect())])
+    rows = sorted(near_duplicate_vectors(embeddings(spark, vectors)).collect())
+    found = np.array([row.n_links for row in rows])
     exact = np.array([row[1] for row in expected_rows(vectors)])
     assert (found <= exact).all() and found.sum() >= 0.97 * exact.sum() > 800
 
@@ -49,7 +50,7 @@ def test_the_index_keeps_its_recall_in_any_dimension_and_verifies_no_pair_twice(
     originals = rng.normal(size=(200, dimension))
     pairs = zip(index.describe(originals), index.describe(turned(rng, originals, [0.9])))
     times_found = [
-        sum(candidates(a[None], b[None], [pivot]).sum() for pivot in {*a[:LEADING]} & {*b[:LEADING]})
+        sum(candidates(a[None], b[None], [key]).sum() for key in {*a[:LEADING]} & {*b[:LEADING]})
         for a, b in pairs
     ]
     assert max(times_found) == 1 and np.mean(times_found) >= 0.95
@@ -61,7 +62,8 @@ def test_crowds_copies_and_chains_across_tiles(spark, as_if_large):
     for _ in range(30):
         chain.append(turned(rng, chain[-1], [0.94]))
     crowd = turned(rng, np.repeat(rng.normal(size=(1, 32)), 90, axis=0), [0.99])
-    vectors = rng.permutation(np.vstack([*chain, crowd, *[crowd[:2]] * 30, rng.normal(size=(50, 32))]))
+    copies, loners = np.repeat(crowd[:2], 30, axis=0), rng.normal(size=(50, 32))
+    vectors = rng.permutation(np.vstack([*chain, crowd, copies, loners]))
     found = near_duplicate_vectors(embeddings(spark, vectors), block_rows=25)
     assert sorted(found.collect()) == expected_rows(vectors)
 
