@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Ends the name of every subfolder that this run makes, and so may remove.
+RUN_MARK = uuid4().hex[:12]
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
@@ -14,7 +17,6 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_children: set[str] = set()
 
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -69,14 +71,12 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def new_child(self, prefix: str) -> str:
-        """An unused name for a subfolder, which this object, and no other, may remove again."""
-        name = f"{prefix}-{uuid4().hex[:16]}"
-        self._own_children.add(name)
-        return name
+        """An unused name for a subfolder, which this run, and no other, may remove again."""
+        return f"{prefix}-{uuid4().hex[:12]}-{RUN_MARK}"
 
     def remove_if_own(self, name: str) -> None:
-        """Remove a subfolder if its name came from `new_child`."""
-        if name in self._own_children:
+        """Remove a subfolder if this run named it with `new_child`."""
+        if name.endswith(f"-{RUN_MARK}"):
             self._system.delete(self._entry(name), True)
 
     @contextmanager

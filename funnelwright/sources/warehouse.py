@@ -227,7 +227,7 @@ class Table:
         self.replace(self.read(), commit.layout and Layout(*commit.layout), commit.progress)
 
     def discard_own_history(self) -> None:
-        """Remove the unused folders that were written through this very object."""
+        """Remove the unused folders that this run wrote."""
         for folder in self.unused_folders():
             self._folder.remove_if_own(folder.removeprefix(f"{self.path}/"))
 

@@ -9,6 +9,7 @@ from funnelwright.plans.erasure import account_erasure
 from funnelwright.plans.incremental import gold_incremental_refresh
 from funnelwright.plans.layers import BUILT_FROM
 from funnelwright.plans.refresh import full_refresh
+from funnelwright.sources import files
 from funnelwright.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, sql_table
 from tests.samples import odd_exports, write_exports
@@ -54,11 +55,12 @@ def test_no_file_keeps_them_and_no_later_load_brings_them_back(
 
 
 def test_a_stopped_erasure_ends_with_the_same_tables_and_lists_older_files(
-    spark, odd_source, without_them, tmp_path
+    spark, odd_source, without_them, tmp_path, monkeypatch
 ):
     warehouse = Warehouse(spark, tmp_path)
     with stopped_at_commit("silver_events", 2):
         account_erasure(spark, odd_source, tmp_path, accounts=ERASED)
+    monkeypatch.setattr(files, "RUN_MARK", "later")
     account_erasure(spark, odd_source, tmp_path, accounts=ERASED)
     for name in BUILT_FROM:
         assert_same_rows(warehouse[name].read(), sql_table(without_them, name))
