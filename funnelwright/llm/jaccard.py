@@ -54,28 +54,7 @@ def near_duplicate_classes(
     Rows without an id are left out. Of rows that share an id, the one whose text has the lowest
     xxhash64 counts. Other columns are ignored. `region_sets` sizes the tasks, never the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
-    )
-    catalogue = stored(_catalogue(texts, shingle_words), "catalogue")
-    distinct = (
-        catalogue.where(F.col("n_shingles") > 0)
-        .groupBy("digest", "owner", "n_shingles")
-        .agg(F.min("doc_id").alias("set_id"), F.min_by("version", "doc_id").alias("version"))
-    )
-    wanted = stored(_with_possible_partners(texts, distinct, threshold, shingle_words), "wanted")
-
-    def shingle(values: pa.Array) -> list[pa.Array]:
-        return [_as_lists(shingle_sets(values, shingle_words))]
-
-    candidates = _texts_of(wanted, texts.withColumnRenamed("doc_id", "set_id"))
-    shingled = with_computed(candidates, ["text"], shingle, "shingles array<long>", drop=["text"])
-    with stored_briefly(shingled, "shingles") as sets:
-        members = stored(_first_regions(sets, threshold), "regions")
-        links = stored(join_regions(sets, members, threshold, region_sets), "links")
-
+    catalogue, distinct, links = _join(docs, threshold, shingle_words, region_sets)
     roots = connected_components(links, "set_id", "linked_to").withColumnRenamed("node", "set_id")
     classes = distinct.join(roots, "set_id", "left").select("digest", "root", "set_id")
     return lookup(catalogue, classes, "digest", "left").select(
@@ -83,6 +62,22 @@ def near_duplicate_classes(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    region_sets: int = REGION_SETS,
+) -> tuple[DataFrame, DataFrame]:
+    """Each `doc_id` with its `set_id`, and every link as `set_id`, `linked_to` and `similarity`.
+
+    Documents with equal sets share the lowest of their ids as `set_id`, so copies add no pairs. A
+    crowd of near copies does, where `near_duplicate_classes`, whose rules apply, stays linear.
+    """
+    catalogue, distinct, links = _join(docs, threshold, shingle_words, region_sets, every_link=True)
+    members = lookup(catalogue, distinct.select("digest", "set_id"), "digest", "left")
+    return members.select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")), links
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -110,6 +105,38 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+def _join(
+    docs: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    region_sets: int,
+    every_link: bool = False,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The catalogue of documents, their distinct sets, and the links between those."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    texts = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
+    )
+    catalogue = stored(_catalogue(texts, shingle_words), "catalogue")
+    distinct = (
+        catalogue.where(F.col("n_shingles") > 0)
+        .groupBy("digest", "owner", "n_shingles")
+        .agg(F.min("doc_id").alias("set_id"), F.min_by("version", "doc_id").alias("version"))
+    )
+    wanted = stored(_with_possible_partners(texts, distinct, threshold, shingle_words), "wanted")
+
+    def shingle(values: pa.Array) -> list[pa.Array]:
+        return [_as_lists(shingle_sets(values, shingle_words))]
+
+    candidates = _texts_of(wanted, texts.withColumnRenamed("doc_id", "set_id"))
+    shingled = with_computed(candidates, ["text"], shingle, "shingles array<long>", drop=["text"])
+    with stored_briefly(shingled, "shingles") as sets:
+        members = stored(_first_regions(sets, threshold), "regions")
+        links = join_regions(sets, members, threshold, region_sets, every_link)
+        return catalogue, distinct, stored(links, "links")
+
+
 def _as_lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets))
 
@@ -211,6 +238,8 @@ def _first_regions(sets: DataFrame, threshold: float) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("region"))
         .where(F.col("holders") > 1)
     )
+    # Once that is stored, Spark can split the join at hot shingles beyond those that are salted.
+    shared = stored(shared, "shingles")
     whole_set = Window.partitionBy("set_id")
     rarest_first = whole_set.orderBy(F.asc_nulls_first("holders"), "region")
     count, size = F.col("count"), F.sum("count").over(whole_set)

@@ -14,9 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import total
 from funnelwright.llm.batches import map_groups
-from funnelwright.llm.set_geometry import PIVOTS, WORTHWHILE, Sets, linked_classes, voronoi_regions
+from funnelwright.llm.set_geometry import (
+    PIVOTS,
+    WORTHWHILE,
+    Sets,
+    linked_classes,
+    links_by_region,
+    voronoi_regions,
+)
 from funnelwright.llm.stages import stored
+from funnelwright.llm.tiles import tiled
 from funnelwright.operators.skew import lookup
 
 # What one task takes at a time: this many sets, or fewer where they have more items than this.
@@ -24,16 +33,22 @@ REGION_SETS = 256
 _ITEMS_PER_SET = 4096
 
 _MEMBER = ("region", "set_id", "weight", "centrality", "is_core")
+_LINK = "set_id long, linked_to long"
 _CHILD = "parent long, child int, set_id long, weight double, centrality double, is_core boolean"
 
 
 def join_regions(
-    sets: DataFrame, members: DataFrame, threshold: float, region_sets: int = REGION_SETS
+    sets: DataFrame,
+    members: DataFrame,
+    threshold: float,
+    region_sets: int = REGION_SETS,
+    every_link: bool = False,
 ) -> DataFrame:
     """Pairs (`set_id`, `linked_to`) that connect whatever the links within any region connect.
 
     `sets` has `set_id` and `shingles`. `members` has `region`, `set_id`, `n_shingles`, and a
-    `centrality` that says which sets make the best pivots.
+    `centrality` that says which sets make the best pivots. With `every_link`, no core is spared,
+    and the result is each link once, from the lower id to the higher, with its `similarity`.
     """
     sets = sets.select("set_id", "shingles")
     weight = F.greatest(F.lit(1), F.col("n_shingles") / _ITEMS_PER_SET) / region_sets
@@ -50,16 +65,17 @@ def join_regions(
             break
         children = stored(_split(large, sets, threshold), "regions")
         links.append(children.select("set_id", "linked_to").dropna())
+        if every_link:
+            children = children.withColumn("is_core", F.lit(False))
         shrunk = stored(_shrunk(large, children), "regions")
         tiles.append(_tiled(lookup(large, shrunk, "region", "left_anti")))
         members = lookup(children, shrunk.toDF("parent"), "parent", "left_semi")
 
-    tiled = reduce(DataFrame.unionByName, tiles).select("region", "tile", "set_id", "is_core")
-    join_tile = partial(_join_tile, threshold)
-    within_tiles = map_groups(
-        tiled.join(sets, "set_id"), ["region", "tile"], join_tile, "set_id long, linked_to long"
-    )
-    return reduce(DataFrame.union, links, within_tiles)
+    placed = reduce(DataFrame.unionByName, tiles).select("region", "tile", "set_id", "is_core")
+    per_tile = partial(map_groups, placed.join(sets, "set_id"), ["region", "tile"])
+    if every_link:
+        return per_tile(partial(_all_links, threshold), f"{_LINK}, similarity double").distinct()
+    return reduce(DataFrame.union, links, per_tile(partial(_connecting_links, threshold), _LINK))
 
 
 def _measured(members: DataFrame, *also_by: str) -> DataFrame:
@@ -68,7 +84,8 @@ def _measured(members: DataFrame, *also_by: str) -> DataFrame:
     return members.groupBy("region", *also_by).agg(
         size.alias("size"),
         F.sum("weight").alias("load"),
-        F.sum(F.when(~F.col("is_core"), F.col("weight"))).alias("open_load"),
+        total("weight", where=F.col("is_core")).alias("core_load"),
+        total("weight", where=~F.col("is_core")).alias("other_load"),
         F.max("weight").alias("heaviest"),
         (size * (size - 1) - core * (core - 1)).alias("pairs"),
     )
@@ -130,18 +147,21 @@ def _split_chunk(threshold: float, rows: pa.Table) -> pa.Table:
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Deal a region into blocks, and let every two meet in a tile unless both are of the core."""
-    outside, core = F.ceil("open_load"), F.floor(F.abs(F.col("load") - F.col("open_load"))) + 1
-    block = F.when(F.col("is_core"), outside + _dealt(core)).otherwise(_dealt(outside))
-    partners = F.when(F.col("is_core"), outside).otherwise(outside + core)
-    return (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.sort_array(F.array(block, "partner")))
-        .drop("partner")
-    )
+    blocks = F.ceil("core_load"), F.ceil("other_load")
+    return tiled(members, F.xxhash64("region", "set_id"), *blocks).drop("block")
+
+
+def _all_links(threshold: float, rows: pa.Table) -> pa.Table:
+    ids = rows["set_id"].to_numpy()
+    found = [(ids[:0], ids[:0], np.empty(0))]
+    for one, others, similarities in links_by_region(Sets(rows["shingles"]), ids, threshold):
+        ends = ids[one], ids[others]
+        found.append((np.minimum(*ends), np.maximum(*ends), similarities))
+    low, high, similarity = map(np.concatenate, zip(*found))
+    return pa.table({"set_id": low, "linked_to": high, "similarity": similarity}).filter(low < high)
 
 
-def _join_tile(threshold: float, rows: pa.Table) -> pa.Table:
+def _connecting_links(threshold: float, rows: pa.Table) -> pa.Table:
     ids, is_core = rows["set_id"].to_numpy(), rows["is_core"].to_numpy()
     known = np.where(is_core, ids[is_core.argmax()], ids)
     classes = linked_classes(Sets(rows["shingles"]), known, threshold)

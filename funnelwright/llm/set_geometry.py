@@ -1,5 +1,7 @@
 """Sets as points under the Jaccard distance: the part of the metric join that one task does."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -63,17 +65,27 @@ def voronoi_regions(
 
 
 def linked_classes(sets: Sets, classes: np.ndarray, threshold: float) -> np.ndarray:
-    """Merge the given `classes` wherever two sets reach the threshold, recursing over regions.
+    """Merge the given `classes` wherever two sets reach the threshold.
 
-    Sets that are in one class already are not compared, so a crowd of copies costs one pass.
+    Classes are merged as links are found, so a crowd of copies costs one pass.
     """
     classes = classes.copy()
-
-    def compare(one: int, others: np.ndarray) -> np.ndarray:
-        similarities = sets.similarities(one, others)
-        joined = np.append(classes[others[similarities >= threshold]], classes[one])
+    for one, others, _ in links_by_region(sets, classes, threshold):
+        joined = np.append(classes[others], classes[one])
         classes[np.isin(classes, joined)] = joined.min()
-        return similarities
+    return classes
+
+
+def links_by_region(
+    sets: Sets, classes: np.ndarray, threshold: float
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Sets, each with others that it links to and their similarities, recursing over regions.
+
+    Every link between two classes comes at least once, unless the caller merges them before.
+    """
+
+    def linked(one: int, others: np.ndarray, similarities: np.ndarray) -> tuple:
+        return one, others[similarities >= threshold], similarities[similarities >= threshold]
 
     pending = [np.arange(len(classes))]
     while pending:
@@ -81,14 +93,16 @@ def linked_classes(sets: Sets, classes: np.ndarray, threshold: float) -> np.ndar
         to_pivots = np.empty((0, len(members)))
         if len(members) > PIVOTS:
             places = np.arange(0, len(members), max(4, len(members) // PIVOTS))
-            to_pivots = np.array([compare(pivot, members) for pivot in members[places]])
+            to_pivots = np.array([sets.similarities(pivot, members) for pivot in members[places]])
+            for pivot, similarities in zip(members[places], to_pivots):
+                yield linked(pivot, members, similarities)
             regions = voronoi_regions(to_pivots, to_pivots[:, places], threshold).values()
             if sum(inside.sum() ** 2 for inside in regions) <= WORTHWHILE * len(members) ** 2:
                 pending += [members[inside] for inside in regions]
                 continue
         for place, one in enumerate(members):
+            # Two sets are at least as far apart as their distances to any pivot differ.
             rivals = np.flatnonzero(classes[members[:place]] != classes[one])
             gaps = np.abs(to_pivots[:, rivals] - to_pivots[:, [place]]).max(axis=0, initial=0)
-            if len(rivals := rivals[gaps <= 1 - threshold + _ROUNDING]):
-                compare(one, members[rivals])
-    return classes
+            if len(near := members[rivals[gaps <= 1 - threshold + _ROUNDING]]):
+                yield linked(one, near, sets.similarities(one, near))

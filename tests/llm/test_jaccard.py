@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from funnelwright.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from funnelwright.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from funnelwright.llm.metric_join import join_regions
 from funnelwright.llm.set_geometry import Sets, linked_classes, voronoi_regions
 from tests.llm.corpora import documents, with_clashes, words
@@ -94,6 +94,18 @@ def test_classes_equal_those_of_all_pairs(spark, edited_texts, as_if_large, perc
     assert sorted(found.collect()) == expected_rows(edited_texts, percent)
 
 
+def test_every_link_between_distinct_sets_comes_once(spark, edited_texts):
+    sets = list(map(shingles, edited_texts))
+    firsts = [sets.index(own) for own in sets]
+    members, pairs = similar_pairs(documents(spark, edited_texts), region_sets=30)
+    assert sorted(members.collect()) == list(enumerate(firsts))
+    assert sorted(pairs.collect()) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in all_links(sets)
+        if (a, b) == (firsts[a], firsts[b])
+    ]
+
+
 def test_odd_texts_and_a_tie_at_the_threshold(spark, odd_texts):
     texts = [*odd_texts, None, "", "A", "É", "é", odd_texts[-1][5000:]]
     texts += ["a b c d e f g h i", "A\tB\nC\x0bD\x0cE\rF  G H"]
