@@ -26,6 +26,12 @@ class Sets:
         self._items, self._bounds = coded.indices.to_numpy(), bounds_of(self._sizes)
         self._packed = packed(self._items, self._bounds)
         self._marks = np.zeros(len(coded.dictionary), bool)
+        self._shareable = sums((np.bincount(self._items) > 1).take(self._items), self._bounds)
+
+    def ceilings(self, members: np.ndarray) -> np.ndarray:
+        """The highest similarity that each two sets can have, given the items no other set has."""
+        shared = np.minimum.outer(self._shareable[members], self._shareable[members])
+        return shared / (np.add.outer(self._sizes[members], self._sizes[members]) - shared)
 
     def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
         """The size of the intersection over that of the union, for one set and each of others."""
@@ -100,9 +106,11 @@ def links_by_region(
             if sum(inside.sum() ** 2 for inside in regions) <= WORTHWHILE * len(members) ** 2:
                 pending += [members[inside] for inside in regions]
                 continue
-        for place, one in enumerate(members):
+        may_link = np.tril(sets.ceilings(members) >= threshold, -1)
+        for place in np.flatnonzero(may_link.any(axis=1)):
+            one = members[place]
+            rivals = np.flatnonzero(may_link[place] & (classes[members] != classes[one]))
             # Two sets are at least as far apart as their distances to any pivot differ.
-            rivals = np.flatnonzero(classes[members[:place]] != classes[one])
             gaps = np.abs(to_pivots[:, rivals] - to_pivots[:, [place]]).max(axis=0, initial=0)
             if len(near := members[rivals[gaps <= 1 - threshold + _ROUNDING]]):
                 yield linked(one, near, sets.similarities(one, near))
