@@ -20,6 +20,10 @@ from funnelwright.llm.words import SPACE, code_points, lower_case
 
 UNDETERMINED = "und"
 
+# The prior odds that a text is in none of the learned languages, where all n-grams are as likely.
+# Without this rival, any long text would be surely in the language that it is least unlike.
+FOREIGN_ODDS = 0.01
+
 # The matrix is broadcast, so a model with more cells than this (256 MB) is refused.
 MAX_MODEL_CELLS = 1 << 26
 
@@ -72,14 +76,15 @@ class LanguageModel:
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         evidence = np.tile(self.log_priors[:, None], len(texts))
-        has_letter = np.zeros(len(texts), bool)
+        n_ngrams = np.zeros(len(texts), np.int64)
         for buckets, bounds in self.ngrams.of(texts):
-            has_letter |= sums(buckets, bounds) > 0
+            n_ngrams += sums(buckets > 0, bounds)
             for total, row in zip(evidence, self.log_probabilities):
                 total += sums(row.take(buckets), bounds, np.float64)
-        best = np.where(has_letter, evidence.argmax(axis=0), len(self.languages))
-        posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * has_letter
+        foreign = np.log(FOREIGN_ODDS) - n_ngrams * np.log(self.ngrams.width)
+        posterior = np.exp(evidence.max(axis=0) - np.logaddexp.reduce([*evidence, foreign]))
+        best = np.where(n_ngrams > 0, evidence.argmax(axis=0), len(self.languages))
+        return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * (n_ngrams > 0)
 
 
 def train_language_model(

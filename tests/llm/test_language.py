@@ -45,7 +45,8 @@ def posteriors(text: str, width: int) -> dict[str, float]:
         seen = Counter(gram for own, known in LABELLED if own == lang for gram in ngrams(known))
         chances = [(seen[gram] + 0.1) / (seen.total() + 0.1 * width) for gram in ngrams(text)]
         weights[lang] = prior * math.prod(chances)
-    return {lang: weight / sum(weights.values()) for lang, weight in weights.items()}
+    foreign = language.FOREIGN_ODDS * len(LABELLED) / width ** len(ngrams(text))
+    return {lang: weight / (sum(weights.values()) + foreign) for lang, weight in weights.items()}
 
 
 def test_scores_are_the_posteriors_of_naive_bayes(spark, model):
@@ -81,6 +82,13 @@ def test_the_filter_keeps_sure_rows_of_the_wanted_languages_unchanged(spark, mod
     assert [row.doc_id for row in keep_languages(docs, model, ["de"]).collect()] == [1]
 
 
+def test_the_filter_drops_scripts_that_the_model_has_not_learned(spark, sample_exports):
+    corpus = read_table(spark, sample_exports, "documents")
+    model, foreign = train_language_model(corpus), ["Погода сегодня хорошая", "今天天气很好" * 99]
+    assert keep_languages(documents(spark, foreign), model).collect() == []
+    assert keep_languages(corpus, model).count() > 0.99 * corpus.count()
+
+
 def test_no_rows(spark, model):
     ignorant = train_language_model(table(spark, "lang string, text string", []))
     assert identify_languages(documents(spark, ["text"]), ignorant).first()[2:] == ("und", 0)
