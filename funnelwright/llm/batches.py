@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelwright.llm.columns import numbered
@@ -21,6 +21,10 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its own bytes, which also bounds the number of rows in a slice.
 ROW_BYTES = 128
 
+# What Spark hands over at once, unless the session has made its own choice. Its default of 64 MB is
+# held several times over, outside the heap and in the worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -28,7 +32,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that needs this package on the executors."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -36,10 +40,16 @@ def map_groups(
     rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """The same for `applyInArrow`. The caller sees to it that every group is of bounded size."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*key).applyInArrow(lambda group: function(group), schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[str],
