@@ -73,7 +73,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_model(table(spark, "lang string, text string", [("b", "x"), ("a", "x")]))
     found = identify_languages(documents(spark, ["x"], [None]), twins)
-    assert found.collect() == [(None, "x", "a", 0.5)]
+    assert found.collect() == [(None, "x", "a", pytest.approx(0.5))]
 
 
 def test_the_filter_keeps_sure_rows_of_the_wanted_languages_unchanged(spark, model):
