@@ -133,6 +133,7 @@ def _join(
     shingled = with_computed(candidates, ["text"], shingle, "shingles array<long>", drop=["text"])
     with stored_briefly(shingled, "shingles") as sets:
         members = stored(_first_regions(sets, threshold), "regions")
+        members = stored(_within_reach(members, threshold), "regions")
         links = join_regions(sets, members, threshold, region_sets, every_link)
         return catalogue, distinct, stored(links, "links")
 
@@ -251,7 +252,19 @@ def _first_regions(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumns({"n_shingles": size, "centrality": in_others / size})
         .withColumn("rarer", F.sum("count").over(rarest_first) - count)
         .where(F.col("rarer") < _prefix_size(F.col("n_shingles"), threshold))
-        .select("region", "set_id", "n_shingles", "centrality")
-        .dropna()
-        .distinct()
+        .dropna(subset=["region"])
+        .groupBy("region", "set_id", "n_shingles", "centrality")
+        .agg(F.min("rarer").alias("rarer"))
     )
+
+
+def _within_reach(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that could still link with their region's smallest set, which suits them best.
+
+    A pair need only meet in the region of its rarest common shingle, where it shares none of the
+    `rarer` ones. This empties the regions of pages that fill one template with too much else.
+    """
+    smallest = members.groupBy("region").agg(F.min("n_shingles").alias("smallest"))
+    most_shared = F.col("n_shingles") - F.col("rarer")
+    least_union = F.col("rarer") + F.greatest("smallest", most_shared)
+    return lookup(members, smallest, "region").where(most_shared / least_union >= threshold)

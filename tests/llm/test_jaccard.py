@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from funnelwright.llm import jaccard
 from funnelwright.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from funnelwright.llm.metric_join import join_regions
 from funnelwright.llm.set_geometry import Sets, linked_classes, voronoi_regions
@@ -106,6 +107,18 @@ def test_every_link_between_distinct_sets_comes_once(spark, edited_texts):
     ]
 
 
+def test_pages_of_one_template_that_are_too_far_apart_are_never_compared(spark, monkeypatch):
+    def join_nothing(sets, members, *options):
+        assert members.isEmpty()
+        return join_regions(sets, members, *options)
+
+    monkeypatch.setattr(jaccard, "join_regions", join_nothing)
+    rng = random.Random(3)
+    template = words(rng, 90)
+    texts = [" ".join(template + words(rng, rng.randint(12, 20))) for _ in range(100)]
+    assert sorted(near_duplicate_classes(documents(spark, texts)).collect()) == expected_rows(texts)
+
+
 def test_odd_texts_and_a_tie_at_the_threshold(spark, odd_texts):
     texts = [*odd_texts, None, "", "A", "É", "é", odd_texts[-1][5000:]]
     texts += ["a b c d e f g h i", "A\tB\nC\x0bD\x0cE\rF  G H"]
