@@ -5,16 +5,18 @@ N[start, c] / N[c, c] and then reaches the goal with probability N[c, goal]. The
 removing c would lose, so one solution of the chain gives the effect of every removal.
 
 N is the limit of N <- I + PN, where P holds the steps. Each pass joins the sparse steps with N,
-whose rows are cut into bands of columns, so its work is steps times states and no task or driver
-ever holds the chain. What a column still lacks is at most its diagonal entry times the chance
-that a walk has not ended, and the passes go on until that is below TOLERANCE from every state.
+whose rows are cut into bands of columns, so its work is steps times states and nothing is
+collected. What a column still lacks is at most its diagonal entry times the chance that a
+walk has not ended, and the passes go on until that is below TOLERANCE from every state.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import flag
 from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.skew import hot_keys, lookup
+from funnelwright.session import shuffle_partitions
 from funnelwright.sources.scratch import materialise
 
 TOLERANCE = 1e-11
@@ -36,18 +38,25 @@ def flow_through_states(
     """
     moves = materialise(_moves(steps), "markov")
     states = materialise(_numbered_states(moves), "markov")
-    ones = [(F.col("place") == n).cast("double").alias(name) for n, name in enumerate(_COLUMNS)]
-    identity = states.select("state", "band", *ones)
-    onward = [F.col("weight") * F.col(name) for name in _COLUMNS]
-    sums = [F.sum(name).alias(name) for name in _COLUMNS]
-    busy = hot_keys(moves, "target")
-
-    visits = identity
+    is_own = [F.col("place") == place for place in range(_BAND_WIDTH)]
+    ones = [own.cast("double").alias(name) for own, name in zip(is_own, _COLUMNS)]
+    # A step of no weight from each state to itself says where the 1 of I is to be added.
+    stays = states.select("state", F.col("state").alias("target"), F.lit(0.0), "band", "place")
+    terms = stays.toDF(*moves.columns, "own_band", "place").unionByName(moves, True)
+    terms, in_band = materialise(terms, "markov"), F.col("band") == F.col("own_band")
+    sums = [
+        F.sum(F.col("weight") * F.col(name) + flag(in_band & own)).alias(name)
+        for own, name in zip(is_own, _COLUMNS)
+    ]
+    busy = hot_keys(terms, "target")
+
+    visits = states.select("state", "band", *ones)
     for _ in range(0, max_passes, _PASSES_PER_CHECK):
+        # Bands do not mix, so while Spark can broadcast the steps, the passes need no shuffle.
+        visits = visits.repartition(shuffle_partitions(steps.sparkSession), "band")
         for _ in range(_PASSES_PER_CHECK):
-            stepped = lookup(moves, visits.withColumnRenamed("state", "target"), "target", hot=busy)
-            both = identity.union(stepped.select("source", "band", *onward))
-            visits = both.groupBy("state", "band").agg(*sums)
+            stepped = lookup(terms, visits.withColumnRenamed("state", "target"), "target", hot=busy)
+            visits = stepped.groupBy(F.col("source").alias("state"), "band").agg(*sums)
         visits = materialise(visits, "markov")
         ends = _entries(visits, states.where(F.col("state").isin(goal, other_end)))
         settled = ends.groupBy("origin").sum("visits").where(F.col("sum(visits)") >= 1 - TOLERANCE)
