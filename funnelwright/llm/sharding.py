@@ -2,8 +2,8 @@
 
 A record's slot follows from the record alone, and a small versioned map says which shard each slot
 belongs to. Rebalancing edits that map, so only the records of the slots it moves change shards.
-Records are hashed by their text, which keeps copies together, unless their slot has grown too large
-for that. Everything that touches records is a DataFrame operation.
+Records are hashed by their text, which keeps copies together, unless their slot would overfill a
+shard. Everything that touches records is a DataFrame operation.
 """
 
 import json
@@ -19,8 +19,9 @@ from funnelwright.sources.files import Folder
 
 VIRTUAL_SLOTS = 4096
 
-# A slot with more than this share of a shard's bytes is scattered: its records go by their ids.
-_CROWDED = 0.5
+# A shard may exceed its share of the bytes by this much before its large slots are scattered: their
+# records then go by their ids.
+_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -59,13 +60,13 @@ def balance_shards(
     n_slots, scattered = len(previous.shard_of_slot), previous.scattered_slots
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"{n_slots} slots cannot fill {n_shards} shards")
-    sizes = _slot_bytes(docs, n_slots, scattered)
-    limit = _CROWDED * sum(sizes) / n_shards
-    if crowded := {slot for slot, size in enumerate(sizes) if size > limit} - set(scattered):
-        scattered = sorted({*scattered, *crowded})
+    while True:
         sizes = _slot_bytes(docs, n_slots, scattered)
-
-    shards = _rebalanced(previous.shard_of_slot, sizes, n_shards)
+        shards = _rebalanced(previous.shard_of_slot, sizes, n_shards)
+        crowded = _overfilling(shards, sizes, n_shards) - set(scattered)
+        if not crowded:
+            break
+        scattered = sorted({*scattered, *crowded})
     shard_map = ShardMap(previous.version + 1, n_shards, shards, sizes, scattered)
     Folder(spark, path).publish_text(_file_name(shard_map.version), json.dumps(asdict(shard_map)))
     return shard_map
@@ -130,3 +131,12 @@ def _rebalanced(shards: list[int], sizes: list[int], n_shards: int) -> list[int]
         shards[slot] = loads.index(min(loads)) if sizes[slot] else slot % n_shards
         loads[shards[slot]] += sizes[slot]
     return shards
+
+
+def _overfilling(shards: list[int], sizes: list[int], n_shards: int) -> set[int]:
+    """The large slots of the shards that are too full."""
+    loads, share = [0] * n_shards, sum(sizes) / n_shards
+    for shard, size in zip(shards, sizes):
+        loads[shard] += size
+    excess = [min(size, loads[shard] - share) for shard, size in zip(shards, sizes)]
+    return {slot for slot, amount in enumerate(excess) if amount > _TOLERANCE * share}

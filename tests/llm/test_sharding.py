@@ -41,8 +41,10 @@ def test_another_shard_takes_only_its_share_and_old_versions_stay(spark, texts,
     assert [ShardMap.load(spark, tmp_path, n) for n in (1, 2, None, 4)] == [*maps, None]
 
 
-def test_copies_stay_together_unless_they_would_overfill_a_shard(spark, texts, tmp_path):
-    docs = documents(spark, texts + texts[:1] * 5 + ["a third of all rows " * 7] * 1500)
+@pytest.mark.parametrize(("crowds", "copies"), [(1, 1500), (9, 20_000), (17, 9000)])
+def test_copies_stay_together_unless_they_overfill_a_shard(spark, texts, tmp_path, crowds, copies):
+    crowded = [f"one of the crowd {number} " * 7 for number in range(crowds)] * copies
+    docs = documents(spark, texts + texts[:1] * 5 + crowded)
     rows = assign_shards(docs, balance_shards(docs, tmp_path, 8)).collect()
     assert len({row.shard for row in rows if row.text == texts[0]}) == 1
     assert imbalance(rows) < 0.005
