@@ -191,13 +191,21 @@ def _complaint(absences: dict[str, Column]) -> Column:
 
 
 def _check_every_file(files: DataFrame, name: str) -> None:
-    """The statistics in a sound file's footer mostly rule the markers out without a scan."""
-    absences = _absences(files.schema, name)
-    faulty = files.where(reduce(operator.or_, absences.values()))
-    if complaint := faulty.agg(F.min(_complaint(absences))).first()[0]:
+    """A sound file's footer rules the markers out. Only timestamps are scanned, on their own."""
+    complaints = []
+    for is_time in (False, True):
+        fields = [field for field in files.schema if is_time == _is_timestamp(field)]
+        if absences := _absences(StructType(fields), name):
+            faulty = files.where(reduce(operator.or_, absences.values()))
+            complaints.append(faulty.select(_complaint(absences).alias("complaint")))
+    if complaint := reduce(DataFrame.union, complaints).agg(F.min("complaint")).first()[0]:
         raise ExportError(complaint)
 
 
+def _is_timestamp(field: StructField) -> bool:
+    return field.dataType.typeName().startswith("timestamp")
+
+
 def _catalog_table(source: str, name: str) -> str | None:
     source = str(source)
     if source.startswith(CATALOG_PREFIX):
