@@ -2,19 +2,24 @@
 
 Each stage takes what the one before it kept, and all but the last return the documents' columns.
 `sf_dir` is the folder with `documents.parquet` and `labels.parquet`.
+
+    spark-submit corpus_pipeline.py <folder> <new folder for the sequences>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.llm.jaccard import drop_near_duplicates
 from funnelwright.llm.language import keep_languages, train_language_model
-from funnelwright.llm.packing import pack
+from funnelwright.llm.packing import assemble_sequences, pack
 from funnelwright.llm.quality import keep_quality, train_quality_model
 from funnelwright.llm.queries import END_ID, read_table, trusted_ids
 from funnelwright.llm.repeated_spans import remove_repeated_spans
 from funnelwright.llm.stages import stored
 from funnelwright.llm.tokens import BYTE_LEVEL_VOCABULARY, tokenize, tokenizer_path
+from funnelwright.session import build_session
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its sequences padded to their full length."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.source)
+    assemble_sequences(pieces, pad_id=END_ID).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
