@@ -50,7 +50,7 @@ def join_regions(
     `centrality` that says which sets make the best pivots. With `every_link`, no core is spared,
     and the result is each link once, from the lower id to the higher, with its `similarity`.
     """
-    sets = sets.select("set_id", "shingles")
+    sets = sets.select("set_id", "shingles").join(members.select("set_id"), "set_id", "left_semi")
     weight = F.greatest(F.lit(1), F.col("n_shingles") / _ITEMS_PER_SET) / region_sets
     members = members.withColumns({"weight": weight, "is_core": F.lit(False)})
     fits = (F.col("load") <= 1) | (F.col("size") <= 2)
@@ -72,7 +72,7 @@ def join_regions(
         members = lookup(children, shrunk.toDF("parent"), "parent", "left_semi")
 
     placed = reduce(DataFrame.unionByName, tiles).select("region", "tile", "set_id", "is_core")
-    per_tile = partial(map_groups, placed.join(sets, "set_id"), ["region", "tile"])
+    per_tile = partial(map_groups, placed.hint("merge").join(sets, "set_id"), ["region", "tile"])
     if every_link:
         return per_tile(partial(_all_links, threshold), f"{_LINK}, similarity double").distinct()
     return reduce(DataFrame.union, links, per_tile(partial(_connecting_links, threshold), _LINK))

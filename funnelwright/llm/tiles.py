@@ -9,6 +9,8 @@ def tiled(members: DataFrame, draw: Column, core_blocks: Column, other_blocks: C
 
     A tile is a sorted pair of blocks. Members with `is_core` are known to be linked among each
     other, so two blocks of theirs have no tile, and a group that is nearly all core costs one pass.
+
+    Spark's estimate of the result's size ignores the copies, so join it with a merge hint.
     """
     is_core = F.col("is_core")
     in_core = other_blocks + F.pmod(draw, core_blocks)
