@@ -90,17 +90,18 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _pivots(dimension: int, count: int) -> np.ndarray:
-    return _unit(np.random.default_rng(0).standard_normal((count, dimension), np.float32))
+    return unit(np.random.default_rng(0).standard_normal((count, dimension), np.float32))
 
 
 def _pairs_at(cosine: float, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     one, aside = np.random.default_rng(1).standard_normal((2, _TRIAL_PAIRS, dimension))
     if dimension == 1:
         return one, one
-    one = _unit(one)
-    aside = _unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    one = unit(one)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
     return one, cosine * one + math.sqrt(1 - cosine**2) * aside
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Each row at length 1."""
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -3,8 +3,12 @@
 Equal vectors take part once, with their number as a weight. Each list is cut into blocks, and two
 blocks at a time are filtered by shared pivots and verified. A task returns one row per vector with
 links, never the links themselves.
+
+A list that is too long for one block is searched for a crowd: vectors within half the threshold's
+angle of one centre. By the triangle inequality all of these link, so they are counted, not paired.
 """
 
+import math
 from functools import partial
 from itertools import combinations
 
@@ -15,13 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.batches import Batches, map_batches, map_groups
-from funnelwright.llm.pivot_index import LEADING, MIN_SHARED_LEADING, PivotIndex, candidates
+from funnelwright.llm.pivot_index import LEADING, MIN_SHARED_LEADING, PivotIndex, candidates, unit
 from funnelwright.llm.stages import stored, stored_briefly
+from funnelwright.llm.tiles import tiled
 from funnelwright.operators.components import connected_components
 from funnelwright.operators.skew import lookup
 
 BLOCK_ROWS = 512
 
+# A centre is placed by about this many vectors. It only decides which pairs need no comparing.
+_CENTRE_ROWS = 64
+
+# A crowd is this much tighter than it need be, so that rounding never makes a link.
+_ROUNDING = 1e-9
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.9, recall: float = 0.98, block_rows: int = BLOCK_ROWS
@@ -45,9 +56,10 @@ def near_duplicate_vectors(
         .agg(F.min(_usable(F.col("embedding"))).alias("vector"))
         .withColumn("digest", F.concat_ws("-", *halves))
     )
-    with stored_briefly(by_id, "vectors") as rows, stored_briefly(
-        _described(rows, threshold, recall), "index"
-    ) as described:
+    with (
+        stored_briefly(by_id, "vectors") as rows,
+        stored_briefly(_described(rows, threshold, recall), "index") as described,
+    ):
         found = stored(_verified(described, threshold, block_rows), "links")
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         classes = (
@@ -79,7 +91,7 @@ def _described(rows: DataFrame, threshold: float, recall: float) -> DataFrame:
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
-            sizes = batch["vector"].value_lengths().to_numpy()
+            sizes = batch["dimension"].to_numpy()
             for size in np.unique(sizes):
                 alike = batch.filter(sizes == size)
                 pivots = indexes[size].describe(_scaled(alike["vector"]))
@@ -91,49 +103,110 @@ def _described(rows: DataFrame, threshold: float, recall: float) -> DataFrame:
         F.min("vec_id").alias("node"),
         F.count("*").alias("copies"),
         F.first("vector").alias("vector"),
+        F.size(F.first("vector")).alias("dimension"),
     )
     schema = distinct.withColumn("pivots", F.lit(None).cast("array<int>")).schema
     return map_batches(distinct, describe, schema)
 
 
 def _verified(described: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Per tile and node with links there: how many `links`, and a node it is connected to."""
-    postings = _postings(described, block_rows)
-    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    tiles = (
-        lookup(postings, blocks, "list")
-        .withColumn("block", F.pmod(F.xxhash64("list", "node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .select("dimension", "listed_under", "tile", "block", "node")
-    )
-    return map_groups(
-        tiles.join(described.drop("digest"), "node"),
+    """Per node and each tile or crowd with links of its: how many, and a node `linked_to` it."""
+    keys = _list_keys(described, block_rows)
+    crowds = stored(_crowds(described, _postings(described, keys), threshold, block_rows), "crowds")
+    nodes = described.drop("digest").join(crowds.drop("copies"), "node", "left")
+    tiles = _tiles(_postings(nodes, keys, "crowd"), block_rows)
+    in_tiles = map_groups(
+        tiles.hint("merge").join(nodes, "node"),
         ["dimension", "listed_under", "tile"],
         partial(_verify_tile, threshold),
         "node long, links long, linked_to long",
     )
+    whole = crowds.groupBy("crowd").agg(F.sum("copies").alias("all"), F.min("node").alias("lowest"))
+    in_crowds = lookup(crowds, whole, "crowd")
+    return in_tiles.union(in_crowds.select("node", F.col("all") - F.col("copies"), "lowest"))
+
+
+def _crowds(
+    described: DataFrame, postings: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """The nodes that belong to the `crowd` of their longest list, with their `copies`."""
+    long_lists = postings.groupBy("list").count().where(F.col("count") > block_rows)
+    longest = (
+        lookup(postings, stored(long_lists, "crowds"), "list")
+        .groupBy("node")
+        .agg(F.max(F.struct("count", "list")).alias("longest"))
+        .select("node", "longest.*")
+        .withColumn("block", _hand_of(block_rows))
+    )
+    rows = stored(longest.join(described.select("node", "copies", "vector"), "node"), "crowds")
+    find_centre, schema = partial(_centre, threshold), "list long, centre array<double>"
+    centres = map_groups(rows.where(_hand_of(_CENTRE_ROWS) == 0), ["list"], find_centre, schema)
+    return map_groups(
+        lookup(rows, stored(centres, "crowds"), "list"),
+        ["list", "block"],
+        partial(_near_centre, threshold),
+        "node long, copies long, crowd long",
+    )
+
+
+def _hand_of(rows: int) -> Column:
+    """A node's hand when its list of `count` nodes is dealt into hands of about so many."""
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / rows))
+
+
+def _centre(threshold: float, rows: pa.Table) -> pa.Table:
+    """The mean direction of the neighbours of the best-connected of some vectors."""
+    vectors = unit(_scaled(rows["vector"]))
+    is_near = vectors @ vectors.T >= threshold - _ROUNDING
+    centre = unit(vectors[is_near[is_near.sum(axis=1).argmax()]].sum(axis=0, keepdims=True))
+    return pa.table({"list": rows["list"][:1], "centre": centre.tolist()})
+
+
+def _near_centre(threshold: float, rows: pa.Table) -> pa.Table:
+    cosines = unit(_scaled(rows["vector"])) @ rows["centre"][0].as_py()
+    members = rows.filter(cosines >= math.sqrt((1 + threshold) / 2) + _ROUNDING)
+    return members.select(["node", "copies", "list"]).rename_columns({"list": "crowd"})
+
+
+def _tiles(postings: DataFrame, block_rows: int) -> DataFrame:
+    """The nodes of each list's tiles. Its largest crowd is its core."""
+    in_crowd = F.when(F.col("crowd").isNotNull(), F.struct("count", "crowd"))
+    lists = (
+        postings.groupBy("list", "crowd")
+        .count()
+        .groupBy("list")
+        .agg(F.sum("count").alias("size"), F.max(in_crowd).alias("core"))
+    )
+    is_core = F.coalesce(F.col("crowd") == F.col("core.crowd"), F.lit(False))
+    core = F.zeroifnull("core.count")
+    return tiled(
+        lookup(postings, lists, "list", "left").withColumn("is_core", is_core),
+        F.xxhash64("list", "node"),
+        F.ceil(core / block_rows),
+        F.ceil((F.col("size") - core) / block_rows),
+    ).select("listed_under", "tile", "block", "node")
 
 
-def _postings(described: DataFrame, block_rows: int) -> DataFrame:
-    """The inverted lists, one for each leading pivot or for each two.
+def _list_keys(described: DataFrame, block_rows: int) -> list[tuple[int, ...]]:
+    """Under which of its leading pivots a vector is listed: under each, or under each two.
 
     Candidates share two, so both forms give the same pairs. The second posts a vector more often
     but has far shorter lists, and is taken where it copies fewer vectors than tiling the first.
     """
-    leading = described.select(
-        "node",
-        F.size("vector").alias("dimension"),
-        F.sort_array(F.slice("pivots", 1, LEADING)).alias("leading"),
-    )
-    lists = leading.select("dimension", F.explode("leading")).groupBy("dimension", "col").count()
+    singly, in_pairs = (list(combinations(range(LEADING), n)) for n in (1, MIN_SHARED_LEADING))
+    lists = _postings(described, singly).groupBy("list").count()
     (mean_size,) = lists.agg(F.zeroifnull(F.avg("count"))).first()
-    keys = list(combinations(range(LEADING), MIN_SHARED_LEADING))
-    if LEADING * mean_size / block_rows <= len(keys):
-        keys = list(combinations(range(LEADING), 1))
+    return singly if len(singly) * mean_size / block_rows <= len(in_pairs) else in_pairs
+
+
+def _postings(nodes: DataFrame, keys: list[tuple[int, ...]], *keep: str) -> DataFrame:
+    """The inverted lists: each node once for every `list` that it is `listed_under`."""
     listed = F.array(*(F.array(*(F.col("leading")[place] for place in key)) for key in keys))
-    postings = leading.select("node", "dimension", F.explode(listed).alias("listed_under"))
-    return postings.withColumn("list", F.xxhash64("dimension", "listed_under"))
+    return (
+        nodes.withColumn("leading", F.sort_array(F.slice("pivots", 1, LEADING)))
+        .select("node", *keep, "dimension", F.explode(listed).alias("listed_under"))
+        .withColumn("list", F.xxhash64("dimension", "listed_under"))
+    )
 
 
 def _verify_tile(threshold: float, rows: pa.Table) -> pa.Table:
@@ -146,6 +219,8 @@ def _verify_tile(threshold: float, rows: pa.Table) -> pa.Table:
         is_link = candidates(pivots[left], pivots[right], rows["listed_under"][0].as_py())
         if one_block == other_block:
             is_link = np.triu(is_link, 1)
+        crowds = pc.coalesce(rows["crowd"], rows["node"]).to_numpy()
+        is_link &= crowds[left, None] != crowds[right]
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         is_link &= cosines >= threshold

@@ -61,7 +61,7 @@ def test_crowds_copies_and_chains_across_tiles(spark, as_if_large):
     chain = [rng.normal(size=(1, 32))]
     for _ in range(30):
         chain.append(turned(rng, chain[-1], [0.94]))
-    crowd = turned(rng, np.repeat(rng.normal(size=(1, 32)), 90, axis=0), [0.99])
+    crowd = turned(rng, np.tile(rng.normal(size=32), (90, 1)), [0.99, 0.99, 0.96] * 30)
     copies, loners = np.repeat(crowd[:2], 30, axis=0), rng.normal(size=(50, 32))
     vectors = rng.permutation(np.vstack([*chain, crowd, copies, loners]))
     found = near_duplicate_vectors(embeddings(spark, vectors), block_rows=25)
