@@ -38,7 +38,7 @@ def merged_pair_by_pair(word: str, merges: list[list[str]]) -> list[str]:
     return tokens
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.randoms(use_true_random=False), st.text("abc", min_size=1, max_size=40))
 def test_any_merge_list_gives_the_tokens_of_plain_merging(rng, word):
     names, merges = list("abc"), []
@@ -57,7 +57,7 @@ def test_cutting_and_caching_change_no_id(vocabulary):
     tokenizer, encoder = Tokenizer.from_str(definition), library_encoder(definition)
     parts = st.sampled_from([*" \n\t.,'!1é\xa0\u2003\u0301\x00", "s", "The", "<|endoftext|>"])
 
-    @settings(max_examples=300, deadline=None, database=None)
+    @settings(max_examples=300, deadline=None, derandomize=True)
     @given(st.lists(st.lists(parts | st.text(max_size=2)).map("".join), min_size=1))
     def check(texts):
         found = list(map(unpacked, encoder.encode(pa.array(texts)).to_pylist()))

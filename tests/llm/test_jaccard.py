@@ -68,7 +68,7 @@ def edited_texts() -> list[str]:
     return [" ".join(text) for text in texts]
 
 
-@settings(max_examples=40, deadline=None, database=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.integers(), st.sampled_from([50, 80, 90]))
 def test_linked_sets_meet_in_a_region_and_end_in_one_class(seed, percent):
     sets = drifting_sets(random.Random(seed), 150)

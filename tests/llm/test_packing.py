@@ -52,7 +52,7 @@ def test_combinations_of_a_small_window():
     ]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(histograms)
 def test_repeats_meet_the_conditions_of_a_least_squares_optimum(histogram):
     histogram = histogram * 1000
@@ -64,7 +64,7 @@ def test_repeats_meet_the_conditions_of_a_least_squares_optimum(histogram):
     assert np.allclose(gains[repeats > 0], 0, atol=1e-4)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(histograms, st.sampled_from([0, 0.01, 10]))
 def test_a_plan_places_every_piece_and_no_two_on_one_token(histogram, max_padding):
     window, ranks, tokens = len(histogram) - 1, defaultdict(list), []

@@ -34,7 +34,7 @@ def test_lengths_go_to_control_bytes_and_values_to_data_bytes():
     assert data.to_pylist() == [bytes([255, 0, 1, 0, 0, 1, 0, 0, 0, 1, 7, 0, 0, 0])]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 2**32 - 1)), min_size=1))
 def test_any_runs_of_ranks_come_back(runs):
     ranks, sizes = np.array(list(chain(*runs)), ID_TYPE), np.array(list(map(len, runs)))
