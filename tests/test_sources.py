@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from funnelwright.sources import warehouse
 from funnelwright.sources.exports import MULTI_LINE_SETTING, ExportError, read_export
 from funnelwright.sources.files import Folder
-from funnelwright.sources.scratch import CHECKPOINT_SETTING, shared_folder, staged
+from funnelwright.sources.scratch import CHECKPOINT_SETTING, shared_folder, ship_package, staged
 from funnelwright.sources.warehouse import CHANGE, DELETE, INSERT, Layout, Warehouse
 from tests.samples import add_file, export, table
 
@@ -208,6 +209,14 @@ def test_staged_rows_are_gone_after_their_block(spark):
     assert not file.exists()
 
 
+def test_the_package_is_shipped_once_through_the_shared_folder(spark):
+    for _ in range(2):
+        ship_package(spark)
+    (archive,) = [Path(file.removeprefix("file:")) for file in spark.sparkContext.listFiles]
+    assert archive.is_relative_to(shared_folder(spark).removeprefix("file:"))
+    assert "funnelwright/sources/scratch.py" in ZipFile(archive).namelist()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
