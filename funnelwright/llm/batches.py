@@ -5,6 +5,7 @@ task's working memory in proportion to one slice, or to one row if that is longe
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, wraps
 from itertools import pairwise
 
 import numpy as np
@@ -27,13 +28,32 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 *
 
 Batches = Iterable[pa.RecordBatch]
 
+_kept: dict[tuple, object] = {}
+_used: set[tuple] = set()
+
+
+def kept_while_used(build: Callable) -> Callable:
+    """Cache a large result in a Python worker, until a task ends there that did not ask for it.
+
+    Workers outlive their stage, so a plain cache would burden every later one.
+    """
+
+    @wraps(build)
+    def get(*arguments):
+        _used.add(key := (build, *arguments))
+        if key not in _kept:
+            _kept[key] = build(*arguments)
+        return _kept[key]
+
+    return get
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that needs this package on the executors."""
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_run_task, function), schema)
 
 
 def map_groups(
@@ -44,6 +64,14 @@ def map_groups(
     return rows.groupBy(*key).applyInArrow(lambda group: function(group), schema)
 
 
+def _run_task(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    _used.clear()
+    yield from function(batches)
+    for key in _kept.keys() - _used:
+        del _kept[key]
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:

@@ -19,7 +19,7 @@ from ahocorasick import STORE_INTS, Automaton
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from funnelwright.llm.batches import bounds_of, flat, packed, with_computed
+from funnelwright.llm.batches import bounds_of, flat, kept_while_used, packed, with_computed
 from funnelwright.llm.tokens import ID_TYPE, CachedEncoder, share_tokenizer
 
 # How many verdicts on pairs of tokens a worker keeps. All pairs would be billions.
@@ -215,7 +215,7 @@ def _check_supported(definition: dict) -> None:
             raise ValueError(f"the added token {token['content']!r} must match literally")
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _encoder(text: str) -> CachedEncoder:
     definition = json.loads(text)
     _check_supported(definition)
@@ -243,6 +243,6 @@ def _encoder(text: str) -> CachedEncoder:
     return CachedEncoder(lambda pieces: list(map(encode_piece, pieces)), list(specials))
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _decoder(text: str) -> OffsetDecoder:
     return OffsetDecoder(json.loads(text))

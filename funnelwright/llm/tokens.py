@@ -6,7 +6,6 @@ measure, cut and digest that form itself, and `numpy.frombuffer(ids, ID_TYPE)` r
 
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from funnelwright.llm.batches import bounds_of, flat, packed, with_computed
+from funnelwright.llm.batches import bounds_of, flat, kept_while_used, packed, with_computed
 
 ID_TYPE = np.dtype("<u4")
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
@@ -151,7 +150,7 @@ def _cuts(data: np.ndarray, bounds: np.ndarray, separators: str) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def library_encoder(definition: str) -> CachedEncoder:
     """This worker's encoder by the tokenizers library, on one thread as befits a task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
