@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -26,6 +27,7 @@ from funnelwright.llm.batches import (
     with_computed,
 )
 from funnelwright.llm.columns import boxed, unboxed
+from funnelwright.llm.stages import stored
 from funnelwright.llm.words import spaced_words
 
 # Punctuation that ends a sentence, may follow its end, or divides a long one.
@@ -45,16 +47,24 @@ _SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 class SpanRule:
     """Which runs of sentences count as a span.
 
-    A run needs `sentences` sentences and `min_words` words, so that short phrases which recur by
-    chance stay. With `long_words` words it counts however few sentences it has. A sentence ends
-    with . ! or ? before white space, or with its line. Past `run_on_words` words it also ends at
-    each , ; or : so that a passage pasted into a sentence is not hidden by it.
+    A run needs `sentences` sentence ends and `min_words` words, so that short phrases which recur
+    by chance stay. With `long_words` words it counts however few sentences it has. A sentence ends
+    with . ! or ? before white space, or with its line.
+
+    One of over `run_on_words` words takes part in clauses of at most `clause_words`, so that it
+    cannot hide a passage pasted into it. By default, every repeated passage of 70 words is then
+    cut but for at most 20 words at either end, and one of 50 without a sentence end but for 10.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
-    run_on_words: int = 15
+    run_on_words: int = 20
+    clause_words: int = 10
+
+    def __post_init__(self):
+        if not 0 < self.clause_words <= self.run_on_words:
+            raise ValueError("clause_words must be from 1 to run_on_words")
 
 
 def remove_repeated_spans(
@@ -65,7 +75,8 @@ def remove_repeated_spans(
     Spans are equal if they are but for white space. First means the lowest `doc_id`, then the
     earliest place in that document. Every row is returned. A null text stays null, and one that is
     all repeats becomes empty. `report` adds `n_sentences`, `removed_sentences`, `removed_chars` and
-    the `removed_spans`, as character offsets into the old text, in place of columns so named.
+    the `removed_spans`, as character offsets into the old text, in place of columns so named. The
+    two counts take each clause of a run-on as a sentence.
 
     Rows without an id come last. Different texts under one id are ordered by their xxhash64, and
     rows that agree in id and text are one document, so all get the same result.
@@ -79,11 +90,12 @@ def remove_repeated_spans(
         partial(_hash_spans, rule),
         "id long, version long, span int, high long, low long",
     )
+    first = F.min(F.struct("id", "version", "span")).alias("first")
+    # Storing these frees the shuffle of the hashes before that of the texts is written.
     firsts = (
-        spans.groupBy("high", "low")
-        .agg(F.min(F.struct("id", "version", "span")).alias("first"))
-        .groupBy("first.id", "first.version")
-        .agg(F.collect_list("first.span").alias("firsts"))
+        stored(spans.groupBy("high", "low").agg(first).select("first.*"), "first-spans")
+        .groupBy("id", "version")
+        .agg(F.collect_list("span").alias("firsts"))
     )
     added = list(_RESULT) if report else []
     others = docs.drop(*added)
@@ -100,36 +112,52 @@ def remove_repeated_spans(
 class _Spans:
     """The sentences and spans of a slice of texts.
 
-    Sentence i has the words edges[i] to edges[i + 1]; span j the sentences starts[j] to ends[j].
-    The spans are the shortest runs that count from each sentence on, and up to each sentence. They
-    cover any longer run, so a repeated passage goes whole.
+    Sentence i, which may be a clause of a run-on, has the words edges[i] to edges[i + 1]; span j
+    has the sentences starts[j] to ends[j]. The spans are the shortest runs that count from each
+    sentence on, and up to each sentence. They cover any longer run, so a passage goes whole.
     """
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.words = spaced_words(texts)
-        self.edges = np.append(0, np.flatnonzero(self._ends_sentence(rule)) + 1)
+        is_end = self._ends_sentence()
+        self.edges = np.append(0, np.flatnonzero(is_end | self._ends_clause(is_end, rule)) + 1)
         self.sentence_bounds = np.searchsorted(self.edges, self.words.bounds)
 
         text = owners(self.sentence_bounds)
         sentence, stride = np.arange(len(text)), len(self.edges)
-        ends = _shortest_runs(self.edges, rule)
-        starts = len(text) - _shortest_runs(-self.edges[::-1], rule)[::-1]
+        ended = bounds_of(is_end[self.edges[1:] - 1])
+        ends = _shortest_runs(self.edges, ended, rule)
+        starts = len(text) - _shortest_runs(-self.edges[::-1], -ended[::-1], rule)[::-1]
         onward = (sentence * stride + ends)[ends <= self.sentence_bounds[text + 1]]
         backward = (starts * stride + sentence + 1)[starts >= self.sentence_bounds[text]]
         both = np.sort(np.append(onward, backward))
         self.starts, self.ends = np.divmod(both[np.diff(both, prepend=-1) > 0], stride)
         self.bounds = np.searchsorted(self.starts, self.sentence_bounds)
 
-    def _ends_sentence(self, rule: SpanRule) -> np.ndarray:
+    def _ends_sentence(self) -> np.ndarray:
         data, ends = self.words.symbols, self.words.ends
         last, before = data[ends - 1], data[np.maximum(ends - 2, self.words.starts)]
         is_end = np.isin(last, _STOPS) | (np.isin(last, _CLOSERS) & np.isin(before, _STOPS))
         lines = np.searchsorted(ends, np.flatnonzero(data == ord("\n")), "right")
         breaks = np.append(lines, self.words.bounds)
         is_end[breaks[breaks > 0] - 1] = True
-        count = np.arange(1, len(ends) + 1)
-        since_end = count - np.maximum.accumulate(count * is_end)
-        return is_end | (np.isin(last, _PAUSES) & (since_end > rule.run_on_words))
+        return is_end
+
+    def _ends_clause(self, is_end: np.ndarray, rule: SpanRule) -> np.ndarray:
+        """In a run-on, the best place of every `clause_words` words: a pause, else the lowest hash.
+
+        Only those words decide, so a passage is divided alike wherever it is pasted.
+        """
+        sizes = np.diff(np.flatnonzero(is_end), prepend=-1)
+        inside = np.flatnonzero(np.repeat(sizes > rule.run_on_words, sizes))
+        is_chosen = np.zeros_like(is_end)
+        if len(inside):
+            is_pause = np.isin(self.words.symbols[self.words.ends[inside] - 1], _PAUSES)
+            kind = np.select([is_end[inside], is_pause], [0, 1], 2).astype(np.uint64)
+            rank = kind << 62 | self.words.hashes()[inside] >> 2
+            best = sliding_window_view(rank, rule.clause_words).argmin(axis=1)
+            is_chosen[inside[np.arange(len(best)) + best]] = True
+        return is_chosen
 
     def hashes(self) -> np.ndarray:
         """The 128-bit hash of each span's words, as a row of two integers."""
@@ -164,12 +192,16 @@ class _Spans:
         return ranges
 
 
-def _shortest_runs(edges: np.ndarray, rule: SpanRule) -> np.ndarray:
-    """For each sentence, where the shortest run from it that counts would end."""
+def _shortest_runs(edges: np.ndarray, ended: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """For each sentence, where the shortest run from it that counts would end.
+
+    Before sentence i lie edges[i] words and ended[i] sentence ends.
+    """
     enough, plenty = (
         np.searchsorted(edges, edges[:-1] + words) for words in (rule.min_words, rule.long_words)
     )
-    return np.minimum(np.maximum(np.arange(len(enough)) + rule.sentences, enough), plenty)
+    several = np.searchsorted(ended, ended[:-1] + rule.sentences)
+    return np.minimum(np.maximum(several, enough), plenty)
 
 
 def _hash_spans(rule: SpanRule, batches: Batches) -> Batches:

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from funnelwright.llm.queries import span_dedup
 from funnelwright.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpora import documents, prose, with_clashes, words
@@ -50,7 +52,46 @@ def test_a_passage_pasted_into_one_endless_sentence_is_found_at_its_commas(spark
     rng = random.Random(3)
     passage = ", ".join(" ".join(words(rng, 10)) for _ in range(6))
     texts = [" ".join([*words(rng, 20), passage, *words(rng, 20)]) for _ in range(2)]
-    assert [len(text.split()) for text in cleaned(spark, texts)] == [100, 60]
+    first, second = (text.split() for text in cleaned(spark, texts))
+    assert (len(first), len(second)) == (100, 55)
+    assert second[:20] + second[-20:] == texts[1].replace(passage, "").split()
+
+
+@pytest.mark.parametrize("size, stops, margin", [(50, 0, 10), (70, 0.04, 20), (70, 0.15, 20)])
+def test_a_passage_is_cut_wherever_it_starts_and_ends(spark, size, stops, margin):
+    rng = random.Random(5)
+
+    def numbered(name: str, count: int) -> list[str]:
+        marks = rng.choices([".", ",", ""], [stops, 0.05, 1], k=count)
+        return [f"{name}-{place}{mark}" for place, mark in enumerate(marks)]
+
+    passages = [numbered(f"quoted{n}", size) for n in range(200)]
+    parts = [
+        (numbered(f"before{n}", rng.randrange(30)), own, numbered(f"after{n}", rng.randrange(30)))
+        for n, own in enumerate(passages * 2)
+    ]
+    texts = [" ".join(before + passage + after) for before, passage, after in parts]
+    results = cleaned(spark, texts)
+    assert results[:200] == texts[:200]
+    for text, (before, passage, after) in zip(results[200:], parts[200:]):
+        assert set(text.split()).isdisjoint(passage[margin:-margin])
+        assert [word for word in text.split() if word not in passage] == before + after
+
+
+def test_clauses_do_not_make_a_short_phrase_count_as_several_sentences(spark):
+    rng = random.Random(6)
+    phrase = ", ".join(" ".join(words(rng, 4)) for _ in range(7))
+    texts = [" ".join([*words(rng, 20), phrase, *words(rng, 20)]) for _ in range(20)]
+    assert cleaned(spark, [*texts, phrase, phrase]) == [*texts, phrase, phrase]
+
+
+def test_one_word_said_without_end_is_said_once(spark):
+    assert cleaned(spark, ["Hello. " + "again " * 5000 + "\nBye."]) == ["Hello. again \nBye."]
+
+
+def test_a_clause_cannot_be_longer_than_a_run_on():
+    with pytest.raises(ValueError, match="clause_words"):
+        SpanRule(run_on_words=5)
 
 
 def test_odd_texts_and_other_columns_are_left_alone(spark, odd_texts):
