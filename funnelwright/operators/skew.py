@@ -5,6 +5,7 @@ aggregate on the join key, which is what almost every per-user table here is.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ from funnelwright.session import shuffle_partitions
 # Each hot key with the number of slices that its rows are spread over.
 HotKeys = Mapping[Hashable, int]
 
-MAX_HOT_KEYS = 1000
 MIN_SLICES = 1000
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -26,11 +26,12 @@ _SALT = "salt"
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key` that fill more than one slice of the rows, judged from a sample.
 
-    There are two slices per shuffle partition, and at least MIN_SLICES. The answer only decides
-    how work is spread, never what it returns.
+    There are two slices per shuffle partition, and at least MIN_SLICES; no more keys than that can
+    be hot. The answer only decides how work is spread, never what it returns.
     """
     if _reads_only_small_tables(rows):
         return {}
+    n_slices = max(MIN_SLICES, 2 * shuffle_partitions(rows.sparkSession))
     largest = (
         rows.select(key)
         .sample(SAMPLE_FRACTION, seed=0)
@@ -38,12 +39,12 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
         .where(F.col("rows") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(n_slices + 1)
     )
     if not largest:
         return {}
     everything, *groups = largest
-    per_slice = everything["rows"] / max(MIN_SLICES, 2 * shuffle_partitions(rows.sparkSession))
+    per_slice = everything["rows"] / n_slices
     return {value: math.ceil(size / per_slice) for value, size, _ in groups if size > per_slice}
 
 
@@ -108,10 +109,14 @@ def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _slices(key: str, hot: HotKeys) -> Column:
-    entries = [F.lit(part) for entry in hot.items() if entry[0] is not None for part in entry]
+    """Each key's slices, rounded up to a power of two so that a few hashed sets cover all keys."""
+    keys_with = defaultdict(list)
+    for value, count in hot.items():
+        if value is not None:
+            keys_with[1 << (count - 1).bit_length()].append(value)
     slices = F.when(F.col(key).isNull(), hot.get(None, 1))
-    if entries:
-        slices = slices.when(is_among(key, hot), F.create_map(*entries)[F.col(key)])
+    for count, values in keys_with.items():
+        slices = slices.when(F.col(key).isin(values), count)
     return slices.otherwise(1)
 
 

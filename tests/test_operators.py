@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelwright.definitions import BEFORE_SIGNUP, FIRST_48_HOURS, RETENTION_WEEK
+from funnelwright.operators import skew
 from funnelwright.operators.components import connected_components
 from funnelwright.operators.ordered import in_blocks, running
 from funnelwright.operators.signup_pairs import MAX_JOINED_SIGNUPS, Signups, count_signup_pairs
@@ -36,6 +37,15 @@ def test_hot_keys_get_slices_in_proportion_to_their_rows(skewed, as_if_large):
     assert hot_keys(skewed, "key") == {0: 600, None: 20}
 
 
+def test_a_wide_shuffle_spreads_thousands_of_hot_keys(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 3000)
+    rows = spark.range(20_000, numPartitions=6).select((F.col("id") % 2000).alias("key"), "id")
+    names = spark.range(0, 3000, 2).toDF("key")
+    hot = hot_keys(rows, "key")
+    assert hot == dict.fromkeys(range(2000), 3)
+    assert_same_rows(lookup(rows, names, "key", hot=hot), rows.join(names, "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, as_if_large, how):
     names = table(spark, "key bigint, name string", [(0, "a"), (0, "b"), (3, "c"), (None, "d")])
