@@ -19,6 +19,9 @@ WINDOW = 1024
 # The solver's memory grows with the square of the window.
 MAX_WINDOW = 4096
 
+# Up to this many input partitions, a table with three numbers for each is broadcast.
+MAX_BROADCAST_PARTS = 1 << 20
+
 
 def pack(encoded: DataFrame, window: int = WINDOW, max_padding: float = 0.01) -> DataFrame:
     """Cut each row's packed `ids` into pieces, and give each its `sequence_id` and `offset`.
@@ -37,9 +40,9 @@ def pack(encoded: DataFrame, window: int = WINDOW, max_padding: float = 0.01) ->
     tallies = pieces.groupBy("length", "part").agg(
         F.count("*").alias("count"), F.min("serial").alias("first_serial")
     )
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        histogram[length] = count
+    histogram, n_parts = np.zeros(window + 1, np.int64), 0
+    for length, count, part in pieces.groupBy("length").agg(F.count("*"), F.max("part")).collect():
+        histogram[length], n_parts = count, max(n_parts, part + 1)
     plan = np.array(plan_packing(histogram, max_padding), np.int64).reshape(-1, len(Run._fields))
     runs = encoded.sparkSession.createDataFrame(pa.table(list(plan.T), Run._fields))
 
@@ -48,7 +51,8 @@ def pack(encoded: DataFrame, window: int = WINDOW, max_padding: float = 0.01) ->
     shifts = tallies.select("length", "part", shift.alias("shift"))
     # Whole windows hold most tokens, but need no shuffle: they have one shift per input partition.
     is_whole, key = F.col("length") == window, ["length", "part"]
-    whole = pieces.where(is_whole).join(F.broadcast(shifts.where(is_whole)), key)
+    strategy = "broadcast" if n_parts <= MAX_BROADCAST_PARTS else "shuffle_hash"
+    whole = pieces.where(is_whole).join(shifts.where(is_whole).hint(strategy), key)
     ranked = whole.unionByName(pieces.where(~is_whole).join(shifts.where(~is_whole), key))
 
     in_run = F.col("serial") + F.col("shift") - F.col("first_rank")

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from funnelwright.llm import packing
 from funnelwright.llm.packing import assemble_sequences, pack
 from funnelwright.llm.packing_plan import filling_combinations, plan_packing, solve_repeats
 from funnelwright.llm.queries import packed_pieces
@@ -92,6 +93,13 @@ def test_a_crowd_of_one_awkward_length_is_cut_only_if_asked(spark, max_padding,
     assert padding(pieces, 10) == pytest.approx(expected)
 
 
+def test_too_many_partitions_to_broadcast_give_the_same_places(spark, as_if_large, monkeypatch):
+    rows = encoded(spark, [list(range(length)) for length in range(1, 40)])
+    expected = sorted(pack(rows, window=8).collect())
+    monkeypatch.setattr(packing, "MAX_BROADCAST_PARTS", 2)
+    assert sorted(pack(rows, window=8).collect()) == expected
+
+
 def test_odd_texts_come_back_from_their_sequences(spark, odd_texts, as_if_large):
     docs = with_clashes(documents(spark, odd_texts), "length", "start", "part", "position")
     packed = pack(tokenize(docs, tokenizer_path(BYTE_LEVEL_VOCABULARY), end_id=0), window=64)
