@@ -28,10 +28,11 @@ from funnelwright.llm.batches import (
 )
 from funnelwright.llm.columns import boxed, unboxed
 from funnelwright.llm.stages import stored
-from funnelwright.llm.words import spaced_words
+from funnelwright.llm.words import WIDE_BYTES, segmented_words
 
 # Punctuation that ends a sentence, may follow its end, or divides a long one.
 _STOPS, _CLOSERS, _PAUSES = list(b".!?"), list(b"\"')]"), list(b",;:")
+_WIDE_STOPS = [mark.encode() for mark in "。！？"]
 
 _LAST_ID = 2**63 - 1
 _RESULT = {
@@ -49,7 +50,8 @@ class SpanRule:
 
     A run needs `sentences` sentence ends and `min_words` words, so that short phrases which recur
     by chance stay. With `long_words` words it counts however few sentences it has. A sentence ends
-    with . ! or ? before white space, or with its line.
+    with . ! or ? before white space, with 。！ or ？, or with its line. Words lie between white
+    space, except that each Chinese or Japanese character is one.
 
     One of over `run_on_words` words takes part in clauses of at most `clause_words`, so that it
     cannot hide a passage pasted into it. By default, every repeated passage of 70 words is then
@@ -118,7 +120,7 @@ class _Spans:
     """
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
-        self.words = spaced_words(texts)
+        self.words = segmented_words(texts)
         is_end = self._ends_sentence()
         self.edges = np.append(0, np.flatnonzero(is_end | self._ends_clause(is_end, rule)) + 1)
         self.sentence_bounds = np.searchsorted(self.edges, self.words.bounds)
@@ -138,6 +140,9 @@ class _Spans:
         data, ends = self.words.symbols, self.words.ends
         last, before = data[ends - 1], data[np.maximum(ends - 2, self.words.starts)]
         is_end = np.isin(last, _STOPS) | (np.isin(last, _CLOSERS) & np.isin(before, _STOPS))
+        wide = np.flatnonzero((ends - self.words.starts == WIDE_BYTES) & (last >= 0x80))
+        marks = data[self.words.starts[wide, None] + np.arange(WIDE_BYTES)].view(f"S{WIDE_BYTES}")
+        is_end[wide] = np.isin(marks.ravel(), _WIDE_STOPS)
         lines = np.searchsorted(ends, np.flatnonzero(data == ord("\n")), "right")
         breaks = np.append(lines, self.words.bounds)
         is_end[breaks[breaks > 0] - 1] = True

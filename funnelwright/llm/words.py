@@ -1,6 +1,7 @@
 """Finding and hashing the words of many texts at once."""
 
 import sys
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -11,17 +12,24 @@ from funnelwright.llm.batches import bounds_of, flat, packed
 
 SPACE = ord(" ")
 
+# Kana, ideographs and their punctuation take three bytes in UTF-8. These are the first bytes of
+# U+3000 to U+9FFF, and the first two of the full-width marks.
+WIDE_BYTES = 3
+_WIDE_FIRST, _WIDE_LAST, _FULL_WIDTH = 0xE3, 0xE9, (0xEF, 0xBC)
+
 
 class Words:
-    """The longest runs of `inside` symbols that lie within one text.
+    """The longest runs of `inside` symbols that lie within one text and span none of the `cuts`.
 
     `starts` and `ends` are places in `symbols`. Text i has the words bounds[i] to bounds[i + 1].
     """
 
-    def __init__(self, symbols: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray):
+    def __init__(
+        self, symbols: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray, cuts: Sequence = ()
+    ):
         before, after = np.insert(inside, 0, False), np.append(inside, False)
         apart = ~(before & after)
-        apart[text_bounds] = True
+        apart[text_bounds] = apart[np.asarray(cuts, np.intp)] = True
         self.symbols, self.text_bounds, self.inside = symbols, text_bounds, inside
         self.starts, self.ends = np.flatnonzero(after & apart), np.flatnonzero(before & apart)
         self.bounds = np.searchsorted(self.starts, text_bounds)
@@ -51,6 +59,15 @@ def spaced_words(texts: pa.Array) -> Words:
     return Words(data, bounds, ~is_space(data))
 
 
+def segmented_words(texts: pa.Array) -> Words:
+    """Like `spaced_words`, but each Chinese or Japanese character or mark is a word of its own."""
+    data, bounds = flat(texts)
+    leads = np.flatnonzero(data[: 1 - WIDE_BYTES] >= _WIDE_FIRST)
+    is_full_width = (data[leads] == _FULL_WIDTH[0]) & (data[leads + 1] == _FULL_WIDTH[1])
+    wide = leads[(data[leads] <= _WIDE_LAST) | is_full_width]
+    return Words(data, bounds, ~is_space(data), np.append(wide, wide + WIDE_BYTES))
+
+
 def terms(texts: pa.Array) -> Words:
     """The runs of letters and digits of any script, in lower case."""
     codes, bounds = code_points(texts)

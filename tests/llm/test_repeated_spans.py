@@ -85,6 +85,21 @@ def test_clauses_do_not_make_a_short_phrase_count_as_several_sentences(spark):
     assert cleaned(spark, [*texts, phrase, phrase]) == [*texts, phrase, phrase]
 
 
+def test_sentences_without_spaces_between_them_are_cut_whole(spark):
+    rng = random.Random(7)
+
+    def sentences(count: int) -> str:
+        """Random ideographs, made up for the test."""
+        drawn = (map(chr, rng.choices(range(0x4E00, 0x9FA5), k=12)) for _ in range(count))
+        return "".join("".join(characters) + rng.choice("。！？") for characters in drawn)
+
+    passage, short, before, after = sentences(4), sentences(2), sentences(2), sentences(1)
+    texts = [short + sentences(1) + passage, before + passage + after + short]
+    first, second = sorted(remove_repeated_spans(documents(spark, texts)).collect())
+    assert (first.text, second.text) == (texts[0], before + after + short)
+    assert second[2:] == (9, 4, 52, [(26, 78)])
+
+
 def test_one_word_said_without_end_is_said_once(spark):
     assert cleaned(spark, ["Hello. " + "again " * 5000 + "\nBye."]) == ["Hello. again \nBye."]
 
