@@ -4,14 +4,16 @@ A shard is a run of documents that one task read, so indexing shuffles no text.
 and the mean length are those of the whole corpus, which makes scores from different shards
 comparable and the merge of their top-k lists exact.
 
-Queries travel to the shards in blocks of bounded size. The shards are searched in growing waves,
-each starting from the k-th best scores of the waves before it. Later shards are then mostly
-skipped, and the hits to merge grow only with the logarithm of the number of shards.
+Queries travel to the shards in blocks of bounded size, a few for each pass over the index, and
+those with like terms are searched together. The shards are searched in growing waves, each starting
+from the k-th best scores of the waves before it. More of the later shards is then skipped, and the
+hits to merge grow only with the logarithm of the number of shards.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +22,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.llm.batches import Batches, bounds_of, map_batches, slices
+from funnelwright.llm.batches import Batches, bounds_of, flat, map_batches, packed, slices
 from funnelwright.llm.stages import stored, write_table
-from funnelwright.llm.wand import SCORE_UNIT, Bm25, Shard, TermCounts, build_shard
+from funnelwright.llm.wand import SCORE_UNIT, Bm25, Shard, TermCounts, alike_queries, build_shard
 from funnelwright.operators.skew import lookup
 
 # A shard is closed at this many postings and documents, and a block of queries has about as many
@@ -30,6 +32,8 @@ from funnelwright.operators.skew import lookup
 SHARD_POSTINGS = 2_000_000
 BLOCK_TERMS = 2_000_000
 
+# Reading and scoring a shard takes about as long as searching it for a block, so blocks share that.
+_BLOCKS_PER_PASS = 4
 _WAVE_GROWTH = 8
 _HITS = "query_id long, doc_id long, score double"
 _TERMS = "term long, documents long"
@@ -41,13 +45,17 @@ _PACKED = ("postings", "frequencies")
 
 
 class _Queries(NamedTuple):
-    """Query i has the id ids[i], and the terms at places[bounds[i]:bounds[i + 1]] of `terms`."""
+    """Query i has the id ids[i], and the terms at places[bounds[i]:bounds[i + 1]] of `terms`.
+
+    Each of the `groups` holds the numbers of queries that are searched together.
+    """
 
     ids: np.ndarray
     bounds: np.ndarray
     places: np.ndarray
     terms: np.ndarray
     idf: np.ndarray
+    groups: tuple[np.ndarray, ...] = ()
 
 
 def build_index(docs: DataFrame, path: str, shard_postings: int = SHARD_POSTINGS) -> None:
@@ -90,9 +98,9 @@ def search(
     known = spark.read.schema(_TERMS).parquet(f"{path}/terms").select("term", idf.alias("idf"))
     asked = stored(lookup(stored(_query_terms(queries), "queries"), known, "term"), "queries")
 
-    results = [_no_hits(spark)]
-    for block in _blocks(asked, block_terms):
-        shared = spark.sparkContext.broadcast(block)
+    results, blocks = [_no_hits(spark)], _blocks(asked, block_terms)
+    for block in blocks:
+        shared = spark.sparkContext.broadcast(_united(block, *islice(blocks, _BLOCKS_PER_PASS - 1)))
         results.append(_search_in_waves(shards, last_part, shared, Bm25(mean_length, k1, b), k))
         shared.destroy()
     return reduce(DataFrame.unionByName, results).select("query_id", "rank", "doc_id", "score")
@@ -149,6 +157,18 @@ def _blocks(asked: DataFrame, block_terms: int) -> Iterator[_Queries]:
             yield _Queries(ids, bounds_of(lengths), places.astype(np.int32), terms, idf)
 
 
+def _united(*blocks: _Queries) -> _Queries:
+    """The queries of all these blocks, over one vocabulary and in groups."""
+    terms, firsts = np.unique(np.concatenate([block.terms for block in blocks]), True)
+    idf = np.concatenate([block.idf for block in blocks])[firsts]
+    ids = np.concatenate([block.ids for block in blocks])
+    bounds = bounds_of(np.concatenate([np.diff(block.bounds) for block in blocks]))
+    places = np.concatenate(
+        [np.searchsorted(terms, block.terms).astype(np.int32)[block.places] for block in blocks]
+    )
+    return _Queries(ids, bounds, places, terms, idf, tuple(alike_queries(places, bounds)))
+
+
 def _no_hits(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], f"{_HITS}, rank int").limit(0)
 
@@ -157,12 +177,13 @@ def _search_in_waves(
     shards: DataFrame, last_part: int, block: Broadcast, bm25: Bm25, k: int
 ) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    best, thresholds = _no_hits(shards.sparkSession), np.full(len(block.value.ids), SCORE_UNIT)
+    ids, by_id = block.value.ids, np.argsort(block.value.ids)
+    best, thresholds = _no_hits(shards.sparkSession), np.full(len(ids), SCORE_UNIT)
     first, end = 0, _WAVE_GROWTH
     while first <= last_part:
         # At most one row for each query of the block.
         kth = best.where(F.col("rank") == k).select("query_id", "score").toArrow()
-        thresholds[np.searchsorted(block.value.ids, kth["query_id"])] = kth["score"]
+        thresholds[by_id[np.searchsorted(ids[by_id], kth["query_id"])]] = kth["score"]
         wave = shards.where(F.col("part").between(first, end - 1)).drop("part")
         hits = map_batches(wave, partial(_search_shards, block, thresholds, bm25, k), _HITS)
         ranked = hits.union(best.drop("rank")).withColumn("rank", rank)
@@ -175,13 +196,16 @@ def _search_shards(
     block: Broadcast, thresholds: np.ndarray, bm25: Bm25, k: int, batches: Batches
 ) -> Batches:
     queries: _Queries = block.value
-    terms_of = np.split(queries.places, queries.bounds[1:-1])
+    terms_of = packed(queries.places, queries.bounds)
     for batch in batches:
         for row in range(len(batch)):
             shard = Shard(_arrays(batch, row), queries.terms, queries.idf, bm25)
-            ids, scores = zip(*(shard.search(own, k, at) for own, at in zip(terms_of, thresholds)))
-            found = {"doc_id": np.concatenate(ids), "score": np.concatenate(scores)}
-            yield pa.record_batch({"query_id": np.repeat(queries.ids, list(map(len, ids)))} | found)
+            for group in queries.groups:
+                places, bounds = flat(terms_of.take(group), np.int32)
+                asker, ids, scores = shard.search_group(places, bounds, k, thresholds[group])
+                yield pa.record_batch(
+                    {"query_id": queries.ids[group[asker]], "doc_id": ids, "score": scores}
+                )
 
 
 def _arrays(batch: pa.RecordBatch, row: int) -> dict[str, np.ndarray]:

@@ -4,16 +4,21 @@ Block-max WAND scores a document only if the maxima of the blocks it lies in add
 score so far (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Here
 blocks are ranges of document numbers, the same in every list, so one array operation makes the
 shallow moves of all cursors and finds all pivots. Long lists are entered only at the pivots.
+
+Queries with many terms in common move together. A list that they share is entered once for all of
+them, by a matrix product, which costs far less than each query walking it alone. Sums in single
+precision, with room for their rounding, say which documents can be hits. Those are scored exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from funnelwright.llm.batches import bounds_of, flat, owners, packed
+from funnelwright.llm.batches import bounds_of, owners, sums
 from funnelwright.llm.words import terms
 
 BLOCK_DOCS = 8
@@ -22,6 +27,22 @@ BLOCK_DOCS = 8
 # share a block, so they serve as their own block maxima.
 LONG_LIST_SHARE = 1 / 8
 
+# Among several queries a list counts once for each that has its term, and each further query adds
+# this to the share: about the cost of a cell of the product against that of walking a posting.
+SHARE_PER_QUERY = 1 / 400
+
+# These bound a task's memory: the queries that choose their long lists together, the cells of those
+# lists, and the cells of the queries that move at once. Long lists that do not fit are walked.
+GROUP_QUERIES = 4096
+LONG_CELLS = 6_000_000
+BATCH_CELLS = 2_000_000
+
+_CHUNK_POSTINGS = 8
+_SCORING_CHUNKS = 2048
+
+# Queries are grouped by this many cells at most, one for each query and common term.
+_GROUPING_CELLS, _GROUPING_TERMS = 4_000_000, 256
+
 # Term scores are rounded to multiples of this. Their sums are then exact in any order, so bounds
 # hold without a tolerance, and equal texts tie whatever their shards.
 SCORE_UNIT = 2.0**-30
@@ -85,6 +106,119 @@ def build_shard(doc_ids: np.ndarray, parts: Sequence[TermCounts]) -> dict[str, n
     }
 
 
+def alike_queries(places: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of all queries, in groups with like terms, such as those of one language.
+
+    Query i has the terms places[bounds[i]:bounds[i + 1]]. A group is cut across the direction in
+    which its common terms vary most, until it is small enough. That decides speed, never results.
+    """
+    sizes, uses = np.diff(bounds), np.zeros(places.max() + 1, np.int64)
+    np.add.at(uses, places, 1)
+    common = np.argsort(-uses)[: np.clip(_GROUPING_CELLS // len(sizes), 1, _GROUPING_TERMS)]
+    columns = _numbering(common, len(uses))
+    at = np.flatnonzero((columns >= 0)[places])
+    has = np.zeros((len(sizes), len(common)), bool)
+    has[np.searchsorted(bounds, at, "right") - 1, columns[places[at]]] = True
+
+    largest = np.clip(len(sizes) // 6, GROUP_QUERIES // 8, GROUP_QUERIES)
+    groups = [np.argsort(sizes, kind="stable")]
+    while groups:
+        group = groups.pop()
+        if len(group) <= largest:
+            yield group
+            continue
+        # Rows of unit length differ by their terms, not by how many they have.
+        rows = has[group].astype(np.float32)
+        rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+        rows -= rows.mean(axis=0)
+        side = rows @ np.linalg.eigh(rows.T @ rows)[1][:, -1] > 0
+        if min(side.sum(), (~side).sum()) <= largest // 16:
+            side = np.arange(len(group)) < len(group) // 2
+        groups += [group[side], group[~side]]
+
+
+def _numbering(chosen: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, its place among the chosen, or -1."""
+    places = np.full(size, -1, np.int32)
+    places[chosen] = np.arange(len(chosen))
+    return places
+
+
+class _Lists:
+    """Scored lists in chunks of equal size, which are fetched far faster than runs of any size.
+
+    A list's last chunk is filled up with a number past the last document's, and the score 0.
+    """
+
+    def __init__(
+        self, arrays: dict[str, np.ndarray], wanted: np.ndarray, idf: np.ndarray, bm25: Bm25
+    ):
+        n_docs, n_terms = len(arrays["doc_ids"]), len(arrays["terms"])
+        # A term that the shard lacks selects an empty list after the last.
+        lists = pc.index_in(wanted, pa.array(arrays["terms"])).fill_null(n_terms).to_numpy()
+        self.sizes = np.append(arrays["list_sizes"], 0).astype(np.int32)[lists]
+        self._firsts = bounds_of(-(-self.sizes // _CHUNK_POSTINGS))
+        shape = (self._firsts[-1], _CHUNK_POSTINGS)
+        self.docs, self.exact = np.empty(shape, np.min_scalar_type(n_docs)), np.empty(shape)
+
+        starts, terms_of = bounds_of(arrays["list_sizes"])[lists], owners(self._firsts)
+        for first in range(0, len(terms_of), _SCORING_CHUNKS):
+            part = slice(first, first + _SCORING_CHUNKS)
+            term = terms_of[part, None]
+            chunk = np.arange(first, first + len(term))[:, None] - self._firsts[term]
+            place = chunk * _CHUNK_POSTINGS + np.arange(_CHUNK_POSTINGS)
+            filled, at = place < self.sizes[term], place + starts[term]
+            docs = arrays["postings"].take(at, mode="clip")
+            frequencies = arrays["frequencies"].take(at, mode="clip")
+            scores = bm25.scores(idf[term], frequencies, arrays["lengths"].take(docs))
+            self.docs[part], self.exact[part] = np.where(filled, docs, n_docs), scores * filled
+        self._rough = self.exact.astype(np.float32)
+        self.width = n_docs + 1
+
+    def chunks(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of these lists' chunks end to end, and the lists' bounds among them."""
+        firsts = self._firsts.take(lists)
+        sizes = self._firsts[1:].take(lists) - firsts
+        bounds = bounds_of(sizes)
+        return np.repeat(firsts - bounds[:-1], sizes) + np.arange(bounds[-1]), bounds
+
+    def rough_leads(self, walks: Sequence[np.ndarray], floors: np.ndarray) -> np.ndarray:
+        """By query and document, about how far the sum over the query's chunks tops its floor."""
+        leads = np.empty((len(walks), self.width), np.float32)
+        for row, floor, chunks in zip(leads, floors.tolist(), walks):
+            row.fill(-floor)
+            np.add.at(row, self.docs.take(chunks, 0).ravel(), self._rough.take(chunks, 0).ravel())
+        return leads
+
+    def exact_sums(self, chunks: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The sum over these chunks for each of some documents, given in ascending order."""
+        wanted = np.zeros(self.width, bool)
+        wanted[docs] = True
+        met = self.docs.take(chunks, 0).ravel()
+        at = wanted.take(met).nonzero()[0]
+        scores = self.exact[chunks[at // _CHUNK_POSTINGS], at % _CHUNK_POSTINGS]
+        return np.bincount(docs.searchsorted(met[at]), scores, len(docs))
+
+
+class _LongLists:
+    """Some of the lists as columns with a row for each document, and the maxima of their blocks."""
+
+    def __init__(self, lists: _Lists, chosen: np.ndarray):
+        chunks, bounds = lists.chunks(chosen)
+        n_blocks, n_lists = -(-lists.width // BLOCK_DOCS), len(chosen)
+        cells = lists.docs.take(chunks, 0).astype(np.int64) * n_lists + owners(bounds)[:, None]
+        self.exact = np.zeros((n_blocks * BLOCK_DOCS, n_lists))
+        self.rough = np.zeros(self.exact.shape, np.float32)
+        self.exact.ravel()[cells] = self.rough.ravel()[cells] = lists.exact.take(chunks, 0)
+        self._block_maxima = self.rough.reshape(n_blocks, BLOCK_DOCS, n_lists).max(axis=1)
+        self._totals = self.rough[: lists.width] @ np.ones(n_lists, np.float32)
+
+    def bounds(self, asked: np.ndarray) -> np.ndarray:
+        """For each document, its block's maxima in the `asked` lists, or its own total if lower."""
+        from_blocks = np.repeat(self._block_maxima @ asked, BLOCK_DOCS)
+        return np.minimum(from_blocks[: len(self._totals)], self._totals)
+
+
 class Shard:
     """A shard's lists for the terms of some queries, scored under the global statistics."""
 
@@ -92,56 +226,94 @@ class Shard:
         self, arrays: dict[str, np.ndarray], wanted: np.ndarray, idf: np.ndarray, bm25: Bm25
     ):
         self._doc_ids = arrays["doc_ids"]
-        self._width = -(-len(self._doc_ids) // BLOCK_DOCS) * BLOCK_DOCS
-        # A term that the shard lacks selects a null, which is an empty list.
-        lists = pc.index_in(wanted, pa.array(arrays["terms"]))
-        all_bounds = bounds_of(arrays["list_sizes"])
-        docs, bounds = flat(packed(arrays["postings"], all_bounds).take(lists), np.int32)
-        frequencies, _ = flat(packed(arrays["frequencies"], all_bounds).take(lists), np.int32)
-        sizes = np.diff(bounds)
-        scores = bm25.scores(np.repeat(idf, sizes), frequencies, arrays["lengths"][docs])
-        self._docs, self._scores = packed(docs, bounds), packed(scores, bounds)
-        self._list_maxima = np.zeros(len(wanted))
-        self._list_maxima[sizes > 0] = np.maximum.reduceat(scores, bounds[:-1][sizes > 0])
-
-        long_lists = np.flatnonzero(sizes >= LONG_LIST_SHARE * len(self._doc_ids))
-        self._long_row = np.full(len(wanted), -1)
-        self._long_row[long_lists] = np.arange(len(long_lists))
-        self._long = np.zeros((self._width, len(long_lists)))
-        for row, (start, end) in enumerate(zip(bounds[long_lists], bounds[long_lists + 1])):
-            self._long[docs[start:end], row] = scores[start:end]
-        blocks = self._long.reshape(self._width // BLOCK_DOCS, BLOCK_DOCS, len(long_lists))
-        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
-        self.scored_docs = 0
+        self._lists = _Lists(arrays, wanted, idf, bm25)
+        self.scored_docs = self.walked_postings = 0
 
     def search(self, query: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best k documents that score `threshold` or more, best first.
 
         `query` holds distinct places among the wanted terms. Ties go to the lower id.
         """
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        if self._list_maxima[query].sum() < threshold:
-            return ids, scores
-        rows = self._long_row[query]
-        short, rows = pa.array(query[rows < 0]), rows[rows >= 0]
-        docs, _ = flat(self._docs.take(short), np.int32)
-        weights, _ = flat(self._scores.take(short), np.float64)
-        from_short = np.bincount(docs, weights, self._width)
-        bounds = from_short + np.repeat(self._block_maxima[rows].sum(axis=0), BLOCK_DOCS)
-        in_query = np.bincount(rows, minlength=len(self._block_maxima)).astype(float)
-
-        # The pivots with the highest bounds come first, so that the threshold rises early.
-        pivots = np.flatnonzero(bounds[: len(self._doc_ids)] >= threshold)
-        pivots, step = pivots[np.argsort(-bounds[pivots])], 4 * k
+        return self.search_group(query, bounds_of([len(query)]), k, np.array([threshold]))[1:]
+
+    def search_group(
+        self, places: np.ndarray, bounds: np.ndarray, k: int, thresholds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`search` for each query places[bounds[i]:bounds[i + 1]]: each hit's i, id and score."""
+        chosen = self._long_lists(places, len(thresholds))
+        long = _LongLists(self._lists, chosen)
+        # One look-up tells a short list's size, or else a long list's column, counted from the end.
+        kinds = self._lists.sizes.copy()
+        kinds[chosen] = np.arange(-len(chosen), 0)
+        kinds = kinds.take(places)
+        postings, n_short = sums(np.maximum(kinds, 0), bounds), sums(kinds > 0, bounds)
+        self.walked_postings += int(postings.sum())
+        cells = self._lists.width + len(chosen) + n_short + postings // _CHUNK_POSTINGS
+        firsts = np.unique(bounds_of(cells)[:-1] // BATCH_CELLS, return_index=True)[1]
+
+        hits = []
+        for first, end in pairwise([*firsts, len(cells)]):
+            own = slice(bounds[first], bounds[end])
+            at = np.flatnonzero(kinds[own] < 0)
+            asked = np.zeros((end - first, len(chosen)), np.float32)
+            asked[owners(bounds[first : end + 1])[at], kinds[own][at]] = 1
+            chunks, list_bounds = self._lists.chunks(places[own].compress(kinds[own] > 0))
+            spans = pairwise(list_bounds[bounds_of(n_short[first:end])].tolist())
+            walks = [chunks[start:stop] for start, stop in spans]
+            queries, ids, scores = self._search_batch(walks, asked, long, k, thresholds[first:end])
+            hits.append((first + queries, ids, scores))
+        return tuple(map(np.concatenate, zip(*hits)))
+
+    def _long_lists(self, places: np.ndarray, n_queries: int) -> np.ndarray:
+        n_docs, sizes = len(self._doc_ids), self._lists.sizes
+        postings = np.bincount(places, minlength=len(sizes)) * sizes
+        share = LONG_LIST_SHARE + SHARE_PER_QUERY * (n_queries - 1)
+        long = np.flatnonzero(postings >= share * n_docs)
+        return long[np.argsort(-postings[long])[: LONG_CELLS // (n_docs + BLOCK_DOCS)]]
+
+    def _search_batch(
+        self,
+        walks: Sequence[np.ndarray],
+        asked: np.ndarray,
+        long: _LongLists,
+        k: int,
+        thresholds: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query i has the chunks walks[i] of short lists, and the long lists marked in asked[i]."""
+        # Rounding moves a rough sum by under half the share given up here, so no hit is lost, even
+        # against another rough sum.
+        additions = max(map(len, walks)) + asked.shape[1] + 4
+        sure_share = max(0, 1 - 2 * additions * float(np.finfo(np.float32).eps))
+        floors, needed = thresholds * sure_share, np.zeros(len(walks))
+        leads = self._lists.rough_leads(walks, floors)
+        bounds = leads.max(axis=0) + long.bounds(asked.max(axis=0))
+        hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+
+        # The pivots with the highest bounds come first, so that the needed leads rise early.
+        pivots = np.flatnonzero(bounds[: len(self._doc_ids)] >= 0)
+        pivots, step = pivots[np.argsort(-bounds[pivots])], 4 * k * len(walks)
         while len(pivots):
-            now, pivots, step = pivots[:step], pivots[step:], 4 * step
-            self.scored_docs += len(now)
-            ids = np.append(ids, self._doc_ids[now])
-            scores = np.append(scores, from_short[now] + self._long[now] @ in_query)
-            best = np.flatnonzero(scores >= threshold)
-            best = best[np.lexsort((ids[best], -scores[best]))[:k]]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                threshold = scores[-1]
-                pivots = pivots[bounds[pivots] >= threshold]
-        return ids, scores
+            now, pivots, step = np.sort(pivots[:step]), pivots[step:], 4 * step
+            self.scored_docs += len(now) * len(walks)
+            rough = asked @ long.rough.take(now, 0).T
+            rough += leads.take(now, 1)
+            rows = np.flatnonzero(rough.max(axis=1) >= needed)
+            crowded = rows[np.count_nonzero(rough[rows] >= needed[rows, None], axis=1) > k]
+            if len(crowded):
+                kth = np.partition(rough[crowded], -k, axis=1)[:, -k] + floors[crowded]
+                needed[crowded] = np.maximum(needed[crowded], kth * sure_share - floors[crowded])
+            pivots = pivots[bounds[pivots] >= needed.min()]
+
+            passes = rough[rows] >= needed[rows, None]
+            passed = passes.any(axis=0)
+            docs, passes = now[passed], passes.compress(passed, axis=1)
+            exact = asked[rows].astype(float) @ long.exact.take(docs, 0).T
+            for row, scores, own in zip(rows.tolist(), exact, map(np.flatnonzero, passes)):
+                scores[own] += self._lists.exact_sums(walks[row], docs[own])
+            row, doc = np.nonzero(passes & (exact >= thresholds[rows, None]))
+            hits.append((rows[row], self._doc_ids[docs[doc]], exact[row, doc]))
+
+        queries, ids, scores = map(np.concatenate, zip(*hits))
+        order = np.lexsort((ids, -scores, queries))
+        best = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+        return queries[best], ids[best], scores[best]

@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pytest import approx
+from pytest import approx, mark
 
+from funnelwright.llm import wand
+from funnelwright.llm.batches import bounds_of
 from funnelwright.llm.search import build_index, search
 from funnelwright.llm.wand import SCORE_UNIT, Bm25, Shard, TermCounts, build_shard
 from tests.llm.corpora import documents, with_clashes
@@ -46,6 +48,22 @@ def as_queries(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "query_id")
 
 
+def shard_and_queries(texts: list, queries: list) -> tuple[Shard, np.ndarray, np.ndarray]:
+    arrays = build_shard(np.arange(len(texts)), [TermCounts(pa.array(texts))])
+    asked = TermCounts(pa.array(queries))
+    wanted, places = np.unique(asked.term, return_inverse=True)
+    sizes = dict(zip(arrays["terms"], arrays["list_sizes"]))
+    holders = np.array([sizes.get(term, 0) for term in wanted])
+    idf = np.log1p((len(texts) + 0.5 - holders) / (holders + 0.5))
+    shard = Shard(arrays, wanted, idf, Bm25(arrays["lengths"].mean(), 1.2, 0.75))
+    return shard, places, bounds_of(np.bincount(asked.text, minlength=len(queries)))
+
+
+def ranked(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> list[tuple]:
+    ranks = np.arange(len(queries)) - np.searchsorted(queries, queries) + 1
+    return list(zip(queries.tolist(), ranks.tolist(), ids.tolist(), scores.tolist()))
+
+
 def test_many_shards_waves_and_blocks_give_the_exact_top_k_with_ties(spark, tmp_path, as_if_large):
     rng = random.Random(0)
     texts = skewed_texts(rng, 800)
@@ -66,6 +84,61 @@ def test_most_documents_are_never_scored():
     assert shard.scored_docs < 200
 
 
+def test_queries_share_their_common_lists_instead_of_each_walking_them():
+    texts = skewed_texts(random.Random(2), 600)
+    shard, places, bounds = shard_and_queries(texts, texts[:200])
+    hits = shard.search_group(places, bounds, 5, np.full(200, SCORE_UNIT))
+    assert ranked(*hits) == expected_hits(texts, texts[:200], 5)
+    together, shard.walked_postings = shard.walked_postings, 0
+    for query in np.split(places, bounds[1:-1]):
+        shard.search(query, 5, SCORE_UNIT)
+    assert together < shard.walked_postings / 2
+
+
+@mark.parametrize("long_cells", [0, 3000, 10**6])
+def test_any_memory_bound_keeps_the_hits_that_only_just_reach_a_threshold(monkeypatch, long_cells):
+    monkeypatch.setattr(wand, "LONG_CELLS", long_cells)
+    monkeypatch.setattr(wand, "BATCH_CELLS", 5000)
+    texts = skewed_texts(random.Random(3), 400)
+    texts, queries = texts + texts[:2] * 50, [*texts[:60], " ".join(texts), "unheard", None]
+    shard, places, bounds = shard_and_queries(texts, queries)
+    thresholds = np.full(len(queries), SCORE_UNIT)
+    hits = ranked(*shard.search_group(places, bounds, 5, thresholds))
+    assert hits == expected_hits(texts, queries, 5)
+    for query, _, _, score in hits:
+        thresholds[query] = score
+    assert ranked(*shard.search_group(places, bounds, 5, thresholds)) == hits
+    above = [hit for hit in hits if hit[3] > thresholds[hit[0]]]
+    assert ranked(*shard.search_group(places, bounds, 5, thresholds + SCORE_UNIT)) == above
+
+
+def test_scores_too_close_for_single_precision_keep_their_order():
+    arrays = build_shard(np.arange(40), [TermCounts(pa.array([f"w{n}" for n in range(40)]))])
+    shard = Shard(arrays, arrays["terms"], 9 + np.arange(40) * SCORE_UNIT, Bm25(1, 1.2, 0.75))
+    assert shard.search(np.arange(40), 3, SCORE_UNIT)[0].tolist() == [39, 38, 37]
+
+
+def test_a_shard_with_more_documents_than_two_bytes_can_number():
+    texts = ["a"] * (2**16 - 1) + ["b"]
+    shard, places, _ = shard_and_queries(texts, ["a b"])
+    assert shard.search(places, 3, SCORE_UNIT)[0].tolist() == [2**16 - 1, 0, 1]
+
+
+def test_each_query_joins_one_bounded_group_of_its_own_vocabulary():
+    count = 3 * wand.GROUP_QUERIES
+    places = (np.arange(count)[:, None] % 2 * 5 + np.arange(5)).ravel()
+    groups = list(wand.alike_queries(places, np.arange(count + 1) * 5))
+    assert sorted(np.concatenate(groups)) == list(range(count))
+    assert all(len(group) <= wand.GROUP_QUERIES and len(set(group % 2)) == 1 for group in groups)
+
+
+def test_queries_that_need_several_passes_over_the_index(spark, tmp_path):
+    texts = skewed_texts(random.Random(4), 300)
+    build_index(documents(spark, texts).repartition(10), tmp_path)
+    found = search(as_queries(spark, texts[:40]), tmp_path, k=3, block_terms=150)
+    assert sorted(found.collect()) == expected_hits(texts, texts[:40], 3)
+
+
 def test_a_last_block_that_is_not_full():
     arrays = build_shard(np.arange(3), [TermCounts(pa.array(["a", "a b", "a b c"]))])
     shard = Shard(arrays, arrays["terms"], np.ones(3), Bm25(2, 1.2, 0.75))
